@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cistern.parallel import concurrently
 from cistern.sources.csv_lines import CORRUPT, SOUND, STATUS, scan_csv
+from cistern.sources.landing import numbered_lines
 from cistern.sources.tables import schema_of
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table
@@ -40,6 +41,12 @@ def stage_vehicles(lines: DataFrame, warehouse: Warehouse) -> Table:
     return table
 
 
+def stage_vehicle_files(folder: str, warehouse: Warehouse) -> Table:
+    """:func:`stage_vehicles` straight from a folder of CSV files."""
+    with numbered_lines(warehouse.spark, folder, "*.csv") as lines:
+        return stage_vehicles(lines, warehouse)
+
+
 def staged_and_corrupt(warehouse: Warehouse) -> DataFrame:
     """Both tables of :func:`stage_vehicles` as one, by file and line, with a ``corrupt`` flag."""
     staged = warehouse.staging("vehicles").read().withColumn("corrupt", F.lit(False))
