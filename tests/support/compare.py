@@ -58,3 +58,18 @@ def assert_matches_sql(result, sql, data_dir):
 def plan_of(df):
     """The physical plan before adaptive execution, as it would be for tables of any size."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def without_free_values(mart, keep_time=False):
+    """The rows of a loaded well mart, with null for new ids and for the time of the run.
+
+    Checks on the way that ids are distinct.
+    """
+    rows = dicts(mart)
+    assert len({row["id"] for row in rows} - {None}) == len(rows)
+    for row in rows:
+        if row["outcome"] == "inserted":
+            row["id"] = None
+        if row["outcome"] != "kept" and not keep_time:
+            row["processed_at"] = None
+    return rows

@@ -31,10 +31,11 @@ def write_tables(folder, **tables):
 
 
 def land(folder, name, rows):
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file, all at once, to a table that is a folder of files."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(name, rows), table / f"part-{len(list(table.iterdir())):03}.parquet")
+    pq.write_table(to_arrow(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):03}.parquet")
 
 
 def read_rows(folder, name):
