@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cistern.functions.text import WHITE_SPACE, blank_to_null
+from cistern.functions.text import WHITE_SPACE, matches
 
 
 def _decimal_grammar(digits: str) -> str:
@@ -30,9 +30,12 @@ def parse_number(text: Column, grammar: str, padding: str = "", to: str = "doubl
 
     ``padding`` is a character class that may surround the number.
     """
+    text = text.cast("string")
     margin = f"{padding}*+" if padding else ""
-    spelled = F.regexp_extract(text.cast("string"), rf"\A{margin}({grammar}){margin}\z", 1)
-    return blank_to_null(F.replace(spelled, F.lit("_"))).try_cast(to)
+    bare = F.regexp_replace(text, f"[_{padding}]", "")
+    is_bare = matches(text, grammar) & ~text.contains("_")
+    spelled = F.when(is_bare, text).when(matches(text, f"{margin}(?:{grammar}){margin}"), bare)
+    return spelled.try_cast(to)
 
 
 def clean_float(
@@ -52,8 +55,12 @@ def clean_float(
 
 
 def clean_integer(text: Column) -> Column:
-    """As :func:`clean_float`, truncated toward zero; null if infinite or beyond 64 bits."""
-    number = clean_float(text)
+    """The :func:`whole_part` of what :func:`clean_float` reads."""
+    return whole_part(clean_float(text))
+
+
+def whole_part(number: Column) -> Column:
+    """A double truncated toward zero; null if infinite or beyond 64 bits."""
     return F.when(number < 2.0**63, number.try_cast("bigint"))
 
 

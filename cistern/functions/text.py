@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space, and the separator controls U+001C to U+001F that old exports use as such.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_WORD = r"(?>[!-~\xa1-\xff]+)"
 
 # Words that publishers write in place of a missing value, and the label we store for one.
 MISSING_WORDS = ("none", "null", "n/a", "na")
@@ -23,8 +24,13 @@ def blank_to_null(text: Column) -> Column:
 
 def clean_string(text: Column) -> Column:
     """Collapse and strip white space; null for empty text and missing-value words in any case."""
-    collapsed = F.trim(F.regexp_replace(text.cast("string"), f"{WHITE_SPACE}+", " "))
-    return blank_to_null(F.regexp_replace(collapsed, rf"\A(?i:{'|'.join(MISSING_WORDS)})\z", ""))
+    text = text.cast("string")
+    missing_word = f"(?i:{'|'.join(MISSING_WORDS)})"
+    # Most text is clean already, and confirming that is much cheaper than rewriting it.
+    is_clean = matches(text, rf"(?!{missing_word}\z){_WORD}(?: {_WORD})*+")
+    is_missing = matches(text, f"{WHITE_SPACE}*+{missing_word}?{WHITE_SPACE}*+")
+    collapsed = F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
+    return F.when(is_clean, text).when(~is_missing, collapsed)
 
 
 def truncate(text: Column, width: int) -> Column:

@@ -54,7 +54,8 @@ def is_number(value: Column) -> Column:
 
 def is_truthy(value: Column) -> Column:
     """False for empty text, the number zero, ``false`` and empty containers; null for null."""
-    return ~matches(value, _FALSY)
+    # Non-empty texts and numbers that start with 1 to 9 are told by comparison alone.
+    return (value > BAR) | value.between("1", ":") | ~matches(value, _FALSY)
 
 
 def kind_of(value: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cistern.functions import values
 from cistern.functions.documents import tag_scalars
+from cistern.operators.cleaning import map_columns
 
 
 def extract_fields(
@@ -45,7 +46,5 @@ def resolve_aliases(
             preferred = [F.when(values.is_truthy(value), value) for value in preferred]
         return F.coalesce(*preferred, last)
 
-    chosen = [resolved(paths).alias(name) for name, paths in aliases.items()]
-    return widened.select(*docs.columns, *chosen).withColumns(
-        {name: values.as_text(F.col(name)) for name in aliases}
-    )
+    chosen = {name: resolved(paths) for name, paths in aliases.items()}
+    return map_columns(widened, chosen, values.as_text).select(*docs.columns, *aliases)

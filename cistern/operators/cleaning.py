@@ -1,13 +1,14 @@
 """Row-wise cleaning steps. Each is a projection or a filter, so none shuffles."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cistern.functions.documents import once
 from cistern.functions.text import truncate
 
 
@@ -16,6 +17,22 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(reduce(operator.and_, map(F.isnotnull, columns))) if columns else df
 
 
+def map_columns(
+    df: DataFrame, columns: Mapping[str, Column | str], function: Callable[[Column], Column]
+) -> DataFrame:
+    """Set each named column to ``function`` of its value. The values must be of one type.
+
+    The function is planned once and run over an array. Written out for a dozen columns, a parser
+    would make Spark generate a method too long for the JVM to compile, which halves its speed.
+    """
+    results = F.transform(F.array(*columns.values()), lambda value: function(value))
+    return (
+        df.withColumn("_results", once(results))
+        .withColumns({name: F.get("_results", index) for index, name in enumerate(columns)})
+        .drop("_results")
+    )
+
+
 def validate_bbox(
     df: DataFrame,
     x: str,

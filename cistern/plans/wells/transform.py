@@ -4,14 +4,14 @@ The first document of a well decides, even if it is invalid. Everything else is
 the whole transform is one scan and one shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions.bands import threshold_band
 from cistern.functions.dates import epoch_ms_year
-from cistern.functions.numbers import clean_float, clean_integer, null_out_of_range, overflows
+from cistern.functions.numbers import clean_float, null_out_of_range, overflows, whole_part
 from cistern.functions.text import clean_string
 from cistern.operators import cleaning
 from cistern.operators.aliases import resolve_aliases
@@ -38,38 +38,37 @@ FLAGGED_COLUMNS = ("county", *MEASURE_FLAGS, "invalid_coordinates")
 MISSING_WELL_ID, DUPLICATE, INVALID = "missing_well_id", "duplicate", "invalid"
 
 
-def resolve(docs: DataFrame, fields: Iterable[str] = tuple(rules.ALIASES)) -> DataFrame:
+def resolve(docs: DataFrame, fields: Sequence[str] = tuple(rules.ALIASES)) -> DataFrame:
     """Add the raw text of these fields, whichever of their names a document uses."""
     return resolve_aliases(docs, {name: rules.ALIASES[name] for name in fields})
 
 
-def clean_text(raw: DataFrame) -> DataFrame:
-    """Clean those of the text fields that were resolved."""
-    present = [name for name in TEXT_FIELDS if name in raw.columns]
-    return raw.withColumns({name: clean_string(F.col(name)) for name in present})
+def read_fields(docs: DataFrame, fields: Sequence[str] = tuple(rules.ALIASES)) -> DataFrame:
+    """Add these fields, the text ones cleaned and the others read as numbers."""
+    texts = {name: name for name in fields if name in TEXT_FIELDS}
+    numbers = {name: name for name in fields if name not in TEXT_FIELDS}
+    return (
+        resolve(docs, fields)
+        .transform(cleaning.map_columns, texts, clean_string)
+        .transform(cleaning.map_columns, numbers, clean_float)
+    )
 
 
 def with_well_id(docs: DataFrame) -> DataFrame:
     """Add only the cleaned, uncut ``well_id``."""
-    return clean_text(resolve(docs, ["well_id"]))
+    return read_fields(docs, ["well_id"])
 
 
-def clean_measures(raw: DataFrame) -> DataFrame:
-    """Read both depths and the yield, blank implausible depths, and flag what is present."""
-    parsed = raw.withColumns(
-        {
-            "whole_depth_m": clean_integer(F.col("hole_depth")),
-            "hole_depth": clean_float(F.col("hole_depth")),
-            "bedrock_depth": clean_float(F.col("bedrock_depth")),
-            "yield_m3_day": clean_float(F.col("well_yield")),
-        }
-    )
+def check_measures(parsed: DataFrame) -> DataFrame:
+    """Blank implausible depths, and flag which measures are present."""
     hole_depth = null_out_of_range(F.col("hole_depth"), *rules.HOLE_DEPTH_RANGE_M)
     bedrock_depth = null_out_of_range(F.col("bedrock_depth"), *rules.BEDROCK_DEPTH_RANGE_M)
     checked = parsed.withColumns(
         {
             "hole_depth_m": hole_depth,
             "depth_to_bedrock_m": bedrock_depth,
+            "yield_m3_day": F.col("well_yield"),
+            "whole_depth_m": whole_part(F.col("hole_depth")),
             "invalid_depth": F.col("hole_depth").isNotNull() & hole_depth.isNull(),
         }
     )
@@ -82,17 +81,16 @@ def clean_measures(raw: DataFrame) -> DataFrame:
     )
 
 
-def add_drill_year(raw: DataFrame) -> DataFrame:
-    """Read the drilling date, given in epoch milliseconds, as a plausible year."""
+def add_drill_year(parsed: DataFrame) -> DataFrame:
+    """Turn the drilling date, given in epoch milliseconds, into a plausible year."""
     year = epoch_ms_year(F.col("drill_date"), *rules.DRILL_YEAR_RANGE)
-    parsed = raw.withColumn("drill_date", clean_float(F.col("drill_date")))
     return parsed.withColumn("drill_year", year)
 
 
-def check_coordinates(raw: DataFrame) -> DataFrame:
-    """Read the grid coordinates and check them against the grid's extent."""
+def check_coordinates(parsed: DataFrame) -> DataFrame:
+    """Check the coordinates against the grid's extent."""
     return cleaning.validate_bbox(
-        raw.withColumns({"coord_x": clean_float(F.col("x")), "coord_y": clean_float(F.col("y"))}),
+        parsed.withColumnsRenamed({"x": "coord_x", "y": "coord_y"}),
         "coord_x",
         "coord_y",
         rules.GRID_X_RANGE_M,
@@ -115,9 +113,8 @@ def mart_rules() -> dict[str, Column]:
 def assess(docs: DataFrame) -> DataFrame:
     """Every document with its cleaned values, its flags and the rules that it fails."""
     return (
-        resolve(docs)
-        .transform(clean_text)
-        .transform(clean_measures)
+        read_fields(docs)
+        .transform(check_measures)
         .transform(add_drill_year)
         .transform(check_coordinates)
         .transform(validate, mart_rules())

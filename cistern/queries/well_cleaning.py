@@ -22,28 +22,28 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text fields with white space normalised and missing-value words removed."""
-    raw = transform.resolve(_docs(spark, data_dir), transform.TEXT_FIELDS)
-    return transform.clean_text(raw).select("ingest_seq", *transform.TEXT_FIELDS)
+    cleaned = transform.read_fields(_docs(spark, data_dir), transform.TEXT_FIELDS)
+    return cleaned.select("ingest_seq", *transform.TEXT_FIELDS)
 
 
 def clean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's depths and yield as numbers, with impossible depths blanked."""
-    raw = transform.resolve(_docs(spark, data_dir), ["hole_depth", "bedrock_depth", "well_yield"])
-    return transform.clean_measures(raw).select(
+    fields = ["hole_depth", "bedrock_depth", "well_yield"]
+    return transform.check_measures(transform.read_fields(_docs(spark, data_dir), fields)).select(
         "ingest_seq", *transform.MEASURES, "whole_depth_m", *transform.MEASURE_FLAGS
     )
 
 
 def drill_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's drilling year, if it is plausible."""
-    raw = transform.resolve(_docs(spark, data_dir), ["drill_date"])
-    return transform.add_drill_year(raw).select("ingest_seq", "drill_year")
+    parsed = transform.read_fields(_docs(spark, data_dir), ["drill_date"])
+    return transform.add_drill_year(parsed).select("ingest_seq", "drill_year")
 
 
 def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's grid coordinates, and whether they give the well a location."""
-    raw = transform.resolve(_docs(spark, data_dir), ["x", "y"])
-    return transform.check_coordinates(raw).select("ingest_seq", *transform.LOCATION)
+    parsed = transform.read_fields(_docs(spark, data_dir), ["x", "y"])
+    return transform.check_coordinates(parsed).select("ingest_seq", *transform.LOCATION)
 
 
 def dedup_first_well(spark: SparkSession, data_dir: str) -> DataFrame:
