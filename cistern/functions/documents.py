@@ -11,41 +11,9 @@ from pyspark.sql import functions as F
 
 from cistern.functions import values
 
-_CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_KEY = rf'"{_CHARACTERS}"\s*+:'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def tag_scalars(json: Column, non_finite: bool = True) -> Column:
-    """Rewrite JSON so that every text and number in it is a typed value.
-
-    Spark's JSON functions then return types and spellings that they would otherwise lose. Each
-    match starts where the last one ended, so a quote, colon or digit inside a string is never
-    taken for structure, and malformed JSON stays malformed. ``non_finite`` admits the ``NaN``
-    and ``Infinity`` that staged documents may hold but that JSON proper does not allow.
-    """
-    number, initials = (f"{_NUMBER}|NaN|-?Infinity", "NI") if non_finite else (_NUMBER, "")
-    structure = rf'(?:[^"0-9{initials}-]++|{_KEY})*+'
-    scalar = rf'"({_CHARACTERS})"|({number})(?!\s*+:)'
-    return F.regexp_replace(json, rf"\G({structure})(?:{scalar})", f'$1"$3{values.BAR}$2"')
-
-
-def untag_scalars(json: Column) -> Column:
-    """Undo :func:`tag_scalars`."""
-    scalar = rf'(")\|({_CHARACTERS}")|"([^|]++)\|"'
-    return F.regexp_replace(json, rf'\G((?:[^"]++|{_KEY})*+)(?:{scalar})', "$1$2$3$4")
-
-
-def once(parsed: Column) -> Column:
-    """Evaluate a costly expression once per row, however often its result is used.
-
-    The optimizer copies a projected expression into each filter and field access that reads it.
-    It does not look through a generator, here one that yields exactly one row.
-    """
-    return F.explode_outer(F.array(parsed))
-
-
 def parse_whole(json: Column, schema: str, typed: bool = True) -> Column:
     """Parse strict JSON into a struct of its ``content``, with typed values, and ``complete``.
 
@@ -53,7 +21,7 @@ def parse_whole(json: Column, schema: str, typed: bool = True) -> Column:
     error. So the text is parsed inside an envelope whose last member, ``complete``, is only
     reached if all of the text was consumed; use ``content`` only where that is true.
     """
-    text = tag_scalars(json, non_finite=False) if typed else json
+    text = values.tag_scalars(json, non_finite=False) if typed else json
     return F.from_json(_envelope(text), f"content {schema}, complete boolean", _STRICT_JSON)
 
 
@@ -68,7 +36,7 @@ def _envelope(json: Column) -> Column:
 
 def fields_of(document: Column) -> Column:
     """The fields of a JSON object."""
-    return F.map_entries(F.from_json(tag_scalars(document), "map<string, string>"))
+    return F.map_entries(F.from_json(values.tag_scalars(document), "map<string, string>"))
 
 
 def field(key: Column, value: Column) -> Column:
@@ -121,5 +89,5 @@ def _literal(value: Column) -> Column:
         F.when(value.isNull(), "null")
         .when(values.is_text(value), _quoted(F.substr(value, F.lit(2))))
         .when(values.is_number(value), values.spelling_of(value))
-        .otherwise(untag_scalars(value))
+        .otherwise(values.untag_scalars(value))
     )

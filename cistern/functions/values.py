@@ -15,6 +15,9 @@ from cistern.functions.text import WHITE_SPACE, matches
 
 BAR = "|"
 
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_KEY = rf'"{_CHARACTERS}"\s*+:'
 _ZERO = r"-?[0.]++(?:[eE][+-]?[0-9]++)?"
 _FALSY = rf"(?:{_ZERO})?\||false|\[\]|\{{\}}"
 _ANY_FLOAT = (
@@ -24,6 +27,26 @@ _ANY_FLOAT = (
 )
 
 
+def tag_scalars(json: Column, non_finite: bool = True) -> Column:
+    """Rewrite JSON so that every text and number in it is a typed value.
+
+    Spark's JSON functions then return types and spellings that they would otherwise lose. Each
+    match starts where the last one ended, so a quote, colon or digit inside a string is never
+    taken for structure, and malformed JSON stays malformed. ``non_finite`` admits the ``NaN``
+    and ``Infinity`` that staged documents may hold but that JSON proper does not allow.
+    """
+    number, initials = (f"{_NUMBER}|NaN|-?Infinity", "NI") if non_finite else (_NUMBER, "")
+    structure = rf'(?:[^"0-9{initials}-]++|{_KEY})*+'
+    scalar = rf'"({_CHARACTERS})"|({number})(?!\s*+:)'
+    return F.regexp_replace(json, rf"\G({structure})(?:{scalar})", f'$1"$3{BAR}$2"')
+
+
+def untag_scalars(json: Column) -> Column:
+    """Undo :func:`tag_scalars`."""
+    scalar = rf'(")\|({_CHARACTERS}")|"([^|]++)\|"'
+    return F.regexp_replace(json, rf'\G((?:[^"]++|{_KEY})*+)(?:{scalar})', "$1$2$3$4")
+
+
 def from_text(text: Column) -> Column:
     """The typed value of a text."""
     return F.concat(F.lit(BAR), text)
@@ -31,7 +54,8 @@ def from_text(text: Column) -> Column:
 
 def from_digits(digits: Column) -> Column:
     """The typed integer for a run of digits of any length; leading zeros are dropped."""
-    return F.concat(F.regexp_replace(digits, r"\A0+(?=[0-9])", ""), F.lit(BAR))
+    unpadded = F.regexp_replace(digits, r"\A0+(?=[0-9])", "")
+    return F.concat(F.when(digits.startswith("0"), unpadded).otherwise(digits), F.lit(BAR))
 
 
 def from_double(number: Column) -> Column:
@@ -82,7 +106,7 @@ def as_text(value: Column) -> Column:
         .when(value == f"Infinity{BAR}", "inf")
         .when(value == f"-Infinity{BAR}", "-inf")
         .when(value.endswith(BAR), spelling_of(value))
-        .otherwise(value)
+        .otherwise(untag_scalars(value))
     )
 
 
@@ -102,8 +126,9 @@ def describe(value: Column) -> list[Column]:
 
 def normalize_float(value: Column) -> Column:
     """Respell a float as :func:`from_double` does, so that ``1e3`` and ``1000.00`` agree."""
-    is_float = value.rlike(r"\A-?[0-9]++[.eE]")
-    return F.when(is_float, from_double(spelling_of(value).cast("double"))).otherwise(value)
+    # Up to 15 digits without an exponent or a trailing zero are the shortest form already.
+    is_odd_float = is_number(value) & value.rlike(r"[eE]|\.[0-9]*0\||\A(?=.{18}).*\.")
+    return F.when(is_odd_float, from_double(spelling_of(value).cast("double"))).otherwise(value)
 
 
 def infer_float(text: Column, strict: bool = False) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions import values
-from cistern.functions.documents import tag_scalars
 from cistern.operators.cleaning import map_columns
 
 
@@ -25,7 +24,7 @@ def extract_fields(
         column, _, key = path.rpartition(".")
         wanted.setdefault(column or document, {})[key] = name
     for column, keys in wanted.items():
-        extracted = F.json_tuple(tag_scalars(F.col(column)), *keys)
+        extracted = F.json_tuple(values.tag_scalars(F.col(column)), *keys)
         docs = docs.select("*", extracted.alias(*keys.values()))
     return docs, {path: F.col(name) for path, name in names.items()}
 

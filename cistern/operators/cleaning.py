@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cistern.functions.documents import once
+from cistern.functions.sharing import once
 from cistern.functions.text import truncate
 
 
@@ -23,8 +23,10 @@ def map_columns(
     """Set each named column to ``function`` of its value. The values must be of one type.
 
     The function is planned once and run over an array. Written out for a dozen columns, a parser
-    would make Spark generate a method too long for the JVM to compile, which halves its speed.
+    would make Spark generate a method too long for the JVM to compile.
     """
+    if not columns:
+        return df
     results = F.transform(F.array(*columns.values()), lambda value: function(value))
     return (
         df.withColumn("_results", once(results))

@@ -9,6 +9,11 @@ MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 128
 
 
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure the rows, uncompressed. That runs a job, so they should be stored or checkpointed."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -26,11 +31,7 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Broadcast the lookup table if it measures small enough, else use :func:`salted_join`.
-
-    Measuring runs a job, so ``lookup`` should be stored or checkpointed.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    """Broadcast the lookup table if it :func:`fits_broadcast`, else use :func:`salted_join`."""
+    if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)

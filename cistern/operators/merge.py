@@ -56,54 +56,61 @@ def upsert(
     """The target after the merge, with each row's ``outcome``. Nothing is deleted.
 
     Both sides hold at most one row per key, so the joins cannot be skewed; source rows without
-    a key are ignored. An update overwrites with nulls too.
+    a key are ignored. An update overwrites with nulls too. New rows take a branch of their own,
+    so that numbering them does not shuffle the whole target a second time.
     """
     source = drop_missing(source, key)
-    stored = _apply_updates(target, source, key, rule, "left")
-    return stored.unionByName(_new_rows(target, source, key, rule))
+    new = source.join(target.select(*key), list(key), "left_anti")
+    if rule.surrogate:
+        new = surrogate_keys(new, key, rule.surrogate, _highest_id(target, rule))
+    inserted = new.select(*target.columns, F.lit(INSERTED).alias(OUTCOME))
+    return _joined(target, source, key, rule, "left").unionByName(inserted)
 
 
 def changed_rows(
-    target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = MergeRule()
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    rule: MergeRule = MergeRule(),
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """The inserted and updated rows of :func:`upsert`.
 
-    Of the target this reads only the key and the columns that the rule names.
+    Of the target this reads only the key and the columns that the rule names. ``candidates`` may
+    narrow it to a part that holds all rows with a key of the source.
     """
-    source = drop_missing(source, key)
-    updated = _apply_updates(target, source, key, rule, "inner")
-    return updated.unionByName(_new_rows(target, source, key, rule))
+    stored = target if candidates is None else candidates.select(target.columns)
+    changed = _joined(stored, drop_missing(source, key), key, rule, "right")
+    if not rule.surrogate:
+        return changed
+    numbered = surrogate_keys(changed, key, "_new_id", _highest_id(target, rule))
+    return numbered.withColumn(rule.surrogate, F.coalesce(rule.surrogate, "_new_id")).drop("_new_id")
 
 
-def _apply_updates(
+def _highest_id(target: DataFrame, rule: MergeRule) -> Column:
+    return target.agg(F.greatest(F.max(rule.surrogate), F.lit(0))).scalar()
+
+
+def _joined(
     target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule, how: str
 ) -> DataFrame:
-    payload = [name for name in target.columns if name not in key and name != rule.surrogate]
+    """All stored rows after the merge (``left``), or the rows that the source changes (``right``)."""
     on_key = [F.col(f"stored.{name}") == F.col(f"incoming.{name}") for name in key]
-    pairs = target.alias("stored").join(source.alias("incoming"), on_key, how)
-
-    updates = F.col(f"incoming.{key[0]}").isNotNull()
+    updates = F.isnotnull(f"incoming.{key[0]}")
+    is_new = updates & F.isnull(f"stored.{key[0]}")
     if rule.replaces:
         updates &= rule.replaces(F.struct("incoming.*"), F.struct("stored.*"))
-    if how == "inner":
-        pairs, updates = pairs.where(updates), F.lit(True)
+    pairs = target.alias("stored").join(source.alias("incoming"), on_key, how)
+    pairs = pairs.withColumn(OUTCOME, F.when(is_new, INSERTED).when(updates, UPDATED).otherwise(KEPT))
+    is_kept = F.col(OUTCOME) == KEPT
 
     def merged(name: str) -> Column:
-        stored, incoming = F.col(f"stored.{name}"), F.col(f"incoming.{name}")
-        if name not in payload:
+        stored, value = F.col(f"stored.{name}"), F.col(f"incoming.{name}")
+        if name == rule.surrogate:
             return stored
-        value = rule.combine[name](stored, incoming) if name in rule.combine else incoming
-        return F.when(F.col(OUTCOME) == UPDATED, value).otherwise(stored).alias(name)
-
-    decided = pairs.withColumn(OUTCOME, F.when(updates, UPDATED).otherwise(KEPT))
-    return decided.select(*map(merged, target.columns), OUTCOME)
-
+        if name in rule.combine:
+            value = F.when(is_new, value).otherwise(rule.combine[name](stored, value))
+        return (F.when(is_kept, stored).otherwise(value) if how == "left" else value).alias(name)
 
-def _new_rows(
-    target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule
-) -> DataFrame:
-    new = source.join(target.select(*key), list(key), "left_anti")
-    if rule.surrogate:
-        highest = target.agg(F.greatest(F.max(rule.surrogate), F.lit(0))).scalar()
-        new = surrogate_keys(new, key, rule.surrogate, highest)
-    return new.select(*target.columns, F.lit(INSERTED).alias(OUTCOME))
+    wanted = pairs if how == "left" else pairs.where(~is_kept)
+    return wanted.select(*map(merged, target.columns), OUTCOME)

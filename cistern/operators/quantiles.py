@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cistern.functions.sharing import as_struct
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.tally import (
     WEIGHT,
@@ -119,11 +120,6 @@ def quantile_cuts(
     return cuts.agg(*(F.max(F.when(F.col("measure") == c, F.col("cut"))).alias(c) for c in columns))
 
 
-def as_struct(row: DataFrame) -> Column:
-    """A table of one row as a value that any other table can use, without a join."""
-    return row.select(F.struct("*")).scalar()
-
-
 def within_cuts(cuts: DataFrame) -> Column:
     """Whether a row is at or below every cut of :func:`quantile_cuts`."""
     limits = as_struct(cuts)

@@ -19,6 +19,16 @@ def validate(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.withColumn(FAILED_RULES, blank_to_null(F.concat_ws(",", *broken)))
 
 
+def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Per ``rule``: the rows ``checked`` and the ``violations`` among them, from one scan."""
+    counts = [
+        F.struct(F.lit(name).alias("rule"), F.count_if(~holds).alias("violations"))
+        for name, holds in rules.items()
+    ]
+    totals = df.agg(F.count("*").alias("checked"), F.array(*counts).alias("counts"))
+    return totals.select("checked", F.inline("counts")).select("rule", "checked", "violations")
+
+
 def is_valid() -> Column:
     """Whether a validated row broke no rule."""
     return F.col(FAILED_RULES).isNull()

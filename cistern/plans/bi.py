@@ -6,71 +6,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions.numbers import percent_change
-from cistern.plans.indicators import analysis as indicator_analysis
-from cistern.plans.vehicles import analysis as vehicle_analysis
-from cistern.plans.vehicles.analysis import BASE_YEAR, LATEST_YEAR
-from cistern.plans.wells import analysis as well_analysis
-from cistern.plans.wells.report import report_tables
+from cistern.plans.indicators.analysis import indicator_correlation
+from cistern.plans.vehicles.analysis import BASE_YEAR, LATEST_YEAR, adoption_growth, range_by_year
+from cistern.plans.wells.report import Tables, report_tables
 from cistern.sources.warehouse import Report, Warehouse
 
 
+def publish_bi_report(
+    wells: DataFrame, vehicles: DataFrame, indicators: DataFrame, warehouse: Warehouse
+) -> Report:
+    """Publish the report ``bi``: the well and vehicle tables, and twelve ``headline_figures``.
+
+    Those have a ``dataset``, a ``metric`` and a ``value``, which is null where it is undefined.
+    """
+    well_tables, ranges = report_tables(wells), range_by_year(vehicles)
+    figures = [*_well_figures(well_tables), _vehicle_figures(ranges), *_indicator_figures(indicators)]
+    report = warehouse.report("bi")
+    report.publish(
+        {
+            "headline_figures": reduce(DataFrame.unionByName, figures),
+            "vehicles/adoption_growth": adoption_growth(vehicles),
+            "vehicles/range_by_year": ranges,
+            **{f"wells/{name}": table for name, table in well_tables.items()},
+        }
+    )
+    return report
+
+
 def _metrics(row: DataFrame, dataset: str, metrics: dict[str, Column]) -> DataFrame:
-    """Turn a single row into ``dataset``, ``metric`` and ``value``."""
     figures = [value.cast("double").alias(name) for name, value in metrics.items()]
     named = row.select(F.lit(dataset).alias("dataset"), *figures)
     return named.unpivot("dataset", list(metrics), "metric", "value")
 
 
-def _vehicle_figures(vehicles: DataFrame) -> DataFrame:
-    def of_year(year: int) -> Column:
-        return F.max(F.when(F.col("model_year") == year, F.struct("vehicles", "mean_rated_range")))
-
-    compared = vehicle_analysis.range_by_year(vehicles).agg(
-        F.coalesce(F.sum("vehicles"), F.lit(0)).alias("records"),
-        of_year(BASE_YEAR).alias("base"),
-        of_year(LATEST_YEAR).alias("latest"),
-    )
-    metrics = {
-        "records": F.col("records"),
-        "growth_pct": percent_change(F.col("latest.vehicles"), F.col("base.vehicles")),
-        f"mean_range_{BASE_YEAR}": F.col("base.mean_rated_range"),
-        f"mean_range_{LATEST_YEAR}": F.col("latest.mean_rated_range"),
-    }
-    return _metrics(compared, "vehicles", metrics)
-
-
-def headline_figures(wells: DataFrame, vehicles: DataFrame, indicators: DataFrame) -> DataFrame:
-    """``dataset``, ``metric`` and ``value`` of the twelve key figures; null where undefined."""
-    well_metrics = {
+def _well_figures(tables: Tables) -> list[DataFrame]:
+    summarised = {
         "records": F.col("total_records"),
         "counties": F.col("unique_counties"),
         "mean_depth": F.col("avg_depth_m"),
         "mean_yield": F.col("avg_yield_m3_day"),
     }
-    related = {"gdp_population_r": F.col("r"), "countries": F.col("countries")}
-    return reduce(
-        DataFrame.unionByName,
-        [
-            _metrics(well_analysis.summary_statistics(wells), "wells", well_metrics),
-            _metrics(well_analysis.overall_correlation(wells), "wells", {"depth_yield_r": F.col("r")}),
-            _vehicle_figures(vehicles),
-            _metrics(indicators.groupBy().count(), "indicators", {"records": F.col("count")}),
-            _metrics(indicator_analysis.indicator_correlation(indicators), "indicators", related),
-        ],
-    )
+    overall = tables["depth_yield_correlation"].where(F.col("scope") == "all")
+    return [
+        _metrics(tables["summary_statistics"], "wells", summarised),
+        _metrics(overall, "wells", {"depth_yield_r": F.col("r")}),
+    ]
 
 
-def publish_bi_report(
-    wells: DataFrame, vehicles: DataFrame, indicators: DataFrame, warehouse: Warehouse
-) -> Report:
-    """Publish the headline figures with the well and vehicle tables as the report ``bi``."""
-    report = warehouse.report("bi")
-    report.publish(
-        {
-            "headline_figures": headline_figures(wells, vehicles, indicators),
-            "vehicles/adoption_growth": vehicle_analysis.adoption_growth(vehicles),
-            "vehicles/range_by_year": vehicle_analysis.range_by_year(vehicles),
-            **{f"wells/{name}": table for name, table in report_tables(wells).items()},
-        }
-    )
-    return report
+def _vehicle_figures(ranges: DataFrame) -> DataFrame:
+    def of_year(year: int, name: str) -> Column:
+        return F.max(F.when(F.col("model_year") == year, F.col(name)))
+
+    latest, base = F.zeroifnull(of_year(LATEST_YEAR, "vehicles")), of_year(BASE_YEAR, "vehicles")
+    metrics = {
+        "records": F.zeroifnull(F.sum("vehicles")),
+        "growth_pct": percent_change(latest, base),
+        f"mean_range_{BASE_YEAR}": of_year(BASE_YEAR, "mean_rated_range"),
+        f"mean_range_{LATEST_YEAR}": of_year(LATEST_YEAR, "mean_rated_range"),
+    }
+    return _metrics(ranges, "vehicles", metrics)
+
+
+def _indicator_figures(mart: DataFrame) -> list[DataFrame]:
+    related = {"gdp_population_r": F.col("r"), "countries": F.col("countries")}
+    return [
+        _metrics(mart, "indicators", {"records": F.count("*")}),
+        _metrics(indicator_correlation(mart), "indicators", related),
+    ]

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions import values
-from cistern.functions.documents import once, parse_whole
+from cistern.functions.documents import parse_whole
 from cistern.functions.numbers import PLAIN_DECIMAL, parse_number
+from cistern.functions.sharing import once
 from cistern.parallel import concurrently
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table

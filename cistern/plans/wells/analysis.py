@@ -5,12 +5,15 @@ and on single wells need the mart itself. The mart stores a missing measure as 0
 count here unless a function says otherwise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions import regression
 from cistern.functions.bands import cut_bins
-from cistern.functions.numbers import coerce_number, nan_to_null
+from cistern.functions.numbers import coerce_number, is_finite, nan_to_null
+from cistern.functions.sharing import as_struct
 from cistern.operators import boxplot, profiling, quantiles, ranking, trends
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.histogram import band_counts, histogram, pivot_mean
@@ -19,7 +22,7 @@ from cistern.plans.wells import rules
 from cistern.sources.workspace import checkpoint
 
 DEPTH, YIELD, SCORE = "hole_depth_m", "yield_m3_day", "data_completeness_score"
-COUNTY, TYPE = "county", "source_type"
+COUNTY, TYPE, CATEGORY = "county", "source_type", "yield_category"
 
 # Figures leave out what lies above this quantile, so that a few extremes do not set the scale.
 TRIM_QUANTILE = 0.95
@@ -28,6 +31,7 @@ MIN_STATED_PAIRS = 11
 
 IMPORTANT_FIELDS = ("well_id", COUNTY, TYPE, "depth_m", YIELD, "latitude", "longitude")
 
+_RENAMED = {DEPTH: "depth_m", SCORE: "completeness_score"}
 _MEDIAN_AND_TAIL = {"median": 0.5, "p95": 0.95}
 _STATISTICS = ("mean", "minimum", "median", "p95", "maximum")
 
@@ -38,7 +42,7 @@ def _as_double(name: str) -> Column:
 
 def prepare_frame(extract: DataFrame) -> DataFrame:
     """Rename an export's measures, read them as numbers, and add the bands that it lacks."""
-    frame = extract.withColumnsRenamed({DEPTH: "depth_m", SCORE: "completeness_score"})
+    frame = extract.withColumnsRenamed(_RENAMED)
     types = dict(frame.dtypes)
     frame = frame.withColumns(
         {
@@ -51,7 +55,7 @@ def prepare_frame(extract: DataFrame) -> DataFrame:
     )
     banded = {
         "depth_category": ("depth_m", rules.DEPTH_BANDS),
-        "yield_category": (YIELD, rules.YIELD_BANDS),
+        CATEGORY: (YIELD, rules.YIELD_BANDS),
     }
     return frame.withColumns(
         {
@@ -62,6 +66,13 @@ def prepare_frame(extract: DataFrame) -> DataFrame:
     )
 
 
+def extract_as_mart(extract: DataFrame) -> DataFrame:
+    """An export in the shape that the report takes. An infinite measure counts as missing."""
+    frame = prepare_frame(extract).withColumnsRenamed({new: old for old, new in _RENAMED.items()})
+    measures = [name for name in (DEPTH, YIELD, SCORE) if name in frame.columns]
+    return frame.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in measures})
+
+
 def field_availability(extract: DataFrame) -> DataFrame:
     """How often each important field of an export, or of the mart, is filled."""
     return profiling.field_availability(prepare_frame(extract), IMPORTANT_FIELDS)
@@ -95,17 +106,17 @@ def top_counties(wells: DataFrame, k: int = 15) -> DataFrame:
     return ranking.top_k_by_count(wells, COUNTY, k).withColumnRenamed("n", "wells")
 
 
-def category_shares(wells: DataFrame) -> DataFrame:
-    """Count, share and rank of each source type and yield category, as far as they are there."""
-    dimensions = [name for name in (TYPE, "yield_category") if name in wells.columns]
+def category_shares(wells: DataFrame, dimensions: Sequence[str] = (TYPE, CATEGORY)) -> DataFrame:
+    """Count, share and rank of each source type and each yield category."""
     return ranking.category_share(wells, dimensions).select(
         "dimension", "label", F.col("n").alias("wells"), "share_pct", "rank"
     )
 
 
-def top_counties_by_mean(wells: DataFrame, k: int = 10) -> DataFrame:
-    """The counties with the highest mean depth and the highest mean yield."""
-    measures = [name for name in (DEPTH, YIELD) if name in wells.columns]
+def top_counties_by_mean(
+    wells: DataFrame, measures: Sequence[str] = (DEPTH, YIELD), k: int = 10
+) -> DataFrame:
+    """The counties with the highest mean depth and those with the highest mean yield."""
     best = ranking.top_k_by_mean(wells, COUNTY, measures, k)
     return best.select("measure", "rank", COUNTY, "n", "mean")
 
@@ -233,28 +244,26 @@ def trimmed_points(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def overall_correlation(mart: DataFrame) -> DataFrame:
-    """One row: the number of ``pairs`` of depth and yield, and their correlation ``r``."""
-    return mart.agg(*_correlation(_as_double(DEPTH), MIN_STATED_PAIRS))
-
-
-def _correlation(depth: Column, min_pairs: int) -> list[Column]:
-    return [
-        regression.pair_count(depth, _as_double(YIELD)).alias("pairs"),
-        regression.correlation(depth, _as_double(YIELD), min_pairs).alias("r"),
-    ]
+def _pairs(mart: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The wells with both measures. ``trimmed_depth`` is null for those beyond a cut."""
+    trimmed_depth = F.when(quantiles.within_cuts(cuts), _as_double(DEPTH))
+    return drop_missing(mart, [DEPTH, YIELD]).withColumn("trimmed_depth", trimmed_depth)
 
 
 def depth_yield_correlation(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     """The correlation of depth and yield over ``all`` pairs and over the ``trimmed`` ones."""
-    pairs = drop_missing(mart, [DEPTH, YIELD]).withColumn(
-        "trimmed_depth", F.when(quantiles.within_cuts(cuts), _as_double(DEPTH))
-    )
+
+    def over(scope: str, depth: Column, min_pairs: int = 2) -> Column:
+        return F.struct(
+            F.lit(scope).alias("scope"),
+            regression.pair_count(depth, _as_double(YIELD)).alias("pairs"),
+            regression.correlation(depth, _as_double(YIELD), min_pairs).alias("r"),
+        )
+
     scopes = F.array(
-        F.struct(F.lit("all").alias("scope"), *_correlation(_as_double(DEPTH), MIN_STATED_PAIRS)),
-        F.struct(F.lit("trimmed").alias("scope"), *_correlation(F.col("trimmed_depth"), 2)),
+        over("all", _as_double(DEPTH), MIN_STATED_PAIRS), over("trimmed", F.col("trimmed_depth"))
     )
-    return pairs.agg(scopes.alias("scopes")).select(F.inline("scopes"))
+    return _pairs(mart, cuts).agg(scopes.alias("scopes")).select(F.inline("scopes"))
 
 
 def depth_yield_trend(mart: DataFrame, cuts: DataFrame, points: int = 100) -> DataFrame:
@@ -265,18 +274,15 @@ def depth_yield_trend(mart: DataFrame, cuts: DataFrame, points: int = 100) -> Da
 
 def trimmed_fit(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     """One row: the cuts, and the line and correlation of the pairs that they keep."""
-    pairs = drop_missing(mart, [DEPTH, YIELD]).withColumn(
-        "trimmed_depth", F.when(quantiles.within_cuts(cuts), _as_double(DEPTH))
-    )
     kept = (F.col("trimmed_depth"), _as_double(YIELD))
-    fit = pairs.agg(
+    fit = _pairs(mart, cuts).agg(
         F.count("*").alias("pairs"),
         regression.pair_count(*kept).alias("kept"),
         regression.slope(*kept, trends.MIN_TREND_PAIRS).alias("slope"),
         regression.intercept(*kept, trends.MIN_TREND_PAIRS).alias("intercept"),
         regression.correlation(*kept, trends.MIN_TREND_PAIRS).alias("r"),
     )
-    limits = quantiles.as_struct(cuts)
+    limits = as_struct(cuts)
     return fit.select(
         "pairs",
         limits[DEPTH].cast("double").alias("depth_cut"),

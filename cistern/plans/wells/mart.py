@@ -49,10 +49,10 @@ def load_well_mart(
     """Upsert the records of staged documents; write the quarantine, counters and verification.
 
     The documents are cleaned once, into a scratch table that the three outputs share.
-    ``processed_at`` is the UTC time that written rows get, by default the present.
+    Written rows get ``processed_at``, by default the present, as a UTC wall time.
     """
     mart = well_mart(warehouse, initial)
-    run_time = F.lit((processed_at or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
+    run_time = _wall_time((processed_at or datetime.now(UTC)).astimezone(UTC).isoformat())
 
     def store(records: DataFrame) -> Load:
         if records.isEmpty():
@@ -139,7 +139,7 @@ def apply_scheduled_loads(
     last = next((version for version in mart.table.history() if "run_at" in version.notes), None)
     if last:
         _log_run(Load(mart, last), log)
-        checked = checked.where(F.col("run_at") > _run_time(last.notes))
+        checked = checked.where(F.col("run_at") > _wall_time(last.notes["run_at"]))
 
     with scratch_table(checked.distinct(), partition_by=["run_at"]) as pending:
         runs = pending.groupBy("run_at").agg(
@@ -147,7 +147,7 @@ def apply_scheduled_loads(
         )
         for run in sorted(runs.collect()):
             notes = {**run.asDict(), "run_at": run["run_at"].isoformat()}
-            of_run = pending.where(F.col("run_at") == _run_time(notes))
+            of_run = pending.where(F.col("run_at") == _wall_time(notes["run_at"]))
             load = mart.upsert(latest_records(of_run), OVERWRITE, incremental=True, notes=notes)
             _log_run(load, log)
 
@@ -157,8 +157,9 @@ def apply_scheduled_loads(
     return log.read()
 
 
-def _run_time(notes: dict) -> Column:
-    return F.lit(notes["run_at"]).cast("timestamp_ntz")
+def _wall_time(iso_text: str) -> Column:
+    """A time without a zone. A ``datetime`` literal would be shifted by the session's zone."""
+    return F.lit(iso_text).cast("timestamp_ntz")
 
 
 def _log_run(load: Load, log: Table) -> None:

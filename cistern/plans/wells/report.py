@@ -1,52 +1,152 @@
 """The well report: a table for every panel of its five figures, and its insights as sentences."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cistern.functions.sharing import as_struct
 from cistern.functions.text import format_count, format_fixed, format_values
-from cistern.operators.quantiles import as_struct
 from cistern.operators.ranking import dominant_category
 from cistern.operators.tally import tally
 from cistern.parallel import concurrently
 from cistern.plans.wells import analysis
-from cistern.plans.wells.analysis import COUNTY, DEPTH, SCORE, TYPE, YIELD
+from cistern.plans.wells.analysis import CATEGORY, COUNTY, DEPTH, SCORE, TYPE, YIELD
 from cistern.sources.warehouse import Report, Warehouse
 from cistern.sources.workspace import checkpoint
 
+Tables = dict[str, DataFrame]
 
-def insights(mart: DataFrame, summary: DataFrame) -> DataFrame:
-    """``line_no`` and ``sentence`` of the findings, given the mart's summary statistics.
 
-    A sentence without a figure to state is left out, and the others keep their numbers.
+def publish_well_report(mart: DataFrame, warehouse: Warehouse, name: str = "wells") -> Report:
+    """Publish :func:`report_tables` as one report."""
+    report = warehouse.report(name)
+    report.publish(report_tables(mart))
+    return report
+
+
+def report_tables(mart: DataFrame) -> Tables:
+    """The report's tables by name, without those whose columns the mart lacks.
+
+    Most come from three small tallies, and what several tables need is computed once.
     """
 
-    def unless_zero(name: str) -> Column:
-        return F.nullif(F.col(name), F.lit(0))
+    def tallied(figure: Callable[[DataFrame], Tables], *columns: str) -> tuple[DataFrame, Tables]:
+        present = [name for name in (COUNTY, TYPE, *columns) if name in mart.columns]
+        counts = checkpoint(tally(mart, *present))
+        return counts, figure(counts)
+
+    (labels, by_label), (depths, by_depth), (yields, by_yield), by_pair, summary = concurrently(
+        mart.sparkSession,
+        partial(tallied, _label_tables, CATEGORY, SCORE),
+        partial(tallied, partial(_depth_tables, mart), DEPTH),
+        partial(tallied, _yield_tables, YIELD),
+        partial(_pair_tables, mart),
+        lambda: checkpoint(analysis.summary_statistics(mart)),
+    )
+    tables = {
+        "summary_statistics": summary,
+        **by_label,
+        **by_depth,
+        **by_yield,
+        **by_pair,
+        "field_availability": analysis.field_availability(mart),
+        "insights": insights(summary, labels, by_pair.get("depth_yield_correlation")),
+    }
+    if {DEPTH, YIELD, SCORE} & set(mart.columns):
+        measures = labels.unionByName(depths, allowMissingColumns=True)
+        measures = measures.unionByName(yields, allowMissingColumns=True)
+        tables["distribution_stats"] = analysis.distribution_stats(measures)
+    return tables
+
+
+def _has(df: DataFrame, *columns: str) -> bool:
+    return set(columns) <= set(df.columns)
+
+
+def _label_tables(labels: DataFrame) -> Tables:
+    tables = {
+        f"{name}_shares": analysis.category_shares(labels, [name])
+        for name in (TYPE, CATEGORY)
+        if _has(labels, name)
+    }
+    if _has(labels, COUNTY):
+        tables["top_counties"] = analysis.top_counties(labels)
+    if _has(labels, SCORE):
+        tables["completeness_histogram"] = analysis.completeness_histogram(labels)
+    return tables
+
+
+def _depth_tables(mart: DataFrame, depths: DataFrame) -> Tables:
+    tables = {}
+    if _has(depths, DEPTH):
+        tables["depth_histogram"] = analysis.depth_histogram(depths)
+        tables["depth_band_counts"] = analysis.depth_band_counts(depths)
+    if _has(depths, DEPTH, COUNTY):
+        tables["top_counties_by_depth"] = analysis.top_counties_by_mean(depths, [DEPTH])
+    if _has(depths, DEPTH, TYPE):
+        fences = analysis.depth_fences(depths)
+        tables["depth_box_stats"] = analysis.depth_box_stats(depths, fences)
+        if _has(mart, "well_id"):
+            tables["depth_outliers"] = analysis.depth_outliers(mart, fences)
+    return tables
+
+
+def _yield_tables(yields: DataFrame) -> Tables:
+    tables = {}
+    if _has(yields, YIELD):
+        tables["yield_trimmed_histogram"] = analysis.yield_trimmed_histogram(yields)
+    if _has(yields, YIELD, COUNTY):
+        tables["top_counties_by_yield"] = analysis.top_counties_by_mean(yields, [YIELD])
+    if _has(yields, YIELD, TYPE):
+        tables["yield_by_source_type"] = analysis.yield_by_source_type(yields)
+    return tables
+
+
+def _pair_tables(mart: DataFrame) -> Tables:
+    if not _has(mart, DEPTH, YIELD):
+        return {}
+    cuts = analysis.pair_cuts(mart)
+    tables = {
+        "depth_yield_trend": analysis.depth_yield_trend(mart, cuts),
+        "depth_yield_correlation": checkpoint(analysis.depth_yield_correlation(mart, cuts)),
+    }
+    if _has(mart, "well_id"):
+        tables["depth_yield_trimmed_points"] = analysis.trimmed_points(mart, cuts)
+    if _has(mart, TYPE):
+        tables["yield_heatmap"] = analysis.yield_heatmap(mart)
+    return tables
+
+
+def insights(summary: DataFrame, wells: DataFrame, correlations: DataFrame | None) -> DataFrame:
+    """``line_no`` and ``sentence`` of the findings.
 
+    A sentence without a figure to state is left out, and the others keep their numbers.
+    """
+    counties, depth, flow = (
+        F.nullif(name, F.lit(0)) for name in ("unique_counties", "avg_depth_m", "avg_yield_m3_day")
+    )
+    records = format_count(F.col("total_records"))
     sentences = {
-        1: format_values(
-            "Dataset contains {} groundwater source records", format_count(F.col("total_records"))
-        ),
-        2: format_values("Data covers {} counties", unless_zero("unique_counties")),
-        4: format_values("Average well depth: {} meters", format_fixed(unless_zero("avg_depth_m"), 1)),
-        5: format_values("Average yield: {} m³/day", format_fixed(unless_zero("avg_yield_m3_day"), 1)),
+        1: format_values("Dataset contains {} groundwater source records", records),
+        2: format_values("Data covers {} counties", counties),
+        4: format_values("Average well depth: {} meters", format_fixed(depth, 1)),
+        5: format_values("Average yield: {} m³/day", format_fixed(flow, 1)),
     }
-    if TYPE in mart.columns:
-        summary = summary.withColumn("dominant", as_struct(dominant_category(mart, TYPE)))
-        sentences[3] = format_values(
-            "Most common source type: {} ({} records)",
-            F.col("dominant")[TYPE],
-            format_count(F.col("dominant.n")),
-        )
-    if {DEPTH, YIELD} <= set(mart.columns):
-        summary = summary.withColumn("correlation", as_struct(analysis.overall_correlation(mart)))
-        sentences[6] = _correlation_sentence(F.col("correlation.pairs"), F.col("correlation.r"))
+    if _has(wells, TYPE):
+        summary = summary.withColumn("dominant", as_struct(dominant_category(wells, TYPE)))
+        label, count = F.col("dominant")[TYPE], format_count(F.col("dominant.n"))
+        sentences[3] = format_values("Most common source type: {} ({} records)", label, count)
+    if correlations is not None:
+        summary = summary.withColumn("overall", as_struct(correlations.where("scope = 'all'")))
+        sentences[6] = _correlation_sentence(F.col("overall.pairs"), F.col("overall.r"))
 
     lines = [
         F.struct(F.lit(line_no).alias("line_no"), sentences[line_no].alias("sentence"))
         for line_no in sorted(sentences)
     ]
-    return summary.select(F.inline(F.array(*lines))).where(F.col("sentence").isNotNull())
+    return summary.select(F.inline(F.array(*lines))).where(F.isnotnull("sentence"))
 
 
 def _correlation_sentence(pairs: Column, r: Column) -> Column:
@@ -56,73 +156,3 @@ def _correlation_sentence(pairs: Column, r: Column) -> Column:
         F.when(r > 0, "positive").otherwise("negative"),
     )
     return F.when(pairs >= analysis.MIN_STATED_PAIRS, sentence)
-
-
-def report_tables(mart: DataFrame) -> dict[str, DataFrame]:
-    """The report's tables by name, without those whose columns the mart lacks.
-
-    Most come from three small tallies, and quantiles that several tables need are computed once.
-    """
-
-    def has(*columns: str) -> bool:
-        return set(columns) <= set(mart.columns)
-
-    def tally_of(*columns: str) -> DataFrame:
-        return checkpoint(tally(mart, *filter(has, columns)))
-
-    def depths_and_fences() -> tuple[DataFrame, DataFrame | None]:
-        counts = tally_of(COUNTY, TYPE, DEPTH)
-        return counts, analysis.depth_fences(counts) if has(TYPE, DEPTH) else None
-
-    (depths, fences), yields, labels, summary, cuts = concurrently(
-        mart.sparkSession,
-        depths_and_fences,
-        lambda: tally_of(COUNTY, TYPE, YIELD),
-        lambda: tally_of(COUNTY, TYPE, "yield_category", SCORE),
-        lambda: checkpoint(analysis.summary_statistics(mart)),
-        lambda: analysis.pair_cuts(mart) if has(DEPTH, YIELD) else None,
-    )
-    has_pairs = has(DEPTH, YIELD)
-    panels = {
-        "summary_statistics": (True, lambda: summary),
-        "distribution_stats": (
-            has(DEPTH) or has(YIELD) or has(SCORE),
-            lambda: analysis.distribution_stats(mart),
-        ),
-        "top_counties": (has(COUNTY), lambda: analysis.top_counties(labels)),
-        "source_type_shares": (has(TYPE), lambda: analysis.category_shares(tally(labels, TYPE))),
-        "depth_histogram": (has(DEPTH), lambda: analysis.depth_histogram(depths)),
-        "depth_box_stats": (has(TYPE, DEPTH), lambda: analysis.depth_box_stats(depths, fences)),
-        "depth_outliers": (
-            has("well_id", TYPE, DEPTH),
-            lambda: analysis.depth_outliers(mart, fences),
-        ),
-        "depth_band_counts": (has(DEPTH), lambda: analysis.depth_band_counts(depths)),
-        "top_counties_by_depth": (has(COUNTY, DEPTH), lambda: analysis.top_counties_by_mean(depths)),
-        "yield_trimmed_histogram": (has(YIELD), lambda: analysis.yield_trimmed_histogram(yields)),
-        "yield_category_shares": (
-            has("yield_category"),
-            lambda: analysis.category_shares(tally(labels, "yield_category")),
-        ),
-        "yield_by_source_type": (has(TYPE, YIELD), lambda: analysis.yield_by_source_type(yields)),
-        "top_counties_by_yield": (has(COUNTY, YIELD), lambda: analysis.top_counties_by_mean(yields)),
-        "depth_yield_trimmed_points": (
-            has("well_id") and has_pairs,
-            lambda: analysis.trimmed_points(mart, cuts),
-        ),
-        "depth_yield_trend": (has_pairs, lambda: analysis.depth_yield_trend(mart, cuts)),
-        "depth_yield_correlation": (has_pairs, lambda: analysis.depth_yield_correlation(mart, cuts)),
-        "yield_heatmap": (has(TYPE) and has_pairs, lambda: analysis.yield_heatmap(mart)),
-        "completeness_histogram": (has(SCORE), lambda: analysis.completeness_histogram(labels)),
-        "field_availability": (True, lambda: analysis.field_availability(mart)),
-        "insights": (True, lambda: insights(mart, summary)),
-    }
-    builders = {name: build for name, (possible, build) in panels.items() if possible}
-    return dict(zip(builders, concurrently(mart.sparkSession, *builders.values())))
-
-
-def publish_well_report(mart: DataFrame, warehouse: Warehouse) -> Report:
-    """Publish :func:`report_tables` as the report ``wells``."""
-    report = warehouse.report("wells")
-    report.publish(report_tables(mart))
-    return report

@@ -36,6 +36,7 @@ GRID_Y_RANGE_M = (0, 1_200_000)
 # Widths in code points: longer free text is cut, and a longer label rejects the document.
 CUT_WIDTHS = {"well_id": 100, "source_name": 255, "townland": 255, "abstraction_purpose": 100}
 LABEL_WIDTHS = {"source_type": 50, "county": 100, "location_accuracy": 50}
+CATEGORY_WIDTH = 30
 
 # What the mart stores for a missing value. Townland, year and coordinates stay null.
 DEFAULTS = {

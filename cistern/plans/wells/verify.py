@@ -1,4 +1,6 @@
-"""The summary that is checked after each load of the well mart."""
+"""Checks of the well mart: the summary after each load, and an audit of its rows."""
+
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql import functions as F
 from cistern.functions.text import format_fixed, format_values
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.ranking import top_k_rows, value_counts
+from cistern.operators.validation import at_most, count_violations
+from cistern.plans.wells import rules
 from cistern.sources.warehouse import Report, Warehouse
 
 _ID_LABEL_WIDTH = 20
@@ -51,8 +55,29 @@ def most_complete_wells(mart: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def record_violations(records: DataFrame) -> DataFrame:
+    """How many rows of the mart, or of records waiting for it, break each rule of a record.
+
+    The transform cannot produce such rows, but older loads and other producers can.
+    """
+    widths = {**rules.CUT_WIDTHS, **rules.LABEL_WIDTHS, "yield_category": rules.CATEGORY_WIDTH}
+    ranges = {
+        "hole_depth_m": rules.HOLE_DEPTH_RANGE_M,
+        "depth_to_bedrock_m": rules.BEDROCK_DEPTH_RANGE_M,
+        "drill_year": rules.DRILL_YEAR_RANGE,
+        "yield_m3_day": (0, sys.float_info.max),
+        "data_completeness_score": (0, 100),
+    }
+    checks = {
+        **{f"{name} is required": F.isnotnull(name) for name in ("well_id", *rules.DEFAULTS)},
+        **{f"{name} fits its width": at_most(name, width) for name, width in widths.items()},
+        **{f"{name} is in range": F.col(name).between(*ends) for name, ends in ranges.items()},
+    }
+    return count_violations(records, checks)
+
+
 def publish_verification(mart: DataFrame, warehouse: Warehouse) -> Report:
-    """Publish the three tables of this module as the report ``well_verification``."""
+    """Publish the counts, the quality summary and the best wells as ``well_verification``."""
     report = warehouse.report("well_verification")
     report.publish(
         {

@@ -42,7 +42,11 @@ FROM (SELECT * FROM datasets
 HEADLINE_FIGURES = f"""
 WITH summary AS ({well_analysis_sql.SUMMARY_STATISTICS}),
 correlations AS ({well_analysis_sql.DEPTH_YIELD_CORRELATION}),
-adoption AS ({vehicles_sql.VEHICLE_ADOPTION_GROWTH}),
+adoption AS (
+    SELECT count(*) FILTER (model_year = 2018) AS base,
+           count(*) FILTER (model_year = 2023) AS latest
+    FROM vehicle_mart
+),
 ranges AS ({vehicles_sql.VEHICLE_RANGE_BY_YEAR}),
 economies AS ({indicators_sql.GDP_POPULATION_CORRELATION})
 SELECT dataset, metric, value::DOUBLE AS value
@@ -53,7 +57,7 @@ FROM (VALUES
     ('wells', 'mean_yield', (SELECT avg_yield_m3_day FROM summary)),
     ('wells', 'depth_yield_r', (SELECT r FROM correlations WHERE scope = 'all')),
     ('vehicles', 'records', (SELECT count(*) FROM vehicle_mart)),
-    ('vehicles', 'growth_pct', (SELECT growth_since_2018_pct FROM adoption WHERE model_year = 2023)),
+    ('vehicles', 'growth_pct', (SELECT 100 * (latest - base) / nullif(base, 0) FROM adoption)),
     ('vehicles', 'mean_range_2018', (SELECT mean_rated_range FROM ranges WHERE model_year = 2018)),
     ('vehicles', 'mean_range_2023', (SELECT mean_rated_range FROM ranges WHERE model_year = 2023)),
     ('indicators', 'records', (SELECT count(*) FROM ({indicators_sql.LOAD_INDICATOR_MART}))),

@@ -18,6 +18,12 @@ def well_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_well_report(_mart(spark, data_dir), fresh_warehouse(spark)).read("insights")
 
 
+def extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the same report for the loosely typed export; its key insights as sentences."""
+    wells = analysis.extract_as_mart(read_table(spark, data_dir, "well_extracts"))
+    return publish_well_report(wells, fresh_warehouse(spark), "well_extract").read("insights")
+
+
 def prepare_analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loosely typed export with its measures as numbers and with depth and yield bands."""
     frame = analysis.prepare_frame(read_table(spark, data_dir, "well_extracts"))

@@ -301,5 +301,18 @@ FROM summary WHERE avg_yield_m3_day <> 0
 UNION ALL
 SELECT 6, format('Depth-Yield correlation: {{}} ({{}})', coalesce(printf('%.3f', r), 'nan'),
                  if(r > 0, 'positive', 'negative'))
-FROM ({DEPTH_YIELD_CORRELATION}) WHERE scope = 'all' AND pairs > 10
+FROM (SELECT {correlation("hole_depth_m", "yield_m3_day")} AS r
+      FROM well_mart
+      WHERE hole_depth_m + yield_m3_day IS NOT NULL
+      HAVING count(*) > 10)
+"""
+
+EXTRACT_INSIGHTS = f"""
+WITH well_mart AS (
+    SELECT county, source_type, yield_category, completeness_score AS data_completeness_score,
+           if(isfinite(depth_m), depth_m, NULL) AS hole_depth_m,
+           if(isfinite(yield_m3_day), yield_m3_day, NULL) AS yield_m3_day
+    FROM ({PREPARE_ANALYSIS_FRAME})
+)
+SELECT * FROM ({WELL_INSIGHTS})
 """

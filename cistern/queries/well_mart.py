@@ -1,6 +1,7 @@
 """The well mart: loading a copy of it, and verifying it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cistern.plans.wells import mart, verify
 from cistern.queries import fresh_warehouse
@@ -46,6 +47,17 @@ def verify_well_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.publish_verification(_mart(spark, data_dir), fresh_warehouse(spark)).read("counts")
 
 
+def well_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the mart and for the waiting records: how many rows break each rule of a record."""
+    stored, waiting = (
+        verify.record_violations(read_table(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in ("well_mart", "well_loads")
+    )
+    return stored.union(waiting)
+
+
 def mart_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's mean completeness, and its wells with yield, depth and location data."""
     return verify.quality_summary(_mart(spark, data_dir))

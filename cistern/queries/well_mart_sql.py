@@ -100,6 +100,33 @@ FROM counts
 QUALIFY section <> 'county' OR rank <= 10
 """
 
+WELL_RECORD_VIOLATIONS = " UNION ALL ".join(
+    rf"""
+    SELECT '{table}' AS table_name, rule, checked, violations
+    FROM (UNPIVOT (
+        SELECT count(*) AS checked, count(nullif(COLUMNS(*), false))
+        FROM (SELECT COLUMNS(['well_id', 'source_name', 'source_type', 'county', 'hole_depth_m',
+                              'depth_to_bedrock_m', 'yield_m3_day', 'yield_category',
+                              'abstraction_purpose', 'location_accuracy', 'data_completeness_score',
+                              'has_yield_data', 'has_depth_data', 'has_location_data'])
+                         IS NULL AS "\0 is required",
+                     length(COLUMNS(['source_name', 'townland'])) > 255 AS "\0 fits its width",
+                     length(COLUMNS(['well_id', 'county', 'abstraction_purpose'])) > 100
+                         AS "\0 fits its width",
+                     length(COLUMNS(['source_type', 'location_accuracy'])) > 50
+                         AS "\0 fits its width",
+                     length(yield_category) > 30 AS "yield_category fits its width",
+                     hole_depth_m NOT BETWEEN 0 AND 5000 AS "hole_depth_m is in range",
+                     depth_to_bedrock_m NOT BETWEEN 0 AND 1000 AS "depth_to_bedrock_m is in range",
+                     drill_year NOT BETWEEN 1800 AND 2030 AS "drill_year is in range",
+                     yield_m3_day < 0 OR NOT isfinite(yield_m3_day) AS "yield_m3_day is in range",
+                     data_completeness_score NOT BETWEEN 0 AND 100
+                         AS "data_completeness_score is in range"
+              FROM {table})
+    ) ON COLUMNS(* EXCLUDE checked) INTO NAME rule VALUE violations)"""
+    for table in ("well_mart", "well_loads")
+)
+
 MART_QUALITY_SUMMARY = """
 WITH sums AS (
     SELECT count(*) AS wells, sum(data_completeness_score) AS points,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cistern.functions import numbers
-from cistern.functions.documents import once
+from cistern.functions.sharing import once
 from cistern.functions.text import blank_to_null, matches
 
 STATUS = "status"

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.operators.dedup import dedup_last
+from cistern.operators.lookup import fits_broadcast
 from cistern.operators.merge import INSERTED, KEPT, OUTCOME, UPDATED, MergeRule, changed_rows, upsert
+from cistern.sources import files
 from cistern.sources.tables import empty_table
 from cistern.sources.warehouse import VERSION, Table, Version
+from cistern.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class KeyedTable:
     key: Sequence[str]
     initial: DataFrame | None = None
     max_patches: int = 30
+    large_bytes: int = 256 << 20
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -47,12 +51,21 @@ class KeyedTable:
         """Merge rows, at most one per key, into the table and publish the result."""
         current = self.table.current()
         if incremental and current and current.number - current.base < self.max_patches:
-            merge, publish = changed_rows, self.table.append
-        else:
-            merge, publish = upsert, self.table.replace
+            return Load(self, self.table.append(self._patch(source, rule, current), notes))
         is_new = current is None and self.initial is None
         target = empty_table(self.table.spark, source.schema) if is_new else self.read()
-        return Load(self, publish(merge(target, source, self.key, rule), notes))
+        return Load(self, self.table.replace(upsert(target, source, self.key, rule), notes))
+
+    def _patch(self, source: DataFrame, rule: MergeRule, current: Version) -> DataFrame:
+        """The changed rows. Few keys are looked up in a large table without shuffling it."""
+        target, candidates = self.read(), None
+        stored_bytes = files.size_in_bytes(self.table.spark, self.table.folder(current.base))
+        if stored_bytes > self.large_bytes:
+            source = checkpoint(source)
+            keys = source.select(*self.key)
+            if fits_broadcast(keys):
+                candidates = target.join(F.broadcast(keys), list(self.key), "left_semi")
+        return changed_rows(target, source, self.key, rule, candidates)
 
     def read_with_history(self) -> DataFrame:
         """One row per key, with the ``version`` that wrote it and its ``outcome`` at the time."""

@@ -116,7 +116,7 @@ def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(nulls).where(F.lit(False))
 
 
 def typed_rows(spark: SparkSession, rows: DataFrame | None, schema: StructType) -> DataFrame:
@@ -130,4 +130,4 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
     if not rows:
         return empty_table(spark, struct)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(table, struct)

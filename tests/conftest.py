@@ -28,6 +28,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configured(spark):
+    """Change settings of the session for the rest of a test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

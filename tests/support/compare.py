@@ -1,6 +1,8 @@
 """Compare results regardless of row order, and floats up to rounding."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -56,8 +58,10 @@ def assert_matches_sql(result, sql, data_dir):
 
 
 def plan_of(df):
-    """The physical plan before adaptive execution, as it would be for tables of any size."""
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, before adaptive execution has seen how small the test data is."""
+    with redirect_stdout(io.StringIO()) as explained:
+        df.explain()
+    return explained.getvalue()
 
 
 def without_free_values(mart, keep_time=False):

@@ -42,6 +42,7 @@ SQL_OF = {
     well_mart.conform_well_records: well_mart_sql.CONFORM_WELL_RECORDS,
     well_mart.scheduled_well_loads: well_mart_sql.SCHEDULED_WELL_LOADS,
     well_mart.verify_well_mart: well_mart_sql.VERIFY_WELL_MART,
+    well_mart.well_record_violations: well_mart_sql.WELL_RECORD_VIOLATIONS,
     well_mart.mart_quality_summary: well_mart_sql.MART_QUALITY_SUMMARY,
     well_mart.most_complete_wells: well_mart_sql.MOST_COMPLETE_WELLS,
     well_analysis.well_report: well_analysis_sql.WELL_INSIGHTS,
