@@ -61,7 +61,7 @@ def last_per_key(fields: Column) -> Column:
 
 
 def sanitize_keys(fields: Column) -> Column:
-    """Turn the path characters ``.`` and ``$`` in keys into ``_``; the later of a collision wins."""
+    """Turn the path characters ``.`` and ``$`` in keys into ``_``; of equal keys the last wins."""
     renamed = F.transform(
         fields, lambda entry: field(F.translate(entry["key"], ".$", "__"), entry["value"])
     )

@@ -92,6 +92,11 @@ def overflows(number: Column, stored_as: DecimalType) -> Column:
     return F.abs(number) >= float(10 ** (stored_as.precision - stored_as.scale) - half_unit)
 
 
+def sum_or_zero(counts: Column | str) -> Column:
+    """Aggregate: the sum of counts, which is 0 and not null if there are none."""
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero."""
     return F.try_divide(part * 100.0, whole)

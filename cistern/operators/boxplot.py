@@ -58,13 +58,14 @@ def outliers(df: DataFrame, key: str, column: str, fences: DataFrame, row_id: st
     """The rows strictly beyond a fence of their key, with the ``side`` and the ``fence``."""
     value = F.col(column)
     is_low = value < F.col("low_fence")
+    crossed = F.when(is_low, F.col("low_fence")).otherwise(F.col("high_fence"))
     return (
         lookup_join(df, fences.select(key, "low_fence", "high_fence"), [key], spread_by=row_id)
         .where(~_inside(value))
         .select(
             *df.columns,
             F.when(is_low, "low").otherwise("high").alias("side"),
-            F.when(is_low, F.col("low_fence")).otherwise(F.col("high_fence")).cast("double").alias("fence"),
+            crossed.cast("double").alias("fence"),
         )
     )
 
@@ -125,7 +126,8 @@ def _peel_in_tasks(counts: DataFrame, key: str, column: str) -> DataFrame:
         while True:
             q1, q3 = quartile(1), quartile(3)
             reach = (q3 - q1) * Fraction(FENCE_REACH)
-            rest = bisect_left(values, q1 - reach, first, end), bisect_right(values, q3 + reach, first, end)
+            low, high = q1 - reach, q3 + reach
+            rest = bisect_left(values, low, first, end), bisect_right(values, high, first, end)
             if rest == (first, end):
                 break
             (first, end), rounds = rest, rounds + 1

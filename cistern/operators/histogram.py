@@ -79,8 +79,7 @@ def pivot_mean(df: DataFrame, banded: str, bands: Bands, key: str, column: str)
     cells = F.array(*(cell(band_no, label) for band_no, label in enumerate(bands.labels, 1)))
     return (
         rows.groupBy(key)
-        .agg(cells.alias("cells"))
-        .select(key, F.inline("cells"))
+        .agg(F.inline(cells))
         .withColumn("in_band", F.sum("n").over(Window.partitionBy("band")))
         .where(F.col("in_band") > 0)
         .select("band", key, "n", "mean")

@@ -24,7 +24,7 @@ class MergeRule:
     new rows get an unused one.
     """
 
-    replaces: Callable[[Column, Column], Column] | None = None
+    replaces: Callable[[Column, Column], Column] = lambda incoming, stored: F.lit(True)
     combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
     surrogate: str | None = None
 
@@ -60,11 +60,17 @@ def upsert(
     so that numbering them does not shuffle the whole target a second time.
     """
     source = drop_missing(source, key)
+    is_kept = F.col(OUTCOME) == KEPT
+    columns = [
+        F.when(is_kept, F.col(f"stored.{name}")).otherwise(_written(name, rule)).alias(name)
+        for name in target.columns
+    ]
+    stored = _paired(target, source, key, rule, "left").select(*columns, OUTCOME)
+
     new = source.join(target.select(*key), list(key), "left_anti")
     if rule.surrogate:
         new = surrogate_keys(new, key, rule.surrogate, _highest_id(target, rule))
-    inserted = new.select(*target.columns, F.lit(INSERTED).alias(OUTCOME))
-    return _joined(target, source, key, rule, "left").unionByName(inserted)
+    return stored.unionByName(new.select(*target.columns, F.lit(INSERTED).alias(OUTCOME)))
 
 
 def changed_rows(
@@ -72,45 +78,51 @@ def changed_rows(
     source: DataFrame,
     key: Sequence[str],
     rule: MergeRule = MergeRule(),
-    candidates: DataFrame | None = None,
+    ids_in_use: DataFrame | None = None,
 ) -> DataFrame:
     """The inserted and updated rows of :func:`upsert`.
 
-    Of the target this reads only the key and the columns that the rule names. ``candidates`` may
-    narrow it to a part that holds all rows with a key of the source.
+    Of the target this reads only the key and the columns that the rule names. If ``target`` was
+    narrowed to the keys of the source, ``ids_in_use`` must give the surrogate ids of all of it.
     """
-    stored = target if candidates is None else candidates.select(target.columns)
-    changed = _joined(stored, drop_missing(source, key), key, rule, "right")
+    changed = (
+        _paired(target, drop_missing(source, key), key, rule, "right")
+        .where(F.col(OUTCOME) != KEPT)
+        .select(*(_written(name, rule).alias(name) for name in target.columns), OUTCOME)
+    )
     if not rule.surrogate:
         return changed
-    numbered = surrogate_keys(changed, key, "_new_id", _highest_id(target, rule))
-    return numbered.withColumn(rule.surrogate, F.coalesce(rule.surrogate, "_new_id")).drop("_new_id")
-
-
-def _highest_id(target: DataFrame, rule: MergeRule) -> Column:
-    return target.agg(F.greatest(F.max(rule.surrogate), F.lit(0))).scalar()
+    highest = _highest_id(target if ids_in_use is None else ids_in_use, rule)
+    return (
+        surrogate_keys(changed, key, "_new_id", highest)
+        .withColumn(rule.surrogate, F.coalesce(rule.surrogate, "_new_id"))
+        .drop("_new_id")
+    )
 
 
-def _joined(
+def _paired(
     target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule, how: str
 ) -> DataFrame:
-    """All stored rows after the merge (``left``), or the rows that the source changes (``right``)."""
+    """The two sides joined as ``stored`` and ``incoming``, with the outcome of each pair."""
     on_key = [F.col(f"stored.{name}") == F.col(f"incoming.{name}") for name in key]
-    updates = F.isnotnull(f"incoming.{key[0]}")
-    is_new = updates & F.isnull(f"stored.{key[0]}")
-    if rule.replaces:
-        updates &= rule.replaces(F.struct("incoming.*"), F.struct("stored.*"))
+    outcome = (
+        F.when(F.isnull(f"incoming.{key[0]}"), KEPT)
+        .when(F.isnull(f"stored.{key[0]}"), INSERTED)
+        .when(rule.replaces(F.struct("incoming.*"), F.struct("stored.*")), UPDATED)
+        .otherwise(KEPT)
+    )
     pairs = target.alias("stored").join(source.alias("incoming"), on_key, how)
-    pairs = pairs.withColumn(OUTCOME, F.when(is_new, INSERTED).when(updates, UPDATED).otherwise(KEPT))
-    is_kept = F.col(OUTCOME) == KEPT
+    return pairs.withColumn(OUTCOME, outcome)
+
+
+def _written(name: str, rule: MergeRule) -> Column:
+    """The value that an inserted or updated pair writes to a column."""
+    stored, incoming = F.col(f"stored.{name}"), F.col(f"incoming.{name}")
+    if name in rule.combine:
+        combined = rule.combine[name](stored, incoming)
+        return F.when(F.col(OUTCOME) == UPDATED, combined).otherwise(incoming)
+    return stored if name == rule.surrogate else incoming
 
-    def merged(name: str) -> Column:
-        stored, value = F.col(f"stored.{name}"), F.col(f"incoming.{name}")
-        if name == rule.surrogate:
-            return stored
-        if name in rule.combine:
-            value = F.when(is_new, value).otherwise(rule.combine[name](stored, value))
-        return (F.when(is_kept, stored).otherwise(value) if how == "left" else value).alias(name)
 
-    wanted = pairs if how == "left" else pairs.where(~is_kept)
-    return wanted.select(*map(merged, target.columns), OUTCOME)
+def _highest_id(target: DataFrame, rule: MergeRule) -> Column:
+    return target.agg(F.greatest(F.max(rule.surrogate), F.lit(0))).scalar()

@@ -49,13 +49,14 @@ def first_field_top_k(
     """
     widened, found = extract_fields(docs, candidates)
     typed = F.col("typed")
+    kind = F.when(values.is_number(typed), "number").otherwise(values.kind_of(typed))
     counts = (
         widened.select(F.posexplode(F.array(*found.values())).alias("candidate", "typed"))
         .where(typed.isNotNull())
         .groupBy("candidate", "typed")
         .agg(F.count("*").alias("documents"))
         .withColumn("value", values.as_text(typed))
-        .withColumn("kind", F.when(values.is_number(typed), "number").otherwise(values.kind_of(typed)))
+        .withColumn("kind", kind)
     )
     order = [F.asc("candidate"), F.desc("documents"), F.asc("value"), F.asc("kind")]
     label = F.when(values.is_truthy(typed), F.substring("value", 1, label_width)).otherwise(UNKNOWN)
@@ -114,13 +115,9 @@ def field_availability(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     listed = F.array(*counts).cast("array<struct<field string, present bigint>>")
     present, rows = F.col("present"), F.col("rows")
     earned = [F.when(present * 100 > rows * least, grade) for grade, least in GRADES.items()]
-    return (
-        df.agg(F.count("*").alias("rows"), listed.alias("fields"))
-        .select("rows", F.inline("fields"))
-        .select(
-            "field",
-            "present",
-            percent(present, rows).alias("available_pct"),
-            F.coalesce(*earned, F.lit(LOWEST_GRADE)).alias("grade"),
-        )
+    return df.agg(F.count("*").alias("rows"), F.inline(listed)).select(
+        "field",
+        "present",
+        percent(present, rows).alias("available_pct"),
+        F.coalesce(*earned, F.lit(LOWEST_GRADE)).alias("grade"),
     )

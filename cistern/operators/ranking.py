@@ -73,8 +73,7 @@ def group_mean(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
         )
         for name in measures
     ]
-    groups = drop_missing(df, [key]).groupBy(key).agg(F.array(*summaries).alias("summaries"))
-    return groups.select(key, F.inline("summaries"))
+    return drop_missing(df, [key]).groupBy(key).agg(F.inline(F.array(*summaries)))
 
 
 def top_k_by_mean(df: DataFrame, key: str, measures: Sequence[str], k: int) -> DataFrame:

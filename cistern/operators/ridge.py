@@ -46,7 +46,8 @@ class CrossFit:
         """The prediction of the model without that fold, or of the full model where it is null."""
         table = F.from_json(F.lit(json.dumps(self.coefficients.tolist())), "array<array<double>>")
         model = table[F.coalesce(held_out_fold, F.lit(len(self.coefficients) - 1))]
-        effects = [model[at] * _value(term.value) for term, at in zip(self.terms, _slots(self.terms))]
+        placed = zip(self.terms, _slots(self.terms))
+        effects = [model[slot] * _value(term.value) for term, slot in placed]
         return reduce(operator.add, effects)
 
 
@@ -62,7 +63,8 @@ def cross_fit(
     def solve(sums: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(np.diag(sums)[:-1])
         solution = np.zeros(len(ridge))
-        solution[used] = np.linalg.solve((sums[:-1, :-1] + ridge)[np.ix_(used, used)], sums[used, -1])
+        penalised = sums[:-1, :-1] + ridge
+        solution[used] = np.linalg.solve(penalised[np.ix_(used, used)], sums[used, -1])
         return solution.round(_DECIMALS)
 
     models = [solve(everything - held_out) for held_out in products] + [solve(everything)]
@@ -86,7 +88,8 @@ def _sum_products(df: DataFrame, terms: Sequence[Term], fold: Column, folds: int
     """Per fold, the symmetric matrix of the summed products of the terms."""
     slots = [slot.alias(f"slot_{index}") for index, slot in enumerate(_slots(terms))]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    factors = {(i, j): tuple(sorted((terms[i].value or "", terms[j].value or ""))) for i, j in pairs}
+    # Many pairs of terms multiply the same two columns; each such product is summed only once.
+    factors = {pair: tuple(sorted(terms[index].value or "" for index in pair)) for pair in pairs}
     names = {pair: f"sum_{index}" for index, pair in enumerate(dict.fromkeys(factors.values()))}
     cells = [
         F.struct(

@@ -7,6 +7,8 @@ large table once, keep a small tally of it, and compute many tables from that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cistern.functions.numbers import sum_or_zero
+
 WEIGHT = "row_weight"
 
 
@@ -22,13 +24,13 @@ def tally(df: DataFrame, *columns: str | Column) -> DataFrame:
 
 def stack(df: DataFrame, columns: list[str], name_as: str, value_as: str) -> DataFrame:
     """Turn the columns into rows of name and value, and keep all other columns."""
-    return df.unpivot([name for name in df.columns if name not in columns], columns, name_as, value_as)
+    others = [name for name in df.columns if name not in columns]
+    return df.unpivot(others, columns, name_as, value_as)
 
 
 def count_rows(df: DataFrame, condition: Column | None = None) -> Column:
     """Aggregate: the number of original rows, or of those that meet the condition."""
-    counted = weight(df) if condition is None else F.when(condition, weight(df))
-    return F.coalesce(F.sum(counted), F.lit(0))
+    return sum_or_zero(weight(df) if condition is None else F.when(condition, weight(df)))
 
 
 def total(df: DataFrame, value: Column) -> Column:

@@ -25,8 +25,8 @@ def count_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
         F.struct(F.lit(name).alias("rule"), F.count_if(~holds).alias("violations"))
         for name, holds in rules.items()
     ]
-    totals = df.agg(F.count("*").alias("checked"), F.array(*counts).alias("counts"))
-    return totals.select("checked", F.inline("counts")).select("rule", "checked", "violations")
+    totals = df.agg(F.count("*").alias("checked"), F.inline(F.array(*counts)))
+    return totals.select("rule", "checked", "violations")
 
 
 def is_valid() -> Column:

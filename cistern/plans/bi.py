@@ -20,7 +20,7 @@ def publish_bi_report(
     Those have a ``dataset``, a ``metric`` and a ``value``, which is null where it is undefined.
     """
     well_tables, ranges = report_tables(wells), range_by_year(vehicles)
-    figures = [*_well_figures(well_tables), _vehicle_figures(ranges), *_indicator_figures(indicators)]
+    figures = _well_figures(well_tables) + _vehicle_figures(ranges) + _indicator_figures(indicators)
     report = warehouse.report("bi")
     report.publish(
         {
@@ -53,7 +53,7 @@ def _well_figures(tables: Tables) -> list[DataFrame]:
     ]
 
 
-def _vehicle_figures(ranges: DataFrame) -> DataFrame:
+def _vehicle_figures(ranges: DataFrame) -> list[DataFrame]:
     def of_year(year: int, name: str) -> Column:
         return F.max(F.when(F.col("model_year") == year, F.col(name)))
 
@@ -64,7 +64,7 @@ def _vehicle_figures(ranges: DataFrame) -> DataFrame:
         f"mean_range_{BASE_YEAR}": of_year(BASE_YEAR, "mean_rated_range"),
         f"mean_range_{LATEST_YEAR}": of_year(LATEST_YEAR, "mean_rated_range"),
     }
-    return _metrics(ranges, "vehicles", metrics)
+    return [_metrics(ranges, "vehicles", metrics)]
 
 
 def _indicator_figures(mart: DataFrame) -> list[DataFrame]:

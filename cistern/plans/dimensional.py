@@ -59,7 +59,10 @@ FACTS = {
         dimensions=("county", "year", "vehicle_model"),
         columns=("vehicle_id", "electric_range", "modified_at"),
     ),
-    "indicators": Fact(dimensions=("country", "indicator", "year"), columns=("value", "fetched_at")),
+    "indicators": Fact(
+        dimensions=("country", "indicator", "year"),
+        columns=("value", "fetched_at"),
+    ),
 }
 
 
@@ -77,7 +80,9 @@ def _dimension(name: str, sources: Mapping[str, DataFrame]) -> DataFrame:
     return keyed
 
 
-def star_schema(wells: DataFrame, vehicles: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
+def star_schema(
+    wells: DataFrame, vehicles: DataFrame, indicators: DataFrame
+) -> dict[str, DataFrame]:
     """The tables ``dim_<dimension>`` and ``fact_<data set>``, with one fact per mart row."""
 
     def dated(rows: DataFrame, year: str) -> DataFrame:
@@ -91,7 +96,8 @@ def star_schema(wells: DataFrame, vehicles: DataFrame, indicators: DataFrame) ->
         "indicators": dated(indicators, "year"),
     }
     builds = [partial(_dimension, name, sources) for name in DIMENSIONS]
-    tables = dict(zip((f"dim_{name}" for name in DIMENSIONS), concurrently(wells.sparkSession, *builds)))
+    members = concurrently(wells.sparkSession, *builds)
+    tables = {f"dim_{name}": rows for name, rows in zip(DIMENSIONS, members)}
     for name, fact in FACTS.items():
         tables[f"fact_{name}"] = sources[name].select(*map(_key, fact.dimensions), *fact.columns)
     return tables

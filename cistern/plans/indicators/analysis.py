@@ -1,15 +1,12 @@
 """Growth and correlation of indicators. ``mart`` has one value per country, indicator and year."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched, combinations
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cistern.functions import regression
+from cistern.functions.regression import correlation
+from cistern.operators.cleaning import drop_missing
+from cistern.operators.correlation import pairwise_correlation
 from cistern.operators.trends import period_growth
-from cistern.sources.workspace import checkpoint
 
 OUTPUT, POPULATION = "GDP.TOTAL", "POP.TOTAL"
 YEARS = (2015, 2023)
@@ -24,53 +21,27 @@ def indicator_growth(mart: DataFrame) -> DataFrame:
 def indicator_correlation(
     mart: DataFrame, a: str = OUTPUT, b: str = POPULATION, years: tuple[int, int] = YEARS
 ) -> DataFrame:
-    """One row: Pearson's ``r`` over the country-years with both, as ``pairs`` and ``countries``."""
-    return _correlate(_in_years(mart, years), [(a, b)]).select("pairs", "countries", "r")
-
-
-def correlation_matrix(
-    mart: DataFrame, years: tuple[int, int] = YEARS, pairs_per_pass: int = 64
-) -> DataFrame:
-    """:func:`indicator_correlation` of every two indicators that share a country and year.
-
-    The indicator codes, which are the axes of the result, become columns. Each correlation is
-    then an aggregate over two columns, and no row is ever paired with another.
-    """
-    values = checkpoint(_in_years(mart, years))
-    codes = sorted(row.indicator for row in values.select("indicator").distinct().collect())
-    pairs = list(combinations(codes, 2)) or [(OUTPUT, POPULATION)]
-    passes = [_correlate(values, some) for some in batched(pairs, pairs_per_pass)]
-    return reduce(DataFrame.union, passes).where(F.col("pairs") > 0)
+    """One row: the ``pairs`` (country-years with both), their ``countries`` and Pearson's ``r``."""
 
+    def value_of(indicator: str) -> Column:
+        return F.max(F.when(F.col("indicator") == indicator, F.col("value")))
 
-def _in_years(mart: DataFrame, years: tuple[int, int]) -> DataFrame:
-    return mart.where(F.col("year").between(*years)).select("country", "indicator", "year", "value")
-
-
-def _correlate(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    codes = sorted({code for pair in pairs for code in pair})
-    names = {code: f"value_{index}" for index, code in enumerate(codes)}
-    columns = [F.max(F.when(F.col("indicator") == c, F.col("value"))).alias(names[c]) for c in codes]
     country_years = (
-        values.where(F.col("indicator").isin(codes))
-        .repartition("country")
+        mart.where(F.col("indicator").isin(a, b) & F.col("year").between(*years))
         .groupBy("country", "year")
-        .agg(*columns)
+        .agg(value_of(a).alias("x"), value_of(b).alias("y"))
+    )
+    return drop_missing(country_years, ["x", "y"]).agg(
+        F.count("*").alias("pairs"),
+        F.count_distinct("country").alias("countries"),
+        correlation(F.col("x"), F.col("y")).alias("r"),
     )
 
-    # A country is counted in its first year with both values, which spares a distinct count per pair.
-    firsts, results = {}, []
-    for index, (a, b) in enumerate(pairs):
-        x, y, first = F.col(names[a]), F.col(names[b]), f"first_year_{index}"
-        shared_year = F.when(x.isNotNull() & y.isNotNull(), F.col("year"))
-        firsts[first] = F.min(shared_year).over(Window.partitionBy("country"))
-        results.append(
-            F.struct(
-                F.lit(a).alias("indicator_a"),
-                F.lit(b).alias("indicator_b"),
-                regression.pair_count(x, y).alias("pairs"),
-                F.count_if(F.col("year") == F.col(first)).alias("countries"),
-                regression.correlation(x, y).alias("r"),
-            )
-        )
-    return country_years.withColumns(firsts).agg(F.array(*results).alias("all")).select(F.inline("all"))
+
+def correlation_matrix(mart: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+    """:func:`indicator_correlation` of every two indicators that share a country and year."""
+    panel = mart.where(F.col("year").between(*years))
+    matrix = pairwise_correlation(panel, "country", "year", "indicator", "value")
+    return matrix.withColumnsRenamed(
+        {"variable_a": "indicator_a", "variable_b": "indicator_b", "entities": "countries"}
+    )

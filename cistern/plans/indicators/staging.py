@@ -33,7 +33,7 @@ def json_indicators(responses: DataFrame) -> DataFrame:
         responses.withColumn("document", once(parse_whole(F.col("body"), "array<string>")))
         .withColumn("entries", once(entries))
         .withColumns({"usable": usable, "body": F.when(~usable, F.col("body"))})
-        .select(*responses.columns, "usable", F.posexplode_outer("entries").alias("record_no", "text"))
+        .select("*", F.posexplode_outer("entries").alias("record_no", "text"))
         .withColumn("entry", once(F.from_json("text", _ENTRY)))
     )
     date, value = F.col("entry.date"), F.col("entry.value")

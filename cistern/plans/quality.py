@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cistern.functions.numbers import percent
+from cistern.functions.numbers import percent, sum_or_zero
 from cistern.functions.text import blank_to_null
 from cistern.operators.validation import is_valid
 from cistern.plans.indicators.mart import check_observations
@@ -25,7 +25,7 @@ def quality_rate(docs: DataFrame, changes: DataFrame, observations: DataFrame) -
         return checked.agg(F.count("*").alias("total"), F.count_if(is_valid()).alias("valid"))
 
     wells = transform.first_documents(docs, columns=[]).agg(
-        F.coalesce(F.sum("documents"), F.lit(0)).alias("total"),
+        sum_or_zero("documents").alias("total"),
         F.count_if(transform.is_accepted()).alias("valid"),
     )
     datasets = _by_dataset(
@@ -47,21 +47,16 @@ def row_counts(staged: DataFrame, mart: DataFrame, key: str) -> DataFrame:
     The keys of both layers are counted in one aggregation, which needs no join and combines a
     frequent key before the shuffle.
     """
-    both = staged.select(blank_to_null(F.col(key)).alias(key), F.lit(True).alias("is_staged")).union(
-        mart.select(key, F.lit(False))
-    )
+    staged_keys = staged.select(blank_to_null(F.col(key)), F.lit(True))
+    both = staged_keys.union(mart.select(key, F.lit(False))).toDF(key, "is_staged")
     keys = both.groupBy(key).agg(
         F.count_if("is_staged").alias("staged"), F.count_if(~F.col("is_staged")).alias("stored")
     )
     in_staging, in_mart = F.isnotnull(key) & (F.col("staged") > 0), F.col("stored") > 0
-
-    def summed(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
-
     return keys.agg(
-        summed(F.col("staged")).alias("staged_rows"),
-        summed(F.col("stored")).alias("mart_rows"),
-        summed(F.when(F.isnull(key), F.col("staged"))).alias("keyless_rows"),
+        sum_or_zero("staged").alias("staged_rows"),
+        sum_or_zero("stored").alias("mart_rows"),
+        sum_or_zero(F.when(F.isnull(key), F.col("staged"))).alias("keyless_rows"),
         F.count_if(in_staging & in_mart).alias("keys_in_both"),
         F.count_if(in_staging & ~in_mart).alias("keys_only_staged"),
         F.count_if(~in_staging & in_mart).alias("keys_only_mart"),

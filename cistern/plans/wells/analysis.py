@@ -70,7 +70,8 @@ def extract_as_mart(extract: DataFrame) -> DataFrame:
     """An export in the shape that the report takes. An infinite measure counts as missing."""
     frame = prepare_frame(extract).withColumnsRenamed({new: old for old, new in _RENAMED.items()})
     measures = [name for name in (DEPTH, YIELD, SCORE) if name in frame.columns]
-    return frame.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in measures})
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in measures}
+    return frame.withColumns(finite)
 
 
 def field_availability(extract: DataFrame) -> DataFrame:
@@ -89,13 +90,14 @@ def summary_statistics(mart: DataFrame) -> DataFrame:
     wells = mart.withColumns({name: F.lit(None).cast("int") for name in absent})
     groups = wells.groupBy(*labels).agg(
         F.count("*").alias(WEIGHT),
-        *(F.struct(F.sum(name).alias("sum"), F.count(name).alias("n")).alias(name) for name in means),
+        *(F.sum(name).alias(f"sum_{name}") for name in means),
+        *(F.count(name).alias(f"n_{name}") for name in means),
     )
     return groups.agg(
         count_rows(groups).alias("total_records"),
         *(F.count_distinct(name).alias(alias) for name, alias in labels.items()),
         *(
-            mean_from_sum(wells, name, F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(alias)
+            mean_from_sum(wells, name, F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(alias)
             for name, alias in means.items()
         ),
     )
@@ -131,9 +133,10 @@ def yield_by_source_type(wells: DataFrame) -> DataFrame:
 def distribution_stats(wells: DataFrame) -> DataFrame:
     """Exact mean, extremes, median and 95th percentile of each measure that is there."""
     measures = [name for name in (DEPTH, YIELD, SCORE) if name in wells.columns]
-    stacked = stack(wells.select(*measures, weight(wells).alias(WEIGHT)), measures, "measure", "value")
+    weighted = wells.select(*measures, weight(wells).alias(WEIGHT))
+    stacked = stack(weighted, measures, "measure", "value")
     stats = quantiles.distribution_stats(stacked, "value", _MEDIAN_AND_TAIL, by=["measure"])
-    every = wells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(measures)).alias("measure"))
+    every = wells.sparkSession.tvf.explode(F.lit(measures)).toDF("measure")
     return (
         every.join(stats, "measure", "left")
         .fillna({"n": 0})
@@ -263,7 +266,7 @@ def depth_yield_correlation(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     scopes = F.array(
         over("all", _as_double(DEPTH), MIN_STATED_PAIRS), over("trimmed", F.col("trimmed_depth"))
     )
-    return _pairs(mart, cuts).agg(scopes.alias("scopes")).select(F.inline("scopes"))
+    return _pairs(mart, cuts).agg(F.inline(scopes))
 
 
 def depth_yield_trend(mart: DataFrame, cuts: DataFrame, points: int = 100) -> DataFrame:

@@ -1,8 +1,11 @@
 """Loading the well mart, from staged documents or from records that are already validated."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -16,15 +19,11 @@ from cistern.plans.wells import rules, transform
 from cistern.plans.wells.verify import publish_verification
 from cistern.sources.keyed import KeyedTable, Load
 from cistern.sources.tables import empty_table, schema_of, typed_rows
-from cistern.sources.warehouse import Table, Warehouse
+from cistern.sources.warehouse import Table, Version, Warehouse
 from cistern.sources.workspace import scratch_table
 
 OVERWRITE = MergeRule(surrogate="id")
 
-_RUN_LOG = """
-    run_at timestamp_ntz, records bigint, rejected bigint, inserted bigint, updated bigint,
-    mart_rows bigint"""
-
 
 def _mart_schema() -> StructType:
     return schema_of("well_mart").add("record_seq", "long")
@@ -111,7 +110,9 @@ def latest_records(checked: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("run_at", "processed_at")
 
 
-def upsert_wells(records: DataFrame, warehouse: Warehouse, initial: DataFrame | None = None) -> Load:
+def upsert_wells(
+    records: DataFrame, warehouse: Warehouse, initial: DataFrame | None = None
+) -> Load:
     """Upsert validated records of any number of runs at once. Repeating it changes nothing."""
     mart, checked = well_mart(warehouse, initial), check_records(records)
 
@@ -134,27 +135,27 @@ def apply_scheduled_loads(
     """
     mart, log = well_mart(warehouse, initial), warehouse.log("well_runs")
     checked = check_records(records)
-    quarantine_records(checked, warehouse)
+    last = next(_committed_runs(mart), None)
+    is_pending = F.col("run_at") > _wall_time(last.notes["run_at"]) if last else F.lit(True)
 
-    last = next((version for version in mart.table.history() if "run_at" in version.notes), None)
-    if last:
-        _log_run(Load(mart, last), log)
-        checked = checked.where(F.col("run_at") > _wall_time(last.notes["run_at"]))
+    with scratch_table(checked.where(is_pending).distinct(), partition_by=["run_at"]) as pending:
 
-    with scratch_table(checked.distinct(), partition_by=["run_at"]) as pending:
-        runs = pending.groupBy("run_at").agg(
-            F.count("*").alias("records"), F.count_if(~is_valid()).alias("rejected")
-        )
-        for run in sorted(runs.collect()):
+        def commit(run: Row) -> None:
             notes = {**run.asDict(), "run_at": run["run_at"].isoformat()}
             of_run = pending.where(F.col("run_at") == _wall_time(notes["run_at"]))
-            load = mart.upsert(latest_records(of_run), OVERWRITE, incremental=True, notes=notes)
-            _log_run(load, log)
+            mart.upsert(latest_records(of_run), OVERWRITE, incremental=True, notes=notes)
+
+        per_run = pending.groupBy("run_at").agg(
+            F.count("*").alias("records"), F.count_if(~is_valid()).alias("rejected")
+        )
+        quarantine = partial(quarantine_records, checked, warehouse)
+        runs, _ = concurrently(warehouse.spark, per_run.collect, quarantine)
+        for run in sorted(runs):
+            concurrently(warehouse.spark, partial(commit, run), partial(_update_log, log, mart))
 
     mart.create_if_absent()
-    if log.current() is None:
-        log.replace(empty_table(warehouse.spark, StructType.fromDDL(_RUN_LOG)))
-    return log.read()
+    _update_log(log, mart)
+    return log.read() if log.current() else empty_table(warehouse.spark, _run_log_schema())
 
 
 def _wall_time(iso_text: str) -> Column:
@@ -162,9 +163,22 @@ def _wall_time(iso_text: str) -> Column:
     return F.lit(iso_text).cast("timestamp_ntz")
 
 
-def _log_run(load: Load, log: Table) -> None:
-    """Add a committed run to the log, unless it is there already."""
-    run, logged = load.version.notes, log.current()
-    if logged is None or logged.notes != run:
-        row = load.counts().withColumns({name: F.lit(value) for name, value in run.items()})
-        log.append(conform_schema(row, StructType.fromDDL(_RUN_LOG)), notes=run)
+def _committed_runs(mart: KeyedTable) -> Iterator[Version]:
+    return (version for version in mart.table.history() if "run_at" in version.notes)
+
+
+def _run_log_schema() -> StructType:
+    return StructType.fromDDL(
+        "run_at timestamp_ntz, records bigint, rejected bigint, inserted bigint, updated bigint, "
+        "mart_rows bigint"
+    )
+
+
+def _update_log(log: Table, mart: KeyedTable) -> None:
+    """Add a row to the log for each committed run that it lacks."""
+    logged = log.current()
+    lacking = takewhile(lambda run: not logged or run.notes != logged.notes, _committed_runs(mart))
+    for run in reversed(list(lacking)):
+        noted = {name: F.lit(value) for name, value in run.notes.items()}
+        row = Load(mart, run).counts().withColumns(noted)
+        log.append(conform_schema(row, _run_log_schema()), run.notes)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from cistern.functions.bands import threshold_band
 from cistern.functions.dates import epoch_ms_year
-from cistern.functions.numbers import clean_float, null_out_of_range, overflows, whole_part
+from cistern.functions.numbers import (
+    clean_float,
+    null_out_of_range,
+    overflows,
+    sum_or_zero,
+    whole_part,
+)
 from cistern.functions.text import clean_string
 from cistern.operators import cleaning
 from cistern.operators.aliases import resolve_aliases
@@ -209,15 +215,11 @@ def rejected_documents(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def transform_stats(firsts: DataFrame) -> DataFrame:
     """One row: what became of the documents, and the quality flags of each well's first one."""
     has_id, documents = F.col("well_id").isNotNull(), F.col("documents")
-
-    def summed(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
-
     return firsts.agg(
-        summed(documents).alias("total"),
+        sum_or_zero(documents).alias("total"),
         F.count_if(is_accepted()).alias("valid"),
-        summed(F.when(~has_id, documents)).alias("missing_well_id"),
-        summed(F.when(has_id, documents - 1)).alias("duplicates"),
+        sum_or_zero(F.when(~has_id, documents)).alias("missing_well_id"),
+        sum_or_zero(F.when(has_id, documents - 1)).alias("duplicates"),
         F.count_if(has_id & ~is_valid()).alias("validation_errors"),
         *(F.count_if(has_id & flag).alias(name) for name, flag in quality_flags().items()),
     )

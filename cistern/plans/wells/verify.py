@@ -17,7 +17,9 @@ _ID_LABEL_WIDTH = 20
 
 def mart_counts(mart: DataFrame, top_counties: int = 10) -> DataFrame:
     """Wells in total, in the largest counties, per source type and per yield category."""
-    total = mart.agg(F.lit("total").alias("section"), F.lit(1).alias("rank"), F.count("*").alias("wells"))
+    total = mart.agg(
+        F.lit("total").alias("section"), F.lit(1).alias("rank"), F.count("*").alias("wells")
+    )
     sections = (
         value_counts(mart, ["county", "source_type", "yield_category"], ["yield_category"])
         .where((F.col("dimension") != "county") | (F.col("rank") <= top_counties))

@@ -9,6 +9,7 @@ that never saw it, so the reported error is a held-out error.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cistern.functions.numbers import sum_or_zero
 from cistern.operators.ridge import Term, cross_fit
 from cistern.plans.wells import rules
 from cistern.sources.warehouse import Report, Warehouse
@@ -83,7 +84,7 @@ def held_out_error(estimated: DataFrame) -> DataFrame:
         )
     )
     return by_type.agg(
-        F.coalesce(F.sum("wells"), F.lit(0)).alias("measured_wells"),
+        sum_or_zero("wells").alias("measured_wells"),
         F.sqrt(F.sum("model") / F.sum("wells")).alias("held_out_error"),
         F.sqrt(F.sum("baseline") / F.sum("wells")).alias("baseline_error"),
     )

@@ -56,7 +56,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vehicle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge arriving changes, late ones too, into a copy of the vehicle mart; the mart afterwards."""
+    """Merge arriving changes, late ones too, into a copy of the vehicle mart; the final mart."""
     warehouse, initial = fresh_warehouse(spark), read_table(spark, data_dir, "vehicle_mart")
     changes = _stream(spark, data_dir, "vehicle_changes")
     vehicles.apply_changes(changes, warehouse, initial).awaitTermination()

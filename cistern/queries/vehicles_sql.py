@@ -11,7 +11,8 @@ valid_changes AS (
 _NEWEST = f"""{VALID_CHANGES},
 newest AS (
     SELECT * FROM valid_changes
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY modified_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id ORDER BY modified_at DESC, change_id DESC) = 1
 )"""
 
 _MARK = "(SELECT max(modified_at) FROM vehicle_mart)"
@@ -57,7 +58,8 @@ LEFT JOIN years base ON base.model_year = if(y.model_year >= 2018, 2018, NULL)
 VEHICLE_RANGE_BY_YEAR = """
 SELECT model_year, count(*) AS vehicles,
        count(*) FILTER (isfinite(electric_range) AND electric_range > 0) AS rated,
-       avg(electric_range) FILTER (isfinite(electric_range) AND electric_range > 0) AS mean_rated_range,
+       avg(electric_range) FILTER (isfinite(electric_range) AND electric_range > 0)
+           AS mean_rated_range,
        avg(electric_range) FILTER (isfinite(electric_range)) AS mean_range
 FROM vehicle_mart
 GROUP BY model_year

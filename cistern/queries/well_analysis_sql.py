@@ -14,7 +14,7 @@ def _quantile(column: str, q: float) -> str:
 
 def _number(column: str) -> str:
     grammar = r"(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)\s*"
-    return f"CASE WHEN regexp_full_match({column}, '{grammar}') THEN TRY_CAST({column} AS DOUBLE) END"
+    return f"if(regexp_full_match({column}, '{grammar}'), TRY_CAST({column} AS DOUBLE), NULL)"
 
 
 def _depth_band(depth: str) -> str:
@@ -27,11 +27,12 @@ def _histogram(values: str, bins: int, lines: str) -> str:
     return f"""
 WITH binned(v) AS ({values}),
 extent AS (
-    SELECT min(v) - if(min(v) = max(v), 0.5, 0) AS low, if(min(v) = max(v), 1, max(v) - min(v)) AS span
+    SELECT min(v) - if(min(v) = max(v), 0.5, 0) AS low,
+           if(min(v) = max(v), 1, max(v) - min(v)) AS span
     FROM binned HAVING count(v) > 0
 ),
 edges AS (
-    SELECT bin_no, low * {bins} + span * (bin_no - 1) AS lower, low * {bins} + span * bin_no AS upper
+    SELECT bin_no, low * {bins} + span * (bin_no - 1) AS lower, lower + span AS upper
     FROM (SELECT *, unnest(range(1, {bins} + 1))::INT AS bin_no FROM extent)
 )
 SELECT bin_no, lower / {bins} AS lower_edge, upper / {bins} AS upper_edge,
@@ -95,7 +96,8 @@ GROUP BY dimension, label
 
 TOP_COUNTIES_BY_MEAN = """
 SELECT measure,
-       row_number() OVER (PARTITION BY measure ORDER BY avg(v) DESC NULLS LAST, county)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY measure ORDER BY avg(v) DESC NULLS LAST, county)::INT AS rank,
        county, count(v) AS n, avg(v) AS mean
 FROM well_mart UNPIVOT INCLUDE NULLS (v FOR measure IN (hole_depth_m, yield_m3_day))
 WHERE county IS NOT NULL
@@ -173,12 +175,14 @@ boxes AS (
     GROUP BY source_type
 ),
 fenced AS (
-    SELECT *, hole_depth_m BETWEEN low AND high AS inside FROM well_mart JOIN boxes USING (source_type)
+    SELECT *, hole_depth_m BETWEEN low AND high AS inside
+    FROM well_mart JOIN boxes USING (source_type)
 )"""
 
 DEPTH_BOX_STATS = f"""
 WITH {_FENCED}
-SELECT source_type, count(hole_depth_m) AS n, q1::DOUBLE AS q1, q2::DOUBLE AS median, q3::DOUBLE AS q3,
+SELECT source_type, count(hole_depth_m) AS n,
+       q1::DOUBLE AS q1, q2::DOUBLE AS median, q3::DOUBLE AS q3,
        least(min(hole_depth_m) FILTER (hole_depth_m >= low), q1)::DOUBLE AS whisker_low,
        greatest(max(hole_depth_m) FILTER (hole_depth_m <= high), q3)::DOUBLE AS whisker_high,
        count(*) FILTER (NOT inside) AS outliers
@@ -203,7 +207,8 @@ WITH RECURSIVE peeled AS (
     UNION ALL
     SELECT source_type, wells, rounds + 1, rest
     FROM (SELECT *, [d FOR d IN depths
-                     IF d::DECIMAL(18, 4) BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS rest
+                     IF d::DECIMAL(18, 4) BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)]
+                    AS rest
           FROM (SELECT *, list_aggregate(depths, 'quantile_cont', 0.25)::DECIMAL(18, 4) AS q1,
                        list_aggregate(depths, 'quantile_cont', 0.75)::DECIMAL(18, 4) AS q3
                 FROM peeled))
@@ -240,7 +245,8 @@ SELECT 'trimmed', count(*), {correlation("x", "y")} FROM trimmed
 DEPTH_YIELD_TREND = f"""
 WITH {_TRIMMED},
 line AS (
-    SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, min(x) AS low, max(x) AS high
+    SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+           min(x) AS low, max(x) AS high
     FROM trimmed
     HAVING count(*) >= 3 AND min(x) < max(x)
 )
@@ -289,7 +295,8 @@ SELECT 1 AS line_no,
        format('Dataset contains {{:,}} groundwater source records', total_records) AS sentence
 FROM summary
 UNION ALL
-SELECT 2, format('Data covers {{}} counties', unique_counties) FROM summary WHERE unique_counties > 0
+SELECT 2, format('Data covers {{}} counties', unique_counties)
+FROM summary WHERE unique_counties > 0
 UNION ALL
 SELECT 3, format('Most common source type: {{}} ({{:,}} records)', label, wells)
 FROM ({CATEGORY_SHARES}) WHERE dimension = 'source_type' AND rank = 1

@@ -4,7 +4,8 @@ from cistern.queries.well_staging_sql import MEMBERS
 
 _SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]"
 _DIGITS = "[0-9]+(?:_[0-9]+)*"
-_NUMBER = rf"[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?|inf(?:inity)?)"
+_MANTISSA = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})"
+_NUMBER = rf"[+-]?(?:{_MANTISSA}(?:e[+-]?{_DIGITS})?|inf(?:inity)?)"
 
 
 def _text(column: str) -> str:
@@ -19,7 +20,7 @@ def _number(column: str) -> str:
 
 
 def too_large(column: str, digits: int, scale: int) -> str:
-    """The condition that a double, rounded to ``scale``, needs more than ``digits`` whole digits."""
+    """The condition that a double, rounded to ``scale``, has more than ``digits`` whole digits."""
     rounded = f"TRY_CAST({column}::VARCHAR AS DECIMAL(30, {scale}))"
     return f"({column} IS NOT NULL AND coalesce(abs({rounded}) >= {10**digits}, true))"
 
@@ -41,7 +42,8 @@ spellings(target, paths) AS (VALUES
     ('location_accuracy', ['LOC_ACC', 'loc_acc', 'LOCACC', 'locacc'])
 ),
 aliases AS (
-    SELECT target, unnest(paths) AS path, generate_subscripts(paths, 1) AS place, len(paths) AS places
+    SELECT target, unnest(paths) AS path, generate_subscripts(paths, 1) AS place,
+           len(paths) AS places
     FROM spellings
 ),
 chosen AS (
@@ -102,7 +104,8 @@ judged AS (
            concat_ws(',',
                CASE WHEN length(source_type) > 50 THEN 'source_type' END,
                CASE WHEN length(county) > 100 THEN 'county' END,
-               CASE WHEN yield_m3_day < 0 OR {too_large("yield_m3_day", 8, 2)} THEN 'yield_m3_day' END,
+               CASE WHEN yield_m3_day < 0 OR {too_large("yield_m3_day", 8, 2)}
+                    THEN 'yield_m3_day' END,
                CASE WHEN {too_large("coord_x", 8, 4)} THEN 'coord_x' END,
                CASE WHEN {too_large("coord_y", 8, 4)} THEN 'coord_y' END,
                CASE WHEN length(location_accuracy) > 50 THEN 'location_accuracy' END) AS failures,

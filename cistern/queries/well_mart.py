@@ -44,7 +44,8 @@ def scheduled_well_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_well_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart's verification; its counts in total and by county, type and category."""
-    return verify.publish_verification(_mart(spark, data_dir), fresh_warehouse(spark)).read("counts")
+    report = verify.publish_verification(_mart(spark, data_dir), fresh_warehouse(spark))
+    return report.read("counts")
 
 
 def well_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ SCHEDULED_WELL_LOADS = f"""
 WITH {_CONFORMED},
 dated AS (
     SELECT run_at, well_id, unfit,
-           id IS NULL AND run_at = min(run_at) FILTER (NOT unfit) OVER (PARTITION BY well_id) AS is_new
+           id IS NULL AND run_at = min(run_at) FILTER (NOT unfit) OVER (PARTITION BY well_id)
+               AS is_new
     FROM delivered LEFT JOIN well_mart USING (well_id)
 ),
 runs AS (
@@ -79,7 +80,8 @@ runs AS (
     FROM dated
     GROUP BY run_at
 )
-SELECT *, ((SELECT count(*) FROM well_mart) + sum(inserted) OVER (ORDER BY run_at))::BIGINT AS mart_rows
+SELECT *, ((SELECT count(*) FROM well_mart) + sum(inserted) OVER (ORDER BY run_at))::BIGINT
+              AS mart_rows
 FROM runs
 """
 
@@ -89,7 +91,8 @@ WITH counts AS (
     UNION ALL
     SELECT 'county', county, count(*) FROM well_mart WHERE county IS NOT NULL GROUP BY 2
     UNION ALL
-    SELECT 'source_type', source_type, count(*) FROM well_mart WHERE source_type IS NOT NULL GROUP BY 2
+    SELECT 'source_type', source_type, count(*) FROM well_mart
+    WHERE source_type IS NOT NULL GROUP BY 2
     UNION ALL
     SELECT 'yield_category', yield_category, count(*) FROM well_mart GROUP BY 2
 )

@@ -1,4 +1,4 @@
-"""Read a mart that still lives in an SQL database, to analyse it or to start a warehouse from it."""
+"""Read a mart that lives in an SQL database, to analyse it or to start a warehouse from it."""
 
 from collections.abc import Mapping
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from cistern.operators.dedup import dedup_last
 from cistern.operators.lookup import fits_broadcast
-from cistern.operators.merge import INSERTED, KEPT, OUTCOME, UPDATED, MergeRule, changed_rows, upsert
+from cistern.operators.merge import (
+    INSERTED,
+    KEPT,
+    OUTCOME,
+    UPDATED,
+    MergeRule,
+    changed_rows,
+    upsert,
+)
 from cistern.sources import files
 from cistern.sources.tables import empty_table
 from cistern.sources.warehouse import VERSION, Table, Version
@@ -58,20 +66,21 @@ class KeyedTable:
 
     def _patch(self, source: DataFrame, rule: MergeRule, current: Version) -> DataFrame:
         """The changed rows. Few keys are looked up in a large table without shuffling it."""
-        target, candidates = self.read(), None
+        target = self.read()
         stored_bytes = files.size_in_bytes(self.table.spark, self.table.folder(current.base))
         if stored_bytes > self.large_bytes:
             source = checkpoint(source)
             keys = source.select(*self.key)
             if fits_broadcast(keys):
-                candidates = target.join(F.broadcast(keys), list(self.key), "left_semi")
-        return changed_rows(target, source, self.key, rule, candidates)
+                matches = target.join(F.broadcast(keys), list(self.key), "left_semi")
+                target = matches.select(target.columns)
+        return changed_rows(target, source, self.key, rule, ids_in_use=self.table.read())
 
-    def read_with_history(self) -> DataFrame:
+    def read_with_history(self, as_of: Version | None = None) -> DataFrame:
         """One row per key, with the ``version`` that wrote it and its ``outcome`` at the time."""
         if self.initial is not None and self.table.current() is None:
             return self.initial.withColumns({OUTCOME: F.lit(KEPT), VERSION: F.lit(0)})
-        base, *patches = self.table.live_versions()
+        base, *patches = self.table.live_versions(as_of)
         rows = self.table.read_versions([base])
         if not patches:
             return rows
@@ -84,18 +93,19 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Load:
-    """The latest load of a table. ``version`` is ``None`` if it had nothing to write."""
+    """A load and the table as it left it. ``version`` is ``None`` if it had nothing to write."""
 
     target: KeyedTable
     version: Version | None
 
     def rows(self) -> DataFrame:
         """The table, with what this load did to each row in ``outcome``."""
-        return self.target.read_with_history().withColumn(OUTCOME, self._outcome()).drop(VERSION)
+        rows = self.target.read_with_history(self.version)
+        return rows.withColumn(OUTCOME, self._outcome()).drop(VERSION)
 
     def counts(self) -> DataFrame:
         """One row: how many rows were ``inserted`` and ``updated``, and ``mart_rows`` in all."""
-        versions = self.target.table.live_versions()
+        versions = self.target.table.live_versions(self.version)
         is_first_of_key = (F.col(VERSION) == versions[0].number) | (F.col(OUTCOME) == INSERTED)
         return self.target.table.read_versions(versions).agg(
             F.count_if(self._outcome() == INSERTED).alias("inserted"),

@@ -43,7 +43,7 @@ class _Versioned:
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
         for number in sorted(self._attempts(), reverse=True):
-            marker = f"{self.folder(number)}/{_MARKER}"
+            marker = self._marker(number)
             if files.exists(self.spark, marker):
                 yield Version(number, **json.loads(files.read_text(self.spark, marker)))
 
@@ -60,6 +60,9 @@ class _Versioned:
         base = self._required().base
         return [self.folder(number) for number in sorted(self._attempts()) if number < base]
 
+    def _marker(self, number: int) -> str:
+        return f"{self.folder(number)}/{_MARKER}"
+
     def _required(self) -> Version:
         version = self.current()
         if version is None:
@@ -75,7 +78,7 @@ class _Versioned:
 
     def _publish(self, version: Version) -> Version:
         marker = {"base": version.base, "schema": version.schema, "notes": version.notes}
-        files.create_text(self.spark, f"{self.folder(version.number)}/{_MARKER}", json.dumps(marker))
+        files.create_text(self.spark, self._marker(version.number), json.dumps(marker))
         return version
 
 
@@ -99,10 +102,12 @@ class Table(_Versioned):
         """The rows as they are published now. Later writes do not affect the DataFrame."""
         return self.read_versions(self.live_versions()).drop(VERSION)
 
-    def live_versions(self) -> list[Version]:
-        """The versions that make up the table, oldest first."""
+    def live_versions(self, as_of: Version | None = None) -> list[Version]:
+        """The versions that make up the table, now or as of an earlier one; oldest first."""
         live = []
         for version in self.history():
+            if as_of and version.number > as_of.number:
+                continue
             live.append(version)
             if version.number == version.base:
                 return live[::-1]

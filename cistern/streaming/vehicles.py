@@ -42,12 +42,15 @@ def _per_file(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_files(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append landed lines to staging or to the quarantine, both named ``streamed_vehicles``.
 
     The log has one row per file, even if its lines come in several batches.
     """
-    staged, quarantine = warehouse.staging("streamed_vehicles"), warehouse.quarantine("streamed_vehicles")
+    staged = warehouse.staging("streamed_vehicles")
+    quarantine = warehouse.quarantine("streamed_vehicles")
 
     def write(batch: Batch) -> None:
         concurrently(

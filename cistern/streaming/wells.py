@@ -95,11 +95,12 @@ def upsert_wells(
 ) -> StreamingQuery:
     """Merge validated records into the well mart. A late one never overwrites a later run's."""
     mart, quarantine = loading.well_mart(warehouse, initial), warehouse.quarantine("well_records")
+    later_record = MergeRule(replaces=_supersedes, surrogate="id")
 
     def write(batch: Batch) -> None:
         concurrently(
             warehouse.spark,
-            lambda: batch.upsert(mart, loading.latest_records(batch.rows), MergeRule(_supersedes, surrogate="id")),
+            lambda: batch.upsert(mart, loading.latest_records(batch.rows), later_record),
             lambda: batch.append(quarantine, loading.unfit_records(batch.rows)),
         )
 
@@ -112,8 +113,10 @@ def daily_quality(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.log("daily_quality"), ["feed", "fetch_date"])
 
 
-def monitor_quality(docs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Count documents and their defects per feed and UTC day of fetching, however late they come."""
+def monitor_quality(
+    docs: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Count documents and their defects per feed and UTC day of fetching, however late."""
     flags = {"missing_well_id": F.isnull("well_id"), **transform.quality_flags()}
     flagged = transform.assess(docs).select(
         "feed",

@@ -68,7 +68,8 @@ def _with_repeats(rng, rows):
 
 def _well_id(rng):
     plain = f"W{rng.randrange(500)}"
-    return rng.choice([plain] * 12 + [f" {plain}\t", "PENDING", "k" * 99 + rng.choice(" ab") + plain])
+    over_long = "k" * 99 + rng.choice(" ab") + plain
+    return rng.choice([plain] * 12 + [f" {plain}\t", "PENDING", over_long])
 
 
 def _members(rng):
@@ -85,7 +86,7 @@ def _members(rng):
         for spelling in (key, key.lower()):
             if rng.random() < 0.4:
                 is_number = key in NUMBER_KEYS
-                members[spelling] = literal(NUMERIC_TEXTS, 0.7) if is_number else literal(TEXTS, 0.1)
+                members[spelling] = literal(*((NUMERIC_TEXTS, 0.7) if is_number else (TEXTS, 0.1)))
     return rng.sample(list(members.items()), len(members))
 
 
@@ -164,7 +165,8 @@ def _xml_body(rng, records):
 
 def _json_body(rng, records, geojson):
     def feature():
-        nested = rng.choice([[], [("$n", '{"k": ["a", ":1", -2.50]}'), ("ok", "true"), ("l", "[]")]])
+        others = [("$n", '{"k": ["a", ":1", -2.50]}'), ("ok", "true"), ("l", "[]")]
+        nested = rng.choice([[], others])
         fields = rng.choice([_object(rng, _page_members(rng) + nested)] * 9 + ["null", "{}", "[1]"])
         x, y = (literal for _, literal in _point(rng))
         shapes = [
@@ -175,7 +177,8 @@ def _json_body(rng, records, geojson):
         geometry = rng.choice(["null", "{}", *(shapes if geojson else [_object(rng, _point(rng))])])
         section = "properties" if geojson else "attributes"
         whole = _object(rng, [(section, fields), ("geometry", geometry)])
-        return rng.choice([whole] * 20 + ["{}", "null", "5", json.dumps('{"attributes": {"a": 1}}')])
+        odd = ["{}", "null", "5", json.dumps('{"attributes": {"a": 1}}')]
+        return rng.choice([whole] * 20 + odd)
 
     return f'{{"tags": ["a", ":1"], "features": [{", ".join(feature() for _ in range(records))}]}}'
 
@@ -295,7 +298,8 @@ def _vehicle_mart(rng):
 def _vehicle_changes(rng):
     def change(change_id):
         plain = f"V{rng.randrange(40, 140)}"
-        vehicle_id = rng.choice([plain] * 9 + [f" {plain} ", f"\t{plain}", plain.lower(), " ", None])
+        odd = [f" {plain} ", f"\t{plain}", plain.lower(), " ", None]
+        vehicle_id = rng.choice([plain] * 9 + odd)
         lacking = rng.choice([{}] * 12 + [{"model_year": None}, {"modified_at": None}])
         identity = {"change_id": change_id, "vehicle_id": vehicle_id, "staged_at": _instant(rng)}
         return _vehicle(rng) | identity | lacking
@@ -309,7 +313,9 @@ def _indicator_pages(rng):
             "indicator": rng.choice([{"id": "GDP.TOTAL"}, {"id": "POP.TOTAL"}] * 5 + [{}, "text"]),
             "country": rng.choice([{"id": c, "value": f' "{c}" '} for c in "ABCDE"] + [None, {}]),
             "date": rng.choice(["2015", "2016", "2023"] * 3 + ["2021Q3", "", " 2020", None, 2019]),
-            "value": rng.choice([rng.random()] * 9 + [0, 1e21, None, "-12.5", "..", "", "NaN", True]),
+            "value": rng.choice(
+                [rng.random()] * 9 + [0, 1e21, None, "-12.5", "..", "", "NaN", True]
+            ),
         }
         return rng.choice([parts] * 20 + [{}, None, 7])
 
@@ -319,7 +325,8 @@ def _indicator_pages(rng):
         return rng.choice([whole] * 20 + [None, "", whole[:-1], whole[:-9], whole + "]", *refusals])
 
     return [
-        {"response_id": n, "request_id": n, "page_no": 1, "fetched_at": _instant(rng), "body": body()}
+        {"response_id": n, "request_id": n, "page_no": 1}
+        | {"fetched_at": _instant(rng), "body": body()}
         for n in range(80)
     ]
 

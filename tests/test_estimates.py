@@ -148,7 +148,9 @@ def test_a_wells_own_yield_does_not_move_its_estimate(spark, hostile_dir):
     assert after != before and after[well["well_id"]] == before[well["well_id"]]
 
 
-@pytest.mark.parametrize("measured, estimate", [(0, None), (19, None), (20, pytest.approx(5, 1e-5))])
+@pytest.mark.parametrize(
+    "measured, estimate", [(0, None), (19, None), (20, pytest.approx(5, 1e-5))]
+)
 def test_estimates_need_twenty_measured_wells(spark, measured, estimate):
     mart = [
         {"well_id": f"W{n}", "has_yield_data": n < measured, "yield_m3_day": Decimal(5)}

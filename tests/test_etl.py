@@ -32,7 +32,7 @@ class Expected:
             if (fields := models.vehicle_line(line["line_text"])[1])
         ]
         responses = sorted(landed["indicators"], key=lambda response: response["response_id"])
-        entries = [row for response in responses for row in models.indicator_entries(response) or []]
+        entries = [row for page in responses for row in models.indicator_entries(page) or []]
         staged_dir = write_tables(
             tmp_path_factory.mktemp("staged"),
             well_docs=models.staged_documents(landed["wells"]),
@@ -41,7 +41,8 @@ class Expected:
             well_mart=read_rows(data_dir, "well_mart"),
             vehicle_mart=read_rows(data_dir, "vehicle_mart"),
         )
-        rates = {row["dataset"]: row for row in dicts(run_sql(overall_sql.QUALITY_RATE, staged_dir))}
+        rated = dicts(run_sql(overall_sql.QUALITY_RATE, staged_dir))
+        rates = {row["dataset"]: row for row in rated}
         marts = {name: dicts(run_sql(sql, staged_dir)) for name, sql in MART_SQL.items()}
 
         self.staging = [(name, "ok", len(landed[name]), rates[name]["total"]) for name in LANDED]

@@ -97,7 +97,8 @@ def test_epoch_ms_year(check):
 
 
 def test_utc_date(check):
-    check(utc_date, {utc(2024, 3, 1, 23, 59): date(2024, 3, 1), utc(1969, 12, 31, 1): date(1969, 12, 31)})
+    check(utc_date, {utc(2024, 3, 1, 23, 59): date(2024, 3, 1)})
+    check(utc_date, {utc(1969, 12, 31, 1): date(1969, 12, 31)})
 
 
 def test_stored_bands_include_their_lower_edge(check):
@@ -136,7 +137,8 @@ def test_floats_are_written_without_an_exponent(evaluate):
 
 
 def test_fields_keep_order_type_and_spelling(evaluate):
-    (fields,) = evaluate(documents.fields_of, ['{"b": 1.50, "B": "1.50", "a:\\"": -1E3, "n": null}'])
+    document = '{"b": 1.50, "B": "1.50", "a:\\"": -1E3, "n": null}'
+    (fields,) = evaluate(documents.fields_of, [document])
     assert fields == [("b", "1.50|"), ("B", "|1.50"), ('a:"', "-1E3|"), ("n", None)]
 
 

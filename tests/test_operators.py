@@ -2,8 +2,10 @@
 
 import math
 from decimal import Decimal
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,15 +13,14 @@ from pyspark.sql import functions as F
 from cistern.functions import regression
 from cistern.operators import boxplot, paging, quantiles, ranking
 from cistern.operators.aliases import resolve_aliases
+from cistern.operators.correlation import pairwise_correlation
 from cistern.operators.histogram import histogram
 from cistern.operators.lookup import lookup_join
 from cistern.operators.merge import surrogate_keys
 from cistern.operators.profiling import field_availability
 from cistern.operators.tally import tally
 from cistern.operators.trends import linear_trend
-from cistern.plans.indicators.analysis import correlation_matrix
-from cistern.plans.indicators.mart import newest_observations
-from cistern.queries import indicators_sql, well_analysis_sql
+from cistern.queries import well_analysis_sql
 from cistern.sources.tables import read_table
 from tests.support import models
 from tests.support.compare import assert_matches_sql, assert_same_rows, dicts, run_sql, tuples
@@ -35,7 +36,8 @@ def test_aliases_can_skip_only_null(table):
     docs = table(attrs=['{"A": 0, "a": 5}', '{"A": null, "a": ""}', '{"A": "0", "a": 5}'])
 
     def resolved(**options):
-        return sorted(row.v for row in resolve_aliases(docs, {"v": ["A", "a"]}, **options).collect())
+        rows = resolve_aliases(docs, {"v": ["A", "a"]}, **options).collect()
+        return sorted(row.v for row in rows)
 
     assert resolved() == ["", "0", "5"]
     assert resolved(skip_falsy=False) == ["", "0", "0"]
@@ -119,7 +121,8 @@ def test_histogram_matches_numpy(table):
 
 def test_a_decimal_on_an_edge_falls_into_the_upper_bin(table):
     tenths = table(v=[Decimal(n) / 10 for n in range(11)])
-    assert [row.n for row in histogram(tenths, "v", 10).orderBy("bin_no").collect()] == [1] * 9 + [2]
+    bins = histogram(tenths, "v", 10).orderBy("bin_no").collect()
+    assert [row.n for row in bins] == [1] * 9 + [2]
 
 
 def test_a_constant_is_binned_around_its_value(table):
@@ -147,7 +150,8 @@ def test_peeling_in_distributed_passes(spark, hostile_dir):
 def test_equal_means_tie_and_rank_by_key(table):
     rows = table(key=["b", "a", "a", "a", "c"], v=[Decimal("0.1")] * 4 + [None])
     ranked = ranking.top_k_by_mean(rows, "key", ["v"], 3)
-    assert tuples(ranked.select("rank", "key", "mean")) == [(1, "a", 0.1), (2, "b", 0.1), (3, "c", None)]
+    expected = [(1, "a", 0.1), (2, "b", 0.1), (3, "c", None)]
+    assert tuples(ranked.select("rank", "key", "mean")) == expected
 
 
 def test_a_constant_has_no_correlation(table):
@@ -170,7 +174,18 @@ def test_a_grade_needs_more_than_its_percentage(table):
     assert field_availability(rows, ["absent"]).isEmpty()
 
 
-def test_a_correlation_matrix_in_several_passes(spark, hostile_dir):
-    mart = newest_observations(read_table(spark, hostile_dir, "indicator_values"))
-    matrix = correlation_matrix(mart, pairs_per_pass=4)
-    assert_matches_sql(matrix, indicators_sql.INDICATOR_CORRELATION_MATRIX, hostile_dir)
+def test_correlations_merged_from_many_blocks_match_pandas(spark):
+    rng = np.random.default_rng(2)
+    index = pd.MultiIndex.from_product([range(5000), range(3)], names=["entity", "period"])
+    shared = rng.normal(size=len(index))
+    wide = pd.DataFrame({name: shared + rng.normal(size=len(index)) for name in "cab"}, index)
+    wide = wide.assign(b=wide.b + 1e6, level=0.1).mask(rng.random((len(index), 4)) < 0.4)
+    panel = wide.melt(ignore_index=False).dropna().reset_index()
+
+    expected = []
+    for a, b in combinations(sorted(wide), 2):
+        both = wide[[a, b]].dropna()
+        r = None if b == "level" else both[a].corr(both[b])
+        expected.append((a, b, len(both), both.index.get_level_values("entity").nunique(), r))
+    rows = spark.createDataFrame(pa.Table.from_pandas(panel))
+    assert_same_rows(pairwise_correlation(rows, *panel.columns), expected)

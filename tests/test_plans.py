@@ -13,7 +13,9 @@ from tests.support.compare import plan_of
 
 @pytest.fixture(autouse=True)
 def as_if_tables_were_large(configured):
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    configured(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    )
 
 
 def columns_read(plan):
@@ -54,7 +56,8 @@ def test_the_paging_walk_parses_each_page_once(spark, small_dir, query):
 
 @pytest.mark.parametrize("query", [well_staging.xml_features, well_staging.json_features])
 def test_a_record_does_not_carry_its_whole_page(spark, small_dir, query):
-    (carried,) = re.findall(r"Generate posexplode\(.*\), \[(.*?)\]", plan_of(query(spark, small_dir)))
+    plan = plan_of(query(spark, small_dir))
+    (carried,) = re.findall(r"Generate posexplode\(.*\), \[(.*?)\]", plan)
     assert not re.search("records|entries|body", carried)
 
 

@@ -119,6 +119,7 @@ def test_joining_the_star_gives_the_marts_back(marts, warehouse):
 
 
 def test_the_catalogue_lists_every_table_of_the_star(spark, data_dir):
-    sizes = dict(tuples(overall.dimensional_mart(spark, data_dir).select("table_name", "row_count")))
+    catalogue = overall.dimensional_mart(spark, data_dir)
+    sizes = dict(tuples(catalogue.select("table_name", "row_count")))
     assert len(sizes) == len(dimensional.FACTS) + len(dimensional.DIMENSIONS)
     assert sizes["fact_wells"] == read_table(spark, data_dir, "well_mart").count()

@@ -24,7 +24,8 @@ from tests.support.data import read_rows
 
 @pytest.fixture
 def failing(spark):
-    return spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(1).alias("id"))
+    fails_at_the_end = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(1)
+    return spark.range(8).select(fails_at_the_end.alias("id"))
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, warehouse, failing):

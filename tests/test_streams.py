@@ -101,7 +101,8 @@ def test_vehicle_files(spark, feed, warehouse, hostile_dir):
 
 
 def test_json_pages_are_staged_once_across_restarts(spark, warehouse, hostile_dir, tmp_path):
-    pages, feeds = read_rows(hostile_dir, "well_pages"), read_table(spark, hostile_dir, "well_feeds")
+    pages = read_rows(hostile_dir, "well_pages")
+    feeds = read_table(spark, hostile_dir, "well_feeds")
     for arriving in (pages[::2], [], pages[1::2]):
         land(tmp_path, "well_pages", arriving)
         stream = stream_table(spark, str(tmp_path), "well_pages")
