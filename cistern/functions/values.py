@@ -76,10 +76,15 @@ def is_number(value: Column) -> Column:
     return ~is_text(value) & value.endswith(BAR)
 
 
+def _starts_with_digit(value: Column, lowest: str) -> Column:
+    # The colon is the character after the nine.
+    return (value >= lowest) & (value < ":")
+
+
 def is_truthy(value: Column) -> Column:
     """False for empty text, the number zero, ``false`` and empty containers; null for null."""
     # Non-empty texts and numbers that start with 1 to 9 are told by comparison alone.
-    return (value > BAR) | value.between("1", ":") | ~matches(value, _FALSY)
+    return (value > BAR) | _starts_with_digit(value, "1") | ~matches(value, _FALSY)
 
 
 def kind_of(value: Column) -> Column:
@@ -115,6 +120,12 @@ def as_number(value: Column) -> Column:
     return F.when(is_number(value), spelling_of(value).cast("double"))
 
 
+def as_measure(value: Column) -> Column:
+    """What ``clean_float`` reads from the value's text. A number needs no check of its spelling."""
+    unsigned = F.when(_starts_with_digit(value, "0"), spelling_of(value).cast("double"))
+    return unsigned.when(value.isNotNull(), numbers.clean_float(as_text(value)))
+
+
 def describe(value: Column) -> list[Column]:
     """The columns ``kind``, ``text_value`` and ``number_value`` that show a value in a table."""
     return [

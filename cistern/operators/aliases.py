@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions import values
-from cistern.operators.cleaning import map_columns
 
 
 def extract_fields(
@@ -32,7 +31,7 @@ def extract_fields(
 def resolve_aliases(
     docs: DataFrame, aliases: Mapping[str, Sequence[str]], skip_falsy: bool = True
 ) -> DataFrame:
-    """Add one text column per entry of ``aliases``, from the first of its paths with a value.
+    """Add a column of typed values per entry of ``aliases``, from its first path with a value.
 
     Publishers fill unused spellings of a field with ``0`` or ``""``, so those are passed over
     like null, except under the last path. With ``skip_falsy=False`` only null is.
@@ -45,5 +44,5 @@ def resolve_aliases(
             preferred = [F.when(values.is_truthy(value), value) for value in preferred]
         return F.coalesce(*preferred, last)
 
-    chosen = {name: resolved(paths) for name, paths in aliases.items()}
-    return map_columns(widened, chosen, values.as_text).select(*docs.columns, *aliases)
+    chosen = [resolved(paths).alias(name) for name, paths in aliases.items()]
+    return widened.select(*docs.columns, *chosen)

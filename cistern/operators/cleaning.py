@@ -18,16 +18,16 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def map_columns(
-    df: DataFrame, columns: Mapping[str, Column | str], function: Callable[[Column], Column]
+    df: DataFrame, columns: Sequence[str], function: Callable[[Column], Column]
 ) -> DataFrame:
-    """Set each named column to ``function`` of its value. The values must be of one type.
+    """Apply one function to several columns of the same type.
 
     The function is planned once and run over an array. Written out for a dozen columns, a parser
     would make Spark generate a method too long for the JVM to compile.
     """
     if not columns:
         return df
-    results = F.transform(F.array(*columns.values()), lambda value: function(value))
+    results = F.transform(F.array(*columns), lambda value: function(value))
     return (
         df.withColumn("_results", once(results))
         .withColumns({name: F.get("_results", index) for index, name in enumerate(columns)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 128
+SALTS = 4096
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -17,9 +17,12 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Split each key's rows by a hash of ``spread_by`` and repeat its lookup row for each part."""
-    parts = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    """Split each key's rows by a hash of ``spread_by``, and join each part on its own.
+
+    A lookup row is repeated only for the parts that its key has, so rare keys cost nothing extra.
+    """
+    parts = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    repeated = parts.select(*on, "_salt").distinct().join(lookup, list(on))
     return parts.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -21,7 +21,7 @@ from cistern.plans.indicators.staging import as_observations, stage_indicators
 from cistern.plans.vehicles.mart import load_vehicle_mart, vehicle_mart
 from cistern.plans.vehicles.staging import as_changes, stage_vehicles
 from cistern.plans.wells.mart import load_well_mart, well_mart
-from cistern.plans.wells.staging import stage_wells
+from cistern.plans.wells.staging import read_documents, stage_wells
 from cistern.sources.keyed import Load
 from cistern.sources.tables import read_for_parsing, read_optional_table, read_table, small_table
 from cistern.sources.warehouse import NotPublished, Table, Warehouse
@@ -151,7 +151,7 @@ def _mart_counts(staged: DataFrame, load: Load, quarantine: Table) -> Counts:
 
 
 def _load_wells(input_dir: str, warehouse: Warehouse) -> Counts:
-    docs = warehouse.staging("wells").read()
+    docs = read_documents(warehouse.staging("wells"))
     initial = read_optional_table(warehouse.spark, input_dir, "well_mart")
     load = load_well_mart(docs, warehouse, initial)
     return _mart_counts(docs, load, warehouse.quarantine("well_documents"))

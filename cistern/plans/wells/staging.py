@@ -13,6 +13,7 @@ from cistern.functions.documents import fields_of, sanitize_keys, to_document
 from cistern.operators import paging
 from cistern.plans.wells import rules
 from cistern.sources.json_pages import count_json_records, geojson_records, json_records
+from cistern.sources.tables import spread
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import checkpoint, scratch_table
 from cistern.sources.xml_pages import count_xml_records, xml_records
@@ -115,6 +116,11 @@ def _stage(
     return table
 
 
+def read_documents(staged: Table) -> DataFrame:
+    """The documents of a staging table, ready to be parsed."""
+    return spread(staged.read(), "ingest_seq")
+
+
 def field_rows(rows: DataFrame, attributes: Column, geometry: Column) -> DataFrame:
     """Repeat each row per field, with ``section``, ``field``, ``kind`` and the value."""
     sections = F.create_map(F.lit("attributes"), attributes, F.lit("geometry"), geometry)
@@ -125,8 +131,9 @@ def field_rows(rows: DataFrame, attributes: Column, geometry: Column) -> DataFra
     )
 
 
-def staged_fields(staged: DataFrame) -> DataFrame:
+def staged_fields(staged: Table) -> DataFrame:
     """A staging table of this module as one row per field of each document."""
-    return field_rows(staged, fields_of(F.col("attrs")), fields_of(F.col("geometry"))).select(
+    docs = read_documents(staged)
+    return field_rows(docs, fields_of(F.col("attrs")), fields_of(F.col("geometry"))).select(
         "ingest_seq.*", "format", "section", "field", "kind", "text_value", "number_value", *LINEAGE
     )

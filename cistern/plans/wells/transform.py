@@ -19,6 +19,7 @@ from cistern.functions.numbers import (
     whole_part,
 )
 from cistern.functions.text import clean_string
+from cistern.functions.values import as_measure, as_text
 from cistern.operators import cleaning
 from cistern.operators.aliases import resolve_aliases
 from cistern.operators.dedup import dedup_first, dedup_last
@@ -26,6 +27,7 @@ from cistern.operators.validation import FAILED_RULES, at_most, is_valid, valida
 from cistern.plans.wells import rules
 from cistern.sources.tables import schema_of
 
+FIELDS = tuple(rules.ALIASES)
 TEXT_FIELDS = (
     "well_id",
     "source_name",
@@ -44,19 +46,23 @@ FLAGGED_COLUMNS = ("county", *MEASURE_FLAGS, "invalid_coordinates")
 MISSING_WELL_ID, DUPLICATE, INVALID = "missing_well_id", "duplicate", "invalid"
 
 
-def resolve(docs: DataFrame, fields: Sequence[str] = tuple(rules.ALIASES)) -> DataFrame:
-    """Add the raw text of these fields, whichever of their names a document uses."""
+def _resolve(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     return resolve_aliases(docs, {name: rules.ALIASES[name] for name in fields})
 
 
-def read_fields(docs: DataFrame, fields: Sequence[str] = tuple(rules.ALIASES)) -> DataFrame:
+def raw_fields(docs: DataFrame) -> DataFrame:
+    """Add the uncleaned text of every field, whichever of its names a document uses."""
+    return cleaning.map_columns(_resolve(docs, FIELDS), FIELDS, as_text)
+
+
+def read_fields(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add these fields, the text ones cleaned and the others read as numbers."""
-    texts = {name: name for name in fields if name in TEXT_FIELDS}
-    numbers = {name: name for name in fields if name not in TEXT_FIELDS}
+    texts = [name for name in fields if name in TEXT_FIELDS]
+    numbers = [name for name in fields if name not in TEXT_FIELDS]
     return (
-        resolve(docs, fields)
-        .transform(cleaning.map_columns, texts, clean_string)
-        .transform(cleaning.map_columns, numbers, clean_float)
+        _resolve(docs, fields)
+        .transform(cleaning.map_columns, texts, lambda value: clean_string(as_text(value)))
+        .transform(cleaning.map_columns, numbers, as_measure)
     )
 
 

@@ -7,7 +7,7 @@ from cistern.plans import dimensional, etl, quality
 from cistern.plans.bi import publish_bi_report
 from cistern.plans.indicators.mart import load_indicator_mart
 from cistern.plans.wells.mart import load_well_mart
-from cistern.plans.wells.staging import stage_wells
+from cistern.plans.wells.staging import read_documents, stage_wells
 from cistern.queries import fresh_warehouse
 from cistern.sources.tables import read_for_parsing, read_table
 from cistern.sources.warehouse import Warehouse
@@ -18,8 +18,8 @@ def wells_pages_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_warehouse(spark)
     pages = read_for_parsing(spark, data_dir, "well_pages")
     staged = stage_wells(pages, read_table(spark, data_dir, "well_feeds"), warehouse)
-    load = load_well_mart(staged.read(), warehouse, read_table(spark, data_dir, "well_mart"))
-    return load.rows().drop("record_seq")
+    initial = read_table(spark, data_dir, "well_mart")
+    return load_well_mart(read_documents(staged), warehouse, initial).rows().drop("record_seq")
 
 
 def _steps_of(run: etl.Run, layer: str, *counts: str) -> DataFrame:

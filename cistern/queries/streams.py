@@ -23,7 +23,7 @@ def stream_stage_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, feeds = fresh_warehouse(spark), read_table(spark, data_dir, "well_feeds")
     pages = _stream(spark, data_dir, "well_pages")
     wells.stage_json_pages(pages, feeds, warehouse).awaitTermination()
-    return wells.streamed_documents(warehouse).select(
+    return wells.streamed_documents(warehouse).read().select(
         "ingest_seq.*",
         "feed",
         "page_offset",

@@ -17,7 +17,7 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's raw values under one set of column names."""
     docs = _docs(spark, data_dir).select("ingest_seq", "attrs", "geometry")
-    return transform.resolve(docs).drop("attrs", "geometry")
+    return transform.raw_fields(docs).drop("attrs", "geometry")
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:

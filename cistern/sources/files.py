@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(located)]
+    # Joined inside the JVM, because fetching thousands of names one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -59,7 +64,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def create_scratch(spark: SparkSession, path: str):
+def create_scratch(spark: SparkSession, path: str) -> Callable[[], object]:
     """Make a folder that must not exist yet, and return the function that removes it again."""
     file_system, located = _locate(spark, path)
     if file_system.exists(located) or not file_system.mkdirs(located):

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and how to read them as a batch or as a stream."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +86,8 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text. One too small to give each core a split is dealt out to all cores."""
-    return _spread(read_table(spark, data_dir, name), data_dir, name)
+    """An input table of raw text, :func:`spread` over the cores."""
+    return spread(read_table(spark, data_dir, name), _PARSED_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -99,18 +100,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
         # The file source watches folders and patterns, so a single file is named as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
-    return _spread(stream, data_dir, name) if name in _PARSED_TABLES else stream
+    if name in _PARSED_TABLES and _leaves_cores_idle(read_table(spark, data_dir, name)):
+        return stream.repartition(spark.sparkContext.defaultParallelism, _PARSED_TABLES[name])
+    return stream
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
+def spread(table: DataFrame, by: str) -> DataFrame:
+    """Deal a table out to all cores only if it is too small to give each of them a split."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, by) if _leaves_cores_idle(table) else table
+
+
+def _leaves_cores_idle(table: DataFrame) -> bool:
+    spark, paths = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    paths = read_table(spark, data_dir, name).inputFiles()
     if not 0 < len(paths) < cores:
-        return rows
-    if files.size_in_bytes(spark, table_path(data_dir, name)) >= cores * _BYTES_PER_SPLIT:
-        return rows
-    return rows.repartition(cores, _PARSED_TABLES[name])
+        return False
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return size < cores * _BYTES_PER_SPLIT
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

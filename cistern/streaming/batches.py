@@ -9,9 +9,10 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cistern.operators.merge import MergeRule
+from cistern.parallel import concurrently
 from cistern.sources.keyed import KeyedTable
 from cistern.sources.warehouse import Table
 
@@ -33,30 +34,30 @@ class Batch:
         if not self._is_in(target.table):
             target.upsert(rows, rule, incremental=True, notes=self.notes)
 
+    def write_all(self, *writes: Callable[[], None]) -> None:
+        """Run several writes side by side, computing the batch once for all of them."""
+        self.rows.persist()
+        try:
+            concurrently(self.rows.sparkSession, *writes)
+        finally:
+            self.rows.unpersist()
+
     def _is_in(self, table: Table) -> bool:
         current = table.current()
         return current is not None and current.notes == self.notes
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint, to run at an interval or until caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
-
-
 def for_each_batch(
     stream: DataFrame, write: Callable[[Batch], object], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that hands each batch to ``write``, computed once for all of its outputs."""
+    """Start a query that resumes from its checkpoint, to run at an interval or until caught up."""
     query_id: Future[str] = Future()
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            write(Batch(rows, {"query": query_id.result(), "batch": batch_id}))
-        finally:
-            rows.unpersist()
+        write(Batch(rows, {"query": query_id.result(), "batch": batch_id}))
 
-    query = start(stream.writeStream.foreachBatch(handle), checkpoint_dir, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    query = writer.start(checkpointLocation=checkpoint_dir)
     query_id.set_result(str(query.id))
     return query

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cistern.operators.merge import MergeRule, newer_by
 from cistern.operators.validation import invalid_rows
-from cistern.parallel import concurrently
 from cistern.plans.vehicles import staging
 from cistern.plans.vehicles.mart import check_changes, newest_changes, vehicle_mart
 from cistern.sources.csv_lines import CORRUPT, SKIPPED, SOUND, STATUS
@@ -53,8 +52,7 @@ def ingest_files(
     quarantine = warehouse.quarantine("streamed_vehicles")
 
     def write(batch: Batch) -> None:
-        concurrently(
-            warehouse.spark,
+        batch.write_all(
             lambda: batch.append(staged, staging.sound_rows(batch.rows)),
             lambda: batch.append(quarantine, staging.corrupt_lines(batch.rows)),
             lambda: batch.upsert(intake_log(warehouse), _per_file(batch.rows), _ADD_TO_FILE),
@@ -74,8 +72,7 @@ def apply_changes(
     mart, quarantine = vehicle_mart(warehouse, initial), warehouse.quarantine("vehicle_changes")
 
     def write(batch: Batch) -> None:
-        concurrently(
-            warehouse.spark,
+        batch.write_all(
             lambda: batch.upsert(mart, newest_changes(batch.rows), _NEWER_CHANGE),
             lambda: batch.append(quarantine, invalid_rows(batch.rows).distinct()),
         )

@@ -11,45 +11,40 @@ from cistern.operators.dedup import dedup_first
 from cistern.operators.lookup import lookup_join
 from cistern.operators.merge import MergeRule, newer_by
 from cistern.operators.validation import FAILED_RULES, valid_rows
-from cistern.parallel import concurrently
 from cistern.plans.wells import mart as loading
 from cistern.plans.wells import rules, staging, transform
 from cistern.sources.json_pages import json_records
 from cistern.sources.keyed import KeyedTable
-from cistern.sources.warehouse import Warehouse
-from cistern.streaming.batches import Batch, for_each_batch, start
+from cistern.sources.warehouse import Table, Warehouse
+from cistern.sources.workspace import checkpoint
+from cistern.streaming.batches import Batch, for_each_batch
 
 
 def stage_json_pages(
     pages: DataFrame, feeds: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append the documents of every JSON page to staging, through Spark's exactly-once file sink.
+    """Append the documents of every JSON page to :func:`streamed_documents`, exactly once.
 
     A page cannot know what came before it, so there is no paging cut-off, and a page that landed
     twice is staged twice. ``ingest_seq`` is the struct of page and record number.
     """
-    json_pages = staging.pages_in(pages, staging.JSON)
-    traced = lookup_join(json_pages, staging.lineage(feeds), ["feed"], "page_id", how="left")
-    records = json_records(traced).where(F.isnotnull("record_no"))
-    documents = staging.to_documents(records).select(
-        F.struct("page_id", "record_no").alias("ingest_seq"),
-        "feed",
-        "page_offset",
-        "attrs",
-        "geometry",
-        *staging.LINEAGE,
-    )
-    sink = documents.writeStream.format("parquet").option("path", _streamed_path(warehouse))
-    return start(sink, warehouse.stream_checkpoint("stage_json_pages"), every)
 
+    def write(batch: Batch) -> None:
+        in_batch = batch.rows.select("feed").distinct()
+        lineage = checkpoint(staging.lineage(feeds).join(in_batch, "feed", "left_semi"))
+        traced = lookup_join(batch.rows, lineage, ["feed"], spread_by="page_id", how="left")
+        documents = staging.to_documents(json_records(traced).where(F.isnotnull("record_no")))
+        ingest_seq = F.struct("page_id", "record_no").alias("ingest_seq")
+        columns = [ingest_seq, "feed", "page_offset", "attrs", "geometry", *staging.LINEAGE]
+        batch.append(streamed_documents(warehouse), documents.select(columns))
 
-def streamed_documents(warehouse: Warehouse) -> DataFrame:
-    """The documents that :func:`stage_json_pages` has committed."""
-    return warehouse.spark.read.parquet(_streamed_path(warehouse))
+    json_pages = staging.pages_in(pages, staging.JSON)
+    return for_each_batch(json_pages, write, warehouse.stream_checkpoint("json_pages"), every)
 
 
-def _streamed_path(warehouse: Warehouse) -> str:
-    return warehouse.staging("streamed_wells").path
+def streamed_documents(warehouse: Warehouse) -> Table:
+    """The staging table of :func:`stage_json_pages`."""
+    return warehouse.staging("streamed_wells")
 
 
 def _first_documents(warehouse: Warehouse) -> KeyedTable:
@@ -98,8 +93,7 @@ def upsert_wells(
     later_record = MergeRule(replaces=_supersedes, surrogate="id")
 
     def write(batch: Batch) -> None:
-        concurrently(
-            warehouse.spark,
+        batch.write_all(
             lambda: batch.upsert(mart, loading.latest_records(batch.rows), later_record),
             lambda: batch.append(quarantine, loading.unfit_records(batch.rows)),
         )

@@ -39,8 +39,8 @@ def test_aliases_can_skip_only_null(table):
         rows = resolve_aliases(docs, {"v": ["A", "a"]}, **options).collect()
         return sorted(row.v for row in rows)
 
-    assert resolved() == ["", "0", "5"]
-    assert resolved(skip_falsy=False) == ["", "0", "0"]
+    assert resolved() == ["5|", "|", "|0"]
+    assert resolved(skip_falsy=False) == ["0|", "|", "|0"]
 
 
 @pytest.mark.parametrize("pages_per_stretch", [1, 2, 3])

@@ -128,7 +128,7 @@ def test_a_folder_of_page_files_stages_like_their_table(spark, small_dir, wareho
 
     feeds = read_table(spark, small_dir, "well_feeds")
     table = stage_wells(read_page_files(spark, str(tmp_path / "landing")), feeds, warehouse)
-    assert_same_rows(staged_fields(table.read()), well_staging.stage_wells(spark, small_dir))
+    assert_same_rows(staged_fields(table), well_staging.stage_wells(spark, small_dir))
     counted = ["feed", "staged_records", "shortfall"]
     logged = warehouse.log("wells_staging_counts").read().select(counted)
     assert_same_rows(logged, well_staging.source_fallback(spark, small_dir).select(counted))

@@ -100,14 +100,10 @@ def test_vehicle_files(spark, feed, warehouse, hostile_dir):
     assert_same_rows(quarantined, vehicle_staging.corrupt_lines(parsed))
 
 
-def test_json_pages_are_staged_once_across_restarts(spark, warehouse, hostile_dir, tmp_path):
-    pages = read_rows(hostile_dir, "well_pages")
+def test_json_pages(spark, feed, warehouse, hostile_dir):
     feeds = read_table(spark, hostile_dir, "well_feeds")
-    for arriving in (pages[::2], [], pages[1::2]):
-        land(tmp_path, "well_pages", arriving)
-        stream = stream_table(spark, str(tmp_path), "well_pages")
-        wells.stage_json_pages(stream, feeds, warehouse).awaitTermination()
-    staged = wells.streamed_documents(warehouse).select("ingest_seq.*", "source")
+    feed("well_pages", lambda pages: wells.stage_json_pages(pages, feeds, warehouse), "/staging/")
+    staged = wells.streamed_documents(warehouse).read().select("ingest_seq.*", "source")
     at_once = streams.stream_stage_json_pages(spark, hostile_dir)
     assert_same_rows(staged, at_once.select("page_id", "record_no", "source"))
 
