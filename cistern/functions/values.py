@@ -135,11 +135,15 @@ def describe(value: Column) -> list[Column]:
     ]
 
 
-def normalize_float(value: Column) -> Column:
-    """Respell a float as :func:`from_double` does, so that ``1e3`` and ``1000.00`` agree."""
+def normalize_number(value: Column) -> Column:
+    """Give each number one spelling, so that ``1e3`` and ``1000.00`` are the same identifier."""
     # Up to 15 digits without an exponent or a trailing zero are the shortest form already.
     is_odd_float = is_number(value) & value.rlike(r"[eE]|\.[0-9]*0\||\A(?=.{18}).*\.")
-    return F.when(is_odd_float, from_double(spelling_of(value).cast("double"))).otherwise(value)
+    return (
+        F.when(is_odd_float, from_double(spelling_of(value).cast("double")))
+        .when(value == f"-0{BAR}", f"0{BAR}")
+        .otherwise(value)
+    )
 
 
 def infer_float(text: Column, strict: bool = False) -> Column:

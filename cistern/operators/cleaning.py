@@ -50,9 +50,9 @@ def validate_bbox(
     nor outside, and stays as it is.
     """
     east, north = F.col(x), F.col(y)
-    surveyed = F.coalesce((east != 0) & (north != 0), F.lit(False))
+    located = F.coalesce((east != 0) & (north != 0), F.lit(False))
     within = (east > x_range[0]) & (east < x_range[1]) & (north > y_range[0]) & (north < y_range[1])
-    flagged = df.withColumns({inside_as: surveyed & within, outside_as: surveyed & ~within})
+    flagged = df.withColumns({inside_as: located & within, outside_as: located & ~within})
     return flagged.withColumns({name: F.when(~F.col(outside_as), F.col(name)) for name in (x, y)})
 
 

@@ -26,7 +26,7 @@ def feed_quality(docs: DataFrame) -> DataFrame:
     documents that are neither without an id nor some well's first.
     """
     verdict = F.struct("feed", is_valid().alias("valid"), transform.completeness().alias("score"))
-    rows = transform.assess(docs).select(
+    rows = transform.assess(docs, transform.SCORED_COLUMNS).select(
         "ingest_seq",
         "feed",
         "well_id",
@@ -62,7 +62,7 @@ def duplicate_well_audit(docs: DataFrame) -> DataFrame:
     """
     first_valid = F.min(F.when(is_valid(), F.col("ingest_seq")))
     return (
-        drop_missing(transform.assess(docs), ["well_id"])
+        drop_missing(transform.assess(docs, ["county", "hole_depth_m"]), ["well_id"])
         .groupBy("well_id")
         .agg(
             F.count("*").alias("documents"),

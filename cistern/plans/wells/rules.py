@@ -6,7 +6,7 @@ from cistern.functions.text import UNKNOWN
 # XML is staged if a feed has at least this many XML records, and JSON otherwise.
 MIN_XML_RECORDS = 10
 
-# Where registers put each field, in order of preference.
+# Where registers put each field, in the order in which they are tried.
 ALIASES = {
     "well_id": ("WELL_ID", "Well_ID", "well_id"),
     "source_name": ("SOURCENAM", "sourcenam"),

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from cistern.functions.bands import threshold_band
 from cistern.functions.dates import epoch_ms_year
-from cistern.functions.numbers import (
-    clean_float,
-    null_out_of_range,
-    overflows,
-    sum_or_zero,
-    whole_part,
-)
+from cistern.functions.numbers import null_out_of_range, overflows, sum_or_zero, whole_part
 from cistern.functions.text import clean_string
 from cistern.functions.values import as_measure, as_text
 from cistern.operators import cleaning
@@ -42,6 +36,8 @@ MEASURE_FLAGS = ("invalid_depth", "has_yield_data", "has_depth_data")
 LOCATION = ("coord_x", "coord_y", "has_location_data", "invalid_coordinates")
 CLEANED_COLUMNS = (*TEXT_FIELDS, *MEASURES, *MEASURE_FLAGS, "drill_year", *LOCATION)
 FLAGGED_COLUMNS = ("county", *MEASURE_FLAGS, "invalid_coordinates")
+SCORED_COLUMNS = tuple(rules.COMPLETENESS_WEIGHTS)
+_FREE_TEXT = ("source_name", "townland", "abstraction_purpose")
 
 MISSING_WELL_ID, DUPLICATE, INVALID = "missing_well_id", "duplicate", "invalid"
 
@@ -122,10 +118,14 @@ def mart_rules() -> dict[str, Column]:
     return {name: checks[name] for name in mart.names if name in checks}
 
 
-def assess(docs: DataFrame) -> DataFrame:
-    """Every document with its cleaned values, its flags and the rules that it fails."""
+def assess(docs: DataFrame, needed: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:
+    """Every document with its cleaned values, its flags and the rules that it fails.
+
+    Free text, on which no rule or flag depends, is only read if it is among ``needed``.
+    """
+    fields = [name for name in FIELDS if name not in _FREE_TEXT or name in needed]
     return (
-        read_fields(docs)
+        read_fields(docs, fields)
         .transform(check_measures)
         .transform(add_drill_year)
         .transform(check_coordinates)
@@ -151,7 +151,7 @@ def completeness() -> Column:
 
 def completeness_scores(docs: DataFrame) -> DataFrame:
     """Each document's completeness as it arrived, and as the mart scores it after defaults."""
-    scored = assess(docs).withColumn("raw_score", completeness())
+    scored = assess(docs, SCORED_COLUMNS).withColumn("raw_score", completeness())
     defaulted = cleaning.fill_defaults(scored, rules.DEFAULTS)
     return defaulted.select("ingest_seq", "raw_score", completeness().alias("stored_score"))
 
@@ -167,7 +167,7 @@ def first_per_well(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def first_documents(docs: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:
     """:func:`first_per_well` of the assessed documents. Only ``columns`` are shuffled."""
-    return first_per_well(assess(docs), [*columns, FAILED_RULES])
+    return first_per_well(assess(docs, columns), [*columns, FAILED_RULES])
 
 
 def is_accepted() -> Column:

@@ -6,7 +6,7 @@ from cistern.plans.wells import analysis
 from cistern.plans.wells.report import publish_well_report
 from cistern.plans.wells.yield_model import publish_yield_estimates
 from cistern.queries import fresh_warehouse
-from cistern.sources.tables import read_table
+from cistern.sources.tables import read_as_stored, read_table
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,25 +15,26 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def well_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables behind the five figures; the key insights as sentences."""
-    return publish_well_report(_mart(spark, data_dir), fresh_warehouse(spark)).read("insights")
+    mart = read_as_stored(spark, data_dir, "well_mart")
+    return publish_well_report(mart, fresh_warehouse(spark)).read("insights")
 
 
 def extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the same report for the loosely typed export; its key insights as sentences."""
-    wells = analysis.extract_as_mart(read_table(spark, data_dir, "well_extracts"))
+    wells = analysis.extract_as_mart(read_as_stored(spark, data_dir, "well_extracts"))
     return publish_well_report(wells, fresh_warehouse(spark), "well_extract").read("insights")
 
 
 def prepare_analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loosely typed export with its measures as numbers and with depth and yield bands."""
-    frame = analysis.prepare_frame(read_table(spark, data_dir, "well_extracts"))
-    position = ["latitude", "longitude"]
+    frame = analysis.prepare_frame(read_as_stored(spark, data_dir, "well_extracts"))
+    position = [name for name in ("latitude", "longitude") if name in frame.columns]
     return frame.select(*frame.drop(*position).columns, *position)
 
 
 def field_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each important field of the export is filled, graded green, orange or red."""
-    return analysis.field_availability(read_table(spark, data_dir, "well_extracts"))
+    return analysis.field_availability(read_as_stored(spark, data_dir, "well_extracts"))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Min/max statistics, and so filter pushdown, are not kept for the legacy INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page can be half a megabyte, and a batch of a column must fit in one array.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A report compiles a few hundred small stages, many of them alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning it.

@@ -79,6 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with the columns that it has, for jobs that adapt to what is there."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """As :func:`read_table`, or ``None`` if the folder lacks the table."""
     present = files.exists(spark, table_path(data_dir, name))

@@ -112,7 +112,7 @@ def monitor_quality(
 ) -> StreamingQuery:
     """Count documents and their defects per feed and UTC day of fetching, however late."""
     flags = {"missing_well_id": F.isnull("well_id"), **transform.quality_flags()}
-    flagged = transform.assess(docs).select(
+    flagged = transform.assess(docs, transform.FLAGGED_COLUMNS).select(
         "feed",
         utc_date(F.col("fetched_at")).alias("fetch_date"),
         *(flag.alias(name) for name, flag in flags.items()),

@@ -40,7 +40,7 @@ def check(evaluate):
 
 
 def test_clean_string(check):
-    kept = {"  Co.\t Cork ": "Co. Cork", "a\xa0\x1fb\n": "a b", "nan": "nan", "na me": "na me"}
+    kept = {"  Old\t Mill ": "Old Mill", "a\xa0\x1fb\n": "a b", "nan": "nan", "na me": "na me"}
     check(text.clean_string, kept | dict.fromkeys([" N/A ", "None", "nA", "NULL\n", "", " ", None]))
     check(text.clean_string, {12: "12"})
 
@@ -90,6 +90,14 @@ def test_overflows_agrees_with_the_cast(evaluate):
     assert evaluate(lambda c: numbers.overflows(c, DecimalType(8, 2)), doubles) == failed_casts
 
 
+@pytest.mark.parametrize("scale, stride", [(2, 1), (2, 20_011), (4, 24_007)])
+def test_written_halves_are_stored_away_from_zero(spark, scale, stride):
+    unit = Decimal(1).scaleb(-scale)
+    below = (F.col("id") * stride).cast("decimal(12,0)") * unit
+    stored = (below + unit / 2).cast("string").cast("double").cast(DecimalType(12, scale))
+    assert spark.range(400_000).where(stored != below + unit).isEmpty()
+
+
 def test_epoch_ms_year(check):
     years = {0.0: 1970, -0.5: 1969, -5364662400000.0: 1800, 1924991999999.0: 2030}
     outside = dict.fromkeys([-5364662400001.0, 1924992000000.0, 1e300, -INF, None])
@@ -136,6 +144,11 @@ def test_floats_are_written_without_an_exponent(evaluate):
     assert written == ["10000000.0", "0.00000015", "-inf", "nan"]
 
 
+def test_numbers_get_one_spelling(check):
+    respelled = {"1e3|": "1000.0|", "1.50|": "1.5|", "-0|": "0|", "0.10000000000000000001|": "0.1|"}
+    check(values.normalize_number, respelled | {v: v for v in ("12|", "0.25|", "|1.50", "true")})
+
+
 def test_fields_keep_order_type_and_spelling(evaluate):
     document = '{"b": 1.50, "B": "1.50", "a:\\"": -1E3, "n": null}'
     (fields,) = evaluate(documents.fields_of, [document])

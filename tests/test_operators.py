@@ -23,7 +23,7 @@ from cistern.operators.trends import linear_trend
 from cistern.queries import well_analysis_sql
 from cistern.sources.tables import read_table
 from tests.support import models
-from tests.support.compare import assert_matches_sql, assert_same_rows, dicts, run_sql, tuples
+from tests.support.compare import assert_same_rows, dicts, run_sql, tuples
 from tests.support.data import read_rows
 
 

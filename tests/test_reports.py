@@ -9,7 +9,7 @@ from cistern.plans.wells import analysis
 from cistern.plans.wells.report import publish_well_report
 from cistern.queries import overall, vehicles_sql, well_analysis
 from cistern.queries import well_analysis_sql as sql
-from cistern.sources.tables import read_table
+from cistern.sources.tables import read_table, table_path
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 PANELS = {
@@ -101,10 +101,20 @@ def test_the_tables_on_an_export_match_pandas(spark, hostile_dir, warehouse):
     assert bins[0].median_depth_m == measures.depth_m.median()
 
 
-def test_prepare_frame_skips_absent_measures_and_keeps_present_bands(spark):
-    extract = spark.createDataFrame([("12", "given")], "yield_m3_day string, yield_category string")
-    prepared = analysis.prepare_frame(extract).first()
+def test_an_export_may_lack_measures_and_bring_its_own_bands(spark, tmp_path):
+    export = spark.createDataFrame([("12", "given")], "yield_m3_day string, yield_category string")
+    export.write.parquet(table_path(tmp_path, "well_extracts"))
+    prepared = well_analysis.prepare_analysis_frame(spark, str(tmp_path)).first()
     assert prepared.asDict() == {"yield_m3_day": 12.0, "yield_category": "given"}
+    available = well_analysis.field_availability(spark, str(tmp_path))
+    assert tuples(available) == [("yield_m3_day", 1, 100.0, "green")]
+
+
+def test_growth_to_a_model_year_without_vehicles(marts, warehouse):
+    marts["vehicles"] = marts["vehicles"].where("model_year <> 2023")
+    figures = publish_bi_report(*marts.values(), warehouse).read("headline_figures")
+    values = dict(tuples(figures.where("dataset = 'vehicles'").drop("dataset")))
+    assert (values["growth_pct"], values["mean_range_2023"]) == (-100, None)
 
 
 def test_joining_the_star_gives_the_marts_back(marts, warehouse):
