@@ -87,7 +87,7 @@ def _quoted(text: Column) -> Column:
 def _literal(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(values.is_text(value), _quoted(F.substr(value, F.lit(2))))
+        .when(values.is_text(value), _quoted(values.content_of(value)))
         .when(values.is_number(value), values.spelling_of(value))
         .otherwise(values.untag_scalars(value))
     )

@@ -76,15 +76,10 @@ def is_number(value: Column) -> Column:
     return ~is_text(value) & value.endswith(BAR)
 
 
-def _starts_with_digit(value: Column, lowest: str) -> Column:
-    # The colon is the character after the nine.
-    return (value >= lowest) & (value < ":")
-
-
 def is_truthy(value: Column) -> Column:
     """False for empty text, the number zero, ``false`` and empty containers; null for null."""
-    # Non-empty texts and numbers that start with 1 to 9 are told by comparison alone.
-    return (value > BAR) | _starts_with_digit(value, "1") | ~matches(value, _FALSY)
+    # Only non-empty texts sort after the bar, which spares most values the regular expression.
+    return (value > BAR) | ~matches(value, _FALSY)
 
 
 def kind_of(value: Column) -> Column:
@@ -98,6 +93,11 @@ def kind_of(value: Column) -> Column:
     )
 
 
+def content_of(text: Column) -> Column:
+    """A typed text without its bar."""
+    return F.substr(text, F.lit(2))
+
+
 def spelling_of(number: Column) -> Column:
     """A typed number as it is written in JSON."""
     return F.substring_index(number, BAR, 1)
@@ -106,7 +106,7 @@ def spelling_of(number: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A text as it is and a number as it was written; NaN reads ``nan`` and infinity ``inf``."""
     return (
-        F.when(is_text(value), F.substr(value, F.lit(2)))
+        F.when(is_text(value), content_of(value))
         .when(value == f"NaN{BAR}", "nan")
         .when(value == f"Infinity{BAR}", "inf")
         .when(value == f"-Infinity{BAR}", "-inf")
@@ -122,15 +122,15 @@ def as_number(value: Column) -> Column:
 
 def as_measure(value: Column) -> Column:
     """What ``clean_float`` reads from the value's text. A number needs no check of its spelling."""
-    unsigned = F.when(_starts_with_digit(value, "0"), spelling_of(value).cast("double"))
-    return unsigned.when(value.isNotNull(), numbers.clean_float(as_text(value)))
+    number = F.when(is_number(value) & (value != f"NaN{BAR}"), spelling_of(value).cast("double"))
+    return number.when(is_text(value), numbers.clean_float(content_of(value)))
 
 
 def describe(value: Column) -> list[Column]:
     """The columns ``kind``, ``text_value`` and ``number_value`` that show a value in a table."""
     return [
         kind_of(value).alias("kind"),
-        F.when(is_text(value), F.substr(value, F.lit(2))).alias("text_value"),
+        F.when(is_text(value), content_of(value)).alias("text_value"),
         F.nanvl(as_number(value), F.lit(None).cast("double")).alias("number_value"),
     ]
 

@@ -33,15 +33,15 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     margin = F.when(F.min(value) == F.max(value), F.expr("0.5")).otherwise(0)
     ends = F.struct((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
     extent = finite.agg(ends).scalar()
-    low, span = extent["low"], extent["high"] - extent["low"]
-
+    low, span = F.col("extent.low"), F.col("extent.high") - F.col("extent.low")
     bin_no = F.least(F.floor((value - low) * bins / span) + 1, F.lit(bins))
 
     def edge(index: Column) -> Column:
         return (low * bins + span * index).cast("double") / bins
 
     return (
-        _count_each(finite, bin_no, "bin_no", bins)
+        _count_each(finite.withColumn("extent", extent), bin_no, "bin_no", bins)
+        .withColumn("extent", extent)
         .where(low.isNotNull())
         .select(
             "bin_no",

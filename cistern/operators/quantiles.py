@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 
 from cistern.functions.sharing import as_struct
 from cistern.operators.cleaning import drop_missing
-from cistern.operators.tally import (
-    WEIGHT,
-    count_rows,
-    mean,
-    mean_from_sum,
-    stack,
-    tally,
-    total,
-    weight,
-)
+from cistern.operators.tally import WEIGHT, count_rows, mean, mean_from_sum, stack, tally, total
 
 # An approximate quantile is off by at most 1 / ACCURACY of the rows.
 ACCURACY = 10_000
@@ -114,8 +105,7 @@ def quantile_cuts(
     complete = drop_missing(df, columns)
     if approximate:
         return complete.agg(*(F.percentile_approx(c, q, ACCURACY).alias(c) for c in columns))
-    weighted = complete.select(*columns, weight(df).alias(WEIGHT))
-    stacked = stack(weighted, list(columns), "measure", "value")
+    stacked = stack(complete, columns, "measure", "value")
     cuts = distribution_stats(stacked, "value", {"cut": q}, by=["measure"])
     return cuts.agg(*(F.max(F.when(F.col("measure") == c, F.col("cut"))).alias(c) for c in columns))
 

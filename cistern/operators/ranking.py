@@ -37,7 +37,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], keep_null: Sequence[str]
     Null is a category only in the columns of ``keep_null``.
     """
     counts = (
-        stack(tally(df, *columns), list(columns), "dimension", "label")
+        stack(tally(df, *columns), columns, "dimension", "label")
         .where(F.col("label").isNotNull() | F.col("dimension").isin(*keep_null))
         .groupBy("dimension", "label")
         .agg(F.sum(WEIGHT).alias("n"))

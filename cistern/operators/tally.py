@@ -4,6 +4,8 @@ The statistics in this package accept raw rows and tallies alike. A report can t
 large table once, keep a small tally of it, and compute many tables from that.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ def tally(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.groupBy(*columns).agg(F.sum(weight(df)).alias(WEIGHT))
 
 
-def stack(df: DataFrame, columns: list[str], name_as: str, value_as: str) -> DataFrame:
-    """Turn the columns into rows of name and value, and keep all other columns."""
-    others = [name for name in df.columns if name not in columns]
-    return df.unpivot(others, columns, name_as, value_as)
+def stack(
+    df: DataFrame, columns: Sequence[str], name_as: str, value_as: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn the columns into rows of name and value, with the columns ``keep`` and the weight."""
+    kept = [name for name in df.columns if name in keep or name == WEIGHT]
+    return df.unpivot(kept, list(columns), name_as, value_as)
 
 
 def count_rows(df: DataFrame, condition: Column | None = None) -> Column:

@@ -10,6 +10,7 @@ from cistern.functions import values
 from cistern.functions.documents import parse_whole
 from cistern.functions.numbers import PLAIN_DECIMAL, parse_number
 from cistern.functions.sharing import once
+from cistern.operators.cleaning import map_columns
 from cistern.parallel import concurrently
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table
@@ -36,19 +37,20 @@ def json_indicators(responses: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("entries").alias("record_no", "text"))
         .withColumn("entry", once(F.from_json("text", _ENTRY)))
     )
-    date, value = F.col("entry.date"), F.col("entry.value")
-    return parsed.select(
-        *responses.columns,
-        "usable",
-        "record_no",
-        values.as_text(F.col("entry.country.id")).alias("country"),
-        values.as_text(F.col("entry.country.value")).alias("country_name"),
-        values.as_text(F.col("entry.indicator.id")).alias("indicator"),
-        parse_number(values.as_text(date), "[0-9]{4}", to="int").alias("year"),
-        F.when(values.is_text(value), parse_number(values.as_text(value), PLAIN_DECIMAL))
-        .otherwise(values.as_number(value))
-        .alias("value"),
-    )
+    labels = {
+        "country": F.col("entry.country.id"),
+        "country_name": F.col("entry.country.value"),
+        "indicator": F.col("entry.indicator.id"),
+        "date": F.col("entry.date"),
+    }
+    texts = map_columns(parsed.withColumns(labels), list(labels), values.as_text)
+    value = F.col("entry.value")
+    quoted = F.when(values.is_text(value), parse_number(values.content_of(value), PLAIN_DECIMAL))
+    numbers = {
+        "year": parse_number(F.col("date"), "[0-9]{4}", to="int"),
+        "value": F.coalesce(values.as_number(value), quoted),
+    }
+    return texts.withColumns(numbers).select(*responses.columns, "usable", *_OBSERVATION)
 
 
 def stage_indicators(responses: DataFrame, warehouse: Warehouse) -> Table:

@@ -17,7 +17,7 @@ from cistern.functions.sharing import as_struct
 from cistern.operators import boxplot, profiling, quantiles, ranking, trends
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.histogram import band_counts, histogram, pivot_mean
-from cistern.operators.tally import WEIGHT, count_rows, mean, mean_from_sum, stack, tally, weight
+from cistern.operators.tally import WEIGHT, count_rows, mean, mean_from_sum, stack, tally
 from cistern.plans.wells import rules
 from cistern.sources.workspace import checkpoint
 
@@ -133,8 +133,7 @@ def yield_by_source_type(wells: DataFrame) -> DataFrame:
 def distribution_stats(wells: DataFrame) -> DataFrame:
     """Exact mean, extremes, median and 95th percentile of each measure that is there."""
     measures = [name for name in (DEPTH, YIELD, SCORE) if name in wells.columns]
-    weighted = wells.select(*measures, weight(wells).alias(WEIGHT))
-    stacked = stack(weighted, measures, "measure", "value")
+    stacked = stack(wells, measures, "measure", "value")
     stats = quantiles.distribution_stats(stacked, "value", _MEDIAN_AND_TAIL, by=["measure"])
     every = wells.sparkSession.tvf.explode(F.lit(measures)).toDF("measure")
     return (
@@ -146,7 +145,7 @@ def distribution_stats(wells: DataFrame) -> DataFrame:
 
 def approx_county_distributions(mart: DataFrame) -> DataFrame:
     """Per county, depth and yield with a sketched median and 95th percentile, in one pass."""
-    stacked = stack(mart.select(COUNTY, DEPTH, YIELD), [DEPTH, YIELD], "measure", "value")
+    stacked = stack(mart, [DEPTH, YIELD], "measure", "value", keep=[COUNTY])
     by = [COUNTY, "measure"]
     stats = quantiles.approx_distribution_stats(stacked, "value", _MEDIAN_AND_TAIL, by)
     return stats.select(*by, "n", *map(_as_double, _STATISTICS))

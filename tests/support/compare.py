@@ -57,10 +57,10 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(actual, expected)
 
 
-def plan_of(df):
+def plan_of(df, mode="simple"):
     """The physical plan, before adaptive execution has seen how small the test data is."""
     with redirect_stdout(io.StringIO()) as explained:
-        df.explain()
+        df.explain(mode)
     return explained.getvalue()
 
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cistern.operators.merge import MergeRule, changed_rows
+from cistern.plans.indicators.staging import json_indicators
+from cistern.plans.vehicles.staging import parse_lines
 from cistern.plans.wells import analysis, transform
 from cistern.queries import vehicles, well_analysis, well_cleaning, well_mart, well_staging
 from cistern.sources.tables import read_table
@@ -61,6 +63,21 @@ def test_a_record_does_not_carry_its_whole_page(spark, small_dir, query):
     assert not re.search("records|entries|body", carried)
 
 
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, small_dir):
+    for parsed in (
+        transform.assess(read_table(spark, small_dir, "well_docs")),
+        json_indicators(read_table(spark, small_dir, "indicator_pages")),
+        parse_lines(read_table(spark, small_dir, "vehicle_csv_lines")),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
+def test_exact_quantiles_scan_the_mart_once(spark, small_dir, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    assert len(columns_read(plan_of(well_analysis.distribution_stats(spark, small_dir)))) == 1
+
+
 def test_documents_are_never_joined_by_well_id(spark, small_dir):
     docs = read_table(spark, small_dir, "well_docs")
     plan = plan_of(transform.rejected_documents(docs, transform.first_documents(docs)))
