@@ -1,11 +1,13 @@
 """The scheduled run, checked against marts that are built without Spark."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cistern.__main__ import main
+from cistern.parallel import concurrently
 from cistern.plans import etl
 from cistern.queries import indicators_sql, overall, overall_sql, vehicles_sql, well_mart_sql
 from tests.support import models
@@ -68,9 +70,11 @@ def statuses(run):
 
 def test_layers_and_full_run(spark, data_dir, tmp_path_factory):
     expected = Expected(data_dir, tmp_path_factory)
-    assert_same_rows(overall.run_staging_layer(spark, data_dir), expected.staging)
-    assert_same_rows(overall.run_mart_layer(spark, data_dir), expected.loading)
-    expected.assert_headlines(overall.run_full_etl(spark, data_dir))
+    runs = (overall.run_staging_layer, overall.run_mart_layer, overall.run_full_etl)
+    staged, loaded, reported = concurrently(spark, *(partial(run, spark, data_dir) for run in runs))
+    assert_same_rows(staged, expected.staging)
+    assert_same_rows(loaded, expected.loading)
+    expected.assert_headlines(reported)
 
 
 def test_stages_one_by_one_and_then_again_as_a_whole(small_dir, warehouse, tmp_path_factory):

@@ -1,5 +1,7 @@
 """Each job gives the rows of its SQL on sample data, on edge cases and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cistern.queries import (
@@ -85,6 +87,19 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The finished comparison of each selected job. One at a time they would idle most cores."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
