@@ -62,7 +62,7 @@ def from_double(number: Column) -> Column:
     """The typed float in its shortest decimal form, with a decimal point and no exponent."""
     shortest = number.cast("string")
     # 340 places reach the last digit of the smallest double.
-    in_full = F.regexp_replace(F.rtrim(F.format_string("%.340f", number), F.lit("0")), r"\.$", ".0")
+    in_full = F.regexp_replace(F.format_string("%.340f", number), "(?<=[0-9])0++$", "")
     return F.concat(F.when(shortest.contains("E"), in_full).otherwise(shortest), F.lit(BAR))
 
 
