@@ -131,25 +131,30 @@ def apply_scheduled_loads(
     """Commit the runs after the last committed one, in order, and return the log of all runs.
 
     A run is noted in the same commit as its rows, so a stopped job resumes where it was. Each
-    run writes only the wells that it changes.
+    run writes only the wells that it changes. Records that arrive after their run was committed
+    are not picked up; :func:`upsert_wells` and the streaming load do apply them.
     """
     mart, log = well_mart(warehouse, initial), warehouse.log("well_runs")
     checked = check_records(records)
     last = next(_committed_runs(mart), None)
-    is_pending = F.col("run_at") > _wall_time(last.notes["run_at"]) if last else F.lit(True)
+    pending = checked.where(F.col("run_at") > _wall_time(last.notes["run_at"])) if last else checked
 
-    with scratch_table(checked.where(is_pending).distinct(), partition_by=["run_at"]) as pending:
+    per_run = pending.groupBy("run_at").agg(
+        F.count_distinct("record_seq").alias("records"),
+        F.count_distinct(F.when(~is_valid(), F.col("record_seq"))).alias("rejected"),
+    )
+    quarantine = partial(quarantine_records, checked, warehouse)
+    runs, _ = concurrently(warehouse.spark, per_run.collect, quarantine)
+
+    last_of_run = dedup_last(conform_records(pending), ["run_at", "well_id"], ["record_seq"])
+    with scratch_table(last_of_run, partition_by=["run_at"]) as wells:
 
         def commit(run: Row) -> None:
             notes = {**run.asDict(), "run_at": run["run_at"].isoformat()}
-            of_run = pending.where(F.col("run_at") == _wall_time(notes["run_at"]))
-            mart.upsert(latest_records(of_run), OVERWRITE, incremental=True, notes=notes)
+            of_run = wells.where(F.col("run_at") == _wall_time(notes["run_at"]))
+            stamped = of_run.withColumnRenamed("run_at", "processed_at")
+            mart.upsert(stamped, OVERWRITE, incremental=True, notes=notes)
 
-        per_run = pending.groupBy("run_at").agg(
-            F.count("*").alias("records"), F.count_if(~is_valid()).alias("rejected")
-        )
-        quarantine = partial(quarantine_records, checked, warehouse)
-        runs, _ = concurrently(warehouse.spark, per_run.collect, quarantine)
         for run in sorted(runs):
             concurrently(warehouse.spark, partial(commit, run), partial(_update_log, log, mart))
 

@@ -3,6 +3,9 @@
 A staged document keeps its fields as JSON in ``attrs`` and ``geometry``, so every value keeps its
 type. ``ingest_seq`` is unique and sorts in the order of ingestion. Here it is the struct of feed,
 page offset and record number, which needs no global numbering; later steps only compare it.
+
+Beside a staging table, the report ``<table>_staging`` has each feed's staged and declared
+``counts``, and where and why its ``downloads`` ended.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +82,11 @@ def _choose_formats(status: DataFrame) -> DataFrame:
     return paging.source_fallback(status, XML, JSON, rules.MIN_XML_RECORDS)
 
 
+def _in_chosen_format(status: DataFrame) -> DataFrame:
+    chosen = _choose_formats(status).select("feed", F.col("chosen_format").alias("format"))
+    return status.join(chosen, list(paging.DOWNLOAD))
+
+
 def _with_shortfall(staged: DataFrame, feeds: DataFrame, how: str) -> DataFrame:
     return (
         staged.join(feeds.select("feed", "declared_count"), "feed", how)
@@ -90,7 +98,7 @@ def _with_shortfall(staged: DataFrame, feeds: DataFrame, how: str) -> DataFrame:
 def _stage(
     records: DataFrame, feeds: DataFrame, warehouse: Warehouse, name: str, choose_format: bool
 ) -> Table:
-    """Publish the documents of the pages that count, and log staged against declared counts.
+    """Publish the documents of the pages that count, and the report on them.
 
     Whether a page counts depends on the record counts of the pages before it. So the bodies are
     parsed once into a scratch table, the decision is made on one narrow row per page, and the
@@ -101,10 +109,8 @@ def _stage(
         is_first_row = F.col("position").isNull() | (F.col("position") == 0)
         pages = parsed.where(is_first_row).select(*_PAGE_COLUMNS, "record_count")
         status = checkpoint(paging.scan_status(pages))
-        if choose_format:
-            chosen = _choose_formats(status).select("feed", F.col("chosen_format").alias("format"))
-            status = status.join(chosen, list(paging.DOWNLOAD))
-        kept = paging.scan_pages(pages, status.join(lineage(feeds), "feed", "left"))
+        downloads = _in_chosen_format(status) if choose_format else status
+        kept = paging.scan_pages(pages, downloads.join(lineage(feeds), "feed", "left"))
         ingest_seq = F.struct("feed", "page_offset", "record_no").alias("ingest_seq")
         table.replace(
             parsed.where(F.col("position").isNotNull())
@@ -112,7 +118,8 @@ def _stage(
             .select(ingest_seq, "feed", "format", "attrs", "geometry", *LINEAGE)
         )
     staged = table.read().groupBy("feed").agg(F.count("*").alias("staged_records"))
-    warehouse.log(f"{name}_staging_counts").replace(_with_shortfall(staged, feeds, "full"))
+    counts = _with_shortfall(staged, feeds, "full")
+    warehouse.report(f"{name}_staging").publish({"counts": counts, "downloads": status})
     return table
 
 

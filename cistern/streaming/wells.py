@@ -26,7 +26,8 @@ def stage_json_pages(
     """Append the documents of every JSON page to :func:`streamed_documents`, exactly once.
 
     A page cannot know what came before it, so there is no paging cut-off, and a page that landed
-    twice is staged twice. ``ingest_seq`` is the struct of page and record number.
+    twice is staged twice. ``ingest_seq`` is the struct of page and record number. Lineage comes
+    from the files that ``feeds`` had when it was read, so restart the query to see new feeds.
     """
 
     def write(batch: Batch) -> None:

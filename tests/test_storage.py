@@ -130,5 +130,8 @@ def test_a_folder_of_page_files_stages_like_their_table(spark, small_dir, wareho
     table = stage_wells(read_page_files(spark, str(tmp_path / "landing")), feeds, warehouse)
     assert_same_rows(staged_fields(table), well_staging.stage_wells(spark, small_dir))
     counted = ["feed", "staged_records", "shortfall"]
-    logged = warehouse.log("wells_staging_counts").read().select(counted)
-    assert_same_rows(logged, well_staging.source_fallback(spark, small_dir).select(counted))
+    report = warehouse.report("wells_staging")
+    fallback = well_staging.source_fallback(spark, small_dir)
+    assert_same_rows(report.read("counts").select(counted), fallback.select(counted))
+    scans = well_staging.feed_scan_status(spark, small_dir).where("format <> 'geojson'")
+    assert_same_rows(report.read("downloads").drop("page_size"), scans.drop("declared_count"))
