@@ -5,8 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    # One lookup by full name. Walking the packages searches the class path at every dot.
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -34,8 +39,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     # Joined inside the JVM, because fetching thousands of names one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    statuses = file_system.listStatus(located)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
