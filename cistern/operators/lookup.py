@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 4096
+FILTER_WORDS = 1 << 19
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -38,3 +39,25 @@ def lookup_join(
     if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
+
+
+def might_match(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """Drop, without a shuffle, most rows that have no partner in ``keys``, and none that has one.
+
+    This is a blocked Bloom filter: a key sets three bits in one of ``words`` 64-bit words, so the
+    broadcast has at most that many rows. It grows blunt beyond some ten keys per word, and an
+    exact join must follow.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftrightunsigned(hashed, 18), F.lit(words))
+
+    def bit(shift: int) -> Column:
+        position = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    bits = bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12))
+    table = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(table), passes, "left_semi")
