@@ -25,7 +25,8 @@ _BANDS_PER_DOUBLING = 8
 _BAND_LIMITS = (-64, 160)
 _REWEIGHTING_SHARE = 0.975
 _QUARTILE_RANGE = 1.349
-_ESTIMATE = "group string, center array<double>, whitener array<double>, log_det double, gain double"
+_ESTIMATE = """
+    group string, center array<double>, whitener array<double>, log_det double, gain double"""
 
 
 @dataclass(frozen=True)
@@ -42,98 +43,106 @@ class Mcd:
     tolerance: float = 0.02
     max_steps: int = 20
 
-    def fit(self, points: DataFrame, keep: Keep) -> DataFrame:
-        """The ``center`` and ``whitener`` of each ``group`` of a stored table of vectors ``x``.
-
-        The steps start from the medians and quartile ranges. A last one estimates from all rows
-        that are not far out, which makes the result more efficient and no less robust.
-        """
-        estimates = keep(self._start(points))
-        for _ in range(self.max_steps):
-            estimates = keep(self._step(points, estimates, self._concentrate))
-            if (estimates.agg(F.max("gain")).first()[0] or 0) <= self.tolerance:
-                break
-        final = keep(self._step(points, estimates, self._reweight))
-        return final.select("group", "center", "whitener")
-
-    def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance of ``x`` under the ``center`` and ``whitener`` by it."""
-        size = len(self.floors)
-        whitened = (
-            " + ".join(f"whitener[{i * size + j}] * (x[{j}] - center[{j}])" for j in range(i + 1))
-            for i in range(size)
-        )
-        return F.expr(" + ".join(f"pow({element}, 2)" for element in whitened))
-
-    def _start(self, points: DataFrame) -> DataFrame:
-        size = len(self.floors)
-        medians, inverse_scales = [], []
-        for i, floor in enumerate(self.floors):
-            # On a grid, the exact percentile counts a bounded number of distinct values.
-            on_grid = F.rint(F.col("x")[i] * (2 / floor)) * (floor / 2)
-            quartiles = F.percentile(on_grid, [0.25, 0.5, 0.75])
-            # The nearer quartile, as outliers on one side may reach the other.
-            half_range = F.least(quartiles[2] - quartiles[1], quartiles[1] - quartiles[0])
-            medians.append(quartiles[1])
-            inverse_scales.append(1 / F.hypot(2 * half_range / _QUARTILE_RANGE, F.lit(floor)))
-        whitener = [
-            inverse_scales[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size)
-        ]
-        return points.groupBy("group").agg(
-            F.array(*medians).alias("center"),
-            F.array(*whitener).alias("whitener"),
-            F.lit(math.inf).alias("log_det"),
-        )
-
-    def _step(
-        self, points: DataFrame, estimates: DataFrame, estimate: Callable[[pa.Table], pa.Table]
-    ) -> DataFrame:
-        # With a leading 1, the products also give the count and the sums.
-        terms = ["1D", *(f"x[{i}]" for i in range(len(self.floors)))]
-        pairs = zip(*np.triu_indices(len(terms)), strict=True)
-        moments = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in pairs)})")
-        lowest, highest = (F.lit(limit) for limit in _BAND_LIMITS)
-        band = F.ceil(F.log2(self.squared_distance()) * _BANDS_PER_DOUBLING)
-        return (
-            lookup_join(points, estimates, ["group"], "x")
-            .groupBy("group", F.least(F.greatest(band, lowest), highest).alias("band"))
-            .agg(moments.alias("moments"), F.max("log_det").alias("log_det"))
-            .groupBy("group")
-            .applyInArrow(lambda bands: estimate(bands.sort_by("band")), _ESTIMATE)
-        )
-
-    def _concentrate(self, bands: pa.Table) -> pa.Table:
-        counts = _moments(bands)[:, 0]
-        still_needed = self.support * counts.sum() - (np.cumsum(counts) - counts)
-        return self._estimate(bands, np.clip(still_needed / counts, 0, 1), self.support)
-
-    def _reweight(self, bands: pa.Table) -> pa.Table:
-        limit = chi_squared_quantile(_REWEIGHTING_SHARE, len(self.floors))
-        within = bands["band"].to_numpy() <= math.ceil(math.log2(limit) * _BANDS_PER_DOUBLING)
-        within[0] = True
-        return self._estimate(bands, within, _REWEIGHTING_SHARE)
-
-    def _estimate(self, bands: pa.Table, weights: np.ndarray, share: float) -> pa.Table:
-        """The estimate from weighted bands that stand for the innermost ``share`` of the rows."""
-        size = len(self.floors)
-        products = np.zeros((size + 1, size + 1))
-        products[np.triu_indices(size + 1)] = weights @ _moments(bands)
-        means = (products + np.triu(products, 1).T) / products[0, 0]
-        center = means[0, 1:]
-        # The inner part of a normal distribution has this much of the variance of the whole.
-        shrinkage = chi_squared_cdf(chi_squared_quantile(share, size), size + 2) / share
-        covariance = (means[1:, 1:] - np.outer(center, center)) / shrinkage
-        root = np.linalg.cholesky(covariance + np.diag(np.square(self.floors)))
-        log_det = 2 * np.log(np.diag(root)).sum()
-        return pa.table(
-            {
-                "group": bands["group"][:1],
-                "center": [center],
-                "whitener": [np.linalg.inv(root).ravel()],
-                "log_det": [log_det],
-                "gain": [bands["log_det"][0].as_py() - log_det],
-            }
-        )
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.support < 1 or min(self.floors, default=0) <= 0:
+            raise ValueError("support must be from 0.5 to below 1, and all floors positive")
+
+
+def robust_estimates(points: DataFrame, mcd: Mcd, keep: Keep) -> DataFrame:
+    """The ``center`` and ``whitener`` of each ``group`` of a stored table of vectors ``x``.
+
+    The steps start from the medians and quartile ranges. A last one estimates from all rows that
+    are not far out, which makes the result more efficient and no less robust.
+    """
+    estimates = keep(_start(points, mcd.floors))
+    for _ in range(mcd.max_steps):
+        estimates = keep(_step(points, estimates, mcd, _concentrate))
+        if (estimates.agg(F.max("gain")).first()[0] or 0) <= mcd.tolerance:
+            break
+    return keep(_step(points, estimates, mcd, _reweight)).select("group", "center", "whitener")
+
+
+def squared_distance(size: int) -> Column:
+    """The squared Mahalanobis distance of ``x`` under the ``center`` and ``whitener`` beside it."""
+    whitened = (
+        " + ".join(f"whitener[{i * size + j}] * (x[{j}] - center[{j}])" for j in range(i + 1))
+        for i in range(size)
+    )
+    return F.expr(" + ".join(f"pow({element}, 2)" for element in whitened))
+
+
+def _start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    medians, whitener = [], []
+    for i, floor in enumerate(floors):
+        # On a grid, the exact percentile counts a bounded number of distinct values.
+        on_grid = F.rint(F.col("x")[i] * (2 / floor)) * (floor / 2)
+        quartiles = F.percentile(on_grid, [0.25, 0.5, 0.75])
+        # The nearer quartile, as outliers on one side may reach the other.
+        half_range = F.least(quartiles[2] - quartiles[1], quartiles[1] - quartiles[0])
+        scale = F.hypot(2 * half_range / _QUARTILE_RANGE, F.lit(floor))
+        medians.append(quartiles[1])
+        whitener += [1 / scale if i == j else F.lit(0.0) for j in range(len(floors))]
+    return points.groupBy("group").agg(
+        F.array(*medians).alias("center"),
+        F.array(*whitener).alias("whitener"),
+        F.lit(math.inf).alias("log_det"),
+    )
+
+
+def _step(
+    points: DataFrame, estimates: DataFrame, mcd: Mcd, estimate: Callable[[pa.Table, Mcd], pa.Table]
+) -> DataFrame:
+    # With a leading 1, the products also give the count and the sums.
+    terms = ["1D", *(f"x[{i}]" for i in range(len(mcd.floors)))]
+    pairs = zip(*np.triu_indices(len(terms)), strict=True)
+    moments = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in pairs)})")
+    lowest, highest = (F.lit(limit) for limit in _BAND_LIMITS)
+    band = F.ceil(F.log2(squared_distance(len(mcd.floors))) * _BANDS_PER_DOUBLING)
+    return (
+        lookup_join(points, estimates, ["group"], "x")
+        .groupBy("group", F.least(F.greatest(band, lowest), highest).alias("band"))
+        .agg(moments.alias("moments"), F.max("log_det").alias("log_det"))
+        .groupBy("group")
+        .applyInArrow(lambda bands: estimate(bands.sort_by("band"), mcd), _ESTIMATE)
+    )
+
+
+def _concentrate(bands: pa.Table, mcd: Mcd) -> pa.Table:
+    counts = _moments(bands)[:, 0]
+    still_needed = mcd.support * counts.sum() - (np.cumsum(counts) - counts)
+    return _estimate(bands, np.clip(still_needed / counts, 0, 1), mcd.support, mcd.floors)
+
+
+def _reweight(bands: pa.Table, mcd: Mcd) -> pa.Table:
+    limit = chi_squared_quantile(_REWEIGHTING_SHARE, len(mcd.floors))
+    within = bands["band"].to_numpy() <= math.ceil(math.log2(limit) * _BANDS_PER_DOUBLING)
+    within[0] = True
+    return _estimate(bands, within, _REWEIGHTING_SHARE, mcd.floors)
+
+
+def _estimate(
+    bands: pa.Table, weights: np.ndarray, share: float, floors: Sequence[float]
+) -> pa.Table:
+    """The estimate from weighted bands that stand for the innermost ``share`` of the rows."""
+    size = len(floors)
+    products = np.zeros((size + 1, size + 1))
+    products[np.triu_indices(size + 1)] = weights @ _moments(bands)
+    means = (products + np.triu(products, 1).T) / products[0, 0]
+    center = means[0, 1:]
+    # The inner part of a normal distribution has this much of the variance of the whole.
+    shrinkage = chi_squared_cdf(chi_squared_quantile(share, size), size + 2) / share
+    covariance = (means[1:, 1:] - np.outer(center, center)) / shrinkage
+    root = np.linalg.cholesky(covariance + np.diag(np.square(floors)))
+    log_det = 2 * np.log(np.diag(root)).sum()
+    return pa.table(
+        {
+            "group": bands["group"][:1],
+            "center": [center],
+            "whitener": [np.linalg.inv(root).ravel()],
+            "log_det": [log_det],
+            "gain": [bands["log_det"][0].as_py() - log_det],
+        }
+    )
 
 
 def _moments(bands: pa.Table) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.llm.groups import with_group_summary
-from cistern.llm.mcd import Mcd
+from cistern.llm.mcd import Mcd, robust_estimates, squared_distance
 from cistern.llm.storage import Keep, scratch_tables, stored
 from cistern.llm.text_statistics import STATISTICS, text_statistics
 from cistern.operators.lookup import lookup_join
@@ -53,23 +53,25 @@ def judge_quality(
     whole table. If even that is too small, only the base rules apply. Repeated rows count one by
     one.
     """
-    estimator = Mcd(tuple(_VECTOR.values()), support)
+    mcd = Mcd(tuple(_VECTOR.values()), support)
     with scratch_tables(docs.sparkSession) as keep:
         measured = keep(_measured(docs, by))
         passed = measured.where(~F.col("base_failed"))
         peers = keep(_peer_groups(passed, min_peers, keep))
         needed = keep(peers.select("group").distinct())
         candidates = passed.select(F.explode("groups").alias("group"), "x")
-        estimates = estimator.fit(keep(lookup_join(candidates, needed, ["group"], "x")), keep)
+        points = keep(lookup_join(candidates, needed, ["group"], "x"))
+        estimates = robust_estimates(points, mcd, keep)
 
         own = keep(lookup_join(peers, estimates, ["group"], "finest"))
         rows = measured.withColumn("finest", F.col("groups")[0])
-        distance = F.sqrt(estimator.squared_distance())
+        distance = F.sqrt(squared_distance(len(_VECTOR)))
+        is_near = F.coalesce(distance <= max_distance, F.lit(True))
         judged = lookup_join(rows, own, ["finest"], "doc_id", "left").select(
             "doc_id",
             *STATISTICS,
             "base_failed",
-            (~F.col("base_failed") & F.coalesce(distance <= max_distance, F.lit(True))).alias("kept"),
+            (~F.col("base_failed") & is_near).alias("kept"),
             distance.alias("distance"),
             F.col("group").alias("peers"),
         )
