@@ -1,8 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
 The update is the per-coordinate one of McMahan et al. (2013). The examples lie in a fixed number
-of shards. In each epoch every shard continues from the same state in a task of its own, and the
-states are averaged. Their size depends only on the number of hash slots.
+of shards. In each epoch every shard continues from the same state in a task of its own. The state
+consists of sums over examples, so what the shards add to it is added up. Its size depends only on
+the number of hash slots.
 """
 
 import io
@@ -31,7 +32,7 @@ class Features:
         return (1 << self.hash_bits) + 1
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows of unit length with logarithmic counts: their offsets, slots and values."""
+        """Sparse rows of counts, scaled to unit length: their offsets, slots and values."""
         words = Words(texts, split_punctuation=True)
         hashes = words.hashes()
         keys = []
@@ -44,7 +45,7 @@ class Features:
             keys.append(text << self.hash_bits | (grams >> 64 - self.hash_bits).view(np.int64))
         keys = np.sort(np.concatenate(keys))
         distinct = np.flatnonzero(changes(keys))
-        values = 1 + np.log(np.diff(distinct, append=len(keys)).astype(np.float32))
+        values = np.diff(distinct, append=len(keys)).astype(np.float64)
         keys = keys[distinct]
         offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << self.hash_bits)
         lengths = np.sqrt(group_sums(values * values, offsets, np.float64))
@@ -60,8 +61,8 @@ class Ftrl:
     the sum of their squares.
     """
 
-    alpha: float = 1.0
-    beta: float = 0.05
+    alpha: float = 3.0
+    beta: float = 0.3
     l1: float = 0.001
     l2: float = 0.01
 
@@ -183,10 +184,10 @@ def _run_epoch(
             for first, end, label in zip(offsets[:-1], offsets[1:], labels[rows], strict=True):
                 with_bias = np.append(slots[first:end], -1), np.append(values[first:end], 1)
                 optimizer.learn(own, *with_bias, label)
-        return pa.table({"shard": ordered["shard"][:1], "state": [own.astype("<f4").tobytes()]})
+        added = (own - start.value).astype("<f4")
+        return pa.table({"shard": ordered["shard"][:1], "added": [added.tobytes()]})
 
     by_shard = examples.repartitionById(shards, "shard").groupBy("shard")
-    ends = by_shard.applyInArrow(run_shard, "shard int, state binary").collect()
+    ends = by_shard.applyInArrow(run_shard, "shard int, added binary").collect()
     start.destroy()
-    states = [np.frombuffer(row.state, "<f4").reshape(state.shape) for row in sorted(ends)]
-    return np.mean(states, axis=0, dtype=np.float64) if states else state
+    return sum((np.frombuffer(row.added, "<f4").reshape(2, -1) for row in sorted(ends)), state)
