@@ -74,8 +74,8 @@ def test_edge_cases_of_comparing(spark):
     kind = MinHash()
     of_null, of_blank = (kind.fingerprint(F.lit(t).cast("string")) for t in (None, " "))
     absent = F.lit(None).cast("array<bigint>")
-    row = spark.range(1).select(kind.similarity(of_null, of_blank), kind.similarity(absent, of_null))
-    assert tuple(row.first()) == (1.0, None)
+    likenesses = [kind.similarity(of_null, other) for other in (of_blank, absent)]
+    assert tuple(spark.range(1).select(likenesses).first()) == (1.0, None)
     assert add_fingerprints(frame(spark, [])).count() == 0
     with pytest.raises(ValueError):
         MinHash(bins=100)

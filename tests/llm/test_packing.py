@@ -40,7 +40,8 @@ def test_every_id_lies_in_one_tightly_filled_sequence(spark):
     assert max(map(len, sequences.values())) == 4 * CAPACITY
     assert sum(map(len, all_ids)) > 0.95 * CAPACITY * len(sequences)
 
-    padded = [(key, (ids + b"\7\0\0\0" * CAPACITY)[: 4 * CAPACITY]) for key, ids in sequences.items()]
+    padding = np.full(CAPACITY, 7, "<u4").tobytes()
+    padded = [(key, (ids + padding)[: 4 * CAPACITY]) for key, ids in sequences.items()]
     assembled = assemble_sequences(pieces, CAPACITY, pad_id=7)
     assert_same_rows(assembled.select("sequence_id", "token_ids"), padded)
 

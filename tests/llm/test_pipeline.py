@@ -63,7 +63,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, texts, tmp_path):
     assert sorted(row.doc_id for row in distinct) == [*CLEAN, *QUOTING, ONLY_QUOTES]
     expected = {n: texts[n] for n in CLEAN} | {n: " ".join(texts[n].split()[:91]) for n in QUOTING}
     assert {row.doc_id: row.text for row in cut} == expected
-    assert all((row.n_chars, row.score, row.copy) == (len(row.text), "mine", "mine") for row in mixed)
+    assert all(row.n_chars == len(row.text) and row.score == row.copy == "mine" for row in mixed)
 
     taken = Counter()
     for row in mixed:

@@ -43,7 +43,8 @@ def test_jobs_match_their_sql(spark, sample_dir, query, sql):
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
         expected = connection.sql(sql).to_arrow_table()
     found = query(spark, sample_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 

@@ -17,8 +17,8 @@ VOCABULARY, END = "byte_bpe_50k.json", 50256
 
 
 def write(spark, rows, folder, key="a", end_id=END, **options):
-    path = tokenizer_file(VOCABULARY)
-    return write_training_order(frame(spark, rows), str(folder), path, end_id, key, 64, 50, **options)
+    docs, path = frame(spark, rows), tokenizer_file(VOCABULARY)
+    return write_training_order(docs, str(folder), path, end_id, key, 64, 50, **options)
 
 
 @pytest.fixture(scope="module")
