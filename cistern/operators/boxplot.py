@@ -1,19 +1,15 @@
 """Box plot statistics per group, and the outliers that they define."""
 
-from bisect import bisect_left, bisect_right
 from decimal import Decimal
-from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.lookup import lookup_join
 from cistern.operators.quantiles import approx_distribution_stats, distribution_stats
-from cistern.operators.tally import WEIGHT, count_rows, tally
+from cistern.operators.tally import count_rows, tally
 from cistern.sources.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -21,8 +17,6 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # How far the fences stand from the box, in interquartile ranges.
 FENCE_REACH = Decimal("1.5")
 
-MAX_VALUES_IN_TASK = 500_000
-
 
 def box_fences(df: DataFrame, key: str, column: str, approximate: bool = False) -> DataFrame:
     """Per key: its distribution statistics, ``low_fence`` and ``high_fence``. Checkpointed."""
@@ -70,35 +64,30 @@ def outliers(df: DataFrame, key: str, column: str, fences: DataFrame, row_id: st
     )
 
 
-def peel_outliers(
-    df: DataFrame, key: str, column: str, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def peel_outliers(df: DataFrame, key: str, column: str) -> DataFrame:
     """Remove each key's outliers again and again until none is left.
 
     Returns ``n`` values at the start, the ``rounds`` that removed some, and ``kept``,
     ``minimum``, ``maximum`` and ``mean`` of the rest.
 
-    The table is read once, into a tally. A measure of fixed resolution has few distinct values
-    however many rows there are, and then each key's tally is settled in one task. If a key has
-    more than ``max_values_in_task``, every round is a distributed pass over the tally instead.
+    The table is read once, into a tally. What remains of a key is always an interval, so a round
+    is one distributed pass over the tally that only narrows two bounds per unsettled key.
     """
     counts = checkpoint(tally(drop_missing(df, [key, column]), key, column))
-    widest = counts.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    peel = _peel_in_tasks if widest <= max_values_in_task else _peel_in_passes
-    return peel(counts, key, column)
-
-
-def _peel_in_passes(counts: DataFrame, key: str, column: str) -> DataFrame:
     is_settled = _inside(F.col("minimum")) & _inside(F.col("maximum"))
     remaining, settled = counts, []
     while True:
         fences = box_fences(remaining, key, column)
         settled.append(fences.where(is_settled).withColumn("rounds", F.lit(len(settled))))
-        unsettled = fences.where(~is_settled)
-        if unsettled.isEmpty():
+        bounds = fences.where(~is_settled).select(
+            key,
+            F.greatest("low_fence", "minimum").alias("low_fence"),
+            F.least("high_fence", "maximum").alias("high_fence"),
+        )
+        if bounds.isEmpty():
             break
-        fenced = lookup_join(remaining, unsettled, [key], spread_by=column)
-        remaining = checkpoint(fenced.where(_inside(F.col(column))).select(counts.columns))
+        bounded = lookup_join(counts, bounds, [key], spread_by=column)
+        remaining = bounded.where(_inside(F.col(column))).select(counts.columns)
     rest = reduce(DataFrame.unionByName, settled).select(
         key,
         "rounds",
@@ -106,48 +95,3 @@ def _peel_in_passes(counts: DataFrame, key: str, column: str) -> DataFrame:
         *(F.col(name).cast("double") for name in ("minimum", "maximum", "mean")),
     )
     return counts.groupBy(key).agg(count_rows(counts).alias("n")).join(rest, key)
-
-
-def _peel_in_tasks(counts: DataFrame, key: str, column: str) -> DataFrame:
-    def peel(group: pa.Table) -> pa.Table:
-        group = group.sort_by(column)
-        values, weights = group[column].to_pylist(), group[WEIGHT].to_pylist()
-        before = [0, *accumulate(weights)]
-        first, end, rounds = 0, len(values), 0
-
-        def quartile(which: int) -> Fraction:
-            offset, quarters = divmod(which * (before[end] - before[first] - 1), 4)
-            below, above = (
-                Fraction(values[bisect_right(before, before[first] + offset + step) - 1])
-                for step in (0, min(quarters, 1))
-            )
-            return below + (above - below) * quarters / 4
-
-        while True:
-            q1, q3 = quartile(1), quartile(3)
-            reach = (q3 - q1) * Fraction(FENCE_REACH)
-            low, high = q1 - reach, q3 + reach
-            rest = bisect_left(values, low, first, end), bisect_right(values, high, first, end)
-            if rest == (first, end):
-                break
-            (first, end), rounds = rest, rounds + 1
-
-        kept = before[end] - before[first]
-        summed = sum(v * w for v, w in zip(values[first:end], weights[first:end]))
-        return pa.table(
-            {
-                key: group[key].slice(0, 1),
-                "n": [before[-1]],
-                "rounds": pa.array([rounds], pa.int32()),
-                "kept": [kept],
-                "minimum": [float(values[first])],
-                "maximum": [float(values[end - 1])],
-                "mean": [float(summed / kept)],
-            }
-        )
-
-    schema = (
-        f"{key} {counts.schema[key].dataType.simpleString()}, n bigint, rounds int, kept bigint, "
-        "minimum double, maximum double, mean double"
-    )
-    return counts.groupBy(key).applyInArrow(peel, schema)

@@ -15,7 +15,7 @@ from cistern.operators import boxplot, paging, quantiles, ranking
 from cistern.operators.aliases import resolve_aliases
 from cistern.operators.correlation import pairwise_correlation
 from cistern.operators.histogram import histogram
-from cistern.operators.lookup import lookup_join
+from cistern.operators.lookup import lookup_join, might_match
 from cistern.operators.merge import surrogate_keys
 from cistern.operators.profiling import field_availability
 from cistern.operators.tally import tally
@@ -139,14 +139,38 @@ def test_box_stats(table):
     ]
 
 
-def test_peeling_in_distributed_passes(spark, hostile_dir):
+def test_peeling_matches_sql(spark, hostile_dir):
     wells = read_table(spark, hostile_dir, "well_mart").where("hole_depth_m > 0")
-    peeled = boxplot.peel_outliers(wells, "source_type", "hole_depth_m", max_values_in_task=0)
+    peeled = boxplot.peel_outliers(wells, "source_type", "hole_depth_m")
     expected = run_sql(well_analysis_sql.DEPTH_OUTLIER_ROUNDS, hostile_dir)
     assert max(expected["rounds"].to_pylist()) > 1
     assert_same_rows(peeled, expected)
 
 
+def test_peeling_takes_many_rounds_and_keeps_a_value_on_a_fence(table):
+    groups = {"steep": [*range(1, 13), 20, 24, 45, 90, 400], "fence": [1, 1, 2, 3, 6]}
+    expected = []
+    for key, values in groups.items():
+        rest, rounds = np.array(values), -1
+        inside = None
+        while inside is None or not inside.all():
+            q1, q3 = np.quantile(rest, [0.25, 0.75])
+            inside = (rest >= q1 - 1.5 * (q3 - q1)) & (rest <= q3 + 1.5 * (q3 - q1))
+            rest, rounds = rest[inside], rounds + 1
+        extremes = float(rest.min() / 10), float(rest.max() / 10)
+        expected.append((key, len(values), rounds, len(rest), *extremes, float(rest.mean() / 10)))
+    assert [row[2] for row in expected] == [3, 0]
+    keys, tenths = zip(*((key, Decimal(v) / 10) for key in groups for v in groups[key]))
+    assert_same_rows(boxplot.peel_outliers(table(key=keys, v=tenths), "key", "v"), expected)
+
+
+@pytest.mark.parametrize("words, most", [(1, 10_000), (1024, 120)])
+def test_the_join_filter_keeps_every_row_that_has_a_partner(spark, words, most):
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 100)
+    passed = {row.id for row in might_match(rows, keys, ["id"], words).collect()}
+    assert passed >= set(range(0, 10_000, 100)) and len(passed) <= most
+
+
 def test_equal_means_tie_and_rank_by_key(table):
     rows = table(key=["b", "a", "a", "a", "c"], v=[Decimal("0.1")] * 4 + [None])
     ranked = ranking.top_k_by_mean(rows, "key", ["v"], 3)
