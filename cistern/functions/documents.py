@@ -17,23 +17,36 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_whole(json: Column, schema: str, typed: bool = True) -> Column:
     """Parse strict JSON into a struct of its ``content``, with typed values, and ``complete``.
 
-    ``from_json`` ignores whatever follows the first value and may return the part before an
-    error. So the text is parsed inside an envelope whose last member, ``complete``, is only
-    reached if all of the text was consumed; use ``content`` only where that is true.
+    Use ``content`` only where ``complete`` is true, which requires :func:`is_well_formed`.
     """
     text = values.tag_scalars(json, non_finite=False) if typed else json
-    return F.from_json(_envelope(text), f"content {schema}, complete boolean", _STRICT_JSON)
+    parsed = F.from_json(_envelope(text), f"content {schema}, complete boolean", _STRICT_JSON)
+    return F.when(_stays_in_array(json), parsed)
 
 
 def is_well_formed(json: Column) -> Column:
-    """Whether the text is one value of strict JSON; false for null."""
-    return F.from_json(_envelope(json), "complete boolean", _STRICT_JSON)["complete"].isNotNull()
+    """Whether the text is one value of strict JSON; false for null.
+
+    ``from_json`` ignores whatever follows the first value and may return the part before an
+    error. So the text is parsed inside an envelope whose last member is only reached without an
+    error: once as a member of an object and once as an element of an array. Anything after the
+    first value breaks one of the two, as neither accepts what continues or closes the other.
+    """
+    return _reaches_end(json) & _stays_in_array(json)
 
 
 def _envelope(json: Column) -> Column:
     return F.concat(F.lit('{"content":'), json, F.lit(',"complete":true}'))
 
 
+def _reaches_end(json: Column) -> Column:
+    return F.from_json(_envelope(json), "complete boolean", _STRICT_JSON)["complete"].isNotNull()
+
+
+def _stays_in_array(json: Column) -> Column:
+    return _reaches_end(F.concat(F.lit("["), json, F.lit("]")))
+
+
 def fields_of(document: Column) -> Column:
     """The fields of a JSON object."""
     return F.map_entries(F.from_json(values.tag_scalars(document), "map<string, string>"))

@@ -7,6 +7,8 @@ too, but it reads ``12.50`` back as ``12.5``, which is another identifier, and i
 grouped. Typed values only live inside a plan; tables store ordinary JSON.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from cistern.functions import numbers
 from cistern.functions.text import WHITE_SPACE, matches
 
 BAR = "|"
+# JSON has no word for infinity, but every reader of doubles rounds this number to it.
+INFINITY = "1e+9999"
 
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -59,11 +63,27 @@ def from_digits(digits: Column) -> Column:
 
 
 def from_double(number: Column) -> Column:
-    """The typed float in its shortest decimal form, with a decimal point and no exponent."""
-    shortest = number.cast("string")
-    # 340 places reach the last digit of the smallest double.
-    in_full = F.regexp_replace(F.format_string("%.340f", number), "(?<=[0-9])0++$", "")
-    return F.concat(F.when(shortest.contains("E"), in_full).otherwise(shortest), F.lit(BAR))
+    """The typed float in the fewest digits that identify it.
+
+    Zero and magnitudes from 0.0001 to below 1e16 are plain, with at least one decimal. Others have
+    an exponent, as in ``2e+23`` and ``-2.5e-05``.
+    """
+
+    def respelled(value: Column) -> Column:
+        plain = F.regexp_replace(F.format_string("%.21f", value), "(?<=[0-9])0++$", "")
+        # The JVM prints some large doubles with more digits than they need.
+        by_length = F.array(*(F.format_string(f"%.{places}e", value) for places in (14, 15, 16)))
+        shortest = F.filter(by_length, lambda text: text.cast("double") == value)[0]
+        return (
+            F.when(F.abs(value) == math.inf, F.when(value > 0, INFINITY).otherwise(f"-{INFINITY}"))
+            .when((F.abs(value) >= 1e-4) & (F.abs(value) < 1e16), plain)
+            .otherwise(F.regexp_replace(shortest, r"\.?0*e", "e"))
+        )
+
+    printed = number.cast("string")
+    # The one-element array gives the number a name, so that the plan holds its expression once.
+    rare = F.transform(F.array(number), respelled)[0]
+    return F.concat(F.when(printed.rlike("[EI]"), rare).otherwise(printed), F.lit(BAR))
 
 
 def is_text(value: Column) -> Column:
@@ -108,8 +128,8 @@ def as_text(value: Column) -> Column:
     return (
         F.when(is_text(value), content_of(value))
         .when(value == f"NaN{BAR}", "nan")
-        .when(value == f"Infinity{BAR}", "inf")
-        .when(value == f"-Infinity{BAR}", "-inf")
+        .when(value.isin(f"{INFINITY}{BAR}", f"Infinity{BAR}"), "inf")
+        .when(value.isin(f"-{INFINITY}{BAR}", f"-Infinity{BAR}"), "-inf")
         .when(value.endswith(BAR), spelling_of(value))
         .otherwise(untag_scalars(value))
     )
@@ -137,8 +157,8 @@ def describe(value: Column) -> list[Column]:
 
 def normalize_number(value: Column) -> Column:
     """Give each number one spelling, so that ``1e3`` and ``1000.00`` are the same identifier."""
-    # Up to 15 digits without an exponent or a trailing zero are the shortest form already.
-    is_odd_float = is_number(value) & value.rlike(r"[eE]|\.[0-9]*0\||\A(?=.{18}).*\.")
+    # From 0.0001 up, 15 digits without an exponent or a trailing zero are that spelling already.
+    is_odd_float = is_number(value) & value.rlike(r"[eE]|\.[0-9]*0\||\A(?=.{18}).*\.|0\.0000")
     return (
         F.when(is_odd_float, from_double(spelling_of(value).cast("double")))
         .when(value == f"-0{BAR}", f"0{BAR}")

@@ -40,6 +40,7 @@ SCHEMAS = {
         well_id string, county string, source_type string, hole_depth_m string,
         yield_m3_day string, data_completeness_score string, latitude double, longitude double""",
     "vehicle_csv_lines": "line_id bigint, file_name string, line_no int, line_text string",
+    "vehicle_files": "file_id bigint, landed_at timestamp, body string",
     "vehicle_changes": """
         change_id bigint, vehicle_id string, make string, model string, ev_type string,
         county string, model_year int, electric_range double, modified_at timestamp,
@@ -79,6 +80,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_landed_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of raw text that lies at any path, :func:`spread` over the cores."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(path), _PARSED_TABLES[name])
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it has, for jobs that adapt to what is there."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -92,7 +98,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of raw text, :func:`spread` over the cores."""
-    return spread(read_table(spark, data_dir, name), _PARSED_TABLES[name])
+    return read_landed_table(spark, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

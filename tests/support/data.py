@@ -38,5 +38,18 @@ def land(folder, name, rows):
     (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):03}.parquet")
 
 
+def land_files(folder, name, rows):
+    """Write rows of a landed table as a folder of files with a listing, and return the folder."""
+    Path(folder).mkdir(exist_ok=True)
+    table = to_arrow(name, rows)
+    pattern = "vehicles_{}.csv" if name == "vehicle_files" else "body {}+%.txt"
+    names = [pattern.format(key) for key in table.column(0)]
+    for file_name, row in reversed(list(zip(names, rows))):
+        Path(folder, file_name).write_bytes((row["body"] or "").encode())
+    listing = table.drop_columns("body").append_column("file_name", pa.array(names, pa.string()))
+    pq.write_table(listing, table_path(folder, "listing"))
+    return str(folder)
+
+
 def read_rows(folder, name):
     return pq.read_table(table_path(folder, name)).to_pylist()

@@ -33,6 +33,9 @@ NUMBERS = [
     *("962409600000", "-5364662400000", "-5364662400001", "1924991999999", "1924992000000"),
     "123456789012345678901234567890",
 ]
+EXTREME_NUMBERS = ["1e999", "-1e999", "2e23", "1e16", "9999999999999998.0", "0.0001", "-0.000025"]
+# What could continue or close an object or an array that a parser has put around a body.
+TAILS = [',"k":1', ',"complete":true}', ",1", '],"complete":true}', '],"k":[1']
 TEXT_KEYS = ["SOURCENAM", "SOURCETYP", "COUNTY", "TOWNLAND", "ABSTRACTIO", "ABSTRACTION", "LOCACC"]
 NUMBER_KEYS = ["HOLEDEPTHM", "DTB_M", "DRILL_DATE", "YIELD_M3D", "YIELD", "X", "Y"]
 LABELS = [None, "Unknown", "Bore", "bore", "Spring", DROPLET, WIDE_A, ""]
@@ -54,6 +57,7 @@ def tables(seed):
         "vehicle_mart": _vehicle_mart(rng),
         "indicator_pages": _indicator_pages(rng),
         "indicator_values": _indicator_values(rng),
+        "vehicle_files": _vehicle_files(rng),
     }
 
 
@@ -129,6 +133,7 @@ def _well_feeds(rng):
 
 def _page_members(rng):
     extras = [[], [], [("DTB.M", "3"), ("A.B", "1"), ("A_B", "null")], [("R", "1"), ("R", '"2"')]]
+    extras += [[("TOWNLAND", rng.choice(EXTREME_NUMBERS))]]
     return _members(rng) + rng.choice(extras)
 
 
@@ -148,6 +153,7 @@ def _xml_body(rng, records):
             [
                 f"<Feature><Attributes>{fields}</Attributes><Geometry>{point}</Geometry></Feature>",
                 f"<Feature/><Feature id='1'>\n<attributes>{fields}</attributes></Feature>",
+                f"<Feature><Shape><Geometry>{point}</Geometry></Shape></Feature>",
                 "<Feature><Attributes/><geometry><x>1</x><y/></geometry></Feature>",
                 f"<w:Feature>{_xml_children(rng, _page_members(rng), 'w:')}</w:Feature>",
             ]
@@ -191,7 +197,7 @@ def _well_pages(rng):
         else:
             whole, refusal = _json_body(rng, records, page_format == "geojson"), '{"features": 3}'
         broken = [None, "", whole[:-1], whole[: len(whole) // 2], whole + "}", "[1]", refusal]
-        return rng.choice([whole] * 60 + broken)
+        return rng.choice([whole] * 80 + broken + [whole + tail for tail in TAILS])
 
     pages = []
     for feed in range(40):
@@ -263,6 +269,7 @@ def _vehicle_csv_lines(rng):
     texts = ["V1", " padded ", "", "a,b", 'a "b"', '"', '""', ',"', "back\\", "#x", DROPLET, "null"]
     years = ["2020"] * 12 + ["", "-1", "+7", "2020.0", " 2020", "MY20", "2147483648"]
     ranges = ["220"] * 12 + ["", "0", "-3.5", ".5", "n/a", "12f", "NaN", "inf", "1 "]
+    ranges += ["1e999", "2E2"]
     times = ["2024-03-01T02:00:00Z"] * 12 + ["", "2024-02-29T23:59:59Z", "2023-02-29T00:00:00Z"]
     times += ["2024-03-01T24:00:00Z", "2024-03-01T02:00:60Z", "2024-03-01 02:00:00", "2024-03-01"]
 
@@ -281,6 +288,24 @@ def _vehicle_csv_lines(rng):
     ]
 
 
+def _vehicle_files(rng):
+    def line(day):
+        time = f"2024-03-{day + rng.randint(-2, 1):02}T00:00:00Z"
+        model = rng.choice([f"M{rng.randrange(99)}"] * 9 + ['"two\nlines"', f"a{NEXT_LINE}\fb"])
+        miles = rng.choice([str(rng.randrange(300))] * 6 + ["", "-1", "1e999"])
+        fields = [f" V{rng.randrange(60, 120)}", "", model, "", "", "2023", miles, time]
+        return rng.choice([",".join(fields)] * 12 + [",".join([*fields[:-1], ""]), "", HEADER])
+
+    def body(day):
+        text = "".join(line(day) + rng.choice(["\n", "\r\n", "\r"]) for _ in range(30))
+        return rng.choice([text, text, text.rstrip(), text[:-9], BYTE_ORDER_MARK + text])
+
+    days = [4, 4, 4, 6, 6, 6, 4, 8, 8]
+    rows = [{"landed_at": utc(2024, 3, d, rng.choice([0, 23])), "body": body(d)} for d in days]
+    rows += [{"landed_at": utc(2024, 3, 5), "body": empty} for empty in (None, "")]
+    return [row | {"file_id": 3 * n - 4} for n, row in enumerate(rows)]
+
+
 def _vehicle(rng):
     return {
         **{name: rng.choice(LABELS) for name in ("make", "model", "ev_type", "county")},
@@ -322,6 +347,7 @@ def _indicator_pages(rng):
     def body():
         whole = json.dumps([{"page": 1}, [entry() for _ in range(rng.randrange(9))]])
         refusals = ['[{"message": "no"}]', "[{}, null]", '[{}, "[1]"]', "[{}, {}]", "{}"]
+        refusals += [whole + tail for tail in TAILS]
         return rng.choice([whole] * 20 + [None, "", whole[:-1], whole[:-9], whole + "]", *refusals])
 
     return [

@@ -7,7 +7,6 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from decimal import Decimal
 from itertools import count, takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -98,12 +97,19 @@ def _loose_fields(node):
     return {name: _typed(text.strip(), False) for name, text in _child_texts(node) if text.strip()}
 
 
+def _section(feature, name):
+    """The children of the first element of that name, at any depth, else in lower case."""
+    for spelling in (name, name.lower()):
+        for element in feature.getElementsByTagNameNS("*", spelling)[:1]:
+            if children := list(_child_texts(element)):
+                return children
+    return []
+
+
 def _xml_records(document):
     features = []
     for number, feature in enumerate(document.getElementsByTagNameNS("*", "Feature")):
-        sections = {child.localName: list(_child_texts(child)) for child in _children(feature)}
-        attributes = sections.get("Attributes") or sections.get("attributes", [])
-        geometry = sections.get("Geometry") or sections.get("geometry", [])
+        attributes, geometry = _section(feature, "Attributes"), _section(feature, "Geometry")
         record = Record(
             number,
             "structured",
@@ -156,13 +162,14 @@ def staged_records(pages, geojson=False):
                 yield from ((feed, offset, page_format, record.sanitized()) for record in records)
 
 
-def staged_documents(pages):
-    """The staged records as rows of ``well_docs``."""
+def staged_documents(pages, with_geojson=False):
+    """The staged records as rows of ``well_docs``, with their format as their ``source``."""
+    records = [*staged_records(pages), *staged_records(pages if with_geojson else [], geojson=True)]
+    records.sort(key=lambda record: record[0])
 
     def literal(value):
         if isinstance(value, float) and math.isfinite(value):
-            plain = format(Decimal(repr(value)), "f")
-            return plain if "." in plain else plain + ".0"
+            return repr(value)
         return json.dumps(str(value) if isinstance(value, (float, list, dict, bool)) else value)
 
     def written(fields):
@@ -174,8 +181,9 @@ def staged_documents(pages):
             "feed": feed,
             "attrs": written(record.attributes),
             "geometry": written(record.geometry),
+            "source": page_format,
         }
-        for seq, (feed, _, _, record) in enumerate(staged_records(pages))
+        for seq, (feed, _, page_format, record) in enumerate(records)
     ]
 
 
@@ -185,7 +193,7 @@ def vehicle_line(text):
         return "skipped", None
     try:
         *labels, year, miles, time = (f or None for f in next(csv.reader([text], strict=True)))
-        if not re.fullmatch("[-+.0-9]*", (year or "") + (miles or "")):
+        if not re.fullmatch("[-+.0-9eE]*", (year or "") + (miles or "")):
             return "corrupt", None
         if year and not -(2**31) <= int(year) < 2**31:
             return "corrupt", None
@@ -196,6 +204,45 @@ def vehicle_line(text):
         return "corrupt", None
 
 
+def file_lines(files):
+    """Rows of ``vehicle_files`` as rows of ``vehicle_csv_lines``."""
+    lines = [
+        {"file_name": f"vehicles_{file['file_id']}.csv", "line_no": line_no, "line_text": text}
+        for file in sorted(files, key=lambda file: file["file_id"])
+        for line_no, text in enumerate(
+            re.split("\r\n|\r|\n", (file["body"] or "").removeprefix(chr(0xFEFF))), 1
+        )
+    ]
+    return [line | {"line_id": line_id} for line_id, line in enumerate(lines)]
+
+
+def delivery_log(files, initial):
+    """What loading each day's files incrementally into a mart must log."""
+    mart, log = {vehicle["vehicle_id"]: vehicle for vehicle in initial}, []
+
+    def mark():
+        return max((vehicle["modified_at"] for vehicle in mart.values()), default=None)
+
+    def is_valid(row):
+        has_all = row["vehicle_id"] and None not in (row["model_year"], row["modified_at"])
+        return has_all and 0 <= (row["electric_range"] or 0) < math.inf
+
+    for day in sorted({file["landed_at"].date() for file in files}):
+        own, since = [file for file in files if file["landed_at"].date() == day], mark()
+        sound = filter(None, (vehicle_line(line["line_text"])[1] for line in file_lines(own)))
+        staged = [row | {"vehicle_id": (row["vehicle_id"] or "").strip(" ")} for row in sound]
+        due = [row for row in staged if not since or (row["modified_at"] or since) >= since]
+        valid = sorted(filter(is_valid, due), key=lambda row: row["modified_at"])
+        winners = {row["vehicle_id"]: row for row in valid}
+        outcomes = len(winners.keys() - mart), len(winners.keys() & mart)
+        mart |= winners
+        ranges = [v["electric_range"] or 0 for v in mart.values()]
+        rated = [miles for miles in ranges if 0 < miles < math.inf]
+        counts = len(own), len(staged), len(staged) - len(due), len(due) - len(valid), *outcomes
+        log.append((day, *counts, len(mart), mark(), sum(rated) / len(rated) if rated else None))
+    return log
+
+
 def indicator_entries(response):
     """The staged rows of a response, or None if it is unusable."""
     try:

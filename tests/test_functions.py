@@ -2,6 +2,7 @@
 
 import json
 import math
+import sys
 from datetime import date
 from decimal import Decimal
 
@@ -16,6 +17,7 @@ from cistern.functions import documents, numbers, text, values
 from cistern.functions.bands import Bands, cut_bins, threshold_band
 from cistern.functions.dates import epoch_ms_year, utc_date
 from cistern.plans.wells import rules
+from tests.support import generated, models
 from tests.support.data import utc
 
 INF, NAN = math.inf, math.nan
@@ -139,9 +141,24 @@ def test_truthiness_tells_zero_from_its_text(check):
     check(values.is_truthy, dict.fromkeys(truthy, True) | dict.fromkeys(falsy, False))
 
 
-def test_floats_are_written_without_an_exponent(evaluate):
-    written = evaluate(lambda c: values.as_text(values.from_double(c)), [1e7, 1.5e-7, -INF, NAN])
-    assert written == ["10000000.0", "0.00000015", "-inf", "nan"]
+@few_batches
+@given(st.lists(st.floats(), min_size=200))
+def test_floats_are_written_in_their_fewest_digits(evaluate, floats):
+    floats = [*floats, 1e7, 1.5e-7, -INF, INF, NAN, 2e23, 1e16, 1e16 - 2, 1e-4, -2.5e-5, 0.0]
+    floats = [number for number in floats if not 0 < abs(number) < sys.float_info.min]
+    written = evaluate(lambda c: values.as_text(values.from_double(c)), floats)
+    for number, text in zip(floats, written):
+        assert (repr(float(text)), len(text)) == (repr(number), len(repr(number)))
+    assert written[-11:] == list(map(repr, floats[-11:]))
+
+
+def test_infinity_is_staged_as_valid_json(evaluate):
+    def staged(document):
+        fields = documents.map_values(documents.fields_of(document), values.normalize_number)
+        return documents.to_document(fields)
+
+    (text,) = evaluate(staged, ['{"a": 1e999, "b": -1E400}'])
+    assert json.loads(text, parse_constant=pytest.fail) == {"a": INF, "b": -INF}
 
 
 def test_numbers_get_one_spelling(check):
@@ -187,6 +204,25 @@ def test_very_long_documents_are_read_whole(evaluate):
 
 def test_only_whole_strict_json_is_well_formed(check):
     broken = ["", "{", '{"a":1}}', '{"a":1} x', "{'a':1}", '{"a":NaN}', "[01]", "{1:2}", None]
+    broken += [whole + tail for whole in ('{"a":1}', "[]") for tail in generated.TAILS]
     cases = dict.fromkeys(['{"a": [1]}', " [] ", "1"], True) | dict.fromkeys(broken, False)
     check(documents.is_well_formed, cases)
     check(lambda c: documents.parse_whole(c, "string")["complete"].isNotNull(), cases)
+
+
+@few_batches
+@given(st.randoms(use_true_random=True))
+def test_mutated_bodies_are_well_formed_just_if_python_reads_them(check, rng):
+    def mutated():
+        body = '{"features": [{"a": [1.5e3, "x\\"y", null]}, {"b": -0, "complete": true}]}'
+        for _ in range(rng.randint(1, 2)):
+            at = rng.choice([rng.randrange(len(body)), len(body)])
+            insert = rng.choice([*'{}[],:"\\ 0e-\n', "", "NaN", *generated.TAILS])
+            body = body[:at] + insert + body[at + rng.randint(0, 1) :]
+        return body
+
+    pages = [{"format": "json", "body": mutated()} for _ in range(500)]
+    cases = {page["body"]: models.page_records(page) is not None for page in pages}
+    check(documents.is_well_formed, cases)
+    schema = "struct<features array<string>>"
+    check(lambda c: documents.parse_whole(c, schema)["complete"].isNotNull(), cases)
