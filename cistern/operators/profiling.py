@@ -12,6 +12,7 @@ from cistern.functions.numbers import percent
 from cistern.functions.text import UNKNOWN
 from cistern.operators.aliases import extract_fields
 from cistern.operators.ranking import top_k_rows
+from cistern.operators.tally import count_rows
 
 # A column earns the first grade whose percentage of filled rows it exceeds.
 GRADES = {"green": 80, "orange": 50}
@@ -108,14 +109,14 @@ def approx_field_cardinality(docs: DataFrame, document: str) -> DataFrame:
 def field_availability(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``present``, ``available_pct`` and ``grade`` for each listed ``field`` that the table has."""
     counts = [
-        F.struct(F.lit(name).alias("field"), F.count(name).alias("present"))
+        F.struct(F.lit(name).alias("field"), count_rows(df, F.isnotnull(name)).alias("present"))
         for name in fields
         if name in df.columns
     ]
     listed = F.array(*counts).cast("array<struct<field string, present bigint>>")
     present, rows = F.col("present"), F.col("rows")
     earned = [F.when(present * 100 > rows * least, grade) for grade, least in GRADES.items()]
-    return df.agg(F.count("*").alias("rows"), F.inline(listed)).select(
+    return df.agg(count_rows(df).alias("rows"), F.inline(listed)).select(
         "field",
         "present",
         percent(present, rows).alias("available_pct"),

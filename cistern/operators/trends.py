@@ -35,13 +35,22 @@ def linear_trend(df: DataFrame, x: str, y: str, points: int) -> DataFrame:
     Returns ``point_no``, ``x``, ``fitted``, ``slope`` and ``intercept``, or no rows if there is
     no such line.
     """
-    across, up = F.col(x).cast("double"), F.col(y).cast("double")
-    fit = drop_missing(df, [x, y]).agg(
-        regression.slope(across, up, MIN_TREND_PAIRS).alias("slope"),
-        regression.intercept(across, up, MIN_TREND_PAIRS).alias("intercept"),
-        F.min(across).alias("first"),
-        F.max(across).alias("last"),
-    )
+    fit = line_fit(F.col(x).cast("double"), F.col(y).cast("double"))
+    return line_points(drop_missing(df, [x, y]).agg(*fit), points)
+
+
+def line_fit(x: Column, y: Column) -> list[Column]:
+    """Aggregates over rows that have a ``y``: the line, and the ``first`` and ``last`` x."""
+    return [
+        regression.slope(x, y, MIN_TREND_PAIRS).alias("slope"),
+        regression.intercept(x, y, MIN_TREND_PAIRS).alias("intercept"),
+        F.min(x).alias("first"),
+        F.max(x).alias("last"),
+    ]
+
+
+def line_points(fit: DataFrame, points: int) -> DataFrame:
+    """:func:`linear_trend` from a row of :func:`line_fit`."""
     along = F.col("point_no") / (points - 1)
     at = F.col("first") * (1 - along) + F.col("last") * along
     fitted = F.col("intercept") + F.col("slope") * at

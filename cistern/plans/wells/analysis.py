@@ -17,7 +17,7 @@ from cistern.functions.sharing import as_struct
 from cistern.operators import boxplot, profiling, quantiles, ranking, trends
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.histogram import band_counts, histogram, pivot_mean
-from cistern.operators.tally import WEIGHT, count_rows, mean, mean_from_sum, stack, tally
+from cistern.operators.tally import WEIGHT, count_rows, mean, mean_from_sum, stack, tally, total
 from cistern.plans.wells import rules
 from cistern.sources.workspace import checkpoint
 
@@ -30,6 +30,7 @@ TRIM_QUANTILE = 0.95
 MIN_STATED_PAIRS = 11
 
 IMPORTANT_FIELDS = ("well_id", COUNTY, TYPE, "depth_m", YIELD, "latitude", "longitude")
+MEANS = {DEPTH: "avg_depth_m", YIELD: "avg_yield_m3_day", SCORE: "avg_completeness"}
 
 _RENAMED = {DEPTH: "depth_m", SCORE: "completeness_score"}
 _MEDIAN_AND_TAIL = {"median": 0.5, "p95": 0.95}
@@ -85,20 +86,19 @@ def summary_statistics(mart: DataFrame) -> DataFrame:
     Summing per county and type first lets the two distinct counts work on a few hundred rows.
     """
     labels = {COUNTY: "unique_counties", TYPE: "unique_source_types"}
-    means = {DEPTH: "avg_depth_m", YIELD: "avg_yield_m3_day", SCORE: "avg_completeness"}
-    absent = [name for name in (*labels, *means) if name not in mart.columns]
+    absent = [name for name in (*labels, *MEANS) if name not in mart.columns]
     wells = mart.withColumns({name: F.lit(None).cast("int") for name in absent})
     groups = wells.groupBy(*labels).agg(
-        F.count("*").alias(WEIGHT),
-        *(F.sum(name).alias(f"sum_{name}") for name in means),
-        *(F.count(name).alias(f"n_{name}") for name in means),
+        count_rows(wells).alias(WEIGHT),
+        *(total(wells, F.col(name)).alias(f"sum_{name}") for name in MEANS),
+        *(count_rows(wells, F.isnotnull(name)).alias(f"n_{name}") for name in MEANS),
     )
     return groups.agg(
         count_rows(groups).alias("total_records"),
         *(F.count_distinct(name).alias(alias) for name, alias in labels.items()),
         *(
             mean_from_sum(wells, name, F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(alias)
-            for name, alias in means.items()
+            for name, alias in MEANS.items()
         ),
     )
 
@@ -156,7 +156,8 @@ def _values_of(wells: DataFrame, measure: str) -> DataFrame:
     return checkpoint(tally(drop_missing(wells, [measure]), measure))
 
 
-def _overall_mean(values: DataFrame, measure: str) -> Column:
+def overall_mean(values: DataFrame, measure: str) -> Column:
+    """The mean of a measure, as a value that any other table can use."""
     return values.agg(mean(values, measure)).scalar()
 
 
@@ -172,7 +173,7 @@ def depth_histogram(wells: DataFrame, bins: int = 50) -> DataFrame:
         depths,
         DEPTH,
         bins,
-        mean_depth_m=_overall_mean(depths, DEPTH),
+        mean_depth_m=overall_mean(depths, DEPTH),
         median_depth_m=median.select(_as_double("median")).scalar(),
     )
 
@@ -186,14 +187,14 @@ def yield_trimmed_histogram(wells: DataFrame, bins: int = 50) -> DataFrame:
         YIELD,
         bins,
         yield_cut=cut.scalar().cast("double"),
-        mean_yield=_overall_mean(yields, YIELD),
+        mean_yield=overall_mean(yields, YIELD),
     )
 
 
 def completeness_histogram(wells: DataFrame, bins: int = 20) -> DataFrame:
     """Wells per bin of the completeness score, with its mean."""
     scores = _values_of(wells, SCORE)
-    return _well_histogram(scores, SCORE, bins, mean_score=_overall_mean(scores, SCORE))
+    return _well_histogram(scores, SCORE, bins, mean_score=overall_mean(scores, SCORE))
 
 
 def depth_band_counts(wells: DataFrame) -> DataFrame:
@@ -252,8 +253,8 @@ def _pairs(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     return drop_missing(mart, [DEPTH, YIELD]).withColumn("trimmed_depth", trimmed_depth)
 
 
-def depth_yield_correlation(mart: DataFrame, cuts: DataFrame) -> DataFrame:
-    """The correlation of depth and yield over ``all`` pairs and over the ``trimmed`` ones."""
+def pair_statistics(mart: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One row, from one scan, for :func:`depth_yield_correlation` and :func:`depth_yield_trend`."""
 
     def over(scope: str, depth: Column, min_pairs: int = 2) -> Column:
         return F.struct(
@@ -265,12 +266,18 @@ def depth_yield_correlation(mart: DataFrame, cuts: DataFrame) -> DataFrame:
     scopes = F.array(
         over("all", _as_double(DEPTH), MIN_STATED_PAIRS), over("trimmed", F.col("trimmed_depth"))
     )
-    return _pairs(mart, cuts).agg(F.inline(scopes))
+    fit = trends.line_fit(F.col("trimmed_depth"), _as_double(YIELD))
+    return _pairs(mart, cuts).agg(scopes.alias("scopes"), *fit)
+
+
+def depth_yield_correlation(statistics: DataFrame) -> DataFrame:
+    """The correlation of depth and yield over ``all`` pairs and over the ``trimmed`` ones."""
+    return statistics.select(F.inline_outer("scopes"))
 
 
-def depth_yield_trend(mart: DataFrame, cuts: DataFrame, points: int = 100) -> DataFrame:
+def depth_yield_trend(statistics: DataFrame, points: int = 100) -> DataFrame:
     """The trend line of yield on depth through the trimmed points."""
-    line = trends.linear_trend(quantiles.quantile_trim(mart, cuts), DEPTH, YIELD, points)
+    line = trends.line_points(statistics, points)
     return line.withColumnsRenamed({"x": "depth_m", "fitted": "fitted_yield"})
 
 

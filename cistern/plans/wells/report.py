@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cistern.functions.sharing import as_struct
 from cistern.functions.text import format_count, format_fixed, format_values
 from cistern.operators.ranking import dominant_category
-from cistern.operators.tally import tally
+from cistern.operators.tally import WEIGHT, tally
 from cistern.parallel import concurrently
 from cistern.plans.wells import analysis
 from cistern.plans.wells.analysis import CATEGORY, COUNTY, DEPTH, SCORE, TYPE, YIELD
@@ -18,6 +18,8 @@ from cistern.sources.workspace import checkpoint
 
 Tables = dict[str, DataFrame]
 
+_FILLED = "filled_fields"
+
 
 def publish_well_report(mart: DataFrame, warehouse: Warehouse, name: str = "wells") -> Report:
     """Publish :func:`report_tables` as one report."""
@@ -29,29 +31,35 @@ def publish_well_report(mart: DataFrame, warehouse: Warehouse, name: str = "well
 def report_tables(mart: DataFrame) -> Tables:
     """The report's tables by name, without those whose columns the mart lacks.
 
-    Most come from three small tallies, and what several tables need is computed once.
+    Most come from three small tallies. The mart is read five more times, for the cuts, statistics
+    and points of the scatter plot, the heatmap and the outliers.
     """
+    wells = mart.withColumn(_FILLED, _filled_fields(mart))
 
     def tallied(figure: Callable[[DataFrame], Tables], *columns: str) -> tuple[DataFrame, Tables]:
-        present = [name for name in (COUNTY, TYPE, *columns) if name in mart.columns]
-        counts = checkpoint(tally(mart, *present))
+        present = [name for name in (COUNTY, TYPE, *columns) if name in wells.columns]
+        counts = checkpoint(tally(wells, *present))
         return counts, figure(counts)
 
-    (labels, by_label), (depths, by_depth), (yields, by_yield), by_pair, summary = concurrently(
+    (labels, by_label), (depths, by_depth), (yields, by_yield), by_pair = concurrently(
         mart.sparkSession,
-        partial(tallied, _label_tables, CATEGORY, SCORE),
+        partial(tallied, _label_tables, CATEGORY, SCORE, _FILLED),
         partial(tallied, partial(_depth_tables, mart), DEPTH),
         partial(tallied, _yield_tables, YIELD),
         partial(_pair_tables, mart),
-        lambda: checkpoint(analysis.summary_statistics(mart)),
     )
+    means = {
+        analysis.MEANS[measure]: analysis.overall_mean(counts, measure)
+        for measure, counts in ((DEPTH, depths), (YIELD, yields))
+        if _has(counts, measure)
+    }
+    summary = checkpoint(analysis.summary_statistics(labels).withColumns(means))
     tables = {
         "summary_statistics": summary,
         **by_label,
         **by_depth,
         **by_yield,
         **by_pair,
-        "field_availability": analysis.field_availability(mart),
         "insights": insights(summary, labels, by_pair.get("depth_yield_correlation")),
     }
     if {DEPTH, YIELD, SCORE} & set(mart.columns):
@@ -65,12 +73,20 @@ def _has(df: DataFrame, *columns: str) -> bool:
     return set(columns) <= set(df.columns)
 
 
+def _filled_fields(mart: DataFrame) -> Column:
+    """A struct of the important fields in which every value is 1, so that it tallies well."""
+    fields = [name for name in (DEPTH, *analysis.IMPORTANT_FIELDS) if name in mart.columns]
+    return F.struct(*(F.when(F.isnotnull(name), 1).alias(name) for name in fields))
+
+
 def _label_tables(labels: DataFrame) -> Tables:
     tables = {
         f"{name}_shares": analysis.category_shares(labels, [name])
         for name in (TYPE, CATEGORY)
         if _has(labels, name)
     }
+    filled = labels.select(f"{_FILLED}.*", WEIGHT)
+    tables["field_availability"] = analysis.field_availability(filled)
     if _has(labels, COUNTY):
         tables["top_counties"] = analysis.top_counties(labels)
     if _has(labels, SCORE):
@@ -108,9 +124,10 @@ def _pair_tables(mart: DataFrame) -> Tables:
     if not _has(mart, DEPTH, YIELD):
         return {}
     cuts = analysis.pair_cuts(mart)
+    statistics = checkpoint(analysis.pair_statistics(mart, cuts))
     tables = {
-        "depth_yield_trend": analysis.depth_yield_trend(mart, cuts),
-        "depth_yield_correlation": checkpoint(analysis.depth_yield_correlation(mart, cuts)),
+        "depth_yield_trend": analysis.depth_yield_trend(statistics),
+        "depth_yield_correlation": analysis.depth_yield_correlation(statistics),
     }
     if _has(mart, "well_id"):
         tables["depth_yield_trimmed_points"] = analysis.trimmed_points(mart, cuts)

@@ -5,6 +5,7 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cistern.functions.numbers import sum_or_zero
 from cistern.functions.text import format_fixed, format_values
 from cistern.operators.cleaning import drop_missing
 from cistern.operators.ranking import top_k_rows, value_counts
@@ -17,13 +18,13 @@ _ID_LABEL_WIDTH = 20
 
 def mart_counts(mart: DataFrame, top_counties: int = 10) -> DataFrame:
     """Wells in total, in the largest counties, per source type and per yield category."""
-    total = mart.agg(
-        F.lit("total").alias("section"), F.lit(1).alias("rank"), F.count("*").alias("wells")
-    )
-    sections = (
-        value_counts(mart, ["county", "source_type", "yield_category"], ["yield_category"])
-        .where((F.col("dimension") != "county") | (F.col("rank") <= top_counties))
-        .select(F.col("dimension").alias("section"), "rank", "label", F.col("n").alias("wells"))
+    counts = value_counts(mart, ["county", "source_type", "yield_category"], ["yield_category"])
+    # Every well is in one yield category, null included, so the total needs no scan of its own.
+    wells = sum_or_zero(F.when(F.col("dimension") == "yield_category", F.col("n"))).alias("wells")
+    total = counts.agg(F.lit("total").alias("section"), F.lit(1).alias("rank"), wells)
+    is_shown = (F.col("dimension") != "county") | (F.col("rank") <= top_counties)
+    sections = counts.where(is_shown).select(
+        F.col("dimension").alias("section"), "rank", "label", F.col("n").alias("wells")
     )
     return sections.unionByName(total, allowMissingColumns=True)
 

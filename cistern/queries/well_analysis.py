@@ -127,16 +127,19 @@ def depth_yield_trimmed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.trimmed_points(mart, analysis.pair_cuts(mart))
 
 
+def _pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    mart = _mart(spark, data_dir)
+    return analysis.pair_statistics(mart, analysis.pair_cuts(mart))
+
+
 def depth_yield_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of depth and yield over all pairs and over the trimmed ones."""
-    mart = _mart(spark, data_dir)
-    return analysis.depth_yield_correlation(mart, analysis.pair_cuts(mart))
+    return analysis.depth_yield_correlation(_pair_statistics(spark, data_dir))
 
 
 def depth_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of yield on depth through the trimmed pairs, at 100 depths."""
-    mart = _mart(spark, data_dir)
-    return analysis.depth_yield_trend(mart, analysis.pair_cuts(mart))
+    return analysis.depth_yield_trend(_pair_statistics(spark, data_dir))
 
 
 def approx_trimmed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
