@@ -41,6 +41,13 @@ def lookup_join(
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def measured_join(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As :func:`lookup_join`, for keys of few rows each: beyond the limit, a plain join does."""
+    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(on), how)
+
+
 def might_match(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS
 ) -> DataFrame:

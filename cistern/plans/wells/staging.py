@@ -2,18 +2,22 @@
 
 A staged document keeps its fields as JSON in ``attrs`` and ``geometry``, so every value keeps its
 type. ``ingest_seq`` is unique and sorts in the order of ingestion. Here it is the struct of feed,
-page offset and record number, which needs no global numbering; later steps only compare it.
+whether the page is GeoJSON, page offset, record number and format, which needs no global numbering.
 
 Beside a staging table, the report ``<table>_staging`` has each feed's staged and declared
 ``counts``, and where and why its ``downloads`` ended.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions import values
 from cistern.functions.documents import fields_of, sanitize_keys, to_document
 from cistern.operators import paging
+from cistern.operators.lookup import measured_join
+from cistern.parallel import concurrently
 from cistern.plans.wells import rules
 from cistern.sources.json_pages import count_json_records, geojson_records, json_records
 from cistern.sources.tables import spread
@@ -62,16 +66,29 @@ def source_fallback(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def stage_wells(pages: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> Table:
     """Refresh the staging table ``wells`` from each feed's XML pages, or else its JSON pages."""
+    pages = _latest_attempts(pages, XML, JSON)
     records = xml_records(pages_in(pages, XML)).unionByName(json_records(pages_in(pages, JSON)))
     return _stage(records, feeds, warehouse, "wells", choose_format=True)
 
 
 def stage_geojson_wells(pages: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> Table:
     """Refresh the staging table ``geojson_wells`` from the GeoJSON pages."""
-    records = geojson_records(pages_in(pages, GEOJSON))
+    records = geojson_records(pages_in(_latest_attempts(pages, GEOJSON), GEOJSON))
     return _stage(records, feeds, warehouse, "geojson_wells", choose_format=False)
 
 
+def stage_all_wells(pages: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> list[Table]:
+    """Refresh both staging tables, side by side."""
+    stages = (partial(job, pages, feeds, warehouse) for job in (stage_wells, stage_geojson_wells))
+    return concurrently(warehouse.spark, *stages)
+
+
+def _latest_attempts(pages: DataFrame, *formats: str) -> DataFrame:
+    wanted = pages.where(F.col("format").isin(*formats))
+    superseded = checkpoint(paging.superseded_attempts(wanted))
+    return measured_join(wanted, superseded, ["page_id"], "left_anti")
+
+
 def _scan_status(pages: DataFrame) -> DataFrame:
     other_pages = pages.where(F.col("format") != XML).select(*_PAGE_COLUMNS, "body")
     counted = count_xml_records(pages_in(pages, XML)).unionByName(count_json_records(other_pages))
@@ -102,7 +119,8 @@ def _stage(
 
     Whether a page counts depends on the record counts of the pages before it. So the bodies are
     parsed once into a scratch table, the decision is made on one narrow row per page, and the
-    documents are then joined to it by ``page_id``, which no large feed can skew.
+    documents are then joined to it by ``page_id``, which no large feed can skew. They are not
+    shuffled at all if the decisions fit a broadcast.
     """
     table = warehouse.staging(name)
     with scratch_table(to_documents(records)) as parsed:
@@ -111,21 +129,23 @@ def _stage(
         status = checkpoint(paging.scan_status(pages))
         downloads = _in_chosen_format(status) if choose_format else status
         kept = paging.scan_pages(pages, downloads.join(lineage(feeds), "feed", "left"))
-        ingest_seq = F.struct("feed", "page_offset", "record_no").alias("ingest_seq")
+        decisions = checkpoint(kept.select("page_id", *LINEAGE))
+        is_geojson = (F.col("format") == GEOJSON).alias("is_geojson")
+        place = F.struct("feed", is_geojson, "page_offset", "record_no", "format")
         table.replace(
-            parsed.where(F.col("position").isNotNull())
-            .join(kept.select("page_id", *LINEAGE), "page_id")
-            .select(ingest_seq, "feed", "format", "attrs", "geometry", *LINEAGE)
+            measured_join(parsed.where(F.isnotnull("position")), decisions, ["page_id"]).select(
+                place.alias("ingest_seq"), "feed", "format", "attrs", "geometry", *LINEAGE
+            )
         )
-    staged = table.read().groupBy("feed").agg(F.count("*").alias("staged_records"))
-    counts = _with_shortfall(staged, feeds, "full")
+    staged = downloads.groupBy("feed").agg(F.sum("records_kept").alias("staged_records"))
+    counts = _with_shortfall(staged.where(F.col("staged_records") > 0), feeds, "full")
     warehouse.report(f"{name}_staging").publish({"counts": counts, "downloads": status})
     return table
 
 
-def read_documents(staged: Table) -> DataFrame:
-    """The documents of a staging table, ready to be parsed."""
-    return spread(staged.read(), "ingest_seq")
+def read_documents(*staged: Table) -> DataFrame:
+    """The documents of one or more staging tables, ready to be parsed."""
+    return spread(reduce(DataFrame.unionByName, (table.read() for table in staged)), "ingest_seq")
 
 
 def field_rows(rows: DataFrame, attributes: Column, geometry: Column) -> DataFrame:
@@ -141,6 +161,7 @@ def field_rows(rows: DataFrame, attributes: Column, geometry: Column) -> DataFra
 def staged_fields(staged: Table) -> DataFrame:
     """A staging table of this module as one row per field of each document."""
     docs = read_documents(staged)
+    place = ("feed", "ingest_seq.page_offset", "ingest_seq.record_no", "format")
     return field_rows(docs, fields_of(F.col("attrs")), fields_of(F.col("geometry"))).select(
-        "ingest_seq.*", "format", "section", "field", "kind", "text_value", "number_value", *LINEAGE
+        *place, "section", "field", "kind", "text_value", "number_value", *LINEAGE
     )
