@@ -17,6 +17,7 @@ from cistern.functions.values import as_measure, as_text
 from cistern.operators import cleaning
 from cistern.operators.aliases import resolve_aliases
 from cistern.operators.dedup import dedup_first, dedup_last
+from cistern.operators.lookup import might_match
 from cistern.operators.validation import FAILED_RULES, at_most, is_valid, validate
 from cistern.plans.wells import rules
 from cistern.sources.tables import schema_of
@@ -197,12 +198,24 @@ def one_per_stored_id(records: DataFrame) -> DataFrame:
     return dedup_last(records, ["well_id"], ["ingest_seq"])
 
 
+def settle_cut_ids(records: DataFrame) -> DataFrame:
+    """:func:`one_per_stored_id` for records that are cheap to read twice, shuffling only long ids.
+
+    A cut leaves the full width, or one less if it drops a space.
+    """
+    may_be_cut = F.length("well_id") >= rules.CUT_WIDTHS["well_id"] - 1
+    return records.where(~may_be_cut).unionByName(one_per_stored_id(records.where(may_be_cut)))
+
+
 def rejected_documents(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The raw documents that give no record, with ``well_id``, ``reason`` and ``failed_rules``.
 
-    Documents meet their verdict by ``ingest_seq``, which is unique. Joining by ``well_id`` would
-    send all documents of a placeholder id to one task.
+    A filter of fixed size first drops the documents of wells that have just one, valid document,
+    so little more than the result is shuffled. The others meet their verdict by ``ingest_seq``,
+    which is unique. Joining by ``well_id`` would send all documents of a placeholder to one task.
     """
+    troubled = firsts.where((F.col("documents") > 1) | ~is_accepted())
+    suspects = might_match(with_well_id(docs), troubled, ["well_id"])
     verdicts = cleaning.drop_missing(firsts, ["well_id"]).select(
         "ingest_seq", FAILED_RULES, F.lit(True).alias("is_first")
     )
@@ -212,10 +225,8 @@ def rejected_documents(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .when(is_later, DUPLICATE)
         .otherwise(INVALID)
     )
-    rejected = docs.join(verdicts, "ingest_seq", "left").where(is_later | ~is_valid())
-    return with_well_id(rejected).select(
-        *docs.columns, "well_id", reason.alias("reason"), FAILED_RULES
-    )
+    rejected = suspects.join(verdicts, "ingest_seq", "left").where(is_later | ~is_valid())
+    return rejected.select(*docs.columns, "well_id", reason.alias("reason"), FAILED_RULES)
 
 
 def transform_stats(firsts: DataFrame) -> DataFrame:

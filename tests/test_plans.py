@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -8,8 +9,13 @@ from cistern.operators.merge import MergeRule, changed_rows
 from cistern.plans.indicators.staging import json_indicators
 from cistern.plans.vehicles.staging import parse_lines
 from cistern.plans.wells import analysis, transform
+from cistern.plans.wells.report import publish_well_report
+from cistern.plans.wells.staging import stage_wells
+from cistern.plans.wells.verify import mart_counts
 from cistern.queries import vehicles, well_analysis, well_cleaning, well_mart, well_staging
 from cistern.sources.tables import read_table
+from cistern.sources.warehouse import Table
+from cistern.sources.workspace import checkpoint
 from tests.support.compare import plan_of
 
 
@@ -84,6 +90,44 @@ def test_documents_are_never_joined_by_well_id(spark, small_dir):
     assert re.findall(r"Join \[(\w+)#", plan) == ["ingest_seq"]
 
 
+def test_raw_documents_are_filtered_before_they_are_shuffled(spark, small_dir):
+    docs = read_table(spark, small_dir, "well_docs")
+    plan = plan_of(transform.rejected_documents(docs, checkpoint(transform.first_documents(docs))))
+    assert re.search(r"hashpartitioning\(ingest_seq.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_staging_parses_no_superseded_page_and_shuffles_no_document(spark, hostile_dir, warehouse):
+    pages, feeds = (read_table(spark, hostile_dir, name) for name in ("well_pages", "well_feeds"))
+    replace, seen = Table.replace, []
+
+    def inspected(table, rows):
+        parsed = spark.read.parquet(*rows.inputFiles()).select("page_id").distinct().count()
+        seen.append((parsed, "Exchange hashpartitioning" in plan_of(rows)))
+        return replace(table, rows)
+
+    with mock.patch.object(Table, "replace", inspected):
+        stage_wells(pages, feeds, warehouse)
+    offsets = pages.where("format <> 'geojson'").select("feed", "format", "page_offset")
+    assert seen == [(offsets.distinct().count(), False)] != [(offsets.count(), False)]
+
+
+def test_the_report_reads_the_mart_at_most_eight_times(spark, small_dir, warehouse):
+    mart, rows_read = read_table(spark, small_dir, "well_mart"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    publish_well_report(mart.mapInArrow(counted, mart.schema), warehouse)
+    assert rows_read.value <= 8 * mart.count()
+
+
+def test_verification_counts_share_one_scan(spark, small_dir, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    assert len(columns_read(plan_of(mart_counts(read_table(spark, small_dir, "well_mart"))))) == 1
+
+
 def test_a_patch_reads_only_the_keys_of_the_mart(spark, small_dir):
     mart = read_table(spark, small_dir, "well_mart")
     source = spark.createDataFrame(mart.limit(3).toArrow(), mart.schema).drop("id")
