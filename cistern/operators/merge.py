@@ -78,12 +78,12 @@ def changed_rows(
     source: DataFrame,
     key: Sequence[str],
     rule: MergeRule = MergeRule(),
-    ids_in_use: DataFrame | None = None,
+    highest_id: int | None = None,
 ) -> DataFrame:
     """The inserted and updated rows of :func:`upsert`.
 
     Of the target this reads only the key and the columns that the rule names. If ``target`` was
-    narrowed to the keys of the source, ``ids_in_use`` must give the surrogate ids of all of it.
+    narrowed to the keys of the source, ``highest_id`` must give the highest id in all of it.
     """
     changed = (
         _paired(target, drop_missing(source, key), key, rule, "right")
@@ -92,7 +92,7 @@ def changed_rows(
     )
     if not rule.surrogate:
         return changed
-    highest = _highest_id(target if ids_in_use is None else ids_in_use, rule)
+    highest = _highest_id(target, rule) if highest_id is None else F.lit(highest_id)
     return (
         surrogate_keys(changed, key, "_new_id", highest)
         .withColumn(rule.surrogate, F.coalesce(rule.surrogate, "_new_id"))

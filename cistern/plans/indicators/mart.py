@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions.numbers import is_finite
+from cistern.operators.cleaning import conform_schema
 from cistern.operators.dedup import dedup_last
 from cistern.operators.merge import MergeRule, newer_by
 from cistern.operators.validation import filled, invalid_rows, valid_rows, validate
 from cistern.parallel import concurrently
 from cistern.sources.keyed import KeyedTable, Load
+from cistern.sources.tables import schema_of
 from cistern.sources.warehouse import Warehouse
 
 KEY = ("country", "indicator", "year")
-RECENCY = ("fetched_at", "obs_id")
+# Of observations fetched at the same time, one delivered with an id of its own outranks an entry
+# of a response, whose ``obs_id`` is that of the response and whose ``record_no`` is its place.
+RECENCY = ("fetched_at", "has_own_id", "obs_id", "record_no")
+TIE_BREAKERS = ("has_own_id", "record_no")
 
 
 def indicator_mart(warehouse: Warehouse) -> KeyedTable:
@@ -21,9 +26,9 @@ def indicator_mart(warehouse: Warehouse) -> KeyedTable:
 
 
 def check_observations(observations: DataFrame) -> DataFrame:
-    """Add the rules that each observation fails."""
+    """Give observations of either origin the same columns, and add the rules that each fails."""
     return validate(
-        observations,
+        conform_schema(observations, schema_of("indicator_values").add("record_no", "integer")),
         {
             "country": filled("country"),
             "indicator": filled("indicator"),
@@ -36,7 +41,8 @@ def check_observations(observations: DataFrame) -> DataFrame:
 def newest_observations(observations: DataFrame) -> DataFrame:
     """The rows of the mart. An invalid revision never replaces a valid value."""
     valid = valid_rows(check_observations(observations))
-    return dedup_last(valid.select(*KEY, "value", *RECENCY), KEY, RECENCY)
+    ranked = valid.withColumn("has_own_id", F.isnull("record_no"))
+    return dedup_last(ranked.select(*KEY, "value", *RECENCY), KEY, RECENCY)
 
 
 def load_indicator_mart(observations: DataFrame, warehouse: Warehouse) -> Load:
@@ -46,6 +52,6 @@ def load_indicator_mart(observations: DataFrame, warehouse: Warehouse) -> Load:
     load, _ = concurrently(
         warehouse.spark,
         lambda: mart.upsert(newest, MergeRule(replaces=newer_by(*RECENCY))),
-        lambda: warehouse.quarantine("indicator_values").replace(invalid),
+        lambda: warehouse.quarantine("indicator_values").append_new(invalid.distinct()),
     )
     return load

@@ -54,7 +54,7 @@ def json_indicators(responses: DataFrame) -> DataFrame:
 
 
 def stage_indicators(responses: DataFrame, warehouse: Warehouse) -> Table:
-    """Refresh the staging table ``indicators`` and the quarantine ``indicator_responses``."""
+    """Refresh the staging table ``indicators``; quarantine to ``indicator_responses``."""
     table = warehouse.staging("indicators")
     with scratch_table(json_indicators(responses)) as parsed:
         observations = parsed.where(F.isnotnull("record_no"))
@@ -62,12 +62,11 @@ def stage_indicators(responses: DataFrame, warehouse: Warehouse) -> Table:
         concurrently(
             warehouse.spark,
             lambda: table.replace(observations.select("response_id", *_OBSERVATION, "fetched_at")),
-            lambda: warehouse.quarantine("indicator_responses").replace(unusable),
+            lambda: warehouse.quarantine("indicator_responses").append_new(unusable),
         )
     return table
 
 
 def as_observations(staged: DataFrame) -> DataFrame:
-    """Staged entries for the mart. Their ``obs_id`` is the response and the place in it."""
-    obs_id = F.struct("response_id", "record_no").alias("obs_id")
-    return staged.select(obs_id, "country", "indicator", "year", "value", "fetched_at")
+    """Staged entries for the mart. Their ``obs_id`` is their response, which they share."""
+    return staged.withColumnRenamed("response_id", "obs_id").drop("country_name")

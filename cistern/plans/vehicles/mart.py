@@ -1,12 +1,15 @@
 """Loading the vehicle mart from staged changes, in full or from a high-water mark."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cistern.functions.numbers import is_finite
+from cistern.operators.cleaning import conform_schema
 from cistern.operators.dedup import dedup_last
 from cistern.operators.merge import MergeRule, newer_by
-from cistern.operators.validation import filled, invalid_rows, valid_rows, validate
+from cistern.operators.validation import FAILED_RULES, filled, invalid_rows, valid_rows, validate
 from cistern.parallel import concurrently
 from cistern.sources.keyed import KeyedTable, Load
 from cistern.sources.tables import schema_of, typed_rows
@@ -47,6 +50,19 @@ def newest_changes(checked: DataFrame) -> DataFrame:
     return dedup_last(valid_rows(checked), ["vehicle_id"], ["modified_at", "change_id"])
 
 
+def quarantine_changes(checked: DataFrame, warehouse: Warehouse) -> None:
+    """Add the invalid changes to the quarantine that all vehicle loads share, once each.
+
+    A change that was read from a file is known by its file and line, not by its ``change_id``,
+    which depends on the other files that were staged with it.
+    """
+    schema = schema_of("vehicle_changes").add("file_name", "string").add("line_no", "integer")
+    invalid = conform_schema(invalid_rows(checked), schema.add(FAILED_RULES, "string"))
+    lasting_id = F.when(F.isnull("file_name"), F.col("change_id"))
+    identified = invalid.withColumn("change_id", lasting_id)
+    warehouse.quarantine("vehicle_changes").append_new(identified.distinct())
+
+
 def load_vehicle_mart(
     changes: DataFrame, warehouse: Warehouse, initial: DataFrame | None = None
 ) -> Load:
@@ -55,7 +71,7 @@ def load_vehicle_mart(
     load, _ = concurrently(
         warehouse.spark,
         lambda: mart.upsert(newest_changes(checked), AT_LEAST_AS_RECENT),
-        lambda: warehouse.quarantine("vehicle_changes").replace(invalid_rows(checked)),
+        lambda: quarantine_changes(checked, warehouse),
     )
     return load
 
@@ -75,34 +91,38 @@ def _latest_modification(rows: DataFrame) -> int | None:
     return rows.agg(F.unix_micros(F.max("modified_at"))).first()[0]
 
 
+def is_due(mark: int | None) -> Column:
+    """Whether a change counts. One without a time would never, so it does now and is rejected."""
+    if mark is None:
+        return F.lit(True)
+    return (F.col("modified_at") >= F.timestamp_micros(F.lit(mark))) | F.isnull("modified_at")
+
+
 def incremental_load(
-    changes: DataFrame, warehouse: Warehouse, initial: DataFrame | None = None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    initial: DataFrame | None = None,
+    notes: Mapping | None = None,
 ) -> Load:
     """Upsert only the changes made at or after the mark, and move the mark with that commit.
 
     The mark reaches the scan as a constant, so older files are skipped, and only changed
     vehicles are written. Changes at the mark are read again by the next run, which is harmless.
     A change that arrives after the mark has passed it is missed; see :func:`late_changes`.
+    With ``notes`` to store, the load is committed even if it changes nothing.
     """
-    mart, quarantine = vehicle_mart(warehouse, initial), warehouse.quarantine("vehicle_changes")
+    mart = vehicle_mart(warehouse, initial)
     mark = high_water_mark(mart)
-    if mark is not None:
-        # A change without a time would never be due, so it goes to the quarantine now.
-        is_due = F.col("modified_at") >= F.timestamp_micros(F.lit(mark))
-        changes = changes.where(is_due | F.isnull("modified_at"))
-    checked = check_changes(changes)
-
-    invalid = invalid_rows(checked).distinct()
-    if quarantine.current():
-        invalid = invalid.join(quarantine.read(), "change_id", "left_anti")
-    new_mark, _ = concurrently(
+    checked = check_changes(changes.where(is_due(mark)))
+    latest, _ = concurrently(
         warehouse.spark,
         lambda: _latest_modification(valid_rows(checked)),
-        lambda: quarantine.append(invalid),
+        lambda: quarantine_changes(checked, warehouse),
     )
-    if new_mark is None:
+    if latest is None and notes is None:
         return mart.create_if_absent()
-    return mart.upsert(newest_changes(checked), incremental=True, notes={_MARK: new_mark})
+    new_mark = mark if latest is None else latest
+    return mart.upsert(newest_changes(checked), notes={**(notes or {}), _MARK: new_mark})
 
 
 def late_changes(changes: DataFrame, mart: DataFrame) -> DataFrame:

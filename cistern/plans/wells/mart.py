@@ -1,28 +1,34 @@
 """Loading the well mart, from staged documents or from records that are already validated."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from cistern.functions.numbers import overflows
+from cistern.functions.text import UNKNOWN
 from cistern.operators.cleaning import conform_schema, fill_defaults
 from cistern.operators.dedup import dedup_last
-from cistern.operators.merge import MergeRule
-from cistern.operators.validation import invalid_rows, is_valid, valid_rows, validate
+from cistern.operators.merge import MergeRule, newer_by
+from cistern.operators.validation import invalid_rows, valid_rows, validate
 from cistern.parallel import concurrently
 from cistern.plans.wells import rules, transform
 from cistern.plans.wells.verify import publish_verification
 from cistern.sources.keyed import KeyedTable, Load
-from cistern.sources.tables import empty_table, schema_of, typed_rows
-from cistern.sources.warehouse import Table, Version, Warehouse
+from cistern.sources.tables import schema_of, typed_rows
+from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table
 
+
+def _supersedes(record: Column, stored: Column) -> Column:
+    """A record replaces a row that no record wrote, and otherwise only an earlier record."""
+    return stored["record_seq"].isNull() | newer_by("processed_at", "record_seq")(record, stored)
+
+
 OVERWRITE = MergeRule(surrogate="id")
+LATER_RECORD = MergeRule(replaces=_supersedes, surrogate="id")
 
 
 def _mart_schema() -> StructType:
@@ -44,19 +50,23 @@ def load_well_mart(
     warehouse: Warehouse,
     initial: DataFrame | None = None,
     processed_at: datetime | None = None,
+    origins: Table | None = None,
 ) -> Load:
     """Upsert the records of staged documents; write the quarantine, counters and verification.
 
-    The documents are cleaned once, into a scratch table that the three outputs share.
-    Written rows get ``processed_at``, by default the present, as a UTC wall time.
+    The documents are cleaned once, into a scratch table that all outputs share.
+    Written rows get ``processed_at``, by default the present, as a UTC wall time. ``origins``,
+    if given, is replaced by the ``well_id`` and ``ingest_seq`` of each document that is stored.
     """
     mart = well_mart(warehouse, initial)
-    run_time = _wall_time((processed_at or datetime.now(UTC)).astimezone(UTC).isoformat())
+    run_time = wall_time((processed_at or datetime.now(UTC)).astimezone(UTC))
 
     def store(records: DataFrame) -> Load:
+        wells = transform.settle_cut_ids(records).withColumn("processed_at", run_time)
+        if origins:
+            origins.replace(wells.select("well_id", "ingest_seq"))
         if records.isEmpty():
             return mart.create_if_absent()
-        wells = transform.one_per_stored_id(records).withColumn("processed_at", run_time)
         return mart.upsert(conform_schema(wells, _mart_schema()), OVERWRITE)
 
     with scratch_table(transform.first_documents(docs)) as firsts:
@@ -71,9 +81,14 @@ def load_well_mart(
 
 
 def quarantine_documents(docs: DataFrame, firsts: DataFrame, warehouse: Warehouse) -> Table:
-    """Publish the documents that give no record, whole and with their reasons."""
-    table = warehouse.quarantine("well_documents")
-    table.replace(transform.rejected_documents(docs, firsts))
+    """Add the documents that give no record to their quarantine, whole and with their reasons.
+
+    Numbered documents go to ``well_documents``. Those staged from pages have a place in a download
+    as their ``ingest_seq`` instead, and go to ``well_page_documents``.
+    """
+    is_from_pages = isinstance(docs.schema["ingest_seq"].dataType, StructType)
+    table = warehouse.quarantine("well_page_documents" if is_from_pages else "well_documents")
+    table.append_new(transform.rejected_documents(docs, firsts))
     return table
 
 
@@ -100,8 +115,8 @@ def unfit_records(checked: DataFrame) -> DataFrame:
 
 
 def quarantine_records(checked: DataFrame, warehouse: Warehouse) -> None:
-    """Publish the checked records that do not fit."""
-    warehouse.quarantine("well_records").replace(unfit_records(checked))
+    """Add the checked records that do not fit to the quarantine, unless they are in it."""
+    warehouse.quarantine("well_records").append_new(unfit_records(checked))
 
 
 def latest_records(checked: DataFrame) -> DataFrame:
@@ -125,65 +140,44 @@ def upsert_wells(
     return load
 
 
-def apply_scheduled_loads(
-    records: DataFrame, warehouse: Warehouse, initial: DataFrame | None = None
-) -> DataFrame:
-    """Commit the runs after the last committed one, in order, and return the log of all runs.
+def pending_changes(records: DataFrame, mart: DataFrame) -> DataFrame:
+    """What :func:`upsert_wells` would do to each well, for review before anything is loaded.
 
-    A run is noted in the same commit as its rows, so a stopped job resumes where it was. Each
-    run writes only the wells that it changes. Records that arrive after their run was committed
-    are not picked up; :func:`upsert_wells` and the streaming load do apply them.
+    ``change`` is ``new``, ``changed`` or ``same``. For a stored well, ``changed_columns`` names the
+    columns that would differ, and ``lost_columns`` those in which a known value would give way to
+    a missing one: null, ``Unknown``, or 0 for a depth or the yield.
     """
-    mart, log = well_mart(warehouse, initial), warehouse.log("well_runs")
-    checked = check_records(records)
-    last = next(_committed_runs(mart), None)
-    pending = checked.where(F.col("run_at") > _wall_time(last.notes["run_at"])) if last else checked
-
-    per_run = pending.groupBy("run_at").agg(
-        F.count_distinct("record_seq").alias("records"),
-        F.count_distinct(F.when(~is_valid(), F.col("record_seq"))).alias("rejected"),
+    compared = [column for column in _mart_schema() if column.name in rules.RECORD_COLUMNS]
+
+    def is_missing(side: str, column: StructField) -> Column:
+        value = F.col(f"{side}.{column.name}")
+        if column.dataType == StringType():
+            return value.isNull() | (value == UNKNOWN)
+        if column.name in transform.MEASURES:
+            return value.isNull() | (value == 0)
+        return value.isNull()
+
+    def differs(column: StructField) -> Column:
+        return ~F.col(f"new.{column.name}").eqNullSafe(F.col(f"stored.{column.name}"))
+
+    def is_lost(column: StructField) -> Column:
+        return is_missing("new", column) & ~is_missing("stored", column)
+
+    def names_where(holds: Callable[[StructField], Column]) -> Column:
+        names = F.concat_ws(",", *(F.when(holds(column), column.name) for column in compared))
+        return F.when(F.isnotnull("stored.well_id"), names)
+
+    changed = F.col("changed_columns")
+    change = F.when(changed.isNull(), "new").when(changed == "", "same").otherwise("changed")
+    winners = latest_records(check_records(records)).alias("new")
+    return (
+        winners.join(mart.alias("stored"), F.col("new.well_id") == F.col("stored.well_id"), "left")
+        .withColumn("changed_columns", names_where(differs))
+        .withColumn("lost_columns", names_where(is_lost))
+        .select("new.well_id", "new.record_seq", change.alias("change"), changed, "lost_columns")
     )
-    quarantine = partial(quarantine_records, checked, warehouse)
-    runs, _ = concurrently(warehouse.spark, per_run.collect, quarantine)
-
-    last_of_run = dedup_last(conform_records(pending), ["run_at", "well_id"], ["record_seq"])
-    with scratch_table(last_of_run, partition_by=["run_at"]) as wells:
-
-        def commit(run: Row) -> None:
-            notes = {**run.asDict(), "run_at": run["run_at"].isoformat()}
-            of_run = wells.where(F.col("run_at") == _wall_time(notes["run_at"]))
-            stamped = of_run.withColumnRenamed("run_at", "processed_at")
-            mart.upsert(stamped, OVERWRITE, incremental=True, notes=notes)
-
-        for run in sorted(runs):
-            concurrently(warehouse.spark, partial(commit, run), partial(_update_log, log, mart))
 
-    mart.create_if_absent()
-    _update_log(log, mart)
-    return log.read() if log.current() else empty_table(warehouse.spark, _run_log_schema())
 
-
-def _wall_time(iso_text: str) -> Column:
+def wall_time(time: datetime) -> Column:
     """A time without a zone. A ``datetime`` literal would be shifted by the session's zone."""
-    return F.lit(iso_text).cast("timestamp_ntz")
-
-
-def _committed_runs(mart: KeyedTable) -> Iterator[Version]:
-    return (version for version in mart.table.history() if "run_at" in version.notes)
-
-
-def _run_log_schema() -> StructType:
-    return StructType.fromDDL(
-        "run_at timestamp_ntz, records bigint, rejected bigint, inserted bigint, updated bigint, "
-        "mart_rows bigint"
-    )
-
-
-def _update_log(log: Table, mart: KeyedTable) -> None:
-    """Add a row to the log for each committed run that it lacks."""
-    logged = log.current()
-    lacking = takewhile(lambda run: not logged or run.notes != logged.notes, _committed_runs(mart))
-    for run in reversed(list(lacking)):
-        noted = {name: F.lit(value) for name, value in run.notes.items()}
-        row = Load(mart, run).counts().withColumns(noted)
-        log.append(conform_schema(row, _run_log_schema()), run.notes)
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

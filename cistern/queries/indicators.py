@@ -20,7 +20,8 @@ def stage_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_indicator_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty mart with the newest valid value per country, indicator and year."""
     observations = read_table(spark, data_dir, "indicator_values")
-    return mart.load_indicator_mart(observations, fresh_warehouse(spark)).target.read()
+    load = mart.load_indicator_mart(observations, fresh_warehouse(spark))
+    return load.target.read().drop(*mart.TIE_BREAKERS)
 
 
 def gdp_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

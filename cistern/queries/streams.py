@@ -1,8 +1,11 @@
 """The streaming jobs, each run until it has caught up with its input table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cistern.functions.documents import fields_of
 from cistern.plans.vehicles.mart import vehicle_mart
 from cistern.plans.wells.mart import well_mart
 from cistern.plans.wells.staging import LINEAGE
@@ -20,14 +23,14 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_stage_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each JSON page's features to staging once; the staged documents' field names."""
-    warehouse, feeds = fresh_warehouse(spark), read_table(spark, data_dir, "well_feeds")
-    pages = _stream(spark, data_dir, "well_pages")
-    wells.stage_json_pages(pages, feeds, warehouse).awaitTermination()
+    warehouse, pages = fresh_warehouse(spark), _stream(spark, data_dir, "well_pages")
+    read_feeds = partial(read_table, spark, data_dir, "well_feeds")
+    wells.stage_json_pages(pages, read_feeds, warehouse).awaitTermination()
     return wells.streamed_documents(warehouse).read().select(
         "ingest_seq.*",
         "feed",
         "page_offset",
-        F.array_join(F.sort_array(F.json_object_keys("attrs")), ",").alias("field_names"),
+        F.array_join(F.sort_array(fields_of(F.col("attrs"))["key"]), ",").alias("field_names"),
         F.isnotnull("geometry").alias("has_geometry"),
         *LINEAGE,
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cistern.plans.wells import mart, verify
+from cistern.plans.wells import mart, schedule, verify
 from cistern.queries import fresh_warehouse
 from cistern.sources.tables import read_for_parsing, read_table
 
@@ -36,10 +36,15 @@ def upsert_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.upsert_wells(records, fresh_warehouse(spark), initial).rows().drop("record_seq")
 
 
+def well_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored values the waiting records would change or lose, without loading them."""
+    return mart.pending_changes(_records(spark, data_dir), _mart(spark, data_dir))
+
+
 def scheduled_well_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the weekly runs of waiting records one after another; the log of what each did."""
     records, initial = _records(spark, data_dir), _mart(spark, data_dir)
-    return mart.apply_scheduled_loads(records, fresh_warehouse(spark), initial)
+    return schedule.apply_scheduled_loads(records, fresh_warehouse(spark), initial)
 
 
 def verify_well_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,40 @@ winners AS (
 {_MART_WITH_WINNERS}
 """
 
+# The compared columns in the mart's order, and the value besides null that counts as missing.
+_MISSING = {
+    **dict.fromkeys(["source_name", "source_type", "county", "townland"], "'Unknown'"),
+    **dict.fromkeys(["hole_depth_m", "depth_to_bedrock_m"], "0"),
+    "drill_year": "NULL",
+    "yield_m3_day": "0",
+    **dict.fromkeys(["yield_category", "abstraction_purpose"], "'Unknown'"),
+    **dict.fromkeys(["coord_x", "coord_y"], "NULL"),
+    "location_accuracy": "'Unknown'",
+    "data_completeness_score": "NULL",
+    **dict.fromkeys(["has_yield_data", "has_depth_data", "has_location_data"], "NULL"),
+}
+_CHANGED = ", ".join(f"if(w.{c} IS DISTINCT FROM m.{c}, '{c}', NULL)" for c in _MISSING)
+_LOST = ", ".join(
+    f"if(nullif(w.{c}, {blank}) IS NULL AND nullif(m.{c}, {blank}) IS NOT NULL, '{c}', NULL)"
+    for c, blank in _MISSING.items()
+)
+
+WELL_LOAD_CHANGES = f"""
+WITH {_CONFORMED},
+compared AS (
+    SELECT well_id, record_seq,
+           if(id IS NULL, NULL, concat_ws(',', {_CHANGED})) AS changed_columns,
+           if(id IS NULL, NULL, concat_ws(',', {_LOST})) AS lost_columns
+    FROM conformed w LEFT JOIN well_mart m USING (well_id)
+    QUALIFY row_number() OVER (PARTITION BY well_id ORDER BY run_at DESC, record_seq DESC) = 1
+)
+SELECT well_id, record_seq,
+       CASE WHEN changed_columns IS NULL THEN 'new' WHEN changed_columns = '' THEN 'same'
+            ELSE 'changed' END AS change,
+       changed_columns, lost_columns
+FROM compared
+"""
+
 SCHEDULED_WELL_LOADS = f"""
 WITH {_CONFORMED},
 dated AS (

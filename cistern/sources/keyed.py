@@ -19,18 +19,21 @@ from cistern.operators.merge import (
 )
 from cistern.sources import files
 from cistern.sources.tables import empty_table
-from cistern.sources.warehouse import VERSION, Table, Version
+from cistern.sources.warehouse import VERSION, Notes, Table, Version
 from cistern.sources.workspace import checkpoint
 
+_HIGHEST_ID = "highest_id"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts on top of a :class:`Table`.
 
-    A full load rewrites the table. An incremental one appends only the rows that it changed,
-    which readers lay over the last full version; after ``max_patches`` of them the next load
-    rewrites the table, so reading stays cheap. Until its first write the table holds the rows
-    of ``initial``; without those, the first rows that are loaded define its columns.
+    The first load writes the whole table. Later ones append only the rows that they change, which
+    readers lay over the last full version. After ``max_patches`` of them, or once they outweigh
+    both that version and ``large_bytes``, the next load rewrites the table, so reading stays
+    cheap. Until its first write the table holds the rows of ``initial``; without those, the first
+    rows that are loaded define its columns.
     """
 
     table: Table
@@ -50,31 +53,37 @@ class KeyedTable:
         return Load(self, None)
 
     def upsert(
-        self,
-        source: DataFrame,
-        rule: MergeRule = MergeRule(),
-        incremental: bool = False,
-        notes: Mapping | None = None,
+        self, source: DataFrame, rule: MergeRule = MergeRule(), notes: Mapping | None = None
     ) -> "Load":
         """Merge rows, at most one per key, into the table and publish the result."""
-        current = self.table.current()
-        if incremental and current and current.number - current.base < self.max_patches:
-            return Load(self, self.table.append(self._patch(source, rule, current), notes))
-        is_new = current is None and self.initial is None
+        live = self.table.live_versions() if self.table.current() else []
+        sizes = [files.size_in_bytes(self.table.spark, self.table.folder(v.number)) for v in live]
+        if 0 < len(live) <= self.max_patches and sum(sizes[1:]) <= max(sizes[0], self.large_bytes):
+            in_use = self.highest_id(rule.surrogate) if rule.surrogate else 0
+            patch = self._patch(source, rule, sizes[0], in_use)
+            return Load(self, self.table.append(patch, _noting(notes, rule, in_use), fold=False))
+        is_new = not live and self.initial is None
         target = empty_table(self.table.spark, source.schema) if is_new else self.read()
-        return Load(self, self.table.replace(upsert(target, source, self.key, rule), notes))
+        merged = upsert(target, source, self.key, rule)
+        return Load(self, self.table.replace(merged, _noting(notes, rule, 0)))
+
+    def highest_id(self, surrogate: str) -> int:
+        """The highest id in use, and at least 0. It is looked up only if no load has noted it."""
+        current = self.table.current()
+        if current and _HIGHEST_ID in current.notes:
+            return current.notes[_HIGHEST_ID]
+        return _highest(self.read(), surrogate, 0)
 
-    def _patch(self, source: DataFrame, rule: MergeRule, current: Version) -> DataFrame:
+    def _patch(self, source: DataFrame, rule: MergeRule, base_bytes: int, in_use: int) -> DataFrame:
         """The changed rows. Few keys are looked up in a large table without shuffling it."""
         target = self.read()
-        stored_bytes = files.size_in_bytes(self.table.spark, self.table.folder(current.base))
-        if stored_bytes > self.large_bytes:
+        if base_bytes > self.large_bytes:
             source = checkpoint(source)
             keys = source.select(*self.key)
             if fits_broadcast(keys):
                 matches = target.join(F.broadcast(keys), list(self.key), "left_semi")
                 target = matches.select(target.columns)
-        return changed_rows(target, source, self.key, rule, ids_in_use=self.table.read())
+        return changed_rows(target, source, self.key, rule, in_use)
 
     def read_with_history(self, as_of: Version | None = None) -> DataFrame:
         """One row per key, with the ``version`` that wrote it and its ``outcome`` at the time."""
@@ -91,6 +100,17 @@ class KeyedTable:
         return untouched.unionByName(changes).select(rows.columns)
 
 
+def _highest(rows: DataFrame, surrogate: str, at_least: int) -> int:
+    return max(rows.agg(F.max(surrogate)).first()[0] or 0, at_least)
+
+
+def _noting(notes: Mapping | None, rule: MergeRule, in_use: int) -> Notes:
+    """The notes of a load, with the highest id that it leaves behind if the table has ids."""
+    if not rule.surrogate:
+        return notes
+    return lambda written: {**(notes or {}), _HIGHEST_ID: _highest(written, rule.surrogate, in_use)}
+
+
 @dataclass(frozen=True)
 class Load:
     """A load and the table as it left it. ``version`` is ``None`` if it had nothing to write."""

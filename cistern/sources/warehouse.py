@@ -7,19 +7,24 @@ deleted. A table has one writer at a time and any number of readers.
 
 import json
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cistern.parallel import concurrently
 from cistern.sources import files
 
 VERSION = "version"
+FOLD = 8
 _MARKER = "_published.json"
 
+# What to store in a marker, or a function that works that out from the written rows.
+Notes = Mapping | Callable[[DataFrame], Mapping] | None
+
 
 class NotPublished(LookupError):
     """No write to the table or report has succeeded yet."""
@@ -27,12 +32,18 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A published write. It adds to the versions from ``base`` on, or stands alone."""
+    """A published write. It adds to the versions from ``base`` on, or stands alone.
+
+    It holds the rows of this many ``appends``. If it was folded from earlier versions, it stands
+    in for all from ``folded_from`` on.
+    """
 
     number: int
     base: int
     schema: dict
     notes: dict
+    appends: int = 1
+    folded_from: int | None = None
 
 
 class _Versioned:
@@ -42,10 +53,7 @@ class _Versioned:
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in sorted(self._attempts(), reverse=True):
-            marker = self._marker(number)
-            if files.exists(self.spark, marker):
-                yield Version(number, **json.loads(files.read_text(self.spark, marker)))
+        return filter(None, map(self._published, sorted(self._attempts(), reverse=True)))
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
@@ -55,10 +63,29 @@ class _Versioned:
         """Where a version lies."""
         return f"{self.path}/{VERSION}={number}"
 
+    def live_versions(self, as_of: Version | None = None) -> list[Version]:
+        """The versions that make up the content, now or as of an earlier one; oldest first."""
+        live, attempts = [], sorted(self._attempts(), reverse=True)
+        newest = as_of.number if as_of else max(attempts, default=0)
+        for number in attempts:
+            if number <= newest and (version := self._published(number)):
+                live.append(version)
+                newest = (version.folded_from or number) - 1
+                if newest < version.base:
+                    return live[::-1]
+        raise NotPublished(f"Nothing is published at {self.path}")
+
     def superseded(self) -> list[str]:
         """The folders that the current version does not need, for a retention policy to remove."""
-        base = self._required().base
-        return [self.folder(number) for number in sorted(self._attempts()) if number < base]
+        live = [version.number for version in self.live_versions()]
+        unneeded = sorted(set(self._attempts()).difference(live))
+        return [self.folder(number) for number in unneeded if number < live[-1]]
+
+    def _published(self, number: int) -> Version | None:
+        marker = self._marker(number)
+        if not files.exists(self.spark, marker):
+            return None
+        return Version(number, **json.loads(files.read_text(self.spark, marker)))
 
     def _marker(self, number: int) -> str:
         return f"{self.folder(number)}/{_MARKER}"
@@ -77,7 +104,7 @@ class _Versioned:
         return max(self._attempts(), default=0) + 1
 
     def _publish(self, version: Version) -> Version:
-        marker = {"base": version.base, "schema": version.schema, "notes": version.notes}
+        marker = {name: value for name, value in asdict(version).items() if name != "number"}
         files.create_text(self.spark, self._marker(version.number), json.dumps(marker))
         return version
 
@@ -89,43 +116,65 @@ class Table(_Versioned):
     is recorded if and only if the rows are.
     """
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
+    def replace(self, rows: DataFrame, notes: Notes = None) -> Version:
         """Publish the rows in place of the present ones."""
         return self._write(rows, None, notes)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
-        """Publish the rows in addition to the present ones."""
-        current = self.current()
-        return self._write(rows, current.base if current else None, notes)
+    def append(self, rows: DataFrame, notes: Notes = None, fold: bool = True) -> Version:
+        """Publish the rows in addition to the present ones.
+
+        With ``fold``, every eighth append also takes in the seven before it, every eighth of those
+        does the same, and so on, as digits carry in a counter. A million appends thus leave at
+        most 49 versions to read, and a row is rewritten at most once per digit.
+        """
+        live = self.live_versions() if self.current() else []
+        base = live[-1].base if live else None
+        folded, appends = [], 1
+        while fold and [version.appends for version in live[1 - FOLD :]] == [appends] * (FOLD - 1):
+            live, folded, appends = live[: 1 - FOLD], live[1 - FOLD :] + folded, appends * FOLD
+        if not folded:
+            return self._write(rows, base, notes)
+        rows = rows.unionByName(self.read_versions(folded).drop(VERSION), allowMissingColumns=True)
+        return self._write(rows, base, notes, appends, folded[0].folded_from or folded[0].number)
+
+    def append_new(self, rows: DataFrame, identity: Sequence[str] | None = None) -> Version:
+        """Append the rows that the table lacks, so that repeating it adds nothing.
+
+        Rows are the same if their ``identity`` columns are, by default all; null equals null.
+        """
+        if self.current():
+            identity = identity or rows.columns
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+            rows = rows.alias("new").join(self.read().alias("old"), same, "left_anti")
+        return self.append(rows)
 
     def read(self) -> DataFrame:
         """The rows as they are published now. Later writes do not affect the DataFrame."""
         return self.read_versions(self.live_versions()).drop(VERSION)
 
-    def live_versions(self, as_of: Version | None = None) -> list[Version]:
-        """The versions that make up the table, now or as of an earlier one; oldest first."""
-        live = []
-        for version in self.history():
-            if as_of and version.number > as_of.number:
-                continue
-            live.append(version)
-            if version.number == version.base:
-                return live[::-1]
-        raise NotPublished(f"Nothing is published at {self.path}")
-
     def read_versions(self, versions: list[Version]) -> DataFrame:
         """The rows that these versions wrote, with their number in the column ``version``."""
         schema = StructType.fromJson(versions[-1].schema).add(VERSION, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self.folder(version.number) for version in versions))
 
-    def _write(self, rows: DataFrame, base: int | None, notes: Mapping | None) -> Version:
+    def _write(
+        self,
+        rows: DataFrame,
+        base: int | None,
+        notes: Notes,
+        appends: int = 1,
+        folded_from: int | None = None,
+    ) -> Version:
         if VERSION in rows.columns:
             raise ValueError(f"The column name '{VERSION}' is reserved")
         number = self._next_number()
         rows.write.parquet(self.folder(number))
+        if callable(notes):
+            notes = notes(self.spark.read.schema(rows.schema).parquet(self.folder(number)))
+        schema = rows.schema.jsonValue()
         return self._publish(
-            Version(number, base or number, rows.schema.jsonValue(), dict(notes or {}))
+            Version(number, base or number, schema, dict(notes or {}), appends, folded_from)
         )
 
 

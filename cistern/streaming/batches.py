@@ -32,7 +32,7 @@ class Batch:
     def upsert(self, target: KeyedTable, rows: DataFrame, rule: MergeRule) -> None:
         """Merge rows into a keyed table, writing only those that change."""
         if not self._is_in(target.table):
-            target.upsert(rows, rule, incremental=True, notes=self.notes)
+            target.upsert(rows, rule, self.notes)
 
     def write_all(self, *writes: Callable[[], None]) -> None:
         """Run several writes side by side, computing the batch once for all of them."""
@@ -44,7 +44,7 @@ class Batch:
 
     def _is_in(self, table: Table) -> bool:
         current = table.current()
-        return current is not None and current.notes == self.notes
+        return current is not None and self.notes.items() <= current.notes.items()
 
 
 def for_each_batch(

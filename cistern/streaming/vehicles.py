@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cistern.operators.merge import MergeRule, newer_by
-from cistern.operators.validation import invalid_rows
 from cistern.plans.vehicles import staging
-from cistern.plans.vehicles.mart import check_changes, newest_changes, vehicle_mart
+from cistern.plans.vehicles.mart import (
+    check_changes,
+    newest_changes,
+    quarantine_changes,
+    vehicle_mart,
+)
 from cistern.sources.csv_lines import CORRUPT, SKIPPED, SOUND, STATUS
 from cistern.sources.keyed import KeyedTable
 from cistern.sources.warehouse import Warehouse
@@ -69,12 +73,12 @@ def apply_changes(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each vehicle at its most recently modified version, in whatever order changes come."""
-    mart, quarantine = vehicle_mart(warehouse, initial), warehouse.quarantine("vehicle_changes")
+    mart = vehicle_mart(warehouse, initial)
 
     def write(batch: Batch) -> None:
         batch.write_all(
             lambda: batch.upsert(mart, newest_changes(batch.rows), _NEWER_CHANGE),
-            lambda: batch.append(quarantine, invalid_rows(batch.rows).distinct()),
+            lambda: quarantine_changes(batch.rows, warehouse),
         )
 
     checked = check_changes(changes)

@@ -1,15 +1,16 @@
 """Continuous staging, cleaning, loading and monitoring of wells."""
 
 import operator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cistern.functions.dates import utc_date
 from cistern.operators.dedup import dedup_first
 from cistern.operators.lookup import lookup_join
-from cistern.operators.merge import MergeRule, newer_by
+from cistern.operators.merge import MergeRule
 from cistern.operators.validation import FAILED_RULES, valid_rows
 from cistern.plans.wells import mart as loading
 from cistern.plans.wells import rules, staging, transform
@@ -21,18 +22,21 @@ from cistern.streaming.batches import Batch, for_each_batch
 
 
 def stage_json_pages(
-    pages: DataFrame, feeds: DataFrame, warehouse: Warehouse, every: str | None = None
+    pages: DataFrame,
+    read_feeds: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the documents of every JSON page to :func:`streamed_documents`, exactly once.
 
     A page cannot know what came before it, so there is no paging cut-off, and a page that landed
     twice is staged twice. ``ingest_seq`` is the struct of page and record number. Lineage comes
-    from the files that ``feeds`` had when it was read, so restart the query to see new feeds.
+    from ``read_feeds``, which is called for each batch so that new feeds are seen.
     """
 
     def write(batch: Batch) -> None:
         in_batch = batch.rows.select("feed").distinct()
-        lineage = checkpoint(staging.lineage(feeds).join(in_batch, "feed", "left_semi"))
+        lineage = checkpoint(staging.lineage(read_feeds()).join(in_batch, "feed", "left_semi"))
         traced = lookup_join(batch.rows, lineage, ["feed"], spread_by="page_id", how="left")
         documents = staging.to_documents(json_records(traced).where(F.isnotnull("record_no")))
         ingest_seq = F.struct("page_id", "record_no").alias("ingest_seq")
@@ -78,11 +82,6 @@ def current_well_records(warehouse: Warehouse) -> DataFrame:
     return valid_rows(_first_documents(warehouse).read()).drop("full_well_id")
 
 
-def _supersedes(record: Column, stored: Column) -> Column:
-    """A record replaces a row that no record wrote, and otherwise only an earlier record."""
-    return stored["record_seq"].isNull() | newer_by("processed_at", "record_seq")(record, stored)
-
-
 def upsert_wells(
     records: DataFrame,
     warehouse: Warehouse,
@@ -90,13 +89,12 @@ def upsert_wells(
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge validated records into the well mart. A late one never overwrites a later run's."""
-    mart, quarantine = loading.well_mart(warehouse, initial), warehouse.quarantine("well_records")
-    later_record = MergeRule(replaces=_supersedes, surrogate="id")
+    mart = loading.well_mart(warehouse, initial)
 
     def write(batch: Batch) -> None:
         batch.write_all(
-            lambda: batch.upsert(mart, loading.latest_records(batch.rows), later_record),
-            lambda: batch.append(quarantine, loading.unfit_records(batch.rows)),
+            lambda: batch.upsert(mart, loading.latest_records(batch.rows), loading.LATER_RECORD),
+            lambda: loading.quarantine_records(batch.rows, warehouse),
         )
 
     checked = loading.check_records(records)

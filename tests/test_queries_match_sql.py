@@ -43,6 +43,7 @@ SQL_OF = {
     well_cleaning.top_counties_from_staging: well_cleaning_sql.TOP_COUNTIES_FROM_STAGING,
     well_mart.conform_well_records: well_mart_sql.CONFORM_WELL_RECORDS,
     well_mart.scheduled_well_loads: well_mart_sql.SCHEDULED_WELL_LOADS,
+    well_mart.well_load_changes: well_mart_sql.WELL_LOAD_CHANGES,
     well_mart.verify_well_mart: well_mart_sql.VERIFY_WELL_MART,
     well_mart.well_record_violations: well_mart_sql.WELL_RECORD_VIOLATIONS,
     well_mart.mart_quality_summary: well_mart_sql.MART_QUALITY_SUMMARY,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cistern.plans.vehicles.staging import stage_vehicle_files, staged_and_corrupt
 from cistern.plans.wells.staging import stage_wells, staged_fields
 from cistern.queries import vehicles, well_staging
-from cistern.sources import workspace
+from cistern.sources import files, workspace
 from cistern.sources.jdbc import read_jdbc_mart
 from cistern.sources.keyed import KeyedTable
 from cistern.sources.landing import numbered_lines, read_page_files
@@ -51,6 +51,27 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, warehouse):
     assert table.superseded() == [table.folder(first.number)]
 
 
+def test_hundreds_of_appends_leave_few_versions_to_read(spark, warehouse, failing):
+    table = warehouse.staging("numbers")
+    for number in range(200):
+        if number == 63:
+            with pytest.raises(PySparkException):
+                table.append(failing)
+        table.append(spark.range(number, number + 1, numPartitions=1), {"last": number})
+    with mock.patch.object(files, "read_text", wraps=files.read_text) as read_marker:
+        rows = table.read()
+    assert read_marker.call_count == 4 and len(table.superseded()) == 201 - 4
+    assert sorted(row.id for row in rows.collect()) == list(range(200))
+    assert table.current().notes == {"last": 199}
+
+
+def test_only_rows_that_a_table_lacks_are_appended_as_new(spark, warehouse):
+    table, rows = warehouse.quarantine("odd"), [(None, float("nan")), (1, None), (1, 2.0)]
+    for known in (1, 3, 3):
+        table.append_new(spark.createDataFrame(rows[:known], "a long, b double"))
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_report_is_published_whole_or_not_at_all(spark, warehouse, failing):
     report = warehouse.report("pair")
     report.publish({"a": spark.range(1), "b": spark.range(1)})
@@ -65,7 +86,7 @@ def test_patches_and_rewrites_give_the_same_table(spark, warehouse, large_bytes)
     expected = {}
     for step in range(6):
         rows = spark.range(step, step + 3).withColumn("v", F.lit(step))
-        load = target.upsert(rows, incremental=True)
+        load = target.upsert(rows)
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert tuples(target.read()) == sorted(expected.items())
         assert tuple(load.counts().first()) == ((1, 2, len(expected)) if step else (3, 0, 3))

@@ -1,6 +1,7 @@
 """Streams reach the batch result however their input is cut up, stopped and replayed."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,7 +68,7 @@ def test_well_upsert(spark, feed, warehouse, hostile_dir):
     for ids in (initial.select("well_id", "id"), earlier_ids):
         assert ids.exceptAll(mart.select("well_id", "id")).isEmpty()
     unfit = unfit_records(check_records(read_table(spark, hostile_dir, "well_loads")))
-    assert_same_rows(warehouse.quarantine("well_records").read().distinct(), unfit)
+    assert_same_rows(warehouse.quarantine("well_records").read(), unfit)
 
 
 def test_well_upsert_in_one_batch(spark, data_dir):
@@ -86,7 +87,8 @@ def test_vehicle_changes(spark, feed, warehouse, hostile_dir):
     assert_matches_sql(mart, streams_sql.CURRENT_VEHICLES, hostile_dir)
     checked = check_changes(read_table(spark, hostile_dir, "vehicle_changes"))
     invalid = checked.where("failed_rules IS NOT NULL").distinct()
-    assert_same_rows(warehouse.quarantine("vehicle_changes").read().distinct(), invalid)
+    quarantined = warehouse.quarantine("vehicle_changes").read()
+    assert_same_rows(quarantined.select(invalid.columns), invalid)
 
 
 def test_vehicle_files(spark, feed, warehouse, hostile_dir):
@@ -101,7 +103,7 @@ def test_vehicle_files(spark, feed, warehouse, hostile_dir):
 
 
 def test_json_pages(spark, feed, warehouse, hostile_dir):
-    feeds = read_table(spark, hostile_dir, "well_feeds")
+    feeds = partial(read_table, spark, hostile_dir, "well_feeds")
     feed("well_pages", lambda pages: wells.stage_json_pages(pages, feeds, warehouse), "/staging/")
     staged = wells.streamed_documents(warehouse).read().select("ingest_seq.*", "source")
     at_once = streams.stream_stage_json_pages(spark, hostile_dir)
@@ -122,3 +124,23 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, hostile_dir, tmp_
         query.stop()
     mart = vehicle_mart(warehouse).read().drop("change_id")
     assert_matches_sql(mart, streams_sql.CURRENT_VEHICLES, hostile_dir)
+
+
+def test_a_feed_added_while_the_stream_runs_gets_its_lineage(spark, warehouse, tmp_path):
+    def harvest(number):
+        page = {"page_id": number, "format": "json", "body": '{"features": [{}]}'}
+        land(tmp_path, "well_feeds", [{"feed": f"f{number}", "source": f"s{number}"}])
+        land(tmp_path, "well_pages", [page | {"feed": f"f{number}"}])
+
+    harvest(1)
+    pages = stream_table(spark, str(tmp_path), "well_pages")
+    feeds = partial(read_table, spark, str(tmp_path), "well_feeds")
+    query = wells.stage_json_pages(pages, feeds, warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        harvest(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    staged = wells.streamed_documents(warehouse).read()
+    assert_same_rows(staged.select("feed", "source"), [("f1", "s1"), ("f2", "s2")])
