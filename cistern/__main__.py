@@ -6,22 +6,46 @@ import sys
 from collections.abc import Sequence
 
 from cistern.plans import etl
+from cistern.plans.etl_steps import Sources
 from cistern.session import build_session
 from cistern.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a stage, print each step, and return 1 if any failed, for the scheduler to see."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cistern", description=__doc__)
-    parser.add_argument("--input", required=True, help="folder of the landed tables")
-    parser.add_argument("--output", required=True, help="folder of the warehouse")
-    parser.add_argument("--stage", choices=etl.STAGES, default="full", help="default: full")
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    add = parser.add_argument
+    add("--input", required=True, help="folder of the landed tables")
+    add("--output", required=True, help="folder of the warehouse")
+    add("--stage", nargs="+", choices=etl.STAGES, default=["full"], help="default: full")
+    add("--dataset", nargs="+", choices=etl.DATASETS, default=etl.DATASETS, help="default: all")
+    for dataset in etl.DATASETS:
+        add(f"--{dataset}", metavar="PATH", help="a folder of landed files, or a .parquet table")
+    add("--with-geojson", action="store_true", help="load the GeoJSON registers too")
+    add("--incremental-vehicles", action="store_true", help="load only new vehicle files")
+    add("--master", help="Spark master; by default that of spark-submit")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the chosen steps, print each, and return 1 if any failed, for the scheduler to see."""
+    parser = _parser()
     options = parser.parse_args(argv)
+    try:
+        sources = Sources(
+            options.input,
+            options.wells,
+            options.vehicles,
+            options.indicators,
+            options.with_geojson,
+            options.incremental_vehicles,
+        )
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(level=logging.WARNING)
     warehouse = Warehouse(build_session(options.master), options.output)
-    run = etl.run_etl(options.input, warehouse, options.stage)
+    layers = [layer for stage in options.stage for layer in etl.STAGES[stage]]
+    run = etl.run_layers(sources, warehouse, layers, options.dataset)
     for step in run.steps:
         detail = step.error or " ".join(f"{name}={count}" for name, count in step.counts.items())
         print(f"{step.layer:<12}{step.dataset:<11}{step.status:<8}{step.seconds:7.1f}s  {detail}")

@@ -1,5 +1,6 @@
 """The report over all three marts."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from cistern.functions.numbers import percent_change
 from cistern.plans.indicators.analysis import indicator_correlation
 from cistern.plans.vehicles.analysis import BASE_YEAR, LATEST_YEAR, adoption_growth, range_by_year
 from cistern.plans.wells.report import Tables, report_tables
+from cistern.sources.tables import small_table
 from cistern.sources.warehouse import Report, Warehouse
 
 
@@ -33,6 +35,17 @@ def publish_bi_report(
     return report
 
 
+def headlines_with(warehouse: Warehouse, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """The published headline figures, and in the same shape some counts by data set and metric."""
+    rows = [
+        {"dataset": dataset, "metric": metric, "value": float(value)}
+        for dataset, metrics in counts.items()
+        for metric, value in metrics.items()
+    ]
+    more = small_table(warehouse.spark, rows, "dataset string, metric string, value double")
+    return warehouse.report("bi").read("headline_figures").unionByName(more)
+
+
 def _metrics(row: DataFrame, dataset: str, metrics: dict[str, Column]) -> DataFrame:
     figures = [value.cast("double").alias(name) for name, value in metrics.items()]
     named = row.select(F.lit(dataset).alias("dataset"), *figures)

@@ -13,23 +13,25 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cistern.parallel import concurrently
-from cistern.plans.bi import publish_bi_report
-from cistern.plans.indicators.mart import indicator_mart, load_indicator_mart
-from cistern.plans.indicators.staging import as_observations, stage_indicators
-from cistern.plans.vehicles.mart import load_vehicle_mart, vehicle_mart
-from cistern.plans.vehicles.staging import as_changes, stage_vehicles
-from cistern.plans.wells.mart import load_well_mart, well_mart
-from cistern.plans.wells.staging import read_documents, stage_wells
-from cistern.sources.keyed import Load
-from cistern.sources.tables import read_for_parsing, read_optional_table, read_table, small_table
-from cistern.sources.warehouse import NotPublished, Table, Warehouse
+from cistern.plans import etl_steps
+from cistern.plans.etl_steps import Counts, Sources
+from cistern.sources.tables import small_table
+from cistern.sources.warehouse import NotPublished, Warehouse
 
 STAGING, MART, REPORTING = "staging", "mart", "bireporting"
 LAYERS = (STAGING, MART, REPORTING)
 STAGES = {STAGING: (STAGING,), MART: (MART,), REPORTING: (REPORTING,), "full": LAYERS}
-OK, FAILED, SKIPPED = "ok", "failed", "skipped"
+OK, FAILED, BLOCKED, NOT_SELECTED = "ok", "failed", "blocked", "not_selected"
+
+_JOBS = {
+    "wells": {STAGING: etl_steps.stage_wells, MART: etl_steps.load_wells},
+    "vehicles": {STAGING: etl_steps.stage_vehicles, MART: etl_steps.load_vehicles},
+    "indicators": {STAGING: etl_steps.stage_indicators, MART: etl_steps.load_indicators},
+}
+DATASETS = tuple(_JOBS)
 
 _STEP_LOG = """
     run_started_at timestamp, dataset string, layer string, status string, seconds double,
@@ -72,38 +74,72 @@ class Run:
             raise RuntimeError("; ".join(f"{s.layer} of {s.dataset}: {s.error}" for s in failed))
 
 
-def run_etl(input_dir: str, warehouse: Warehouse, stage: str = "full") -> Run:
+def run_etl(sources: Sources | str, warehouse: Warehouse, stage: str = "full") -> Run:
     """Run ``staging``, ``mart``, ``bireporting`` or, by default, all three."""
     if stage not in STAGES:
         raise ValueError(f"Unknown stage '{stage}'; choose one of {', '.join(STAGES)}")
-    return run_layers(input_dir, warehouse, STAGES[stage])
+    return run_layers(sources, warehouse, STAGES[stage])
 
 
-def run_layers(input_dir: str, warehouse: Warehouse, layers: Sequence[str]) -> Run:
-    """Run these layers and log each step, and the run as a whole under the layer ``run``.
+def run_layers(
+    sources: Sources | str,
+    warehouse: Warehouse,
+    layers: Sequence[str] = LAYERS,
+    datasets: Sequence[str] = DATASETS,
+) -> Run:
+    """Run these layers of these data sets; log each step, and the whole under the layer ``run``.
 
-    ``input_dir`` holds the landed tables. If it holds ``well_mart`` or ``vehicle_mart`` too, a
-    warehouse that has no such mart yet starts from it.
+    A plain path stands for the default :class:`Sources` in that folder. Other data sets are
+    neither read nor written, except that the report reads all three marts.
     """
+    if unknown := set(layers).difference(LAYERS) | set(datasets).difference(DATASETS):
+        raise ValueError(f"Unknown layers or data sets: {', '.join(sorted(unknown))}")
+    sources = sources if isinstance(sources, Sources) else Sources(sources)
     started_at, start = datetime.now(UTC), time.monotonic()
 
     def run_dataset(dataset: str) -> list[Step]:
-        steps: list[Step] = []
-        for layer, job in _JOBS[dataset].items():
+        jobs, steps = _JOBS[dataset], []
+        if dataset == "vehicles" and sources.incremental_vehicles:
+            jobs = {MART: etl_steps.load_vehicle_deliveries}
+        for layer, job in jobs.items():
             if layer in layers:
-                steps.append(_run_step(dataset, layer, partial(job, input_dir, warehouse), steps))
+                steps.append(_run_step(dataset, layer, partial(job, sources, warehouse), steps))
         return steps
 
-    chains = concurrently(warehouse.spark, *(partial(run_dataset, name) for name in _JOBS))
-    steps = [step for chain in chains for step in chain]
+    selected = (partial(run_dataset, name) for name in DATASETS if name in datasets)
+    steps = [step for chain in concurrently(warehouse.spark, *selected) for step in chain]
     if REPORTING in layers:
-        steps.append(_run_step("all", REPORTING, partial(_report, warehouse), steps))
+        steps.append(_run_step("all", REPORTING, partial(etl_steps.report, warehouse), steps))
 
     whole = Step("all", "run", _overall_status(steps), time.monotonic() - start)
     rows = [{"run_started_at": started_at, **asdict(s), **s.counts} for s in (*steps, whole)]
     log = warehouse.log("etl_steps")
-    written = log.append(small_table(warehouse.spark, rows, _STEP_LOG))
-    return Run(steps, log.read_versions([written]))
+    written = log.append(small_table(warehouse.spark, rows, _STEP_LOG).coalesce(1))
+    return Run(steps, log.read_versions([written]).where(F.col("run_started_at") == started_at))
+
+
+def overview(run: Run, warehouse: Warehouse) -> DataFrame:
+    """Every possible step with its ``status`` in a run, and the ``output_rows`` that it has now.
+
+    The count is of what is published, whichever run wrote it, and null if nothing is.
+    """
+    outputs = {("all", REPORTING): partial(warehouse.report("bi").read, "headline_figures")}
+    for dataset in DATASETS:
+        outputs[dataset, STAGING] = warehouse.staging(dataset).read
+        outputs[dataset, MART] = partial(etl_steps.read_mart, warehouse, dataset)
+    logged = {(step.dataset, step.layer): step.status for step in run.log.collect()}
+
+    def describe(dataset: str, layer: str) -> dict:
+        try:
+            output_rows = outputs[dataset, layer]().count()
+        except NotPublished:
+            output_rows = None
+        status = logged.get((dataset, layer), NOT_SELECTED)
+        return {"dataset": dataset, "layer": layer, "status": status, "output_rows": output_rows}
+
+    rows = concurrently(warehouse.spark, *(partial(describe, *step) for step in outputs))
+    schema = "dataset string, layer string, status string, output_rows bigint"
+    return small_table(warehouse.spark, rows, schema)
 
 
 def _overall_status(steps: Sequence[Step]) -> str:
@@ -112,7 +148,7 @@ def _overall_status(steps: Sequence[Step]) -> str:
 
 def _run_step(dataset: str, layer: str, job: Callable[[], Counts], needs: Sequence[Step]) -> Step:
     if _overall_status(needs) != OK:
-        return Step(dataset, layer, SKIPPED, error="An earlier step failed")
+        return Step(dataset, layer, BLOCKED, error="An earlier step failed")
     start = time.monotonic()
     try:
         counts = job()
@@ -121,66 +157,3 @@ def _run_step(dataset: str, layer: str, job: Callable[[], Counts], needs: Sequen
         text = f"{type(error).__name__}: {error}"
         return Step(dataset, layer, FAILED, time.monotonic() - start, text)
     return Step(dataset, layer, OK, time.monotonic() - start, counts=counts)
-
-
-def _staging_counts(landed: DataFrame, staging: Table) -> Counts:
-    return {"input_rows": landed.count(), "staged_rows": staging.read().count()}
-
-
-def _stage_wells(input_dir: str, warehouse: Warehouse) -> Counts:
-    pages = read_for_parsing(warehouse.spark, input_dir, "well_pages")
-    feeds = read_table(warehouse.spark, input_dir, "well_feeds")
-    return _staging_counts(pages, stage_wells(pages, feeds, warehouse))
-
-
-def _stage_vehicles(input_dir: str, warehouse: Warehouse) -> Counts:
-    lines = read_for_parsing(warehouse.spark, input_dir, "vehicle_csv_lines")
-    return _staging_counts(lines, stage_vehicles(lines, warehouse))
-
-
-def _stage_indicators(input_dir: str, warehouse: Warehouse) -> Counts:
-    responses = read_for_parsing(warehouse.spark, input_dir, "indicator_pages")
-    return _staging_counts(responses, stage_indicators(responses, warehouse))
-
-
-def _mart_counts(staged: DataFrame, load: Load, quarantine: Table) -> Counts:
-    staged_rows, rejected, loaded = concurrently(
-        staged.sparkSession, staged.count, quarantine.read().count, load.counts().first
-    )
-    return {"staged_rows": staged_rows, "valid_rows": staged_rows - rejected, **loaded.asDict()}
-
-
-def _load_wells(input_dir: str, warehouse: Warehouse) -> Counts:
-    docs = read_documents(warehouse.staging("wells"))
-    initial = read_optional_table(warehouse.spark, input_dir, "well_mart")
-    load = load_well_mart(docs, warehouse, initial)
-    return _mart_counts(docs, load, warehouse.quarantine("well_documents"))
-
-
-def _load_vehicles(input_dir: str, warehouse: Warehouse) -> Counts:
-    changes = as_changes(warehouse.staging("vehicles").read())
-    initial = read_optional_table(warehouse.spark, input_dir, "vehicle_mart")
-    load = load_vehicle_mart(changes, warehouse, initial)
-    return _mart_counts(changes, load, warehouse.quarantine("vehicle_changes"))
-
-
-def _load_indicators(_input_dir: str, warehouse: Warehouse) -> Counts:
-    observations = as_observations(warehouse.staging("indicators").read())
-    load = load_indicator_mart(observations, warehouse)
-    return _mart_counts(observations, load, warehouse.quarantine("indicator_values"))
-
-
-def _report(warehouse: Warehouse) -> Counts:
-    marts = [well_mart(warehouse), vehicle_mart(warehouse), indicator_mart(warehouse)]
-    for mart in marts:
-        if mart.table.current() is None:
-            raise NotPublished(f"The mart at {mart.table.path} has not been loaded")
-    publish_bi_report(*(mart.read() for mart in marts), warehouse)
-    return {}
-
-
-_JOBS = {
-    "wells": {STAGING: _stage_wells, MART: _load_wells},
-    "vehicles": {STAGING: _stage_vehicles, MART: _load_vehicles},
-    "indicators": {STAGING: _stage_indicators, MART: _load_indicators},
-}

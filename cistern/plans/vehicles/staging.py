@@ -1,5 +1,7 @@
 """Staging of vehicles: the lines of registration CSV files become typed rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from cistern.sources.tables import schema_of
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table
 
+CSV_FILES = "*.csv"
+
 _PLACE = ("line_id", "file_name", "line_no")
+_LINE_IDENTITY = ("file_name", "line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -30,20 +35,22 @@ def corrupt_lines(parsed: DataFrame) -> DataFrame:
 
 
 def stage_vehicles(lines: DataFrame, warehouse: Warehouse) -> Table:
-    """Refresh the staging table ``vehicles`` and the quarantine ``vehicle_lines``."""
-    table = warehouse.staging("vehicles")
+    """Refresh the staging table ``vehicles``, and add to the quarantine ``vehicle_lines``."""
+    table, quarantine = warehouse.staging("vehicles"), warehouse.quarantine("vehicle_lines")
     with scratch_table(parse_lines(lines)) as parsed:
         concurrently(
             warehouse.spark,
             lambda: table.replace(sound_rows(parsed)),
-            lambda: warehouse.quarantine("vehicle_lines").replace(corrupt_lines(parsed)),
+            lambda: quarantine.append_new(corrupt_lines(parsed), _LINE_IDENTITY),
         )
     return table
 
 
-def stage_vehicle_files(folder: str, warehouse: Warehouse) -> Table:
-    """:func:`stage_vehicles` straight from a folder of CSV files."""
-    with numbered_lines(warehouse.spark, folder, "*.csv") as lines:
+def stage_vehicle_files(
+    folder: str, warehouse: Warehouse, names: Sequence[str] | None = None
+) -> Table:
+    """:func:`stage_vehicles` straight from a folder of CSV files, or from the named ones in it."""
+    with numbered_lines(warehouse.spark, folder, CSV_FILES, names) as lines:
         return stage_vehicles(lines, warehouse)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cistern.plans import dimensional, etl, quality
+from cistern.plans import dimensional, etl, quality, refresh
 from cistern.plans.bi import publish_bi_report
 from cistern.plans.indicators.mart import load_indicator_mart
 from cistern.plans.wells.mart import load_well_mart
-from cistern.plans.wells.staging import read_documents, stage_wells
+from cistern.plans.wells.staging import read_documents, stage_all_wells, stage_wells
 from cistern.queries import fresh_warehouse
 from cistern.sources.tables import read_for_parsing, read_table
 from cistern.sources.warehouse import Warehouse
@@ -22,6 +22,18 @@ def wells_pages_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_well_mart(read_documents(staged), warehouse, initial).rows().drop("record_seq")
 
 
+def geojson_wells_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load wells of all three formats; the mart afterwards, and the register behind each write."""
+    warehouse = fresh_warehouse(spark)
+    pages = read_for_parsing(spark, data_dir, "well_pages")
+    staged = stage_all_wells(pages, read_table(spark, data_dir, "well_feeds"), warehouse)
+    initial, origins = read_table(spark, data_dir, "well_mart"), warehouse.log("well_origins")
+    load = load_well_mart(read_documents(*staged), warehouse, initial, origins=origins)
+    wells = load.rows().drop("record_seq")
+    traced = wells.join(origins.read(), "well_id", "left")
+    return traced.select(*wells.columns, "ingest_seq.feed", "ingest_seq.format")
+
+
 def _steps_of(run: etl.Run, layer: str, *counts: str) -> DataFrame:
     status = F.when(F.col("status") == etl.OK, etl.OK).otherwise(etl.FAILED)
     return run.log.where(F.col("layer") == layer).select("dataset", status.alias("status"), *counts)
@@ -46,6 +58,15 @@ def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.report("bi").read("headline_figures")
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers, then load the waiting records into the same marts; the figures afterwards."""
+    warehouse = fresh_warehouse(spark)
+    etl.run_etl(data_dir, warehouse).raise_if_failed()
+    waiting = ("well_loads", "vehicle_changes", "indicator_values")
+    tables = (read_table(spark, data_dir, name) for name in waiting)
+    return refresh.refresh_warehouse(*tables, warehouse)
+
+
 def _marts(data_dir: str, warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     spark = warehouse.spark
     load = load_indicator_mart(read_table(spark, data_dir, "indicator_values"), warehouse)

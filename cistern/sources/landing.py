@@ -1,14 +1,53 @@
-"""Folders of downloaded files, read into the shape of the landed tables."""
+"""Folders of downloaded files, read into the shape of the landed tables.
 
-from collections.abc import Iterator
+A downloader may leave a table ``listing.parquet`` in a folder, with a row for each file: its
+``file_name`` and the columns of the landed table other than ``body``. Spark does not see empty
+files, so only a listing can tell that a request failed.
+"""
+
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cistern.operators.lookup import lookup_join
+from cistern.operators.lookup import lookup_join, measured_join
+from cistern.sources import files
+from cistern.sources.tables import schema_of, table_path
 from cistern.sources.workspace import checkpoint, scratch_table
 
+LISTING = "listing"
+
+
+def has_listing(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has a listing."""
+    return files.exists(spark, table_path(folder, LISTING))
+
+
+def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``file_name`` and ``landed_at`` of each file: from the listing, or else the file system."""
+    if has_listing(spark, folder):
+        return spark.read.parquet(table_path(folder, LISTING)).select("file_name", "landed_at")
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    return found.select(_file_name(), F.col("modificationTime").alias("landed_at"))
+
+
+def read_listed_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A folder with a listing as the landed table ``name``. An empty file has a null ``body``."""
+    listing = spark.read.parquet(table_path(folder, LISTING))
+    bodies = spark.read.load(folder, "binaryFile").select(
+        _file_name(), F.col("content").cast("string").alias("body")
+    )
+    empty = listing.join(bodies, "file_name", "left_anti")
+    filled = measured_join(bodies, listing, ["file_name"])
+    return filled.unionByName(empty, allowMissingColumns=True).select(schema_of(name).names)
+
+
+def _file_name() -> Column:
+    """Spark gives names as they stand in a URI, in which a plus sign is not a space."""
+    quoted = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(quoted).alias("file_name")
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``feed=<feed>/format=<format>/page_size=<n>/<offset>...``, as ``well_pages``.
@@ -18,9 +57,9 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     unique and higher for a later attempt.
     """
     schema = "value string, feed string, format string, page_size int"
-    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="[0-9]*")
+    pages = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="[0-9]*")
     landed_at = F.col("_metadata.file_modification_time")
-    return files.select(
+    return pages.select(
         F.struct(landed_at, "_metadata.file_path").alias("page_id"),
         "feed",
         "format",
@@ -32,16 +71,27 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @contextmanager
-def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[DataFrame]:
+def numbered_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", names: Sequence[str] | None = None
+) -> Iterator[DataFrame]:
     """The lines of text files with ``line_id``, ``file_name`` and ``line_no``, in a ``with`` block.
 
-    ``line_id`` counts through the files from the oldest. Large files are read in parallel
-    splits; only one count per split is put in order, to tell where each split's numbers start.
+    A line ends at LF, CRLF or CR, and a byte order mark that opens a file is dropped. With
+    ``names``, no other file is opened. ``line_id`` counts through the files by the serial number
+    of a name like ``vehicles_12.csv``, and otherwise from the oldest. Large files are read in
+    parallel splits; only one count per split is put in order, to tell where its numbers start.
     """
-    file = ["file_modification_time", "file_name"]
+    file = ["serial", "file_modification_time", "file_name"]
     split = [*file, "file_block_start"]
-    unnumbered = spark.read.text(folder, pathGlobFilter=pattern).select(
-        *(f"_metadata.{name}" for name in split),
+    serial = F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.[^_]*$", 1).try_cast("bigint")
+    text = spark.read.text(folder, pathGlobFilter=pattern)
+    if names is not None:
+        text = text.where(_file_name().isin(list(names)))
+    unnumbered = text.select(
+        F.coalesce(serial, F.lit(0)).alias("serial"),
+        "_metadata.file_modification_time",
+        _file_name(),
+        "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )

@@ -9,59 +9,26 @@ import pytest
 from cistern.__main__ import main
 from cistern.parallel import concurrently
 from cistern.plans import etl
-from cistern.queries import indicators_sql, overall, overall_sql, vehicles_sql, well_mart_sql
+from cistern.plans.refresh import refresh_warehouse
+from cistern.plans.vehicles.deliveries import load_deliveries
+from cistern.plans.vehicles.mart import incremental_load
+from cistern.plans.wells.mart import load_well_mart
+from cistern.plans.wells.schedule import apply_scheduled_loads
+from cistern.queries import overall, overall_sql, vehicles_sql, well_mart_sql
+from cistern.sources.tables import read_table, stream_table
+from cistern.streaming import vehicles, wells
 from tests.support import models
-from tests.support.compare import assert_matches_sql, assert_same_rows, dicts, run_sql, tuples
-from tests.support.data import read_rows, write_tables
-from tests.support.faults import stop_before_publishing
-
-LANDED = {"wells": "well_pages", "vehicles": "vehicle_csv_lines", "indicators": "indicator_pages"}
-MART_SQL = {
-    "wells": well_mart_sql.LOAD_WELL_MART,
-    "vehicles": vehicles_sql.LOAD_VEHICLE_MART,
-    "indicators": indicators_sql.LOAD_INDICATOR_MART,
-}
-
-
-class Expected:
-    """What a run over a folder must give: the models do the staging and SQL does the loading."""
-
-    def __init__(self, data_dir, tmp_path_factory):
-        landed = {name: read_rows(data_dir, table) for name, table in LANDED.items()}
-        changes = [
-            fields | {"change_id": line["line_id"]}
-            for line in landed["vehicles"]
-            if (fields := models.vehicle_line(line["line_text"])[1])
-        ]
-        responses = sorted(landed["indicators"], key=lambda response: response["response_id"])
-        entries = [row for page in responses for row in models.indicator_entries(page) or []]
-        staged_dir = write_tables(
-            tmp_path_factory.mktemp("staged"),
-            well_docs=models.staged_documents(landed["wells"]),
-            vehicle_changes=changes,
-            indicator_values=[entry | {"obs_id": n} for n, entry in enumerate(entries)],
-            well_mart=read_rows(data_dir, "well_mart"),
-            vehicle_mart=read_rows(data_dir, "vehicle_mart"),
-        )
-        rated = dicts(run_sql(overall_sql.QUALITY_RATE, staged_dir))
-        rates = {row["dataset"]: row for row in rated}
-        marts = {name: dicts(run_sql(sql, staged_dir)) for name, sql in MART_SQL.items()}
-
-        self.staging = [(name, "ok", len(landed[name]), rates[name]["total"]) for name in LANDED]
-        self.loading = [
-            (name, "ok", rates[name]["total"], rates[name]["valid"])
-            + (sum(row.get("outcome", "inserted") == "inserted" for row in rows), len(rows))
-            for name, rows in marts.items()
-        ]
-        self.marts_dir = write_tables(
-            tmp_path_factory.mktemp("marts"),
-            well_mart=marts["wells"],
-            vehicle_mart=marts["vehicles"],
-            indicator_values=marts["indicators"],
-        )
-
-    def assert_headlines(self, figures):
-        assert_matches_sql(figures, overall_sql.HEADLINE_FIGURES, self.marts_dir)
+from tests.support.compare import assert_same_rows, dicts, run_sql, tuples
+from tests.support.data import land_files, read_rows, write_tables
+from tests.support.faults import Stopped, stop_before_publishing
+from tests.support.runs import Expected
+
+
+@pytest.fixture
+def command(spark, hostile_dir, warehouse, monkeypatch):
+    """Call the command line on the generated tables, and return its exit code."""
+    monkeypatch.setattr("cistern.__main__.build_session", lambda master: spark)
+    return lambda *options: main(["--input", hostile_dir, "--output", warehouse.root, *options])
 
 
 def statuses(run):
@@ -91,7 +58,7 @@ def test_no_report_until_a_stopped_mart_is_loaded(small_dir, warehouse, tmp_path
         stopped = etl.run_etl(small_dir, warehouse)
     assert {key: status for key, status in statuses(stopped).items() if status != "ok"} == {
         ("mart", "vehicles"): "failed",
-        ("bireporting", "all"): "skipped",
+        ("bireporting", "all"): "blocked",
     }
     with pytest.raises(RuntimeError, match="mart of vehicles"):
         stopped.raise_if_failed()
@@ -123,3 +90,96 @@ def test_the_command_line_reports_failure(spark, small_dir, warehouse, capsys, m
     log = warehouse.log("etl_steps").read()
     assert tuples(log.where("layer = 'run'").select("status")) == [("failed",), ("ok",)]
     assert log.where("layer = 'mart' AND error IS NOT NULL AND seconds >= 0").count() == 3
+
+
+def test_a_run_from_files_with_geojson(command, hostile_dir, warehouse, tmp_path_factory):
+    options = ["--with-geojson"]
+    for dataset, name in zip(etl.DATASETS, ("well_pages", "vehicle_files", "indicator_pages")):
+        folder = land_files(tmp_path_factory.mktemp(name), name, read_rows(hostile_dir, name))
+        options += [f"--{dataset}", folder]
+    assert command(*options) == 0
+    expected = Expected(hostile_dir, tmp_path_factory, from_files=True, with_geojson=True)
+    expected.assert_headlines(warehouse.report("bi").read("headline_figures"))
+    loads = warehouse.log("etl_steps").read().where("layer = 'mart'")
+    counts = ("dataset", "status", "staged_rows", "valid_rows", "inserted", "mart_rows")
+    assert_same_rows(loads.select(*counts), expected.loading)
+
+
+def test_a_failed_data_set_is_rerun_alone(command, hostile_dir, warehouse, tmp_path_factory):
+    assert command("--vehicles", f"{hostile_dir}/absent.parquet") == 1
+    unreadable = ("--wells", f"{hostile_dir}/absent.parquet")
+    assert command("--dataset", "vehicles", "--stage", *etl.LAYERS, *unreadable) == 0
+    for dataset in etl.DATASETS:
+        assert warehouse.staging(dataset).current().number == 1
+        assert warehouse.mart(dataset).current().number == 1
+    figures = warehouse.report("bi").read("headline_figures")
+    Expected(hostile_dir, tmp_path_factory).assert_headlines(figures)
+
+
+def test_the_overview_shows_every_step(hostile_dir, warehouse):
+    run = etl.run_layers(hostile_dir, warehouse, ["staging"], ["vehicles"])
+    steps = etl.overview(run, warehouse)
+    done = ("vehicles", "staging", "ok", run.steps[0].counts["staged_rows"])
+    assert tuples(steps.where("status <> 'not_selected' OR output_rows IS NOT NULL")) == [done]
+    assert steps.count() == 7
+
+
+def test_deliveries_resume_with_the_new_files(spark, command, hostile_dir, warehouse, tmp_path):
+    files = read_rows(hostile_dir, "vehicle_files")
+    early = [file for file in files if file["landed_at"].day < 8]
+    folder = land_files(tmp_path / "landing", "vehicle_files", early)
+    for table in ("marts/vehicles", "logs/vehicle_deliveries"):
+        with stop_before_publishing(table, after=1), pytest.raises(Stopped):
+            load_deliveries(folder, warehouse, read_table(spark, hostile_dir, "vehicle_mart"))
+
+    # The files of the committed first day are corrupted on purpose.
+    spoiled = [file | {"body": "spoiled"} if file["landed_at"].day == 4 else file for file in files]
+    land_files(folder, "vehicle_files", spoiled)
+    only_vehicles = ("--dataset", "vehicles", "--stage", "staging", "mart")
+    assert command(*only_vehicles, "--vehicles", folder, "--incremental-vehicles") == 0
+    expected = models.delivery_log(files, read_rows(hostile_dir, "vehicle_mart"))
+    assert_same_rows(load_deliveries(folder, warehouse), expected)
+    assert warehouse.quarantine("vehicle_changes").read().count() == sum(row[4] for row in expected)
+    lines = [models.vehicle_line(line["line_text"])[0] for line in models.file_lines(files)]
+    assert warehouse.quarantine("vehicle_lines").read().count() == lines.count("corrupt")
+
+
+def test_all_loads_share_one_warehouse(spark, hostile_dir, warehouse, tmp_path_factory):
+    waiting = ("well_loads", "vehicle_changes", "indicator_values")
+    records, changes, observations = (read_table(spark, hostile_dir, name) for name in waiting)
+    etl.run_etl(hostile_dir, warehouse).raise_if_failed()
+    figures = refresh_warehouse(records, changes, observations, warehouse)
+
+    first = Expected(hostile_dir, tmp_path_factory)
+    tables = {name: read_rows(hostile_dir, name) for name in waiting}
+    tables |= {name: read_rows(first.marts_dir, name) for name in ("well_mart", "vehicle_mart")}
+    before = write_tables(tmp_path_factory.mktemp("before"), **tables)
+    stored = [row | {"obs_id": -1} for row in read_rows(first.marts_dir, "indicator_values")]
+    after = write_tables(
+        tmp_path_factory.mktemp("after"),
+        well_mart=dicts(run_sql(well_mart_sql.UPSERT_WELLS, before)),
+        vehicle_mart=dicts(run_sql(vehicles_sql.LOAD_VEHICLE_MART, before)),
+        indicator_values=stored + tables["indicator_values"],
+    )
+    headlines = figures.where("metric NOT IN ('inserted', 'quarantined')")
+    assert_same_rows(headlines, run_sql(overall_sql.HEADLINE_FIGURES, after))
+    invalid = """
+        SELECT count(DISTINCT obs_id) FROM indicator_values
+        WHERE (country <> '' AND indicator <> '' AND year NOTNULL AND isfinite(value))
+            IS NOT TRUE"""
+    _, _, staged_rows, valid_rows, *_ = first.loading[-1]
+    set_aside = staged_rows - valid_rows + run_sql(invalid, before)[0][0].as_py()
+    assert ("indicators", "quarantined", set_aside) in tuples(figures)
+
+    names = ("well_page_documents", "well_records", "vehicle_changes", "indicator_values")
+    quarantined = {name: dicts(warehouse.quarantine(name).read()) for name in names}
+    load_well_mart(read_table(spark, hostile_dir, "well_docs"), warehouse)
+    apply_scheduled_loads(records.where("day(run_at) = 3"), warehouse)
+    incremental_load(changes, warehouse)
+    wells.upsert_wells(stream_table(spark, hostile_dir, "well_loads"), warehouse).awaitTermination()
+    arriving = stream_table(spark, hostile_dir, "vehicle_changes")
+    vehicles.apply_changes(arriving, warehouse).awaitTermination()
+    etl.run_etl(hostile_dir, warehouse, "mart").raise_if_failed()
+    for name, rows in quarantined.items():
+        assert rows
+        assert_same_rows(warehouse.quarantine(name).read(), rows)

@@ -1,16 +1,19 @@
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
-from cistern.plans.wells import mart
+from cistern.plans.wells import mart, schedule
 from cistern.queries import overall, well_cleaning_sql, well_mart, well_mart_sql
 from cistern.sources.tables import read_table, schema_of
+from cistern.sources.warehouse import Table
 from tests.support import models
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
     dicts,
+    plan_of,
     run_sql,
     tuples,
     without_free_values,
@@ -56,6 +59,17 @@ def test_pages_to_mart_equals_loading_the_modelled_documents(spark, data_dir, tm
     assert_same_rows(loaded, run_sql(well_mart_sql.LOAD_WELL_MART, modelled))
 
 
+def test_geojson_joins_the_other_formats_in_one_load(spark, data_dir, tmp_path):
+    staged = models.staged_documents(read_rows(data_dir, "well_pages"), with_geojson=True)
+    modelled = write_tables(tmp_path, well_docs=staged, well_mart=read_rows(data_dir, "well_mart"))
+    traced = f"""
+        WITH {well_cleaning_sql.RECORDS}
+        SELECT loaded.*, feed, source FROM ({well_mart_sql.LOAD_WELL_MART}) loaded
+        LEFT JOIN stored_records USING (well_id) LEFT JOIN well_docs USING (ingest_seq)"""
+    loaded = without_free_values(overall.geojson_wells_to_mart(spark, data_dir))
+    assert_same_rows(loaded, run_sql(traced, modelled))
+
+
 def test_load_writes_quarantine_counters_and_verification(docs, initial, warehouse, hostile_dir):
     load = mart.load_well_mart(docs, warehouse, initial)
 
@@ -120,11 +134,11 @@ def test_a_failed_upsert_leaves_the_old_mart(records, initial, warehouse):
 @pytest.mark.parametrize("stopped_at", ["marts/wells", "logs/well_runs"])
 def test_scheduled_loads_resume_after_a_stop(records, initial, warehouse, hostile_dir, stopped_at):
     with stop_before_publishing(stopped_at, after=2), pytest.raises(Stopped):
-        mart.apply_scheduled_loads(records, warehouse, initial)
+        schedule.apply_scheduled_loads(records, warehouse, initial)
     ids_before = mart.well_mart(warehouse).read().select("well_id", "id")
 
     for _ in range(2):
-        log = mart.apply_scheduled_loads(records, warehouse, initial)
+        log = schedule.apply_scheduled_loads(records, warehouse, initial)
         assert_matches_sql(log, well_mart_sql.SCHEDULED_WELL_LOADS, hostile_dir)
 
     wells = mart.well_mart(warehouse).read()
@@ -132,3 +146,24 @@ def test_scheduled_loads_resume_after_a_stop(records, initial, warehouse, hostil
     assert_same_rows(wells.drop("id", "record_seq"), at_once)
     assert wells.select("id").distinct().count() == wells.count()
     assert ids_before.exceptAll(wells.select("well_id", "id")).isEmpty()
+
+
+@pytest.mark.parametrize("in_time", ["record_seq < 150", "record_seq % 2 = 1 AND day(run_at) > 3"])
+def test_late_records_count_under_their_own_run(records, initial, warehouse, hostile_dir, in_time):
+    schedule.apply_scheduled_loads(records.where(in_time), warehouse, initial)
+    log = schedule.apply_scheduled_loads(records, warehouse)
+    assert_matches_sql(log, well_mart_sql.SCHEDULED_WELL_LOADS, hostile_dir)
+    at_once = run_sql(well_mart_sql.UPSERT_WELLS, hostile_dir).drop_columns(["id", "outcome"])
+    assert_same_rows(mart.well_mart(warehouse).read().drop("id", "record_seq"), at_once)
+
+
+def test_a_second_load_writes_only_its_rows_and_knows_the_highest_id(
+    spark, records, initial, warehouse
+):
+    first = mart.upsert_wells(records, warehouse, initial).rows()
+    few = [{"record_seq": 1, "run_at": datetime(2025, 1, 1), "well_id": key} for key in ("W1", "N")]
+    with mock.patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        load = mart.upsert_wells(frame(spark, "well_loads", few), warehouse)
+    assert not any("max(id" in plan_of(call.args[1], "extended") for call in append.call_args_list)
+    new, updated = load.target.table.read_versions([load.version]).orderBy("well_id").collect()
+    assert new.id > max(row.id for row in first.collect()) and updated.id == -13
