@@ -3,7 +3,7 @@
 ``functions`` holds column expressions, ``operators`` DataFrame transforms and ``sources``
 readers and writers; none of the three knows a data set. ``plans`` and ``streaming`` put them
 together into the jobs for wells, vehicles and indicators, and ``queries`` runs each job over a
-folder of input tables.
+folder of input tables. ``llm`` prepares text corpora for training, and nothing else needs it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
