@@ -21,6 +21,18 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space. Most texts need no regular expression for that."""
+    spaced = F.coalesce(text, F.lit(""))
+    for other in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+
+    def squeezed(words: Column) -> Column:
+        return F.when(words.contains("  "), F.regexp_replace(words, "  +", " ")).otherwise(words)
+
+    return let(F.trim(spaced), squeezed)
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and every other character as it was."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

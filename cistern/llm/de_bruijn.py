@@ -7,38 +7,28 @@ source words settles all of its windows.
 
 The input is a stored table of *stretches*: parts of documents, with ``doc_id``, ``version``, the
 ``start`` of the stretch in its document, its words joined by single spaces as ``text``, and its
-``origin``. A word's *coordinate* is the origin plus its place in the stretch. No two words have
-the same one, and the bits from :data:`TASK_SHIFT` up name the task that wrote the stretch.
+``origin``. A word's *coordinate* is the origin plus its place in the stretch, and is unique.
 """
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from cistern.llm.arrays import in_portions
+from cistern.llm.arrays import binary_array, changes, in_portions, list_array, owners_of
 from cistern.llm.columns import document_order
 from cistern.llm.groups import with_group_summary
 from cistern.llm.storage import Keep
 from cistern.llm.words import Words, gram_hashes
+from cistern.operators.lookup import might_match
 
-TASK_SHIFT = 40
+# Paths are also cut at multiples of this coordinate, so that few ends are sorted together.
+MAX_PATH_EDGES = 1024
 
 _NO_NEXT_WORD = -1
-_SPANS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "version": pa.int64(),
-        "digest": pa.binary(),
-        "length": pa.int64(),
-        "starts": pa.list_(pa.int64()),
-    }
-)
 
 
 def later_spans(stretches: DataFrame, k: int, keep: Keep, hash_bits: int = 64) -> DataFrame:
@@ -50,7 +40,7 @@ def later_spans(stretches: DataFrame, k: int, keep: Keep, hash_bits: int = 64) -
     edges = _edges(stretches, k, hash_bits)
     paths = keep(compacted_paths(keep(_repeated_edges(edges))))
     # Both sides are shuffled for this join alone, so adaptive execution can split a frequent edge.
-    occurrences = edges.join(paths, "edge").select("origin", "at", "n_edges")
+    occurrences = might_match(edges, paths, ["edge"]).join(paths, "edge")
     return _all_but_first(keep(_digested(occurrences, stretches, k)))
 
 
@@ -93,7 +83,7 @@ def _repeated_edges(edges: DataFrame) -> DataFrame:
 
 
 def compacted_paths(repeated: DataFrame) -> DataFrame:
-    """Each maximal nonbranching path as its first ``edge`` and its ``n_edges``.
+    """Each nonbranching path as its first ``edge`` and its ``n_edges``.
 
     No path branches between two edges if the first always goes on to the second and the second is
     no more frequent. Their sources are then neighbours, so one self-join finds all such links, and
@@ -101,14 +91,16 @@ def compacted_paths(repeated: DataFrame) -> DataFrame:
     coordinates, its ends pair up in order, however long it is.
     """
     node = ["node", "multiplicity"]
-    way_on = F.when(F.col("one_way_on"), F.col("multiplicity")).otherwise(0)
+    goes_on = F.col("one_way_on") & ((F.col("source") + 1) % MAX_PATH_EDGES != 0)
+    way_on = F.when(goes_on, F.col("multiplicity")).otherwise(0)
     entering = repeated.select(
         (F.col("source") + 1).alias("node"), way_on.alias("multiplicity"), F.lit(True).alias("came")
     )
     leaving = repeated.select(F.col("source").alias("node"), "multiplicity", "edge")
     ends = entering.join(leaving, node, "full").where(F.isnull("came") | F.isnull("edge"))
+    section = F.expr(f"(node - int(edge IS NULL)) div {MAX_PATH_EDGES}")
     # Where one path ends and another starts, the end has no edge and so comes first.
-    along = Window.partitionBy(F.shiftright("node", TASK_SHIFT)).orderBy("node", "edge")
+    along = Window.partitionBy(section).orderBy("node", "edge")
     n_edges = F.lead("node").over(along) - F.col("node")
     return ends.select("edge", n_edges.alias("n_edges")).where(F.col("edge").isNotNull())
 
@@ -117,23 +109,40 @@ def _digested(occurrences: DataFrame, stretches: DataFrame, k: int) -> DataFrame
     """Read each path's occurrences from the source: a row per distinct wording and stretch."""
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            words = Words(batch["text"])
-            rows = []
-            for stretch, base in zip(batch.drop_columns("text").to_pylist(), words.offsets):
-                starts_of = defaultdict(list)
-                for offset, length in sorted(stretch["spans"]):
-                    first = base + offset
-                    source = words.data[words.starts[first] : words.ends[first + length - 1]]
-                    wording = hashlib.sha256(source).digest(), length
-                    starts_of[wording].append(stretch["start"] + offset)
-                document = stretch["doc_id"], stretch["version"]
-                rows += [(*document, *wording, starts) for wording, starts in starts_of.items()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SPANS)))
-
-    span = F.array(F.col("at") - F.col("origin"), F.col("n_edges") + k - 1)
-    per_stretch = occurrences.groupBy("origin").agg(F.collect_list(span).alias("spans"))
-    return stretches.join(per_stretch, "origin").mapInArrow(digest, from_arrow_schema(_SPANS))
+        return map(_wordings, in_portions(batches))
+
+    per_stretch = occurrences.groupBy("origin").agg(
+        F.collect_list(F.struct("at", (F.col("n_edges") + k - 1).alias("length"))).alias("spans")
+    )
+    schema = "doc_id long, version long, digest binary, length long, starts array<long>"
+    return stretches.join(per_stretch, "origin").mapInArrow(digest, schema)
+
+
+def _wordings(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words(batch["text"])
+    stretch = owners_of(batch["spans"].value_lengths().to_numpy())
+    at, length = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+    offset = at - batch["origin"].to_numpy()[stretch]
+    first = words.offsets[stretch] + offset
+
+    source = words.data.tobytes()
+    bounds = zip(words.starts[first].tolist(), words.ends[first + length - 1].tolist(), strict=True)
+    joined = b"".join(hashlib.blake2b(source[a:b], digest_size=16).digest() for a, b in bounds)
+    digests = np.frombuffer(joined, np.uint64).reshape(-1, 2)
+
+    order = np.lexsort((offset, *digests.T, stretch))
+    opens = np.flatnonzero(np.any([changes(key[order]) for key in (stretch, *digests.T)], axis=0))
+    heads = order[opens]
+    starts = (batch["start"].to_numpy()[stretch] + offset)[order]
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(stretch[heads]),
+            "version": batch["version"].take(stretch[heads]),
+            "digest": binary_array(np.full(len(heads), 2), digests[heads]),
+            "length": length[heads],
+            "starts": list_array(np.diff(opens, append=len(order)), starts),
+        }
+    )
 
 
 def _all_but_first(spans: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cistern.llm.classifier import QualityModel, score_quality, train_classifier
+from cistern.llm.columns import single_spaced
 from cistern.llm.jaccard import jaccard_components
 from cistern.llm.license_templates import TEMPLATES
 from cistern.llm.licenses import labels_of, scan_licenses
@@ -141,8 +142,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words, and a digest of the rest."""
-    single_spaced = F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " ")
-    digest = F.sha2(F.coalesce(F.trim(single_spaced), F.lit("")), 256)
+    digest = F.sha2(single_spaced(F.col("text")), 256)
     cut = remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cistern.llm.arrays import (
@@ -21,18 +21,20 @@ from cistern.llm.arrays import (
     in_portions,
     list_array,
     merge_intervals,
+    mix,
     offsets_of,
     owners_of,
     portions,
 )
 from cistern.llm.columns import id_and_text, same_document, unwrapped, version, wrapped
-from cistern.llm.de_bruijn import TASK_SHIFT, later_spans
-from cistern.llm.groups import with_group_summary
+from cistern.llm.de_bruijn import later_spans
 from cistern.llm.storage import scratch_tables, stored
 from cistern.llm.words import Words, gram_hashes
 
 WINDOW_WORDS = 20
 
+# Each task numbers the words of its stretches in a range of coordinates of its own.
+_TASK_SHIFT = 40
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -61,41 +63,56 @@ def repeated_spans(
     """``doc_id``, ``version`` and the ``spans`` to remove, which may overlap, if there are any."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    spark, texts = docs.sparkSession, id_and_text(docs)
-    with scratch_tables(spark) as keep:
-        with scratch_tables(spark) as keep_briefly:
-            suspects = keep(_suspects(keep_briefly(_minimizers(texts, window_words)), window_words))
+    texts = id_and_text(docs)
+    with scratch_tables(docs.sparkSession) as keep:
+        suspects = keep(_suspects(_minimizer_runs(texts, window_words)))
         stretches = keep(_stretches(texts, suspects))
         spans = later_spans(stretches, window_words, keep, hash_bits)
         listed = F.collect_set(F.struct("start", "end")).alias("spans")
         return stored(spans.groupBy("doc_id", "version").agg(listed))
 
 
-def _minimizers(texts: DataFrame, k: int) -> DataFrame:
-    """For each text, its ``runs`` of windows that have the same minimizer at the same place."""
-    seed_words = (k + 1) // 2
+def _minimizer_runs(texts: DataFrame, k: int) -> DataFrame:
+    """The ``span`` of each run of windows that have the same minimizer at the same place.
+
+    A minimizer that repeats within a batch of rows is ``known`` to repeat. Only one of its runs
+    keeps it as its ``key``, so even the most frequent one sends just a row per batch to its task.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            words = Words(batch["text"])
-            seeds = gram_hashes(words.hashes(), seed_words)
-            text, first = words.windows(k)
-            smallest = _sliding_minimum(seeds, k - seed_words + 1)[first]
-            opens = changes(smallest) | changes(text)
-            opens[1:] |= (seeds[first] == smallest)[:-1]
-            runs = np.flatnonzero(opens)
-            fields = {
-                "minimizer": smallest[runs].view(np.int64),
-                "start": (first - words.offsets[text])[runs].astype(np.int32),
-                "n_windows": np.diff(runs, append=len(first)).astype(np.int32),
-            }
-            per_text = np.bincount(text[runs], minlength=len(batch))
-            listed = list_array(per_text, pa.record_batch(fields).to_struct_array())
-            yield pa.record_batch({"version": batch["version"], "runs": listed})
-
-    schema = "version long, runs array<struct<minimizer: long, start: int, n_windows: int>>"
-    found = texts.select("version", "text").mapInArrow(find, schema)
-    return found.withColumn("row", F.monotonically_increasing_id())
+        for batch in batches:
+            parts = [_runs_of(portion, k) for portion in in_portions([batch])]
+            minimizers, versions, spans = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(minimizers)
+            minimizers, versions, spans = minimizers[order], versions[order], spans[order]
+            is_first = changes(minimizers)
+            elsewhere = mix((versions + spans).view(np.uint64))
+            yield pa.record_batch(
+                {
+                    "key": np.where(is_first, minimizers, elsewhere).view(np.int64),
+                    "known": ~(is_first & np.roll(is_first, -1)),
+                    "version": versions,
+                    "span": spans,
+                }
+            )
+
+    schema = "key long, known boolean, version long, span long"
+    # Sorted, so that a retried task has the same batches and sends each run the same way again.
+    return texts.select("version", "text").sortWithinPartitions("version").mapInArrow(find, schema)
+
+
+def _runs_of(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimizer, version and span of each run. A span is its start and length in 32 bits each."""
+    words, seed_words = Words(batch["text"]), (k + 1) // 2
+    seeds = gram_hashes(words.hashes(), seed_words)
+    text, first = words.windows(k)
+    smallest = _sliding_minimum(seeds, k - seed_words + 1)[first]
+    opens = changes(smallest) | changes(text)
+    opens[1:] |= (seeds[first] == smallest)[:-1]
+    runs = np.flatnonzero(opens)
+    start = first[runs] - words.offsets[text[runs]]
+    length = np.diff(runs, append=len(first)) + k - 1
+    return smallest[runs], batch["version"].to_numpy()[text[runs]], start << 32 | length
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -107,19 +124,27 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _suspects(minimizers: DataFrame, k: int) -> DataFrame:
+def _suspects(runs: DataFrame) -> DataFrame:
     """For each version, the ``spans`` covered by windows whose minimizer occurs elsewhere too."""
-    runs = minimizers.select("row", F.inline("runs"))
-    shared = with_group_summary(runs, "minimizer", "row", F.col("n") > 1, n=F.count("*"))
-    span = F.struct("start", (F.col("start") + F.col("n_windows") + k - 1).alias("end"))
-    per_row = shared.groupBy("row").agg(F.collect_list(span).alias("spans"))
-    versions = minimizers.groupBy("version").agg(F.min("row").alias("row"))
-    return per_row.join(versions, "row").drop("row")
+
+    def unpacked(span: Column) -> Column:
+        start = F.shiftright(span, 32)
+        return F.struct(start.alias("start"), (start + span % (1 << 32)).alias("end"))
+
+    key = F.col("key")
+    nearby = Window.partitionBy(F.shiftright(key, 44)).orderBy(key)
+    repeats = F.col("known") | (F.lag(key).over(nearby) == key) | (F.lead(key).over(nearby) == key)
+    return (
+        runs.withColumn("repeats", repeats)
+        .where("repeats")
+        .groupBy("version")
+        .agg(F.transform(F.collect_set("span"), unpacked).alias("spans"))
+    )
 
 
 def _stretches(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin = TaskContext.get().partitionId() << TASK_SHIFT
+        origin = TaskContext.get().partitionId() << _TASK_SHIFT
         for batch in in_portions(batches):
             words = Words(batch["text"])
             text, start, end = _merged(batch["spans"], words)
