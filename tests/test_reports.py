@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cistern.plans import dimensional
 from cistern.plans.bi import publish_bi_report
-from cistern.plans.indicators.mart import newest_observations
+from cistern.plans.indicators.mart import TIE_BREAKERS, newest_observations
 from cistern.plans.wells import analysis
 from cistern.plans.wells.report import publish_well_report
 from cistern.queries import overall, vehicles_sql, well_analysis
@@ -123,7 +123,7 @@ def test_joining_the_star_gives_the_marts_back(marts, warehouse):
         joined = star.read(f"fact_{name}")
         for dimension in fact.dimensions:
             joined = joined.join(star.read(f"dim_{dimension}"), f"{dimension}_key")
-        mart = marts[name].drop("id", "processed_at", "obs_id")
+        mart = marts[name].drop("id", "processed_at", "obs_id", *TIE_BREAKERS)
         mart = mart.withColumnsRenamed({"drill_year": "year", "model_year": "year"})
         assert_same_rows(joined.select(mart.columns), mart)
 
