@@ -4,15 +4,19 @@ A set of ``n`` shingles needs ``T = ceil(threshold * n)`` in common with any par
 is on one of its ``n - T + 1`` shortest inverted lists. The join runs in five steps:
 
 1. Equal sets become one node, so a group of copies costs no more than one document.
-2. A set with more than ``n - T`` shingles that no other document has cannot have a partner.
+2. A set with more than ``n - T`` shingles that no other set has cannot have a partner.
    That rules out most documents without any shuffle of their text.
 3. The lists of the remaining sets are counted. Sets that share a short list meet in the block of
    that list's smallest node, and a large block is divided into tiles of bounded size.
-4. Each tile is searched with DivideSkip. It reports a spanning forest and a count of links for each
-   node, never the pairs themselves.
+4. Each tile is searched with DivideSkip, and reports a spanning forest instead of its pairs.
 5. The forests are joined into connected components.
+
+A link within a component changes nothing. So a large block is first compared only with a small
+part of itself, which connects most near copies in linear time, and then only the sets that are
+still apart from its main component are compared with all others.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
@@ -39,36 +43,53 @@ from cistern.operators.lookup import might_match
 # A tile compares two lanes of a block, each of about this many sets and shingles at most.
 LANE_SETS = 256
 LANE_SHINGLES = 500_000
+_MIN_LANE_SETS = 48
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, lane_sets: int = LANE_SETS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    lane_sets: int = LANE_SETS,
 ) -> DataFrame:
     """Link documents whose shingle sets have at least this Jaccard similarity, and group them.
 
-    The result has one row per input row: ``doc_id``, ``version``, ``n_shingles``, ``n_links`` (the
-    other rows that it is linked with, copies included), ``component_id`` (the smallest id that
-    links lead to, its own included; null if all are) and ``is_first`` (true for the document that
-    has this id, ties going to the lower version).
+    The result has one row per input row: ``doc_id``, ``version``, ``n_shingles``, ``component_id``
+    (the smallest id that links lead to, its own included; null if all are) and ``is_first`` (true
+    for the document that has this id, ties going to the lower version).
+
+    ``count_links`` adds ``n_links``, the other rows that a row is linked with, copies included.
+    Every link must then be found, which takes time in the square of a group of near copies.
 
     A text without words is linked with nothing. Repeated rows are copies of one another, and equal
-    ids alone link nothing. Shingles are compared by 64-bit hashes. Counting the links within a
-    group of near copies takes time in the square of its size, spread evenly over tiles.
+    ids alone link nothing. Shingles are compared by 64-bit hashes.
     """
     share = Fraction(str(threshold)).limit_denominator()
     if shingle_words < 1 or not 0 < share <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    texts = id_and_text(docs)
-    with scratch_tables(docs.sparkSession) as keep:
-        members = keep(_members(texts, shingle_words, share))
+    spark, texts = docs.sparkSession, id_and_text(docs)
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as keep_briefly:
+            witnessed = keep_briefly(_members(texts, shingle_words, share))
+            partnerless = keep(_partnerless(witnessed, share))
+            members = keep(witnessed.drop("witnesses"))
         sets = keep(_distinct_sets(members))
-        open_sets = keep(sets.join(_partnerless(members, share), "node", "left_anti"))
+        open_sets = keep(sets.join(partnerless, "node", "left_anti"))
         shingled = keep(_with_shingles(open_sets, texts, shingle_words))
-        tiles = _tiles(_short_lists(shingled, share, keep), lane_sets)
-        found = keep(_searched(keep(tiles).join(shingled, "node"), share))
-        forest = found.where(F.col("root") < F.col("node")).select("node", "root").distinct()
-        roots = connected_components(keep(forest), keep)
-        return stored(_per_document(members, keep(_per_set(sets, found, roots, keep))))
+        dealt = keep(_in_lanes(_short_lists(shingled, share, keep), lane_sets))
+
+        def search(tiles: DataFrame) -> DataFrame:
+            return keep(_searched(tiles.join(shingled, "node"), share))
+
+        found = search(_tiles(dealt, open_lanes=F.col("lanes") if count_links else F.lit(1)))
+        roots = connected_components(keep(_forest(found)), keep)
+        if count_links:
+            sets = _with_link_counts(sets, found)
+        elif not (rest := keep(_stray_tiles(dealt, roots, lane_sets, keep))).isEmpty():
+            further = search(rest).select(roots.columns)
+            roots = connected_components(keep(_forest(roots.union(further))), keep)
+        return stored(_per_document(members, keep(_with_leaders(sets, roots, keep))))
 
 
 def drop_near_duplicates(
@@ -133,7 +154,10 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 def _partnerless(members: DataFrame, share: Fraction) -> DataFrame:
     """The nodes with more shingles of their own than a partner may lack."""
-    postings = members.select("node", F.explode("witnesses").alias("shingle"))
+    sets = members.groupBy("digest").agg(
+        F.min("node").alias("node"), F.first("witnesses").alias("witnesses")
+    )
+    postings = sets.select("node", F.explode("witnesses").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = lists.where(F.col("n") == 1).groupBy("node").count()
     sizes = members.select("node", "n_shingles")
@@ -186,8 +210,8 @@ def _short_lists(shingled: DataFrame, share: Fraction, keep: Keep) -> DataFrame:
     return keep(led.groupBy("node", "n_shingles").agg(in_order.alias("short")))
 
 
-def _tiles(short_lists: DataFrame, lane_sets: int) -> DataFrame:
-    """Deal each block into lanes, and send each set to the tiles that pair its lane with any."""
+def _in_lanes(short_lists: DataFrame, lane_sets: int) -> DataFrame:
+    """A row for each set and ``block`` of it, with its ``lane`` among the block's ``lanes``."""
     entries = short_lists.select(
         "node",
         "n_shingles",
@@ -195,17 +219,58 @@ def _tiles(short_lists: DataFrame, lane_sets: int) -> DataFrame:
         F.col("short.block").alias("short_blocks"),
         F.explode(F.array_distinct("short.block")).alias("block"),
     )
-    needed = F.greatest(F.count("*") / lane_sets, F.sum("n_shingles") / LANE_SHINGLES)
-    lanes = F.least(F.ceil(needed), F.count("*"))
-    return (
-        with_group_summary(entries, "block", "node", lanes=lanes)
-        .withColumn("lane", F.pmod(F.xxhash64("node"), F.col("lanes")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")})
-        .drop("n_shingles", "lanes", "other")
+    lanes = _lanes_for(entries, F.lit(True), lane_sets)
+    dealt = with_group_summary(entries, "block", "node", lanes=lanes)
+    return dealt.withColumn("lane", F.pmod(F.xxhash64("node"), F.col("lanes")))
+
+
+def _lanes_for(entries: DataFrame, counts: Column, lane_sets: int) -> Column:
+    """Aggregate: how many lanes the sets of a block need for which ``counts`` holds."""
+    sets, shingles = F.count_if(counts), F.sum(F.when(counts, F.col("n_shingles")))
+    # A block of middling size gets smaller lanes, so that more tasks can share its tiles.
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    useful = F.least(sets / _MIN_LANE_SETS, F.lit(2 * math.sqrt(partitions)))
+    return F.least(F.ceil(F.greatest(sets / lane_sets, shingles / LANE_SHINGLES, useful)), sets)
+
+
+def _tiles(dealt: DataFrame, open_lanes: Column) -> DataFrame:
+    """Send each set to the tiles that pair one of the first ``open_lanes`` with any lane."""
+    partners = F.when(F.col("lane") < open_lanes, F.col("lanes")).otherwise(open_lanes)
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+        "node",
+        "short_shingles",
+        "short_blocks",
+        "block",
+        "lane",
+        F.least("lane", "other").alias("low"),
+        F.greatest("lane", "other").alias("high"),
     )
 
 
+def _stray_tiles(dealt: DataFrame, roots: DataFrame, lane_sets: int, keep: Keep) -> DataFrame:
+    """The tiles that pair the strays of each large block with all of it.
+
+    A stray is a set outside the block's main component. Any component would do for a right result;
+    that of the median root is the largest whenever one has most of the block.
+    """
+    large = keep(_with_roots(dealt.where(F.col("lanes") > 1), roots))
+    cored = keep(with_group_summary(large, "block", "node", main=F.percentile_approx("root", 0.5)))
+    strays, open_lanes = F.col("root") != F.col("main"), F.col("stray_lanes")
+    counted = with_group_summary(
+        cored,
+        "block",
+        "node",
+        open_lanes > 0,
+        stray_lanes=_lanes_for(cored, strays, lane_sets),
+        main_lanes=_lanes_for(cored, ~strays, lane_sets),
+    )
+    lane = F.when(strays, F.pmod(F.xxhash64("node"), open_lanes)).otherwise(
+        open_lanes + F.pmod(F.xxhash64("node"), F.col("main_lanes"))
+    )
+    redealt = counted.withColumns({"lane": lane, "lanes": open_lanes + F.col("main_lanes")})
+    return _tiles(redealt, open_lanes)
+
+
 def _searched(tiles: DataFrame, share: Fraction) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, share)
@@ -248,27 +313,35 @@ def _search_tile(tile: pa.Table, share: Fraction) -> pa.Table:
     return found.filter(pa.array(linked_docs > 0))
 
 
-def _per_set(sets: DataFrame, found: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
-    links = found.groupBy("node").agg(F.sum("linked_docs").alias("linked_docs"))
-    joined = sets.join(links, "node", "left").join(roots, "node", "left")
-    rooted = joined.select(
-        "digest",
-        "first",
-        F.coalesce("root", "node").alias("root"),
-        (F.coalesce("linked_docs", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"),
-    )
-    led = with_group_summary(keep(rooted), "root", "digest", leader=F.min("first"))
-    return led.select("digest", "n_links", "leader")
+def _forest(found: DataFrame) -> DataFrame:
+    return found.where(F.col("root") < F.col("node")).select("node", "root").distinct()
+
+
+def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    return sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_link_counts(sets: DataFrame, found: DataFrame) -> DataFrame:
+    links = found.groupBy("node").agg(F.sum("linked_docs").alias("n_links"))
+    with_copies = F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1
+    return sets.join(links, "node", "left").withColumn("n_links", with_copies)
+
+
+def _with_leaders(sets: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
+    """Add the ``leader`` of each set, the first document of its component."""
+    led = with_group_summary(keep(_with_roots(sets, roots)), "root", "node", leader=F.min("first"))
+    return led.drop("node", "root", "first", "n_docs")
 
 
 def _per_document(members: DataFrame, sets: DataFrame) -> DataFrame:
     leader = F.coalesce("leader", document_order())
+    links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if "n_links" in sets.columns else []
     # Both sides are stored tables, so adaptive execution can split the digest of a large group.
     return members.join(sets, "digest", "left").select(
         "doc_id",
         "version",
         "n_shingles",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         leader["doc_id"].alias("component_id"),
         (leader == document_order()).alias("is_first"),
+        *links,
     )

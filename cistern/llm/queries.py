@@ -83,7 +83,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by a Jaccard similarity of 0.9 of their 3-word shingles."""
     components = jaccard_components(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
-    return components.select("doc_id", "n_shingles", "component_id", "n_links")
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def pack(docs: DataFrame) -> DataFrame:

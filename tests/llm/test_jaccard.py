@@ -1,7 +1,9 @@
 import random
+from unittest import mock
 
 import pytest
 
+from cistern.llm import jaccard
 from cistern.llm.groups import connected_components
 from cistern.llm.jaccard import drop_near_duplicates, jaccard_components
 from cistern.llm.storage import stored
@@ -24,14 +26,33 @@ def rows():
     return with_odd_rows(numbered(texts, first=-20))
 
 
-@pytest.mark.parametrize("n, threshold, lane_sets", [(3, 0.9, 256), (5, 0.8, 8), (1, 0.5, 30)])
-def test_components_and_links_match_comparing_all_pairs(spark, rows, n, threshold, lane_sets):
+@pytest.mark.parametrize(
+    "n, threshold, count_links, lane_sets",
+    [(3, 0.9, False, 4), (5, 0.8, True, 8), (1, 0.5, True, 256), (2, 0.6, False, 2)],
+)
+def test_the_result_is_that_of_all_pairs(spark, rows, n, threshold, count_links, lane_sets):
     expected = [
-        (row["doc_id"], size, links, min({rows[i]["doc_id"] for i in group} - {None}, default=None))
+        (row["doc_id"], size, min({rows[i]["doc_id"] for i in group} - {None}, default=None))
+        + (links,) * count_links
         for row, (size, links, group) in zip(rows, linked_groups(rows, n, threshold))
     ]
-    found = jaccard_components(frame(spark, rows), n, threshold, lane_sets)
-    assert_same_rows(found.select("doc_id", "n_shingles", "n_links", "component_id"), expected)
+    found = jaccard_components(frame(spark, rows), n, threshold, count_links, lane_sets)
+    assert_same_rows(found.drop("version", "is_first"), expected)
+
+
+def test_a_large_group_of_near_copies_is_searched_in_linear_work(spark):
+    base = prose(random.Random(2), 100)
+    docs = frame(spark, numbered(f"{base} serial{n}" for n in range(3000)))
+    search, sizes = jaccard._searched, []
+
+    def measured(tiles, share):
+        sizes.append(tiles.count())
+        return search(tiles, share)
+
+    with mock.patch.object(jaccard, "_searched", measured):
+        found = jaccard_components(docs, lane_sets=30)
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert sum(sizes) < 3 * 3000
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
