@@ -83,7 +83,7 @@ def _minimizer_runs(texts: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             parts = [_runs_of(portion, k) for portion in in_portions([batch])]
             minimizers, versions, spans = map(np.concatenate, zip(*parts, strict=True))
-            order = np.argsort(minimizers)
+            order = np.argsort(minimizers, kind="stable")
             minimizers, versions, spans = minimizers[order], versions[order], spans[order]
             is_first = changes(minimizers)
             elsewhere = mix((versions + spans).view(np.uint64))
