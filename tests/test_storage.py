@@ -15,7 +15,7 @@ from cistern.queries import vehicles, well_staging
 from cistern.sources import files, workspace
 from cistern.sources.jdbc import read_jdbc_mart
 from cistern.sources.keyed import KeyedTable
-from cistern.sources.landing import numbered_lines, read_page_files
+from cistern.sources.landing import landed_files, numbered_lines, read_page_files
 from cistern.sources.tables import read_table
 from cistern.sources.warehouse import NotPublished
 from tests.support.compare import assert_same_rows, tuples
@@ -156,3 +156,13 @@ def test_a_folder_of_page_files_stages_like_their_table(spark, small_dir, wareho
     assert_same_rows(report.read("counts").select(counted), fallback.select(counted))
     scans = well_staging.feed_scan_status(spark, small_dir).where("format <> 'geojson'")
     assert_same_rows(report.read("downloads").drop("page_size"), scans.drop("declared_count"))
+
+
+def test_only_the_named_files_are_opened(spark, tmp_path):
+    (tmp_path / "new a+b.csv").write_text("x\n")
+    # A file that is corrupted on purpose, so that opening it fails.
+    (tmp_path / "old.csv.gz").write_text("not gzip")
+    with numbered_lines(spark, str(tmp_path), names=["new a+b.csv"]) as lines:
+        assert tuples(lines) == [(1, "new a+b.csv", 1, "x")]
+    found = landed_files(spark, str(tmp_path), "*.csv")
+    assert tuples(found.where("landed_at IS NOT NULL").select("file_name")) == [("new a+b.csv",)]
