@@ -6,11 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are some fifty times the size of their text, so tasks take it in small portions.
 PORTION_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send Python smaller batches than by default, unless it has its own limit.
+
+    Executor and worker each hold a batch several times over, and keep that memory afterwards. The
+    setting stays, as results are computed after their operator has returned.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -84,6 +98,11 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
 def in_portions(
     batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of a task, cut into :func:`portions` of their column ``text``."""
+    """The rows of a task, cut into :func:`portions` of their column ``text``.
+
+    A worker outlives its tasks, so it first gives back the memory that earlier ones have freed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         yield from (batch[rows] for rows in portions(batch["text"], size))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cistern.llm.arrays import GOLDEN, changes, group_sums, portions
+from cistern.llm.arrays import GOLDEN, changes, group_sums, limit_batches, portions
 from cistern.llm.storage import scratch_tables
 from cistern.llm.words import Words, gram_hashes
 
@@ -128,6 +128,7 @@ def train_classifier(
     texts the first in sort order. Without examples, every text scores 0.5. The model does not
     depend on the order or partitioning of either table.
     """
+    limit_batches(docs.sparkSession)
     state = np.zeros((2, features.slots))
     with scratch_tables(docs.sparkSession) as keep:
         examples = keep(_examples(docs, labels, label, max_examples))
@@ -141,6 +142,7 @@ def train_classifier(
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the model's probability for each whole text, which is never null. Nothing is shuffled."""
+    limit_batches(docs.sparkSession)
     features = model.features
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cistern.llm.arrays import binary_array, group_sums, in_portions, list_array
+from cistern.llm.arrays import binary_array, group_sums, in_portions, limit_batches, list_array
 from cistern.llm.columns import (
     document_order,
     id_and_text,
@@ -69,6 +69,7 @@ def jaccard_components(
     if shingle_words < 1 or not 0 < share <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     spark, texts = docs.sparkSession, id_and_text(docs)
+    limit_batches(spark)
     with scratch_tables(spark) as keep:
         with scratch_tables(spark) as keep_briefly:
             witnessed = keep_briefly(_members(texts, shingle_words, share))

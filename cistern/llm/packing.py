@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cistern.llm.arrays import in_portions
+from cistern.llm.arrays import in_portions, limit_batches
 from cistern.llm.differencing import fit
 from cistern.llm.tokens import Encoder, SharedTokenizer
 
@@ -62,6 +62,7 @@ def pack_documents(
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be positive")
+    limit_batches(docs.sparkSession)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cistern.llm.arrays import limit_batches
 from cistern.llm.groups import with_group_summary
 from cistern.llm.mcd import Mcd, robust_estimates, squared_distance
 from cistern.llm.storage import Keep, scratch_tables, stored
@@ -53,6 +54,7 @@ def judge_quality(
     whole table. If even that is too small, only the base rules apply. Repeated rows count one by
     one.
     """
+    limit_batches(docs.sparkSession)
     mcd = Mcd(tuple(_VECTOR.values()), support)
     with scratch_tables(docs.sparkSession) as keep:
         measured = keep(_measured(docs, by))

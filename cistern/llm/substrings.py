@@ -19,6 +19,7 @@ from cistern.llm.arrays import (
     binary_array,
     changes,
     in_portions,
+    limit_batches,
     list_array,
     merge_intervals,
     mix,
@@ -63,6 +64,7 @@ def repeated_spans(
     """``doc_id``, ``version`` and the ``spans`` to remove, which may overlap, if there are any."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
+    limit_batches(docs.sparkSession)
     texts = id_and_text(docs)
     with scratch_tables(docs.sparkSession) as keep:
         suspects = keep(_suspects(_minimizer_runs(texts, window_words)))

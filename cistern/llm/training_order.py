@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cistern.llm.arrays import binary_array, in_portions, offsets_of
+from cistern.llm.arrays import binary_array, in_portions, limit_batches, offsets_of
 from cistern.llm.columns import literal
 from cistern.llm.feistel import FeistelPermutation
 from cistern.llm.storage import scratch_tables, write_table
@@ -61,6 +61,7 @@ def write_training_order(
     spark = docs.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    limit_batches(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     id_bytes = 2 if max(tokenizer.largest_id, end_id) < 1 << 16 else 4
 
