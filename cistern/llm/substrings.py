@@ -54,7 +54,9 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"), version=version())
     # Both sides are shuffled for this join alone, so adaptive execution can split repeated rows.
     joined = rows.join(spans, same_document(rows, spans), "left")
-    cut = joined.select("row", F.arrow_udf(_cut, _CUT)("row.text", "spans").alias("cut"))
+    # The mark stops the optimizer from cutting a second time for a filter on the result.
+    cut_spans = F.arrow_udf(_cut, _CUT).asNondeterministic()
+    cut = joined.select("row", cut_spans("row.text", "spans").alias("cut"))
     return unwrapped(cut, **{name: cut["cut"][name] for name in cut.schema["cut"].dataType.names})
 
 
