@@ -16,6 +16,12 @@ from cistern.llm.storage import scratch_tables, stored
 from cistern.llm.substrings import remove_repeated_spans
 
 
+def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
+    """The text and the needed columns, with the others wrapped so that no result replaces one."""
+    shielded = wrapped(docs, **{name: F.col(name) for name in ("text", *needed)})
+    return shielded.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects. Without labels to learn from, all stay."""
     model = queries.quality_model(spark, docs, sf_dir)
@@ -33,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all of its words goes. One that had none is left as it is.
     """
-    cut = remove_repeated_spans(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    cut = remove_repeated_spans(_shielded(docs, "doc_id"))
     untouched = F.col("n_removed") == 0
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -43,8 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources have their weights. Copies keep their id."""
-    keys = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    return unwrapped(apply_plan(wrapped(docs, **keys), queries.plan_mix(docs)))
+    mixed = apply_plan(_shielded(docs, "doc_id", "source"), queries.plan_mix(docs))
+    return unwrapped(mixed, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
