@@ -45,15 +45,17 @@ def _merge_into(windows: list[Window], others: list[Window], n_windows: int) ->
 def fit(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Group items of 1 to ``capacity`` into few windows, none of which exceeds the capacity.
 
-    The count starts at a lower bound and rises whenever the balanced windows overflow, by as many
-    windows as the overflow would fill and by at least one per cent.
+    The items are balanced over the fewest windows that could hold them. Those within the capacity
+    stay, and there always is one. The items of the others cannot fit in as few windows again, so
+    they are balanced anew over more.
     """
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError("Every size must be between 1 and the capacity")
-    n_windows = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = balance(sizes, n_windows)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return [items for _, items in windows]
-        n_windows += max(-(-overflow // capacity), n_windows // 100)
+    fitted, left = [], list(range(len(sizes)))
+    while left:
+        own = [sizes[item] for item in left]
+        n_windows = max(-(-sum(own) // capacity), sum(2 * size > capacity for size in own))
+        windows = [(load, [left[i] for i in items]) for load, items in balance(own, n_windows)]
+        fitted += [items for load, items in windows if load <= capacity]
+        left = [item for load, items in windows if load > capacity for item in items]
+    return fitted

@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences of nearly equal length.
 
 A document is cut only where it is longer than a sequence. Its full-length pieces are sequences by
-themselves, and its remainder is packed with others by multiway differencing. A thousand remainders
-pack as tightly as many more would, so each task packs its own in pools and nothing is shuffled.
+themselves, and its remainder is packed with others by multiway differencing. Two thousand of them
+pack almost as tightly as many more, so each task packs its own in pools and nothing is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,7 @@ from cistern.llm.arrays import in_portions, limit_batches
 from cistern.llm.differencing import fit
 from cistern.llm.tokens import Encoder, SharedTokenizer
 
-POOL_SIZE = 1024
+POOL_SIZE = 2048
 
 _PIECES = pa.schema(
     {

@@ -72,7 +72,7 @@ def test_packed_pieces(spark, sample_dir, texts):
         piece = np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4")
         assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(piece), len(ids[row.doc_id]))
     n_tokens, n_sequences = sum(map(len, ids.values())), len({row.sequence_id for row in rows})
-    assert n_tokens == sum(row.length for row in rows) > 0.96 * 2048 * n_sequences
+    assert n_tokens == sum(row.length for row in rows) > 0.98 * 2048 * n_sequences
 
 
 def test_source_mix(spark, sample_dir, texts):
