@@ -1,13 +1,18 @@
-"""Repeated spans of words, found as the compacted paths of a de Bruijn graph.
+"""Repeated spans of words, found along the compacted paths of a de Bruijn graph.
 
 Every window of ``k`` words is an edge from its first ``k - 1`` words to its last ``k - 1``. A
 passage that occurs several times is a path of repeated edges, and it branches where an occurrence
-joins or leaves. The edges of a nonbranching path always occur together, so one comparison of the
-source words settles all of its windows.
+joins or leaves. The edges of a nonbranching path always occur together, so only its ends matter.
 
-The input is a stored table of *stretches*: parts of documents, with ``doc_id``, ``version``, the
-``start`` of the stretch in its document, its words joined by single spaces as ``text``, and its
-``origin``. A word's *coordinate* is the origin plus its place in the stretch, and is unique.
+Edited copies of a frequent passage make it branch at almost every word. An occurrence therefore
+counts only where it turns onto or off the route of the *source*, the first occurrence. Between two
+such turns lies one *match*, however many paths it crosses, and one comparison of its words with
+those of the source settles all of its windows. A text that repeats a few words over and over would
+turn on every lap of its cycle, so later laps are matched in place and stay out of the graph.
+
+The input is a stored table of *stretches*: parts of documents with at most ``STRETCH_EDGES``
+windows, as ``doc_id``, ``version``, the ``start`` in the document, and the words joined by single
+spaces as ``text``. Windows get *coordinates* that rise in the order of the documents.
 """
 
 import hashlib
@@ -15,141 +20,221 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cistern.llm.arrays import binary_array, changes, in_portions, list_array, owners_of
-from cistern.llm.columns import document_order
+from cistern.llm.arrays import changes, in_portions, owners_of
 from cistern.llm.groups import with_group_summary
 from cistern.llm.storage import Keep
 from cistern.llm.words import Words, gram_hashes
-from cistern.operators.lookup import might_match
 
-# Paths are also cut at multiples of this coordinate, so that few ends are sorted together.
-MAX_PATH_EDGES = 1024
+STRETCH_EDGES = 1024
 
-_NO_NEXT_WORD = -1
+_NO_EDGE = -1
+_MATCH = "at long, source long, n_edges long"
 
 
 def later_spans(stretches: DataFrame, k: int, keep: Keep, hash_bits: int = 64) -> DataFrame:
     """Spans (``doc_id``, ``version``, ``start``, ``end``) whose words also stand earlier.
 
-    Edges are told apart by hashes of ``hash_bits``. Two windows whose hashes collide make a branch,
-    and then a path of one edge whose source words differ, so a collision does not become a span.
+    Edges are told apart by hashes of ``hash_bits``. A collision makes a match whose words differ
+    from its source. Its windows are then compared one by one, so the result stays the same.
     """
+    numbered = keep(in_document_order(stretches))
+    matches = source_matches(numbered, k, keep, hash_bits).union(lap_matches(numbered, k))
+    compared = _compared(keep(matches), numbered, k, keep)
+    refuted = compared.where(~F.col("is_later") & (F.col("at") != F.col("source")))
+    if not refuted.isEmpty():
+        compared = compared.union(_compared(_single_windows(refuted), numbered, k, keep))
+    end = F.col("start") + F.col("n_edges") + k - 1
+    return compared.where("is_later").select("doc_id", "version", "start", end.alias("end"))
+
+
+def in_document_order(stretches: DataFrame) -> DataFrame:
+    """The distinct stretches, each with a number ``stretch`` above those of all earlier ones."""
+    ordered = stretches.distinct().orderBy(F.asc_nulls_last("doc_id"), "version", "start")
+    return ordered.withColumn("stretch", F.monotonically_increasing_id())
+
+
+def source_matches(stretches: DataFrame, k: int, keep: Keep, hash_bits: int = 64) -> DataFrame:
+    """Each longest run of ``n_edges`` from ``at`` on whose sources run from ``source`` on."""
     edges = _edges(stretches, k, hash_bits)
-    paths = keep(compacted_paths(keep(_repeated_edges(edges))))
+    ends = keep(_path_ends(compacted_paths(keep(_repeated_edges(edges)))))
+    neighbour = F.when(F.col("opens"), F.col("previous")).otherwise(F.col("next"))
     # Both sides are shuffled for this join alone, so adaptive execution can split a frequent edge.
-    occurrences = might_match(edges, paths, ["edge"]).join(paths, "edge")
-    return _all_but_first(keep(_digested(occurrences, stretches, k)))
+    turns = edges.join(ends, "edge").where(
+        (F.col("at") != F.col("source")) & ~neighbour.eqNullSafe(F.col("straight_on"))
+    )
+    along = Window.partitionBy(_stretch_of("at")).orderBy("at", F.desc("opens"))
+    steps, source_steps = (F.lead(name).over(along) - F.col(name) for name in ("at", "source"))
+    n_edges = F.when(F.col("opens") & (steps == source_steps), steps + 1)
+    return turns.select("at", "source", n_edges.alias("n_edges")).where(F.isnotnull("n_edges"))
+
+
+def lap_matches(stretches: DataFrame, k: int) -> DataFrame:
+    """The matches within one stretch: runs of edges that were last passed equally far back."""
+
+    def laps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            _, at, back = _walk(batch, k)
+            runs = np.flatnonzero(changes(back))
+            n_edges = np.diff(runs, append=len(back))
+            found = {"at": at[runs], "source": (at - back)[runs], "n_edges": n_edges}
+            yield pa.record_batch(found).filter(back[runs] > 0)
+
+    return stretches.select("stretch", "text").mapInArrow(laps, _MATCH)
+
+
+def _walk(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash and coordinate, and how far back its stretch last had it, or 0."""
+    words = Words(batch["text"])
+    row, first = words.windows(k)
+    hashes = gram_hashes(words.hashes(), k)[first]
+    at = batch["stretch"].to_numpy()[row] * STRETCH_EDGES + first - words.offsets[row]
+    order = np.argsort(hashes, kind="stable")
+    again = np.flatnonzero(~(changes(hashes[order]) | changes(row[order])))
+    back = np.zeros(len(at), np.int64)
+    back[order[again]] = order[again] - order[again - 1]
+    return hashes, at, back
+
+
+def _stretch_of(coordinate: str) -> Column:
+    return F.expr(f"({coordinate}) div {STRETCH_EDGES}")
 
 
 def _edges(stretches: DataFrame, k: int, hash_bits: int) -> DataFrame:
-    """Each window as an ``edge``, with its coordinate ``at`` and a hash of its ``next_word``."""
+    """Each first-lap window as an ``edge`` with coordinate ``at``, ``previous`` and ``next``."""
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            words = Words(batch["text"])
-            hashes = words.hashes()
-            stretch, first = words.windows(k)
-            origin = batch["origin"].to_numpy()[stretch]
-            following = (hashes.take(first + k, mode="clip") >> 33).astype(np.int32)
-            following[first + k == words.offsets[stretch + 1]] = _NO_NEXT_WORD
+            hashes, at, back = _walk(batch, k)
+            edge, at = (hashes[back == 0] >> 64 - hash_bits).view(np.int64), at[back == 0]
+            opens = changes(at - np.arange(len(at))) | (at % STRETCH_EDGES == 0)
             yield pa.record_batch(
                 {
-                    "edge": (gram_hashes(hashes, k)[first] >> 64 - hash_bits).view(np.int64),
-                    "origin": origin,
-                    "at": origin + first - words.offsets[stretch],
-                    "next_word": following,
+                    "edge": edge,
+                    "at": at,
+                    "previous": np.where(opens, _NO_EDGE, np.roll(edge, 1)),
+                    "next": np.roll(np.where(opens, _NO_EDGE, edge), -1),
                 }
             )
 
-    schema = "edge long, origin long, at long, next_word int"
-    return stretches.select("origin", "text").mapInArrow(windows, schema)
+    schema = "edge long, at long, previous long, next long"
+    return stretches.select("stretch", "text").mapInArrow(windows, schema)
 
 
 def _repeated_edges(edges: DataFrame) -> DataFrame:
     """Edges that occur more than once: how often, where first, and whether all go on alike."""
-    lowest, highest = F.min("next_word"), F.max("next_word")
+    way_on = F.hash("next")
     return (
         edges.groupBy("edge")
         .agg(
             F.count("*").alias("multiplicity"),
             F.min("at").alias("source"),
-            ((lowest == highest) & (lowest != _NO_NEXT_WORD)).alias("one_way_on"),
+            (F.min(way_on) == F.max(way_on)).alias("one_way_on"),
         )
         .where(F.col("multiplicity") > 1)
     )
 
 
 def compacted_paths(repeated: DataFrame) -> DataFrame:
-    """Each nonbranching path as its first ``edge`` and its ``n_edges``.
+    """Each nonbranching path: its first ``edge``, ``n_edges``, ``source`` and ``last_edge``.
 
     No path branches between two edges if the first always goes on to the second and the second is
     no more frequent. Their sources are then neighbours, so one self-join finds all such links, and
     the edges left without a link are the ends of the paths. As a path is an interval of source
-    coordinates, its ends pair up in order, however long it is.
+    coordinates within one stretch, its ends pair up in order, however long it is.
     """
     node = ["node", "multiplicity"]
-    goes_on = F.col("one_way_on") & ((F.col("source") + 1) % MAX_PATH_EDGES != 0)
-    way_on = F.when(goes_on, F.col("multiplicity")).otherwise(0)
+    goes_on = F.col("one_way_on") & ((F.col("source") + 1) % STRETCH_EDGES != 0)
     entering = repeated.select(
-        (F.col("source") + 1).alias("node"), way_on.alias("multiplicity"), F.lit(True).alias("came")
+        (F.col("source") + 1).alias("node"),
+        F.when(goes_on, F.col("multiplicity")).otherwise(0).alias("multiplicity"),
+        F.col("edge").alias("last_edge"),
     )
     leaving = repeated.select(F.col("source").alias("node"), "multiplicity", "edge")
-    ends = entering.join(leaving, node, "full").where(F.isnull("came") | F.isnull("edge"))
-    section = F.expr(f"(node - int(edge IS NULL)) div {MAX_PATH_EDGES}")
+    ends = entering.join(leaving, node, "full").where(F.isnull("last_edge") | F.isnull("edge"))
     # Where one path ends and another starts, the end has no edge and so comes first.
-    along = Window.partitionBy(section).orderBy("node", "edge")
-    n_edges = F.lead("node").over(along) - F.col("node")
-    return ends.select("edge", n_edges.alias("n_edges")).where(F.col("edge").isNotNull())
+    along = Window.partitionBy(_stretch_of("node - int(edge IS NULL)")).orderBy("node", "edge")
+    return ends.select(
+        "edge",
+        (F.lead("node").over(along) - F.col("node")).alias("n_edges"),
+        F.col("node").alias("source"),
+        F.lead("last_edge").over(along).alias("last_edge"),
+    ).where(F.isnotnull("edge"))
+
 
+def _path_ends(paths: DataFrame) -> DataFrame:
+    """The ``edge`` that ``opens`` each path and the one that closes it, with their ``source``.
+
+    ``straight_on`` is the edge beyond that end, if the source goes on into another path there.
+    """
+    along = Window.partitionBy(_stretch_of("source")).orderBy("source")
+    first, beyond = F.col("source"), F.col("source") + F.col("n_edges")
+    adjoined = paths.withColumns(
+        {
+            "before": F.when(F.lag(beyond).over(along) == first, F.lag("last_edge").over(along)),
+            "after": F.when(F.lead(first).over(along) == beyond, F.lead("edge").over(along)),
+        }
+    )
+    opening = (F.lit(True), "edge", first, "before")
+    closing = (F.lit(False), "last_edge", beyond - 1, "after")
+    both = F.stack(F.lit(2), *opening, *closing)
+    return adjoined.select(both.alias("opens", "edge", "source", "straight_on"))
+
+
+def _single_windows(matches: DataFrame) -> DataFrame:
+    step = F.col("step")
+    return matches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_edges") - 1))).select(
+        (F.col("at") + step).alias("at"),
+        (F.col("source") + step).alias("source"),
+        F.lit(1).cast("long").alias("n_edges"),
+    )
 
-def _digested(occurrences: DataFrame, stretches: DataFrame, k: int) -> DataFrame:
-    """Read each path's occurrences from the source: a row per distinct wording and stretch."""
+
+def _compared(matches: DataFrame, stretches: DataFrame, k: int, keep: Keep) -> DataFrame:
+    """The matches and their sources. One ``is_later`` if an earlier one has the same words.
+
+    A span of a source is read once for all its matches, so the length of a stretch bounds the
+    spans that are read from it, however often it is copied.
+    """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_wordings, in_portions(batches))
+        return (_wordings(batch, k) for batch in in_portions(batches))
 
-    per_stretch = occurrences.groupBy("origin").agg(
-        F.collect_list(F.struct("at", (F.col("n_edges") + k - 1).alias("length"))).alias("spans")
+    per_stretch = (
+        matches.withColumn("at", F.explode(F.array("at", "source")))
+        .distinct()
+        .groupBy(_stretch_of("at").alias("stretch"))
+        .agg(F.collect_list(F.struct("at", "source", "n_edges")).alias("spans"))
     )
-    schema = "doc_id long, version long, digest binary, length long, starts array<long>"
-    return stretches.join(per_stretch, "origin").mapInArrow(digest, schema)
+    schema = f"{_MATCH}, doc_id long, version long, start long, digest binary"
+    spans = keep(stretches.join(per_stretch, "stretch").mapInArrow(digest, schema))
+    ranked = with_group_summary(spans, "digest", "at", earliest=F.min("at"))
+    is_later = F.col("at") > F.col("earliest")
+    return keep(ranked.withColumn("is_later", is_later).drop("digest", "earliest"))
 
 
-def _wordings(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _wordings(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """A row per span of a stretch, with its place in the document and a digest of its words."""
     words = Words(batch["text"])
-    stretch = owners_of(batch["spans"].value_lengths().to_numpy())
-    at, length = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-    offset = at - batch["origin"].to_numpy()[stretch]
-    first = words.offsets[stretch] + offset
-
-    source = words.data.tobytes()
-    bounds = zip(words.starts[first].tolist(), words.ends[first + length - 1].tolist(), strict=True)
-    joined = b"".join(hashlib.blake2b(source[a:b], digest_size=16).digest() for a, b in bounds)
-    digests = np.frombuffer(joined, np.uint64).reshape(-1, 2)
-
-    order = np.lexsort((offset, *digests.T, stretch))
-    opens = np.flatnonzero(np.any([changes(key[order]) for key in (stretch, *digests.T)], axis=0))
-    heads = order[opens]
-    starts = (batch["start"].to_numpy()[stretch] + offset)[order]
+    row = owners_of(batch["spans"].value_lengths().to_numpy())
+    at, source, n_edges = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+    offset = at % STRETCH_EDGES
+    first = words.offsets[row] + offset
+    last = first + n_edges + k - 2
+
+    data = words.data.tobytes()
+    bounds = zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)
+    digests = [hashlib.blake2b(data[low:high], digest_size=16).digest() for low, high in bounds]
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"].take(stretch[heads]),
-            "version": batch["version"].take(stretch[heads]),
-            "digest": binary_array(np.full(len(heads), 2), digests[heads]),
-            "length": length[heads],
-            "starts": list_array(np.diff(opens, append=len(order)), starts),
+            "at": at,
+            "source": source,
+            "n_edges": n_edges,
+            "doc_id": batch["doc_id"].take(row),
+            "version": batch["version"].take(row),
+            "start": batch["start"].to_numpy()[row] + offset,
+            "digest": pa.array(digests, pa.binary()),
         }
     )
-
-
-def _all_but_first(spans: DataFrame) -> DataFrame:
-    earliest = F.min(document_order(F.col("starts")[0].alias("start")))
-    return (
-        with_group_summary(spans, "digest", "version", earliest=earliest)
-        .withColumn("start", F.explode("starts"))
-        .where(document_order(F.col("start")) > F.col("earliest"))
-        .select("doc_id", "version", "start", (F.col("start") + F.col("length")).alias("end"))
-    )

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +25,15 @@ from cistern.llm.arrays import (
     offsets_of,
     owners_of,
     portions,
+    ranges,
 )
 from cistern.llm.columns import id_and_text, same_document, unwrapped, version, wrapped
-from cistern.llm.de_bruijn import later_spans
+from cistern.llm.de_bruijn import STRETCH_EDGES, later_spans
 from cistern.llm.storage import scratch_tables, stored
 from cistern.llm.words import Words, gram_hashes
 
 WINDOW_WORDS = 20
 
-# Each task numbers the words of its stretches in a range of coordinates of its own.
-_TASK_SHIFT = 40
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -70,7 +68,7 @@ def repeated_spans(
     texts = id_and_text(docs)
     with scratch_tables(docs.sparkSession) as keep:
         suspects = keep(_suspects(_minimizer_runs(texts, window_words)))
-        stretches = keep(_stretches(texts, suspects))
+        stretches = keep(_stretches(texts, suspects, window_words))
         spans = later_spans(stretches, window_words, keep, hash_bits)
         listed = F.collect_set(F.struct("start", "end")).alias("spans")
         return stored(spans.groupBy("doc_id", "version").agg(listed))
@@ -146,28 +144,32 @@ def _suspects(runs: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _stretches(texts: DataFrame, suspects: DataFrame, k: int) -> DataFrame:
+    """The suspect parts of the texts. Long ones are divided so that each window is in one."""
+
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin = TaskContext.get().partitionId() << _TASK_SHIFT
         for batch in in_portions(batches):
             words = Words(batch["text"])
             text, start, end = _merged(batch["spans"], words)
+            counts = (end - start - k) // STRETCH_EDGES + 1
+            part = owners_of(counts)
+            text = text[part]
+            start = start[part] + STRETCH_EDGES * ranges(np.zeros_like(counts), counts)
+            end = np.minimum(end[part], start + STRETCH_EDGES + k - 1)
+
             base = words.offsets[text]
             bounds = zip(words.starts[base + start], words.ends[base + end - 1], strict=True)
             joined = [b" ".join(words.data[low:high].tobytes().split()) for low, high in bounds]
-            origins = origin + offsets_of(end - start)
-            origin = origins[-1]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(text),
                     "version": batch["version"].take(text),
                     "start": start,
-                    "origin": origins[:-1],
                     "text": pa.array(joined, pa.binary()).view(pa.string()),
                 }
             )
 
-    schema = "doc_id long, version long, start long, origin long, text string"
+    schema = "doc_id long, version long, start long, text string"
     return texts.join(suspects, "version").mapInArrow(extract, schema)
 
 
