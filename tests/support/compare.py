@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from cistern.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=SCHEMAS):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
 
@@ -50,8 +50,8 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, sql, data_dir):
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result, sql, data_dir, tables=SCHEMAS):
+    actual, expected = result.toArrow(), run_sql(sql, data_dir, tables)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
