@@ -1,6 +1,7 @@
 """The steps of the scheduled run, and where they find their input."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from cistern.sources import landing
 from cistern.sources.keyed import Load
 from cistern.sources.tables import read_landed_table, read_optional_table, read_table, table_path
 from cistern.sources.warehouse import NotPublished, Table, Warehouse
+from cistern.sources.workspace import scratch_table
 
 Counts = dict[str, int]
 
@@ -59,13 +61,14 @@ def stage_wells(sources: Sources, warehouse: Warehouse) -> Counts:
     """Stage the well pages."""
     spark = warehouse.spark
     if _is_folder(sources.wells) and not landing.has_listing(spark, sources.wells):
-        pages = landing.read_page_files(spark, sources.wells)
+        landed = nullcontext(landing.read_page_files(spark, sources.wells))
     else:
-        pages = _landed(spark, sources, sources.wells, "well_pages")
+        landed = _landed(spark, sources, sources.wells, "well_pages")
     feeds = read_table(spark, sources.input_dir, "well_feeds")
-    if sources.with_geojson:
-        return _staging_counts(pages, *well_staging.stage_all_wells(pages, feeds, warehouse))
-    return _staging_counts(pages, well_staging.stage_wells(pages, feeds, warehouse))
+    with landed as pages:
+        if sources.with_geojson:
+            return _staging_counts(pages, *well_staging.stage_all_wells(pages, feeds, warehouse))
+        return _staging_counts(pages, well_staging.stage_wells(pages, feeds, warehouse))
 
 
 def stage_vehicles(sources: Sources, warehouse: Warehouse) -> Counts:
@@ -74,14 +77,14 @@ def stage_vehicles(sources: Sources, warehouse: Warehouse) -> Counts:
         found = landing.landed_files(warehouse.spark, sources.vehicles, vehicle_staging.CSV_FILES)
         staged = vehicle_staging.stage_vehicle_files(sources.vehicles, warehouse)
         return _staging_counts(found, staged)
-    lines = _landed(warehouse.spark, sources, sources.vehicles, "vehicle_csv_lines")
-    return _staging_counts(lines, vehicle_staging.stage_vehicles(lines, warehouse))
+    with _landed(warehouse.spark, sources, sources.vehicles, "vehicle_csv_lines") as lines:
+        return _staging_counts(lines, vehicle_staging.stage_vehicles(lines, warehouse))
 
 
 def stage_indicators(sources: Sources, warehouse: Warehouse) -> Counts:
     """Stage the responses of the indicator service."""
-    responses = _landed(warehouse.spark, sources, sources.indicators, "indicator_pages")
-    return _staging_counts(responses, indicator_staging.stage_indicators(responses, warehouse))
+    with _landed(warehouse.spark, sources, sources.indicators, "indicator_pages") as responses:
+        return _staging_counts(responses, indicator_staging.stage_indicators(responses, warehouse))
 
 
 def load_wells(sources: Sources, warehouse: Warehouse) -> Counts:
@@ -134,10 +137,14 @@ def _is_folder(location: str | None) -> bool:
     return location is not None and not location.rstrip("/").endswith(".parquet")
 
 
-def _landed(spark: SparkSession, sources: Sources, location: str | None, name: str) -> DataFrame:
+def _landed(
+    spark: SparkSession, sources: Sources, location: str | None, name: str
+) -> AbstractContextManager[DataFrame]:
+    """A landed table for a ``with`` block. Files are opened once, however often it is read."""
     if _is_folder(location):
-        return landing.read_listed_files(spark, location, name)
-    return read_landed_table(spark, location or table_path(sources.input_dir, name), name)
+        return scratch_table(landing.read_listed_files(spark, location, name))
+    path = location or table_path(sources.input_dir, name)
+    return nullcontext(read_landed_table(spark, path, name))
 
 
 def _staging_counts(landed: DataFrame, *staged: Table) -> Counts:

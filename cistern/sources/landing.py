@@ -2,21 +2,32 @@
 
 A downloader may leave a table ``listing.parquet`` in a folder, with a row for each file: its
 ``file_name`` and the columns of the landed table other than ``body``. Spark does not see empty
-files, so only a listing can tell that a request failed.
+files, so only a listing can tell that a request failed. It also spares searching the folder: the
+files that it names are opened in tasks (see :mod:`cistern.sources.named_files`), and no others.
 """
 
+import codecs
+import fnmatch
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cistern.functions.text import matches
 from cistern.operators.lookup import lookup_join, measured_join
-from cistern.sources import files
+from cistern.sources import files, named_files
 from cistern.sources.tables import schema_of, table_path
 from cistern.sources.workspace import checkpoint, scratch_table
 
 LISTING = "listing"
+SMALL_FILE_BYTES = 4 << 20
+
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_FILE = ("serial", "file_modification_time", "file_name")
+_SPLIT = (*_FILE, "file_block_start")
 
 
 def has_listing(spark: SparkSession, folder: str) -> bool:
@@ -35,6 +46,9 @@ def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
 def read_listed_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder with a listing as the landed table ``name``. An empty file has a null ``body``."""
     listing = spark.read.parquet(table_path(folder, LISTING))
+    if named_files.can_open(spark, folder):
+        read = named_files.with_content(named_files.deal_out(listing), folder)
+        return read.withColumn("body", read["content"].cast("string")).select(schema_of(name).names)
     bodies = spark.read.load(folder, "binaryFile").select(
         _file_name(), F.col("content").cast("string").alias("body")
     )
@@ -81,30 +95,89 @@ def numbered_lines(
     of a name like ``vehicles_12.csv``, and otherwise from the oldest. Large files are read in
     parallel splits; only one count per split is put in order, to tell where its numbers start.
     """
-    file = ["serial", "file_modification_time", "file_name"]
-    split = [*file, "file_block_start"]
-    serial = F.regexp_extract("_metadata.file_name", r"_(-?[0-9]+)\.[^_]*$", 1).try_cast("bigint")
+    if not has_listing(spark, folder):
+        found = _search_lines(spark, folder, pattern, names)
+    else:
+        listed = landed_files(spark, folder).select("file_name")
+        if names is not None:
+            listed = listed.where(F.col("file_name").isin(list(names)))
+        if named_files.can_open(spark, folder):
+            found = _named_lines(listed, folder, pattern)
+        else:
+            found = _search_lines(spark, folder, pattern, names).join(listed, "file_name", "semi")
+    serial = F.regexp_extract("file_name", r"_(-?[0-9]+)\.[^_]*$", 1).try_cast("bigint")
+    with scratch_table(found.withColumn("serial", F.coalesce(serial, F.lit(0)))) as lines:
+        stretches = lines.withColumn("stretch", F.shiftright("read_order", 14))
+        yield lookup_join(stretches, _shifts(lines), _SPLIT, spread_by="stretch").select(
+            (F.col("read_order") + F.col("to_id")).alias("line_id"),
+            "file_name",
+            (F.col("read_order") + F.col("to_no")).cast("int").alias("line_no"),
+            "line_text",
+        )
+
+
+def _search_lines(
+    spark: SparkSession, folder: str, pattern: str, names: Sequence[str] | None
+) -> DataFrame:
+    """The lines of the files that Spark finds in the folder."""
     text = spark.read.text(folder, pathGlobFilter=pattern)
-    if names is not None:
-        text = text.where(_file_name().isin(list(names)))
-    unnumbered = text.select(
-        F.coalesce(serial, F.lit(0)).alias("serial"),
+    return _split_lines(text if names is None else text.where(_file_name().isin(list(names))))
+
+
+def _named_lines(names: DataFrame, folder: str, pattern: str) -> DataFrame:
+    """The lines of the named files. Those to be split or unpacked go to Spark's text source."""
+    wanted = names.where(matches(F.col("file_name"), fnmatch.translate(pattern)))
+    found = checkpoint(named_files.with_status(named_files.deal_out(wanted).distinct(), folder))
+    size = F.col("file_size")
+    is_small = (size <= SMALL_FILE_BYTES) & ~F.col("file_name").rlike(_COMPRESSED)
+
+    def split(content: bytes) -> list[bytes]:
+        return content.removeprefix(codecs.BOM_UTF8).splitlines()
+
+    small = named_files.with_content(found.where(is_small), folder, split, pa.list_(pa.binary()))
+    lines = small.select(
+        "file_modification_time",
+        "file_name",
+        F.lit(0).cast("bigint").alias("file_block_start"),
+        F.posexplode(F.col("content").cast("array<string>")).alias("read_order", "line_text"),
+    )
+    large = found.where(~is_small & (size > 0)).select("file_name").collect()
+    if not large:
+        return lines
+    # Spark takes every path for a pattern.
+    escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.file_name) for file in large)
+    text = names.sparkSession.read.text([f"{folder}/{name}" for name in escaped])
+    return lines.unionByName(_split_lines(text))
+
+
+def _split_lines(text: DataFrame) -> DataFrame:
+    """Each line with its file and split, in which ``read_order`` counts on without gaps."""
+    return text.select(
         "_metadata.file_modification_time",
         _file_name(),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    with scratch_table(unnumbered) as lines:
-        last = F.max("read_order")
-        lines_so_far = F.sum(F.count("*"))
-        shifts = lines.groupBy(*split).agg(
-            (lines_so_far.over(Window.orderBy(*split)) - last).alias("to_id"),
-            (lines_so_far.over(Window.partitionBy(*file).orderBy(*split)) - last).alias("to_no"),
-        )
-        yield lookup_join(lines, checkpoint(shifts), split, spread_by="read_order").select(
-            (F.col("read_order") + F.col("to_id")).alias("line_id"),
-            "file_name",
-            (F.col("read_order") + F.col("to_no")).cast("int").alias("line_no"),
-            "line_text",
+
+
+def _shifts(lines: DataFrame) -> DataFrame:
+    """Per split, what to add to ``read_order`` for ``line_id`` and for ``line_no``.
+
+    Ranges of files are summed up side by side, and only one total per range meets the others.
+    """
+    counts = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("read_order").alias("last"))
+    in_ranges = counts.repartitionByRange(*_FILE)
+    splits = checkpoint(in_ranges.withColumn("part", F.spark_partition_id()))
+    total, last = F.sum("n"), F.col("last")
+    before = F.sum(total).over(Window.orderBy("part")) - total
+    starts = splits.groupBy("part").agg(before.alias("start"))
+    in_part = total.over(Window.partitionBy("part").orderBy(*_SPLIT))
+    in_file = total.over(Window.partitionBy("part", *_FILE).orderBy("file_block_start"))
+    return checkpoint(
+        splits.join(F.broadcast(starts), "part").select(
+            *_SPLIT,
+            (F.col("start") + in_part - last).alias("to_id"),
+            (in_file - last).alias("to_no"),
         )
+    )
