@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from cistern.functions.numbers import percent_change
 from cistern.plans.indicators.analysis import indicator_correlation
 from cistern.plans.vehicles.analysis import BASE_YEAR, LATEST_YEAR, adoption_growth, range_by_year
+from cistern.plans.wells.analysis import CATEGORY, COUNTY, DEPTH, SCORE, TYPE, YIELD
 from cistern.plans.wells.report import Tables, report_tables
 from cistern.sources.tables import small_table
 from cistern.sources.warehouse import Report, Warehouse
 
+# All that the report reads of these two marts.
+WELL_COLUMNS = ("well_id", COUNTY, TYPE, CATEGORY, DEPTH, YIELD, SCORE)
+VEHICLE_COLUMNS = ("model_year", "electric_range")
+
 
 def publish_bi_report(
     wells: DataFrame, vehicles: DataFrame, indicators: DataFrame, warehouse: Warehouse

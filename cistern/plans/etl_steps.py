@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cistern.operators.validation import valid_rows
 from cistern.parallel import concurrently
-from cistern.plans.bi import publish_bi_report
+from cistern.plans.bi import VEHICLE_COLUMNS, WELL_COLUMNS, publish_bi_report
 from cistern.plans.indicators import mart as indicator_loading
 from cistern.plans.indicators import staging as indicator_staging
 from cistern.plans.vehicles import mart as vehicle_loading
@@ -17,7 +17,7 @@ from cistern.plans.vehicles.deliveries import load_deliveries
 from cistern.plans.wells import mart as well_loading
 from cistern.plans.wells import staging as well_staging
 from cistern.sources import landing
-from cistern.sources.keyed import Load
+from cistern.sources.keyed import KeyedTable, Load
 from cistern.sources.tables import read_landed_table, read_optional_table, read_table, table_path
 from cistern.sources.warehouse import NotPublished, Table, Warehouse
 from cistern.sources.workspace import scratch_table
@@ -121,16 +121,25 @@ def load_indicators(_sources: Sources, warehouse: Warehouse) -> Counts:
 
 def report(warehouse: Warehouse) -> Counts:
     """Publish the report on the three marts."""
-    publish_bi_report(*(read_mart(warehouse, dataset) for dataset in _MARTS), warehouse)
+    marts = {dataset: _loaded_mart(warehouse, dataset) for dataset in _MARTS}
+    with (
+        marts["wells"].snapshot(WELL_COLUMNS) as wells,
+        marts["vehicles"].snapshot(VEHICLE_COLUMNS) as vehicles,
+    ):
+        publish_bi_report(wells, vehicles, marts["indicators"].read(), warehouse)
     return {}
 
 
 def read_mart(warehouse: Warehouse, dataset: str) -> DataFrame:
     """The mart of a data set, which must have been loaded."""
+    return _loaded_mart(warehouse, dataset).read()
+
+
+def _loaded_mart(warehouse: Warehouse, dataset: str) -> KeyedTable:
     mart = _MARTS[dataset](warehouse)
     if mart.table.current() is None:
         raise NotPublished(f"The mart at {mart.table.path} has not been loaded")
-    return mart.read()
+    return mart
 
 
 def _is_folder(location: str | None) -> bool:

@@ -70,10 +70,11 @@ def load_well_mart(
         return mart.upsert(conform_schema(wells, _mart_schema()), OVERWRITE)
 
     with scratch_table(transform.first_documents(docs)) as firsts:
+        suspects = transform.suspect_documents(docs, firsts)
         load, *_ = concurrently(
             warehouse.spark,
             lambda: store(transform.to_records(firsts)),
-            lambda: quarantine_documents(docs, firsts, warehouse),
+            lambda: quarantine_documents(suspects, firsts, warehouse),
             lambda: warehouse.log("well_transform").replace(transform.transform_stats(firsts)),
         )
     publish_verification(mart.read(), warehouse)

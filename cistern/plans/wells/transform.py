@@ -207,6 +207,19 @@ def settle_cut_ids(records: DataFrame) -> DataFrame:
     return records.where(~may_be_cut).unionByName(one_per_stored_id(records.where(may_be_cut)))
 
 
+def suspect_documents(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All documents that give no record and few others, found without parsing any of them again.
+
+    If a hash of ``ingest_seq`` has as many records as documents, none of those was rejected.
+    """
+    place = F.xxhash64("ingest_seq").alias("_place")
+    arrived = docs.select(place, F.lit(1).alias("n"))
+    accepted = firsts.where(is_accepted()).select(place, F.lit(-1).alias("n"))
+    balances = arrived.unionByName(accepted).groupBy("_place").agg(F.sum("n").alias("n"))
+    unsettled = balances.where(F.col("n") > 0)
+    return might_match(docs.select("*", place), unsettled, ["_place"]).drop("_place")
+
+
 def rejected_documents(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The raw documents that give no record, with ``well_id``, ``reason`` and ``failed_rules``.
 

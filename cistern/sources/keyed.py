@@ -1,6 +1,7 @@
 """A table with one row per key, kept current by upserts."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from cistern.operators.merge import (
 from cistern.sources import files
 from cistern.sources.tables import empty_table
 from cistern.sources.warehouse import VERSION, Notes, Table, Version
-from cistern.sources.workspace import checkpoint
+from cistern.sources.workspace import checkpoint, scratch_table
 
 _HIGHEST_ID = "highest_id"
 
@@ -46,6 +47,15 @@ class KeyedTable:
         """One row per key."""
         return self.read_with_history().drop(OUTCOME, VERSION)
 
+    def snapshot(self, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        """These columns of the published table, for a ``with`` block that reads them many times.
+
+        Laying patches over the table shuffles it, so that is done once and not for every read.
+        """
+        is_patched = len(self.table.live_versions()) > 1
+        rows = self.read().select(*columns)
+        return scratch_table(rows) if is_patched else nullcontext(rows)
+
     def create_if_absent(self) -> "Load":
         """The load of no rows: publish the initial ones unless the table exists."""
         if self.table.current() is None:
