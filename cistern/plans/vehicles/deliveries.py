@@ -43,11 +43,11 @@ def load_deliveries(
         _log_once(log, mart, last)
         assigned = assigned.where(F.col("delivery") > last.notes["delivery"])
 
-    for run in sorted(assigned.select("delivery", "run_date").distinct().collect()):
-        own = assigned.where(F.col("delivery") == run.delivery).select("file_name").collect()
-        staged = stage_vehicle_files(folder, warehouse, [file.file_name for file in own])
-        changes = as_changes(staged.read())
-        notes = run.asDict() | {"files": len(own)} | _row_counts(changes, mart).asDict()
+    runs = assigned.groupBy("delivery", "run_date").agg(F.count("*").alias("files"))
+    for run in sorted(runs.collect()):
+        own = assigned.where(F.col("delivery") == run.delivery).select("file_name")
+        changes = as_changes(stage_vehicle_files(folder, warehouse, own).read())
+        notes = run.asDict() | _row_counts(changes, mart).asDict()
         _log_once(log, mart, loading.incremental_load(changes, warehouse, initial, notes).version)
 
     mart.create_if_absent()

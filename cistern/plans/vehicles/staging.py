@@ -1,13 +1,11 @@
 """Staging of vehicles: the lines of registration CSV files become typed rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cistern.parallel import concurrently
 from cistern.sources.csv_lines import CORRUPT, SOUND, STATUS, scan_csv
-from cistern.sources.landing import numbered_lines
+from cistern.sources.landing import Names, numbered_lines
 from cistern.sources.tables import schema_of
 from cistern.sources.warehouse import Table, Warehouse
 from cistern.sources.workspace import scratch_table
@@ -46,9 +44,7 @@ def stage_vehicles(lines: DataFrame, warehouse: Warehouse) -> Table:
     return table
 
 
-def stage_vehicle_files(
-    folder: str, warehouse: Warehouse, names: Sequence[str] | None = None
-) -> Table:
+def stage_vehicle_files(folder: str, warehouse: Warehouse, names: Names | None = None) -> Table:
     """:func:`stage_vehicles` straight from a folder of CSV files, or from the named ones in it."""
     with numbered_lines(warehouse.spark, folder, CSV_FILES, names) as lines:
         return stage_vehicles(lines, warehouse)

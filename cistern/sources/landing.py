@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from cistern.functions.text import matches
 from cistern.operators.lookup import lookup_join, measured_join
 from cistern.sources import files, named_files
-from cistern.sources.tables import schema_of, table_path
+from cistern.sources.tables import schema_of, small_table, table_path
 from cistern.sources.workspace import checkpoint, scratch_table
 
 LISTING = "listing"
 SMALL_FILE_BYTES = 4 << 20
 
+# A few file names, or a table of any number of them in the column ``file_name``.
+Names = Sequence[str] | DataFrame
+
 _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _FILE = ("serial", "file_modification_time", "file_name")
 _SPLIT = (*_FILE, "file_block_start")
@@ -86,7 +89,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 @contextmanager
 def numbered_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", names: Sequence[str] | None = None
+    spark: SparkSession, folder: str, pattern: str = "*", names: Names | None = None
 ) -> Iterator[DataFrame]:
     """The lines of text files with ``line_id``, ``file_name`` and ``line_no``, in a ``with`` block.
 
@@ -95,16 +98,16 @@ def numbered_lines(
     of a name like ``vehicles_12.csv``, and otherwise from the oldest. Large files are read in
     parallel splits; only one count per split is put in order, to tell where its numbers start.
     """
+    if isinstance(names, Sequence):
+        names = small_table(spark, [{"file_name": name} for name in names], "file_name string")
     if not has_listing(spark, folder):
         found = _search_lines(spark, folder, pattern, names)
     else:
-        listed = landed_files(spark, folder).select("file_name")
-        if names is not None:
-            listed = listed.where(F.col("file_name").isin(list(names)))
+        wanted = (landed_files(spark, folder) if names is None else names).select("file_name")
         if named_files.can_open(spark, folder):
-            found = _named_lines(listed, folder, pattern)
+            found = _named_lines(wanted, folder, pattern)
         else:
-            found = _search_lines(spark, folder, pattern, names).join(listed, "file_name", "semi")
+            found = _search_lines(spark, folder, pattern, names).join(wanted, "file_name", "semi")
     serial = F.regexp_extract("file_name", r"_(-?[0-9]+)\.[^_]*$", 1).try_cast("bigint")
     with scratch_table(found.withColumn("serial", F.coalesce(serial, F.lit(0)))) as lines:
         stretches = lines.withColumn("stretch", F.shiftright("read_order", 14))
@@ -117,11 +120,14 @@ def numbered_lines(
 
 
 def _search_lines(
-    spark: SparkSession, folder: str, pattern: str, names: Sequence[str] | None
+    spark: SparkSession, folder: str, pattern: str, names: DataFrame | None
 ) -> DataFrame:
     """The lines of the files that Spark finds in the folder."""
     text = spark.read.text(folder, pathGlobFilter=pattern)
-    return _split_lines(text if names is None else text.where(_file_name().isin(list(names))))
+    if names is not None:
+        # Only constants, not a join, keep Spark from opening the other files.
+        text = text.where(_file_name().isin([file.file_name for file in names.collect()]))
+    return _split_lines(text)
 
 
 def _named_lines(names: DataFrame, folder: str, pattern: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cistern.plans.vehicles.deliveries import load_deliveries
 from cistern.sources import landing, named_files
 from cistern.sources.tables import table_path
 from tests.support.compare import assert_same_rows
@@ -76,6 +77,31 @@ def test_small_and_large_files_are_numbered_alike(
         assert_same_rows(lines, [(line_id, *place) for line_id, place in enumerate(places, 1)])
 
 
+def test_only_the_files_in_a_table_of_names_are_read(spark, tmp_path, either_reader):
+    rows = [{"file_id": n, "landed_at": utc(2024, 3, 4), "body": f"{n}\n"} for n in (1, 2)]
+    folder = land_files(tmp_path, "vehicle_files", rows)
+    names = landing.landed_files(spark, folder).where("file_name = 'vehicles_2.csv'")
+    with landing.numbered_lines(spark, folder, "*.csv", names) as lines:
+        assert_same_rows(lines, [(1, "vehicles_2.csv", 1, "2")])
+
+
+def test_the_file_names_of_a_delivery_are_not_collected(spark, tmp_path, warehouse):
+    line = "V{},Make,Model,Battery,County,2020,100,2024-03-01T00:00:00Z"
+    rows = [{"file_id": n, "landed_at": utc(2024, 3, 4), "body": line.format(n)} for n in range(30)]
+    folder = land_files(tmp_path / "landing", "vehicle_files", rows)
+    frame = type(spark.range(0))
+    collect, sizes = frame.collect, []
+
+    def measured(df):
+        sizes.append(len(collected := collect(df)))
+        return collected
+
+    with mock.patch.object(frame, "collect", measured):
+        log = load_deliveries(folder, warehouse)
+    assert max(sizes) == 1
+    assert_same_rows(log.select("files", "staged_rows", "inserted"), [(30, 30, 30)])
+
+
 def test_a_file_system_that_only_spark_knows_is_left_to_spark(spark):
     with mock.patch("cistern.sources.files.as_uri", return_value="example://store/landing"):
         assert not named_files.can_open(spark, "/landing")
